@@ -2,6 +2,7 @@
 
 They favour obviousness over speed, and serve as documentation and as the tests' second opinion.
 Each file in ``sql/`` is one ``SELECT``. A ``-- uses:`` line names the other files that it reads.
+``{{name}}`` embeds another file's whole statement, so that it sees the tables redefined around it.
 """
 
 import re
@@ -9,6 +10,7 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 
 
 def defined_names() -> list[str]:
@@ -21,14 +23,13 @@ def sql_definition(name: str) -> str:
     tables: dict[str, str] = {}
 
     def add(needed: str) -> None:
-        alias, _, source = needed.partition("=")
-        if alias not in tables:
-            text = (_FOLDER / f"{source or alias}.sql").read_text(encoding="utf-8")
+        if needed not in tables:
+            text = (_FOLDER / f"{needed}.sql").read_text(encoding="utf-8")
             for line in _USES.findall(text):
                 for used in line.split(", "):
                     add(used)
-            tables[alias] = text
+            tables[needed] = _EMBEDDED.sub(lambda match: f"({sql_definition(match[1])})", text)
 
     add(name)
-    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{text})" for alias, text in tables.items())
+    definitions = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in tables.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

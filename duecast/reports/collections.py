@@ -153,8 +153,13 @@ def customer_risk(
 
 
 def customer_histograms(model_inputs: DataFrame, bins: int = 50) -> DataFrame:
-    """How each customer average, and the risk of established customers, is distributed."""
-    averages = materialize(customer_averages(model_inputs).drop("customer_id", "invoices"))
+    """How each customer average, and the risk of established customers, is distributed.
+
+    Many averages lie on a bin edge, where the order of their additions would decide the bin.
+    They are reduced to single precision so that the counts are the same on every run.
+    """
+    exact = customer_averages(model_inputs).drop("customer_id", "invoices")
+    averages = materialize(exact.selectExpr(*(f"float({name}) AS {name}" for name in exact.columns)))
     established = _established_customers(model_inputs, ESTABLISHED_CUSTOMER_INVOICES, MAJOR_CURRENCIES)
     risks = materialize(
         established.selectExpr(
