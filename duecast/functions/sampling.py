@@ -10,20 +10,23 @@ def ticket(key: str, seed: int) -> str:
     return f"CAST(conv(substr({digest}, 1, 15), 16, 10) AS BIGINT)"
 
 
-def draw_period(number: str, start: str, end: str, period: str = "month") -> str:
-    """Use a :func:`ticket` to pick a month or day from that of ``start`` through that of ``end``.
+def period_start(day: str, period: str) -> str:
+    """The first day of the ``month`` or ``day`` that ``day`` lies in."""
+    if period not in ("month", "day"):
+        raise ValueError(f"period must be 'month' or 'day', not {period!r}")
+    return month_start(day) if period == "month" else day
+
+
+def draw_period(number: str, first: str, end: str, period: str = "month") -> str:
+    """Use a :func:`ticket` to pick a month or day, from the one starting on ``first`` to that of ``end``.
 
     A month is given as its first day. The draw is null when the range is empty or has no end.
     """
     if period == "month":
-        choices = month_number(start, end)
-        picked = f"add_months({month_start(start)}, CAST({number} % {choices} AS INT))"
-    elif period == "day":
-        choices = f"(datediff({end}, {start}) + 1)"
-        picked = f"date_add({start}, CAST({number} % {choices} AS INT))"
+        picked = f"add_months({first}, int({number} % {month_number(first, end)}))"
     else:
-        raise ValueError(f"period must be 'month' or 'day', not {period!r}")
-    return f"if({choices} > 0, {picked}, NULL)"
+        picked = f"date_add({first}, int({number} % (datediff({end}, {first}) + 1)))"
+    return f"if({end} >= {first}, {picked}, NULL)"
 
 
 def draw_fold(key: str, folds: int) -> str:

@@ -41,7 +41,7 @@ class TrainingPlan(Plan):
     @stage
     def features(self) -> DataFrame:
         """The trusted outcomes that have a forecast date, as they stood on it."""
-        return with_features(self.outcomes.where("forecast_date IS NOT NULL"), self.settings)
+        return with_features(self.outcomes.where("was_open"), self.settings)
 
     @stage
     def training_set(self) -> DataFrame:

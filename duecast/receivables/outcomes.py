@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import date_literal, derive, is_in
 from duecast.functions.months import month_number
-from duecast.functions.sampling import draw_period, ticket
+from duecast.functions.sampling import draw_period, period_start, ticket
 from duecast.operators.rules import Rules
 from duecast.receivables.ledger import COLLECTED_DATE, FINAL_DATE_OPEN, FINAL_LEVEL
 from duecast.settings import DEFAULTS, Settings
@@ -16,18 +16,26 @@ def with_outcomes(history: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """Add each invoice's end state, and a forecast date drawn from the time that it was open.
 
     That time ends on collection, or else when the invoice was cleared or the data ends.
+    ``was_open`` tells whether there is a forecast date, without the cost of drawing it.
     """
-    start = f"greatest(invoice_date, {date_literal(settings.earliest_forecast_date)})"
+    earliest = settings.earliest_forecast_date
+    start = f"greatest(invoice_date, {date_literal(earliest)})" if earliest else "invoice_date"
+
+    def draw_up_to(end: str) -> str:
+        return draw_period(ticket("invoice_id", settings.sample_seed), "first_period", end, settings.forecast_period)
+
     return derive(
         history,
         collected_date=COLLECTED_DATE,
         final_date_open=FINAL_DATE_OPEN,
         final_remaining_inv_pct=f"1 - {FINAL_LEVEL}",
-        ticket=ticket("invoice_id", settings.sample_seed),
-        forecast_date_collected=draw_period("ticket", start, "collected_date", settings.forecast_period),
-        forecast_date_uncollected=draw_period("ticket", start, "final_date_open", settings.forecast_period),
-        forecast_date="coalesce(forecast_date_collected, forecast_date_uncollected)",
-    ).drop("ticket")
+        first_period=period_start(start, settings.forecast_period),
+        last_open="if(collected_date >= first_period, collected_date, final_date_open)",
+        was_open="greatest(collected_date, final_date_open) >= first_period",
+        forecast_date_collected=draw_up_to("collected_date"),
+        forecast_date_uncollected=draw_up_to("final_date_open"),
+        forecast_date=draw_up_to("last_open"),
+    ).drop("first_period", "last_open")
 
 
 def exclusion_rules(

@@ -48,5 +48,10 @@ def time_folds(rows: DataFrame, day: str, settings: Settings = DEFAULTS) -> Data
 
 
 def with_time_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
-    """Join :func:`time_folds` to rows. The calendar bounds its size, so it is always broadcast."""
-    return rows.join(F.broadcast(folds), folds.columns[0])
+    """Join :func:`time_folds` to rows. The calendar bounds its size, so it is always broadcast.
+
+    Plain equality would make Spark add a null filter that draws every forecast date a second time.
+    """
+    day = folds.columns[0]
+    by_day = F.broadcast(folds.withColumnRenamed(day, "fold_day"))
+    return rows.join(by_day, F.expr(f"{day} <=> fold_day")).drop("fold_day")
