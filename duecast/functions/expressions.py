@@ -4,12 +4,17 @@ Expressions are written as text throughout the library. A rule then reads as it
 and reaches the JVM in one call where a tree of ``Column`` objects takes dozens.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Backslashes, quotes, and the brace that would make Spark substitute a ``${variable}``.
+_NEEDS_ESCAPE = re.compile(r"[\\']|(?<=\$)\{")
+
 
 def literal(value: bool | int | float | str | date) -> str:
     """A Python value as a SQL literal. Floats stay doubles rather than becoming decimals."""
@@ -18,7 +23,7 @@ def literal(value: bool | int | float | str | date) -> str:
     if isinstance(value, date):
         return date_literal(value)
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + _NEEDS_ESCAPE.sub(r"\\\g<0>", value) + "'"
     if isinstance(value, int):
         return str(value)
     raise TypeError(f"no SQL literal for {value!r}")
@@ -62,9 +67,6 @@ def summarise(rows: DataFrame, keys: Sequence[str] = (), /, **measures: str) ->
     return grouped.agg(*(F.expr(f"{value} AS `{name}`") for name, value in measures.items()))
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``parts``, with columns matched by name."""
-    result, *others = parts
-    for part in others:
-        result = result.unionByName(part)
-    return result
+def stack(parts: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of ``parts``, with columns matched by name. With ``fill``, absent ones are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill), parts)

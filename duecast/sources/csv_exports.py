@@ -1,5 +1,7 @@
 """Typed rows, rejected lines and a parse report from numbered lines of CSV text."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
 from duecast.functions import csv_text
@@ -17,12 +19,19 @@ _REJECTION = """CASE
 END"""
 
 
+@dataclass(frozen=True)
 class CsvExport:
-    """Parsed lines of one kind of export, each either a typed record or a rejected line."""
+    """One kind of export.
+
+    Attributes:
+        parsed: Every line after a header, as either a typed record or a rejected line.
+        schema: The declared columns.
+        file_ids: The file of every line, including files that have nothing but a header.
+    """
 
-    def __init__(self, parsed: DataFrame, schema: Schema):
-        self.parsed = parsed
-        self.schema = schema
+    parsed: DataFrame
+    schema: Schema
+    file_ids: DataFrame
 
     @classmethod
     def parse(cls, lines: DataFrame, schema: Schema) -> "CsvExport":
@@ -31,8 +40,8 @@ class CsvExport:
         Lines are parsed where they lie. Only the headers, reduced to column positions, travel,
         so one huge file is as parallel as many small ones.
         """
-        lines = lines.where("line_text <> ''")
-        body = join_lookup(lines.where("line_no > 1"), _header_positions(lines, schema), ["file_id"], "left")
+        filled = lines.where("line_text <> ''")
+        body = join_lookup(filled.where("line_no > 1"), _header_positions(filled, schema), ["file_id"], "left")
         split = derive(body, fields=csv_text.split_fields("line_text"), reason=_REJECTION)
         picked = derive(split, **{name: f"if(reason IS NULL, get(fields, at_{name}), NULL)" for name in schema})
         unquoted = derive(picked, **{name: csv_text.unquote(name) for name in schema})
@@ -45,11 +54,11 @@ class CsvExport:
             "reason",
             "if(reason IS NULL, NULL, line_text) AS line_text",
         )
-        return cls(parsed, schema)
+        return cls(parsed, schema, lines.selectExpr("file_id"))
 
     def stored(self) -> "CsvExport":
         """Parse once, for callers that take several of the results."""
-        return CsvExport(materialize(self.parsed), self.schema)
+        return replace(self, parsed=materialize(self.parsed))
 
     def records(self) -> DataFrame:
         """The typed rows, with the file and line that each came from."""
@@ -78,24 +87,20 @@ def mark_repeats(records: DataFrame, key: str) -> DataFrame:
 
 def check_snapshot(manifest: DataFrame, invoices: CsvExport, payments: CsvExport) -> DataFrame:
     """One row per file that is listed or delivered, comparing what came with what was announced."""
-
-    def tally(export: CsvExport, lacks_cleared_date: str) -> DataFrame:
-        return export.parsed.selectExpr(
-            "file_id",
-            "bigint(NULL) AS expected_rows",
-            "reason IS NULL AS found",
-            "reason IS NOT NULL AS rejected",
-            f"reason IS NULL AND {lacks_cleared_date} AS undated",
-        )
-
-    listed = derive(manifest.selectExpr("file_id", "expected_rows"), found="false", rejected="false", undated="false")
+    evidence = [
+        manifest.selectExpr("file_id", "expected_rows"),
+        invoices.parsed.selectExpr("file_id", "reason IS NULL AS is_record", "cleared_date IS NULL AS undated"),
+        payments.parsed.selectExpr("file_id", "reason IS NULL AS is_record"),
+        invoices.file_ids,
+        payments.file_ids,
+    ]
     files = summarise(
-        stack([listed, tally(invoices, "cleared_date IS NULL"), tally(payments, "false")]),
+        stack(evidence, fill=True),
         ["file_id"],
         expected_rows="max(expected_rows)",
-        found_rows="count_if(found)",
-        rejected_lines="count_if(rejected)",
-        null_cleared_dates="count_if(undated)",
+        found_rows="count_if(is_record)",
+        rejected_lines="count_if(NOT is_record)",
+        null_cleared_dates="count_if(is_record AND undated)",
     )
     return derive(files, passed="found_rows <=> expected_rows AND rejected_lines = 0 AND null_cleared_dates = 0")
 
