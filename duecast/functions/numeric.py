@@ -24,8 +24,8 @@ def round_half_even(value: str, decimals: int = 0) -> str:
 
 
 def clip(value: str, low: int, high: int) -> str:
-    """Clamp to a range. ``least`` and ``greatest`` would turn a null into a bound."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    """Clamp to a range. ``least`` and ``greatest`` alone would turn a null into a bound."""
+    return f"if({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
 
 
 def zero_below(value: str, noise: float = 1e-9) -> str:

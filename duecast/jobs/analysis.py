@@ -147,7 +147,7 @@ def exploratory_report(
 
 
 def _cash_gaps(plan: MonthlyPlan) -> DataFrame:
-    return cash.cash_due_vs_paid(plan.history, plan.cash, plan.coverage)
+    return cash.cash_due_vs_paid(plan.cash, plan.history, plan.coverage)
 
 
 def _benchmark(plan: MonthlyPlan) -> DataFrame:

@@ -8,8 +8,9 @@ from duecast.errors import DataQualityError
 from duecast.functions.expressions import summarise
 from duecast.operators.rules import offenders, require
 from duecast.plans.daily import DailyPlan
-from duecast.plans.monthly import FEATURE_COLUMNS, LABEL_COLUMNS, MonthlyPlan
+from duecast.plans.monthly import INPUT_COLUMNS, MonthlyPlan
 from duecast.receivables import invoices
+from duecast.receivables.monthly import LABEL_COLUMNS
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.inputs import read_table
 from duecast.storage.output import Output
@@ -87,16 +88,16 @@ def monthly_model_inputs(spark: SparkSession, data_dir: str, *, settings: Settin
         "monthly model inputs",
         one_row_per_invoice="count(DISTINCT invoice_id) = count(*)",
         labelled="count(collected_per_month) = count(*)",
-        open_uncollected="count_if(status = 'OPEN' AND collected) = 0",
+        open_uncollected="count_if(status = 'OPEN' AND collected_month IS NOT NULL) = 0",
     )
-    return plan.model_inputs.selectExpr(*FEATURE_COLUMNS, *LABEL_COLUMNS)
+    return plan.model_inputs.selectExpr(*INPUT_COLUMNS, *LABEL_COLUMNS)
 
 
 def monthly_open_inputs(
     spark: SparkSession, data_dir: str, *, forecast_month: date | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give month-grain features of the open invoices, by default at the last complete month."""
-    return MonthlyPlan.read(spark, data_dir, settings).open_inputs(forecast_month).selectExpr(*FEATURE_COLUMNS)
+    return MonthlyPlan.read(spark, data_dir, settings).open_inputs(forecast_month).selectExpr(*INPUT_COLUMNS)
 
 
 def _require_one_ending(ledger: DataFrame) -> None:

@@ -21,6 +21,8 @@ DEFAULT_SORT_COLUMN = ERROR_COLUMNS["test"]
 
 VERSIONS_PER_PASS = 1_000
 
+_MODEL_FIELDS = ("intercept", *LINEAR_TERMS)
+
 
 def best_versions(versions: DataFrame, sort_columns: Sequence[str] = tuple(ERROR_COLUMNS.values())) -> DataFrame:
     """Per sort column, the version with a saved model and the lowest value there.
@@ -41,7 +43,7 @@ def model_of(spark: SparkSession, version: Row) -> Model:
     """A version's model: the files saved with it, or else the coefficients in its registry row."""
     if version["model_path"]:
         return load_model(Location(spark, version["model_path"]))
-    recorded = (version["linear_model"][name] for name in ("intercept", *LINEAR_TERMS))
+    recorded = (version["linear_model"][name] for name in _MODEL_FIELDS)
     intercept, *coefficients = (value if value is not None and math.isfinite(value) else 0.0 for value in recorded)
     target = MONTH if version["response_column"] == MONTH else RATE
     return LinearModel(target, Encoding(LINEAR_TERMS), intercept, tuple(coefficients), log_link=target == MONTH)
@@ -94,15 +96,11 @@ def rescore_versions(labelled: DataFrame, versions: DataFrame, per_pass: int = V
 
 
 def _forecast_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
-    def coefficient(name: str) -> str:
-        return f"coalesce({finite(f'linear_model.{name}')}, 0)"
-
-    listed = summarise(versions, models="collect_list(struct(version_id, response_column, linear_model))").scalar()
-    paired = cases.withColumn("models", listed).selectExpr(*cases.columns, "inline(models)")
+    coefficients = {f"of_{name}": f"coalesce({finite(f'linear_model.{name}')}, 0)" for name in _MODEL_FIELDS}
+    model = struct_of(version_id="version_id", predicts_month=f"response_column <=> '{MONTH}'", **coefficients)
+    listed = summarise(versions, models=f"collect_list({model})").scalar()
     return derive(
-        paired,
-        z=" + ".join([coefficient("intercept"), *(f"{coefficient(name)} * {name}" for name in LINEAR_TERMS)]),
-        predicted_month=f"""if(
-            response_column = '{MONTH}', {predicted_month("exp(z)", MONTH)}, {predicted_month("z", RATE)}
-        )""",
+        cases.withColumn("models", listed).selectExpr(*cases.columns, "inline(models)"),
+        z=" + ".join(["of_intercept", *(f"of_{name} * {name}" for name in LINEAR_TERMS)]),
+        predicted_month=f"if(predicts_month, {predicted_month('exp(z)', MONTH)}, {predicted_month('z', RATE)})",
     )

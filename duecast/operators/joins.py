@@ -11,6 +11,8 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
 HOT_KEY_ROWS = 100_000
 
+_SCREENING_BUCKETS = 1024
+
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a table of flat columns and tell whether every executor can hold a copy."""
@@ -29,7 +31,12 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_
     """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    sizes = summarise(rows, [f"{key_hash} AS key_hash"], size="count(*)").where(f"size > {min_rows}")
+    bucket = f"pmod({key_hash}, {_SCREENING_BUCKETS})"
+    suspects = _crowded_buckets(rows, bucket, min_rows)
+    if not suspects:
+        return None
+    suspected = rows.where(f"{bucket} IN ({', '.join(map(str, suspects))})")
+    sizes = summarise(suspected, [f"{key_hash} AS key_hash"], size="count(*)").where(f"size > {min_rows}")
     heaviest = sizes.orderBy(F.desc("size"), "key_hash").take(MAX_HOT_KEYS)
     hashes = ", ".join(str(row["key_hash"]) for row in heaviest)
     return f"({key_hash} IN ({hashes}))" if hashes else None
@@ -66,3 +73,14 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     """
     wanted = others.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), how)
+
+
+def _crowded_buckets(rows: DataFrame, bucket: str, min_rows: int) -> list[int]:
+    """The hash buckets that stand out enough to hold a hot key.
+
+    Counting every key would shuffle nearly a row per key. Counting buckets shuffles a fixed number
+    of rows per task, and a hot key lifts its bucket above the emptiest one by about its own size.
+    """
+    sizes = dict(summarise(rows, [bucket], size="count(*)").collect())
+    baseline = min(sizes.values()) if len(sizes) == _SCREENING_BUCKETS else 0
+    return sorted(number for number, size in sizes.items() if size - baseline > min_rows / 2)

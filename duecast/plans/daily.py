@@ -60,8 +60,8 @@ class DailyPlan(Plan):
         return summarise(
             self._stored_history,
             horizon="max(last_payment_date)",
-            first_collection=f"min({ledger.COLLECTED_DATE})",
-            last_collection=f"max({ledger.COLLECTED_DATE})",
+            first_collection="min(collected_date)",
+            last_collection="max(collected_date)",
         ).first()
 
     @stage

@@ -9,12 +9,7 @@ from duecast.plans.base import Plan, stage
 from duecast.receivables import ledger, monthly, payments, weighting
 from duecast.storage.scratch import materialize
 
-FEATURE_COLUMNS = (
-    *("invoice_id", "company_id", "customer_id", "currency", "invoice_month", "due_month", "forecast_month"),
-    *("months_allowed", "amount_inv", "inv_pct_of_company_total", "prior_remaining_inv_pct"),
-    *("months_open", "month_due", "due_per_month"),
-)
-LABEL_COLUMNS = ("collected_month", "final_remaining_inv_pct", "months_to_final_state", "collected_per_month")
+INPUT_COLUMNS = (*monthly.INVOICE_COLUMNS, "inv_pct_of_company_total", *monthly.FEATURE_COLUMNS)
 
 
 class MonthlyPlan(Plan):
@@ -22,13 +17,15 @@ class MonthlyPlan(Plan):
 
     @stage
     def coverage(self) -> monthly.PaymentCoverage:
-        """Which months have complete payment data."""
-        return monthly.PaymentCoverage.of(self._all_cash)
+        """Which months have complete payment data. It is read off :attr:`cash` if that is built."""
+        if self.has_built("cash"):
+            return monthly.PaymentCoverage.of(self.cash, "transaction_month")
+        return monthly.PaymentCoverage.of(payments.clean_payments(self.payments, self.invoices), "transaction_date")
 
     @stage
     def cash(self) -> DataFrame:
-        """Dollars of clean payments per complete month."""
-        return self._all_cash.where(self.coverage.is_complete("transaction_month"))
+        """Dollars of clean payments per month, the unfinished one included."""
+        return materialize(monthly.monthly_cash(payments.clean_payments(self.payments, self.invoices)))
 
     @stage
     def clean_invoices(self) -> DataFrame:
@@ -84,10 +81,6 @@ class MonthlyPlan(Plan):
         features = monthly.with_features(derive(history, forecast_month=date_literal(month)))
         return weighting.with_company_weights(materialize(features.drop("steps")))
 
-    @stage
-    def _all_cash(self) -> DataFrame:
-        return materialize(monthly.monthly_cash(payments.clean_payments(self.payments, self.invoices)))
-
     @property
     def _complete_payments(self) -> DataFrame:
         return self.payments.where(self.coverage.is_complete("transaction_date"))

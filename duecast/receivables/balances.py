@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from duecast.functions.expressions import derive, summarise
 from duecast.functions.months import month_start
 from duecast.functions.numeric import zero_below
-from duecast.receivables.ledger import COLLECTED_DATE, FINAL_DATE_OPEN, FINAL_LEVEL, FINAL_LEVEL_DATE
+from duecast.receivables.ledger import FINAL_DATE_OPEN
 
 
 def invoice_balances(history: DataFrame) -> DataFrame:
@@ -13,10 +13,10 @@ def invoice_balances(history: DataFrame) -> DataFrame:
     return history.where("payment_count > 0").selectExpr(
         "invoice_id",
         "payment_count AS payments",
-        f"{FINAL_LEVEL} AS amount_pmt_pct_cum",
-        f"{FINAL_LEVEL_DATE} AS level_date",
-        f"{COLLECTED_DATE} AS collected_date",
-        f"converted_amount_inv * (1 - {FINAL_LEVEL}) AS remaining_usd",
+        "final_level AS amount_pmt_pct_cum",
+        "level_date",
+        "collected_date",
+        "converted_amount_inv * (1 - final_level) AS remaining_usd",
     )
 
 
@@ -67,7 +67,7 @@ def _balance_spans(history: DataFrame) -> DataFrame:
     invoices = history.selectExpr(
         *("company_id", "converted_amount_inv", "invoice_month"),
         f"{month_start('due_date')} AS due_month",
-        f"{month_start(f'least({FINAL_DATE_OPEN}, {COLLECTED_DATE})')} AS end_month",
+        f"{month_start(f'least({FINAL_DATE_OPEN}, collected_date)')} AS end_month",
         f"filter(steps, (step, at) -> NOT {same_month}) AS month_ends",
     )
     spans = invoices.where("end_month IS NOT NULL").selectExpr(

@@ -34,7 +34,9 @@ def with_features(history: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         prior_transaction_date="if(prior IS NULL, NULL, coalesce(prior.day, horizon))",
         prior_pct_cum="prior.level",
         remaining_inv_pct="1 - coalesce(prior.level, 0)",
-        months_open=clip(month_number("invoice_date", "forecast_date"), 1, settings.max_month_number),
-        month_due=clip(month_number("forecast_date", "due_date"), 1, settings.max_month_number),
+        age=month_number("invoice_date", "forecast_date"),
+        due_in=month_number("forecast_date", "due_date"),
+        months_open=clip("age", 1, settings.max_month_number),
+        month_due=clip("due_in", 1, settings.max_month_number),
         due_per_month="1 / month_due",
-    ).drop("prior")
+    ).drop("prior", "age", "due_in")

@@ -25,10 +25,7 @@ from duecast.storage.scratch import materialize
 
 LEVEL_DECIMALS = 4
 
-# Expressions over a history row.
-FINAL_LEVEL = "element_at(steps, -1).level"
-FINAL_LEVEL_DATE = "element_at(steps, -1).day"
-COLLECTED_DATE = f"if({FINAL_LEVEL} = 1, {FINAL_LEVEL_DATE}, NULL)"
+# The last day on which the data shows an invoice as open, for a history row with a horizon.
 FINAL_DATE_OPEN = "least(cleared_date, horizon)"
 
 _PERIODS = {"day": "transaction_date", "month": month_start("transaction_date")}
@@ -51,24 +48,33 @@ def ledger_entries(
 def payment_history(
     invoices: DataFrame, payments: DataFrame, grain: str = "day", settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per invoice, with ``steps``, ``payment_count`` and ``last_payment_date`` added.
+    """One row per invoice, with its ``steps`` and their :func:`final state <with_final_state>`.
 
     ``steps`` lists the kept :func:`ledger_entries` in order as (day, level, payment_seq, amount).
-    An invoice without payments has a single undated step at level 0. The other two columns count
-    dropped payments as well.
+    An invoice without payments has a single undated step at level 0. ``payment_count`` and
+    ``last_payment_date`` cover dropped payments as well.
     """
     step = struct_of(day="transaction_date", level="amount_pmt_pct_cum", payment_seq="payment_seq", amount="amount")
-    return stack(
+    histories = (
         summarise(
             entries,
-            ["invoice_id"],
-            **{name: f"first({name})" for name in invoices.columns if name != "invoice_id"},
+            invoices.columns,
             steps=f"sort_array(collect_list(if(drop_reason IS NULL, {step}, NULL)))",
             payment_count="count(amount)",
             last_payment_date="max(transaction_date)",
         )
         for entries in _entries_by_load(invoices, payments, grain, settings)
     )
+    return with_final_state(stack(histories))
+
+
+def with_final_state(history: DataFrame) -> DataFrame:
+    """Set ``final_level``, ``level_date`` and ``collected_date`` from the last step.
+
+    Most readers of a stored history need only these, and so never decode the array.
+    """
+    level, day = "element_at(steps, -1).level", "element_at(steps, -1).day"
+    return derive(history, final_level=level, level_date=day, collected_date=f"if({level} = 1, {day}, NULL)")
 
 
 def payment_horizon(invoices: DataFrame, payments: DataFrame) -> DataFrame:

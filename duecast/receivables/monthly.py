@@ -11,15 +11,20 @@ from duecast.functions.sampling import draw_period, ticket
 from duecast.operators.rules import Rules, any_match, exclude
 from duecast.receivables.features import step_before
 from duecast.receivables.invoices import usd_rate_out_of_band, valid_invoices
-from duecast.receivables.ledger import COLLECTED_DATE, FINAL_LEVEL
+from duecast.receivables.ledger import with_final_state
 from duecast.settings import DEFAULTS, Settings
 
-COLLECTED_MONTH = month_start(COLLECTED_DATE)
+INVOICE_COLUMNS = (
+    *("invoice_id", "company_id", "customer_id", "currency"),
+    *("invoice_month", "due_month", "forecast_month", "months_allowed", "amount_inv"),
+)
+FEATURE_COLUMNS = ("prior_remaining_inv_pct", "months_open", "month_due", "due_per_month")
+LABEL_COLUMNS = ("collected_month", "final_remaining_inv_pct", "months_to_final_state", "collected_per_month")
 
 _IMPLAUSIBLE_COLLECTIONS: Rules = {
-    "collected before the month of issue": f"{COLLECTED_MONTH} < invoice_month",
-    "cleared before the month of collection": f"cleared_month < {COLLECTED_MONTH}",
-    "collected but never cleared": f"{FINAL_LEVEL} = 1 AND cleared_month IS NULL",
+    "collected before the month of issue": "collected_date < invoice_month",
+    "cleared before the month of collection": f"cleared_month < {month_start('collected_date')}",
+    "collected but never cleared": "final_level = 1 AND cleared_month IS NULL",
 }
 
 
@@ -32,9 +37,9 @@ class PaymentCoverage:
     unfinished_month: date | None
 
     @classmethod
-    def of(cls, cash_by_month: DataFrame) -> "PaymentCoverage":
-        """Read the coverage off a table with one row per ``transaction_month``."""
-        months = summarise(cash_by_month, months="sort_array(collect_list(transaction_month))")
+    def of(cls, rows: DataFrame, day: str) -> "PaymentCoverage":
+        """The coverage of the months in which ``day`` falls. The calendar bounds their number."""
+        months = summarise(rows, months=f"sort_array(collect_set({month_start(day)}))")
         bounds = months.selectExpr(
             "if(size(months) > 1, months[0], NULL)", "try_element_at(months, -2)", "try_element_at(months, -1)"
         )
@@ -77,7 +82,7 @@ def drop_implausible_collections(history: DataFrame) -> DataFrame:
     """Remove a collecting step that contradicts the books, and the invoice if it has no other."""
     implausible = any_match(_IMPLAUSIBLE_COLLECTIONS.values())
     kept = history.where(f"size(steps) > 1 OR NOT {implausible}")
-    return derive(kept, steps=f"if({implausible}, slice(steps, 1, size(steps) - 1), steps)")
+    return with_final_state(derive(kept, steps=f"if({implausible}, slice(steps, 1, size(steps) - 1), steps)"))
 
 
 def ledger_rows(history: DataFrame) -> DataFrame:
@@ -93,8 +98,8 @@ def ledger_rows(history: DataFrame) -> DataFrame:
 
 
 def with_end_state(history: DataFrame) -> DataFrame:
-    """Add the last level that each invoice reached, and its ``collected_month`` if that is 1."""
-    return derive(history, final_level=FINAL_LEVEL, collected="final_level = 1", collected_month=COLLECTED_MONTH)
+    """Add whether, and in which month, each invoice was collected."""
+    return derive(history, collected="final_level = 1", collected_month=month_start("collected_date"))
 
 
 def with_features(history: DataFrame) -> DataFrame:
@@ -121,4 +126,4 @@ def labelled_sample(history: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         months_to_final_state=month_number("forecast_month", "end_month"),
         collected_per_month="(prior_remaining_inv_pct - final_remaining_inv_pct) / months_to_final_state",
     )
-    return labelled.drop("steps", "end_month", "final_level", "payment_count", "last_payment_date")
+    return labelled.selectExpr(*INVOICE_COLUMNS, *FEATURE_COLUMNS, *LABEL_COLUMNS, "status", "converted_amount_inv")

@@ -8,7 +8,7 @@ from duecast.functions.expressions import date_literal, derive, is_in
 from duecast.functions.months import month_number
 from duecast.functions.sampling import draw_period, period_start, ticket
 from duecast.operators.rules import Rules
-from duecast.receivables.ledger import COLLECTED_DATE, FINAL_DATE_OPEN, FINAL_LEVEL
+from duecast.receivables.ledger import FINAL_DATE_OPEN
 from duecast.settings import DEFAULTS, Settings
 
 
@@ -26,9 +26,8 @@ def with_outcomes(history: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
     return derive(
         history,
-        collected_date=COLLECTED_DATE,
         final_date_open=FINAL_DATE_OPEN,
-        final_remaining_inv_pct=f"1 - {FINAL_LEVEL}",
+        final_remaining_inv_pct="1 - final_level",
         first_period=period_start(start, settings.forecast_period),
         last_open="if(collected_date >= first_period, collected_date, final_date_open)",
         was_open="greatest(collected_date, final_date_open) >= first_period",

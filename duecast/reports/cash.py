@@ -8,7 +8,7 @@ from duecast.receivables.monthly import PaymentCoverage
 _OPEN_DOLLARS = "sum(converted_amount_inv * remaining_inv_pct)"
 
 
-def cash_due_vs_paid(history: DataFrame, cash: DataFrame, coverage: PaymentCoverage) -> DataFrame:
+def cash_due_vs_paid(cash: DataFrame, history: DataFrame, coverage: PaymentCoverage) -> DataFrame:
     """Dollars due, counting each invoice once, against dollars paid, up to the last complete month."""
     due = summarise(history, ["due_month AS month_start"], amount_due_usd="sum(converted_amount_inv)")
     paid = cash.where(f"transaction_month < {date_literal(coverage.last_month)}")
