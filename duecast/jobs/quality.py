@@ -35,8 +35,8 @@ def validate_payments(spark: SparkSession, data_dir: str, *, strict: bool = Fals
 def validate_joined(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Count the payments that exceed their invoice or name another company than it does."""
     plan = DailyPlan.read(spark, data_dir)
-    counts = count_violations(pair_with_invoices(plan.payments, plan.invoices), PAIRING_CHECKS)
-    report = derive(counts, violation_share="try_divide(violations, rows_checked)")
+    pairs = pair_with_invoices(plan.payments, plan.invoice_terms, plan.hot_invoices)
+    report = derive(count_violations(pairs, PAIRING_CHECKS), violation_share="try_divide(violations, rows_checked)")
     return _enforced(report, "violations > 0", "payments and their invoices") if strict else report
 
 
@@ -78,7 +78,7 @@ def check_training_invariants(
 def dropped_payments(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the clean payments that the ledger leaves out, each with its reason."""
     plan = DailyPlan.read(spark, data_dir, settings)
-    entries = ledger_entries(plan.clean_invoices, plan.payments, "day", settings)
+    entries = ledger_entries(plan.clean_invoices, plan.payments, plan.hot_invoices)
     return entries.where("drop_reason IS NOT NULL").selectExpr(
         *("payment_seq", "invoice_id", "transaction_date", "amount"),
         "int(payment_number) AS payment_number",

@@ -1,15 +1,16 @@
 """Joins for keys that may be badly skewed, with every broadcast behind a size check."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import stack, summarise
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
-HOT_KEY_ROWS = 100_000
+ROWS_PER_TASK = 100_000
 
 _SCREENING_BUCKETS = 1024
 
@@ -22,48 +23,78 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return (size or 0) <= max_bytes
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> str | None:
-    """A condition that is true for the keys with more than ``min_rows`` rows; None without any.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have more rows in some table than one task should get. False if there are none.
 
-    The condition applies to any table with these key columns. It names the ``MAX_HOT_KEYS``
-    heaviest keys by their hash. Any further key holds less than a ten-thousandth of the rows and
-    is left to the caller's ordinary plan, so the condition steers work and never selects results.
+    At most the ``MAX_HOT_KEYS`` heaviest are named. Any further key holds less than a
+    ten-thousandth of the rows and takes the ordinary route. Both routes are exact, so this only
+    ever steers work.
+
+    Attributes:
+        keys: The key columns.
+        rows_per_task: The number of rows above which a key is hot.
+        condition: True for the hot keys, in any table with the key columns; None without any.
     """
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    bucket = f"pmod({key_hash}, {_SCREENING_BUCKETS})"
-    suspects = _crowded_buckets(rows, bucket, min_rows)
-    if not suspects:
-        return None
-    suspected = rows.where(f"{bucket} IN ({', '.join(map(str, suspects))})")
-    sizes = summarise(suspected, [f"{key_hash} AS key_hash"], size="count(*)").where(f"size > {min_rows}")
-    heaviest = sizes.orderBy(F.desc("size"), "key_hash").take(MAX_HOT_KEYS)
-    hashes = ", ".join(str(row["key_hash"]) for row in heaviest)
-    return f"({key_hash} IN ({hashes}))" if hashes else None
+
+    keys: tuple[str, ...]
+    rows_per_task: int
+    condition: str | None
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> "HotKeys":
+        """Count hash buckets first, and then only the keys of the buckets that stand out.
+
+        Counting every key would shuffle nearly a row per key, whereas buckets cost a fixed number
+        of rows per task.
+        """
+        types = dict(rows.dtypes)
+        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+        bucket = f"pmod({key_hash}, {_SCREENING_BUCKETS})"
+        hashes = []
+        if crowded := _crowded_buckets(rows, bucket, rows_per_task):
+            sizes = summarise(rows.where(_among(bucket, crowded)), [f"{key_hash} AS key_hash"], size="count(*)")
+            heaviest = sizes.where(f"size > {rows_per_task}").orderBy(F.desc("size"), "key_hash")
+            hashes = [row["key_hash"] for row in heaviest.take(MAX_HOT_KEYS)]
+        return cls(tuple(keys), rows_per_task, _among(key_hash, hashes) if hashes else None)
+
+    def __bool__(self) -> bool:
+        return self.condition is not None
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows with a hot key."""
+        return rows.where(self.condition or "false")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows with any other key."""
+        return rows.where(f"NOT {self.condition}") if self else rows
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or left join to a table with one row per key. Rows with a hot key stay where they are."""
+        ordinary = self.without(rows).join(lookup, list(self.keys), how)
+        if not self:
+            return ordinary
+        return stack([ordinary, self.only(rows).join(F.broadcast(self.only(lookup)), list(self.keys), how)])
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    max_bytes: int = MAX_BROADCAST_BYTES,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Inner or left join to a table with one row per key, however uneven the keys of ``rows`` are.
 
-    A small ``lookup`` is broadcast. Of a large one only the rows of hot keys are broadcast, and
-    the evenly spread rest is shuffled. ``lookup`` is read more than once, so pass a cheap one.
+    A small ``lookup`` is broadcast whole, and of a large one only the rows of hot keys. It is read
+    more than once, so pass a cheap one.
     """
-    keys = list(keys)
     if fits_broadcast(lookup, max_bytes):
-        return rows.join(F.broadcast(lookup), keys, how)
-    is_hot = hot_key_condition(rows, keys, hot_key_rows)
-    if is_hot is None:
-        return rows.join(lookup, keys, how)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return stack([hot, rows.where(f"NOT {is_hot}").join(lookup, keys, how)])
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return HotKeys.find(rows, keys).join(rows, lookup, how)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """At least the rows whose key is in ``wanted``: just those if that takes no shuffle, else all."""
+    if fits_broadcast(wanted, max_bytes):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
 
 
 def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
@@ -75,12 +106,12 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), how)
 
 
-def _crowded_buckets(rows: DataFrame, bucket: str, min_rows: int) -> list[int]:
-    """The hash buckets that stand out enough to hold a hot key.
-
-    Counting every key would shuffle nearly a row per key. Counting buckets shuffles a fixed number
-    of rows per task, and a hot key lifts its bucket above the emptiest one by about its own size.
-    """
+def _crowded_buckets(rows: DataFrame, bucket: str, rows_per_task: int) -> list[int]:
+    """A hot key lifts its bucket above the emptiest one by about its own size; half is the margin."""
     sizes = dict(summarise(rows, [bucket], size="count(*)").collect())
     baseline = min(sizes.values()) if len(sizes) == _SCREENING_BUCKETS else 0
-    return sorted(number for number, size in sizes.items() if size - baseline > min_rows / 2)
+    return sorted(number for number, size in sizes.items() if size - baseline > rows_per_task / 2)
+
+
+def _among(value: str, numbers: Sequence[int]) -> str:
+    return f"({value} IN ({', '.join(map(str, numbers))}))"

@@ -12,30 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, literal, summarise
-from duecast.operators.joins import join_lookup
+from duecast.operators.joins import MAX_BROADCAST_BYTES, HotKeys, fits_broadcast
 from duecast.storage.scratch import materialize
 
-_SLICE_COLUMNS = ("_slice", "_in_slice", "_before_slice", "_in_group")
+_SLICE_COLUMNS = ("_slice", "_serial", "_first_serial", "_in_slice", "_before_slice", "_in_group")
 
 
-def running_count(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, weight: str = "1L"
-) -> DataFrame:
-    """Add the sum of an integer ``weight`` over the group's rows up to and including each row.
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position in its group, from 1. ``order`` lists ascending expressions."""
+    sliced = _slice(rows, keys, order, weight="1")
+    return derive(sliced, **{name: "_before_slice + _serial - _first_serial + 1"}).drop(*_SLICE_COLUMNS)
 
-    With the default weight this is the row number. ``order`` lists ascending expressions.
-    """
-    sliced = _slice(rows, keys, order, weight)
-    return derive(sliced, **{name: _count_so_far(keys, order, weight)}).drop(*_SLICE_COLUMNS)
 
+def rank_descending(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a strictly higher, non-null ``value``.
 
-def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a strictly higher, non-null ``value``."""
+    Only the distinct values are ranked. They are sliced unless they are measured to be few.
+    """
     rows = materialize(rows)
     ties = summarise(rows, [*keys, value], _ties="count(*)")
-    counted = running_count(ties, keys, [f"-{value}"], "_reached", weight="_ties")
-    ranks = counted.selectExpr(*keys, value, f"_reached - _ties + 1 AS {name}")
-    return join_lookup(rows, ranks, [*keys, value])
+    if fits_broadcast(ties, max_bytes):
+        reached = f"sum(_ties) OVER ({_partition_by(keys)} ORDER BY {value} DESC)"
+        return rows.join(F.broadcast(ties.selectExpr(*keys, value, f"{reached} - _ties + 1 AS {name}")), [*keys, value])
+    sliced = _slice(ties, keys, [f"-{value}"], "_ties")
+    ranks = sliced.selectExpr(*keys, value, f"{_weight_so_far(keys, '_ties')} - _ties + 1 AS {name}")
+    return HotKeys.find(rows, [*keys, value]).join(rows, materialize(ranks))
 
 
 def exact_quantiles(
@@ -54,27 +57,31 @@ def exact_quantiles(
         for at in positions.values()
     )
     wanted = _slice(counts, keys, [value], "_copies").where(holds_a_position)
-    located = derive(wanted, _reached=_count_so_far(keys, [value], "_copies"))
+    located = derive(wanted, _reached=_weight_so_far(keys, "_copies"))
     return summarise(located, keys, **{name: _interpolate(value, at) for name, at in positions.items()})
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
-    """Label rows with their slice and with the weight in it, before it and in the whole group."""
-    ranged = rows.repartitionByRange(*map(F.expr, [*keys, *order]))
+    """Label rows with their slice, a serial number in it, and the weight in it, before it and in all."""
+    sort_keys = [F.expr(key) for key in [*keys, *order]]
+    ranged = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     # Range bounds differ between evaluations, so the labels are stored before they are counted.
-    sliced = materialize(derive(ranged, _slice="spark_partition_id()"))
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    sliced = materialize(derive(ranged, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
     counts = derive(
-        summarise(sliced, [*keys, "_slice"], _in_slice=f"sum({weight})"),
-        _before_slice=f"sum(_in_slice) OVER ({group} ORDER BY _slice) - _in_slice",
-        _in_group=f"sum(_in_slice) OVER ({group})",
+        summarise(sliced, [*keys, "_slice"], _in_slice=f"sum({weight})", _first_serial="min(_serial)"),
+        _before_slice=f"sum(_in_slice) OVER ({_partition_by(keys)} ORDER BY _slice) - _in_slice",
+        _in_group=f"sum(_in_slice) OVER ({_partition_by(keys)})",
     )
     return sliced.join(F.broadcast(counts), [*keys, "_slice"])
 
 
-def _count_so_far(keys: Sequence[str], order: Sequence[str], weight: str) -> str:
-    window = f"PARTITION BY {', '.join([*keys, '_slice'])} ORDER BY {', '.join(order)}"
-    return f"_before_slice + sum({weight}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+def _weight_so_far(keys: Sequence[str], weight: str) -> str:
+    window = f"{_partition_by([*keys, '_slice'])} ORDER BY _serial ROWS UNBOUNDED PRECEDING"
+    return f"_before_slice + sum({weight}) OVER ({window})"
+
+
+def _partition_by(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
 
 def _interpolate(value: str, position: str) -> str:

@@ -9,10 +9,26 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.numeric import null_non_finite
+from duecast.operators.joins import HotKeys
+from duecast.receivables.payments import clean_payments, hot_invoices, invoice_terms
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.inputs import scan_table
 
 
+def stage(build: Callable[[Any], Any]) -> property:
+    """A property of a plan that is built once, even when concurrent actions ask for it."""
+    name = build.__name__
+
+    @wraps(build)
+    def built(plan: "Plan") -> Any:
+        with plan._stage_locks[name]:
+            if name not in plan._stages:
+                plan._stages[name] = build(plan)
+            return plan._stages[name]
+
+    return property(built)
+
+
 class Plan:
     """Raw invoices and payments, and the stages derived from them so far."""
 
@@ -38,16 +54,17 @@ class Plan:
         """Whether the named stage exists already, so that using it costs nothing more."""
         return name in self._stages
 
+    @stage
+    def hot_invoices(self) -> HotKeys:
+        """The invoices whose payments must be spread over many tasks."""
+        return hot_invoices(self.payments, self.settings)
 
-def stage(build: Callable[[Any], Any]) -> property:
-    """A property of a plan that is built once, even when concurrent actions ask for it."""
-    name = build.__name__
+    @stage
+    def invoice_terms(self) -> DataFrame:
+        """What payments are checked against, for every raw invoice."""
+        return invoice_terms(self.invoices)
 
-    @wraps(build)
-    def built(plan: Plan) -> Any:
-        with plan._stage_locks[name]:
-            if name not in plan._stages:
-                plan._stages[name] = build(plan)
-            return plan._stages[name]
-
-    return property(built)
+    @stage
+    def clean_payments(self) -> DataFrame:
+        """The valid payments that have an amount."""
+        return clean_payments(self.payments, self.invoice_terms, self.hot_invoices)

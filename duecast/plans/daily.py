@@ -26,11 +26,6 @@ class DailyPlan(Plan):
         """The invoices that enter the ledger."""
         return invoices.clean_invoices(self.invoices, self.settings)
 
-    @stage
-    def clean_payments(self) -> DataFrame:
-        """The valid payments that have an amount."""
-        return payments.clean_payments(self.payments, self.invoices)
-
     @stage
     def invalid_invoices(self) -> DataFrame:
         """The invoices that fail a check, with their ``reasons``."""
@@ -90,17 +85,18 @@ class DailyPlan(Plan):
         if self.has_built("history"):
             history = self.history.where(still_open)
         else:
-            history = ledger.payment_history(self.clean_invoices.where(still_open), self.payments, "day", self.settings)
-            history = history.withColumn("horizon", ledger.payment_horizon(self.clean_invoices, self.payments).scalar())
+            history = ledger.payment_history(self.clean_invoices.where(still_open), self.payments, self.hot_invoices)
+            horizon = ledger.payment_horizon(self.clean_invoices, self.payments, self.hot_invoices)
+            history = history.withColumn("horizon", horizon.scalar())
         return with_features(derive(history, forecast_date=day), self.settings)
 
     @stage
     def _stored_history(self) -> DataFrame:
-        return materialize(ledger.payment_history(self.clean_invoices, self.payments, "day", self.settings))
+        return materialize(ledger.payment_history(self.clean_invoices, self.payments, self.hot_invoices))
 
     @stage
     def _refused_payments(self) -> DataFrame:
-        screened = payments.screen_payments(self.payments, self.invoices)
+        screened = payments.screen_payments(self.payments, self.invoice_terms, self.hot_invoices)
         return materialize(screened.where(f"verdict <> '{payments.ACCEPTED}'"))
 
     def _valid_payment_tally(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import date_literal, derive, literal
 from duecast.plans.base import Plan, stage
-from duecast.receivables import ledger, monthly, payments, weighting
+from duecast.receivables import ledger, monthly, weighting
 from duecast.storage.scratch import materialize
 
 INPUT_COLUMNS = (*monthly.INVOICE_COLUMNS, "inv_pct_of_company_total", *monthly.FEATURE_COLUMNS)
@@ -20,12 +20,12 @@ class MonthlyPlan(Plan):
         """Which months have complete payment data. It is read off :attr:`cash` if that is built."""
         if self.has_built("cash"):
             return monthly.PaymentCoverage.of(self.cash, "transaction_month")
-        return monthly.PaymentCoverage.of(payments.clean_payments(self.payments, self.invoices), "transaction_date")
+        return monthly.PaymentCoverage.of(self.clean_payments, "transaction_date")
 
     @stage
     def cash(self) -> DataFrame:
         """Dollars of clean payments per month, the unfinished one included."""
-        return materialize(monthly.monthly_cash(payments.clean_payments(self.payments, self.invoices)))
+        return materialize(monthly.monthly_cash(self.clean_payments))
 
     @stage
     def clean_invoices(self) -> DataFrame:
@@ -35,7 +35,7 @@ class MonthlyPlan(Plan):
     @stage
     def entries(self) -> DataFrame:
         """Those invoices paired with every clean payment of a complete month."""
-        return ledger.ledger_entries(self.clean_invoices, self._complete_payments, "month", self.settings)
+        return ledger.ledger_entries(self.clean_invoices, self._complete_payments, self.hot_invoices, "month")
 
     @stage
     def history(self) -> DataFrame:
@@ -86,7 +86,7 @@ class MonthlyPlan(Plan):
         return self.payments.where(self.coverage.is_complete("transaction_date"))
 
     def _history_of(self, invoices: DataFrame) -> DataFrame:
-        history = ledger.payment_history(invoices, self._complete_payments, "month", self.settings)
+        history = ledger.payment_history(invoices, self._complete_payments, self.hot_invoices, "month")
         return monthly.drop_implausible_collections(history)
 
 

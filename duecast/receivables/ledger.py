@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from duecast.functions.expressions import derive, stack, struct_of, summarise
 from duecast.functions.months import month_start
 from duecast.functions.numeric import round_half_even
-from duecast.operators.joins import hot_key_condition, join_lookup
-from duecast.operators.ordering import running_count
+from duecast.operators.joins import HotKeys, join_lookup
+from duecast.operators.ordering import number_rows
 from duecast.operators.rules import any_match, exclude
-from duecast.receivables.payments import PAIRING_CHECKS, usable_payments
-from duecast.settings import DEFAULTS, Settings
+from duecast.receivables.payments import PAIRING_CHECKS, clean_payments, invoice_terms, usable_payments
 from duecast.storage.scratch import materialize
 
 LEVEL_DECIMALS = 4
@@ -31,23 +30,19 @@ FINAL_DATE_OPEN = "least(cleared_date, horizon)"
 _PERIODS = {"day": "transaction_date", "month": month_start("transaction_date")}
 _PAYMENT_ORDER = ("transaction_date", "payment_seq")
 _PAYMENT_COLUMNS = (*_PAYMENT_ORDER, "amount", "converted_amount")
-_ENTRY_COLUMNS = (*_PAYMENT_COLUMNS, "payment_number", "amount_pmt_pct_cum")
+_ENTRY_COLUMNS = (*_PAYMENT_COLUMNS, "payment_number", "amount_pmt_pct_cum", "drop_reason")
 
 
-def ledger_entries(
-    invoices: DataFrame, payments: DataFrame, grain: str = "day", settings: Settings = DEFAULTS
-) -> DataFrame:
+def ledger_entries(invoices: DataFrame, payments: DataFrame, hot: HotKeys, grain: str = "day") -> DataFrame:
     """Pair cleaned ``invoices`` with those raw ``payments`` that are clean, and judge each pair.
 
     Rows carry ``payment_number``, the level and ``drop_reason``, which is null for the payments
     that the ledger keeps. An invoice without payments has one row, at level 0.
     """
-    return stack(_entries_by_load(invoices, payments, grain, settings))
+    return stack(_entries_by_load(invoices, payments, hot, grain))
 
 
-def payment_history(
-    invoices: DataFrame, payments: DataFrame, grain: str = "day", settings: Settings = DEFAULTS
-) -> DataFrame:
+def payment_history(invoices: DataFrame, payments: DataFrame, hot: HotKeys, grain: str = "day") -> DataFrame:
     """One row per invoice, with its ``steps`` and their :func:`final state <with_final_state>`.
 
     ``steps`` lists the kept :func:`ledger_entries` in order as (day, level, payment_seq, amount).
@@ -63,7 +58,7 @@ def payment_history(
             payment_count="count(amount)",
             last_payment_date="max(transaction_date)",
         )
-        for entries in _entries_by_load(invoices, payments, grain, settings)
+        for entries in _entries_by_load(invoices, payments, hot, grain)
     )
     return with_final_state(stack(histories))
 
@@ -77,10 +72,10 @@ def with_final_state(history: DataFrame) -> DataFrame:
     return derive(history, final_level=level, level_date=day, collected_date=f"if({level} = 1, {day}, NULL)")
 
 
-def payment_horizon(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_horizon(invoices: DataFrame, payments: DataFrame, hot: HotKeys) -> DataFrame:
     """One row: the last day on which any of the cleaned ``invoices`` got a clean payment."""
-    paired = usable_payments(payments).join(_terms(invoices), "invoice_id")
-    return summarise(exclude(paired, PAIRING_CHECKS), horizon="max(transaction_date)")
+    paid = clean_payments(payments, invoice_terms(invoices, "invoice_id"), hot)
+    return summarise(paid, horizon="max(transaction_date)")
 
 
 def ledger_rows(history: DataFrame) -> DataFrame:
@@ -97,92 +92,99 @@ def ledger_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def _entries_by_load(invoices: DataFrame, payments: DataFrame, grain: str, settings: Settings) -> list[DataFrame]:
+def _entries_by_load(invoices: DataFrame, payments: DataFrame, hot: HotKeys, grain: str) -> list[DataFrame]:
     """Entries of ordinary invoices and, if there are any, of those too heavily paid for one task.
 
     The parts stay apart so that the first keeps its partitioning by invoice.
     """
-    is_hot = hot_key_condition(payments.where("invoice_id IS NOT NULL"), ["invoice_id"], settings.payments_per_task)
-    usable = usable_payments(payments).selectExpr("invoice_id", "company_id", *_PAYMENT_COLUMNS)
-    if is_hot is None:
-        return [_ordinary_entries(invoices, usable, grain)]
-    return [
-        _ordinary_entries(invoices.where(f"NOT {is_hot}"), usable.where(f"NOT {is_hot}"), grain),
-        _spread_entries(invoices.where(is_hot), usable.where(is_hot), grain, settings.payments_per_task),
-    ]
+    ordinary = _ordinary_entries(hot.without(invoices), hot.without(payments), grain)
+    if not hot:
+        return [ordinary]
+    return [_spread_entries(materialize(hot.only(invoices)), hot.only(payments), hot.rows_per_task, grain), ordinary]
 
 
 def _ordinary_entries(invoices: DataFrame, payments: DataFrame, grain: str) -> DataFrame:
-    """One shuffle by invoice serves the join, all windows and any later grouping by invoice."""
+    """One shuffle by invoice serves the join, both windows and any later grouping by invoice."""
     terms = derive(invoices, invoice_amount="amount_inv").withColumnRenamed("company_id", "invoice_company_id")
+    usable = usable_payments(payments).selectExpr("invoice_id AS paid_invoice_id", "company_id", *_PAYMENT_COLUMNS)
     agrees = F.expr(f"invoice_id = paid_invoice_id AND NOT {any_match(PAIRING_CHECKS.values())}")
-    paired = terms.join(payments.withColumnRenamed("invoice_id", "paid_invoice_id").hint("merge"), agrees, "left")
-    paired = derive(paired, company_id="invoice_company_id").selectExpr(*invoices.columns, *_PAYMENT_COLUMNS)
-    in_order = _in_order("invoice_id")
-    paid = f"coalesce(sum(amount / amount_inv) OVER ({in_order} ROWS UNBOUNDED PRECEDING), 0)"
-    levelled = derive(
-        paired,
-        payment_number=f"bigint(row_number() OVER ({in_order}))",
-        amount_pmt_pct_cum=round_half_even(paid, LEVEL_DECIMALS),
+    summed = derive(
+        terms.join(usable.hint("merge"), agrees, "left"),
+        company_id="invoice_company_id",
+        payment_number=f"bigint(row_number() OVER ({_in_order('invoice_id')}))",
+        **_running_sums(grain, "invoice_id"),
     )
-    return _with_drop_reasons(levelled, grain)
+    return _mark_no_progress(_judge(summed, grain)).selectExpr(*invoices.columns, *_ENTRY_COLUMNS)
 
 
-def _spread_entries(invoices: DataFrame, payments: DataFrame, grain: str, run_length: int) -> DataFrame:
-    """Entries of heavily paid invoices, whose payments are handled in runs of ``run_length``.
+def _spread_entries(invoices: DataFrame, payments: DataFrame, run_length: int, grain: str) -> DataFrame:
+    """Entries of heavily paid invoices, whose payments are handled in runs that fit a task.
 
     Each run drops what it can tell is superseded. That leaves an invoice with at most one payment
     per period and one per run, which are then judged together like those of any other invoice.
+    The invoices are safe to broadcast, as the number of hot keys is bounded.
     """
-    invoices = materialize(invoices)
-    paired = exclude(join_lookup(payments, _terms(invoices), ["invoice_id"]), PAIRING_CHECKS)
-    judged = _level_in_runs(paired, run_length).selectExpr(
-        "invoice_id", *_ENTRY_COLUMNS, f"{_superseded(grain, _in_order('invoice_id, run'))} AS drop_reason"
+    terms = F.broadcast(invoice_terms(invoices, "invoice_id"))
+    paired = exclude(usable_payments(payments).join(terms, "invoice_id"), PAIRING_CHECKS)
+    runs = _sum_in_runs(paired.selectExpr("invoice_id", "invoice_amount", *_PAYMENT_COLUMNS), run_length, grain)
+    judged = _judge(runs, grain, carried="paid_before_run").selectExpr("invoice_id", *_ENTRY_COLUMNS)
+    dropped = judged.where("drop_reason IS NOT NULL").join(F.broadcast(invoices), "invoice_id")
+    remaining = derive(
+        invoices.join(judged.where("drop_reason IS NULL"), "invoice_id", "left"),
+        amount_pmt_pct_cum="coalesce(amount_pmt_pct_cum, 0)",
+        drop_reason=f"if({_same_period_follows(grain, 'invoice_id')}, 'same_{grain}', NULL)",
     )
-    dropped = join_lookup(judged.where("drop_reason IS NOT NULL"), invoices, ["invoice_id"])
-    remaining = invoices.join(judged.where("drop_reason IS NULL").drop("drop_reason"), "invoice_id", "left")
-    return stack([_with_drop_reasons(remaining.fillna({"amount_pmt_pct_cum": 0.0}), grain), dropped])
+    return stack([_mark_no_progress(remaining), dropped])
 
 
-def _level_in_runs(paired: DataFrame, run_length: int) -> DataFrame:
-    """Sum each run on its own and add the total of the runs before it.
+def _sum_in_runs(paired: DataFrame, run_length: int, grain: str) -> DataFrame:
+    """Sum each run on its own, and add what the runs before it paid as ``paid_before_run``.
 
     Runs are cut by payment number, so the order of the additions, and with it every rounded
     level, is the same however the input is partitioned.
     """
-    numbered = running_count(paired, ["invoice_id"], _PAYMENT_ORDER, "payment_number")
+    numbered = number_rows(paired, ["invoice_id"], _PAYMENT_ORDER, "payment_number")
     runs = derive(numbered, run=f"(payment_number - 1) DIV {run_length}")
-    in_run = f"{_in_order('invoice_id, run')} ROWS UNBOUNDED PRECEDING"
-    runs = materialize(derive(runs, paid_in_run=f"sum(amount / invoice_amount) OVER ({in_run})"))
+    runs = materialize(derive(runs, **_running_sums(grain, "invoice_id, run")))
     earlier_runs = "PARTITION BY invoice_id ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = summarise(runs, ["invoice_id", "run"], paid="max(paid_in_run)").selectExpr(
-        "invoice_id", "run", f"coalesce(sum(paid) OVER ({earlier_runs}), 0) AS paid_before_run"
+    carried = summarise(runs, ["invoice_id", "run"], total="max(paid)").selectExpr(
+        "invoice_id", "run", f"coalesce(sum(total) OVER ({earlier_runs}), 0) AS paid_before_run"
+    )
+    return join_lookup(runs, carried, ["invoice_id", "run"])
+
+
+def _running_sums(grain: str, partition: str) -> dict[str, str]:
+    """The fraction paid so far and a look at the next payment, all from one window."""
+    fraction = "amount / invoice_amount"
+    return {
+        "paid": f"coalesce(sum({fraction}) OVER ({_in_order(partition)} ROWS UNBOUNDED PRECEDING), 0)",
+        "next_fraction": f"lead({fraction}) OVER ({_in_order(partition)})",
+        "same_period_follows": _same_period_follows(grain, partition),
+    }
+
+
+def _judge(summed: DataFrame, grain: str, carried: str = "0") -> DataFrame:
+    """Add the level, and the drop reasons that follow from a payment and the next one alone."""
+    next_level = round_half_even(f"{carried} + (paid + next_fraction)", LEVEL_DECIMALS)
+    return derive(
+        summed,
+        amount_pmt_pct_cum=round_half_even(f"{carried} + paid", LEVEL_DECIMALS),
+        drop_reason=f"""CASE
+            WHEN amount_pmt_pct_cum > 1 THEN 'overpayment'
+            WHEN same_period_follows AND {next_level} <= 1 THEN 'same_{grain}'
+        END""",
     )
-    level = round_half_even("paid_before_run + paid_in_run", LEVEL_DECIMALS)
-    return derive(join_lookup(runs, carried, ["invoice_id", "run"]), amount_pmt_pct_cum=level)
 
 
-def _with_drop_reasons(levelled: DataFrame, grain: str) -> DataFrame:
-    in_order = _in_order("invoice_id")
-    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    reached = f"max(if(drop_reason IS NULL, amount_pmt_pct_cum, NULL)) OVER ({before})"
-    judged = derive(levelled, drop_reason=_superseded(grain, in_order))
-    return derive(judged, drop_reason=f"coalesce(drop_reason, if(amount_pmt_pct_cum = {reached}, 'no_progress', NULL))")
+def _mark_no_progress(judged: DataFrame) -> DataFrame:
+    earlier = f"{_in_order('invoice_id')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    stalls = f"amount_pmt_pct_cum = max(if(drop_reason IS NULL, amount_pmt_pct_cum, NULL)) OVER ({earlier})"
+    return derive(judged, drop_reason=f"coalesce(drop_reason, if({stalls}, 'no_progress', NULL))")
 
 
-def _superseded(grain: str, window: str) -> str:
-    """The drop reasons that follow from a payment and the next one alone."""
-    period = _PERIODS[grain]
-    return f"""CASE
-        WHEN amount_pmt_pct_cum > 1 THEN 'overpayment'
-        WHEN lead({period}) OVER ({window}) = {period} AND lead(amount_pmt_pct_cum) OVER ({window}) <= 1
-            THEN 'same_{grain}'
-    END"""
+def _same_period_follows(grain: str, partition: str) -> str:
+    return f"lead({_PERIODS[grain]}) OVER ({_in_order(partition)}) = {_PERIODS[grain]}"
 
 
 def _in_order(partition: str) -> str:
     return f"PARTITION BY {partition} ORDER BY {', '.join(_PAYMENT_ORDER)}"
-
-
-def _terms(invoices: DataFrame) -> DataFrame:
-    return invoices.selectExpr("invoice_id", "amount_inv AS invoice_amount", "company_id AS invoice_company_id")

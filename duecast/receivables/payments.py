@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import derive
+from duecast.functions.expressions import derive, stack
+from duecast.operators.joins import HotKeys
 from duecast.operators.rules import Rules, all_matches, any_match, exclude, first_match
+from duecast.settings import DEFAULTS, Settings
 
 ACCEPTED = "accepted"
 MISSING_AMOUNT = "missing_amount"
@@ -35,22 +37,28 @@ _VERDICTS: Rules = {
 }
 
 
-def invoice_terms(raw_invoices: DataFrame) -> DataFrame:
+def hot_invoices(payments: DataFrame, settings: Settings = DEFAULTS) -> HotKeys:
+    """The invoices with too many payments for one task. Every join of payments to invoices takes them."""
+    return HotKeys.find(payments, ["invoice_id"], settings.payments_per_task)
+
+
+def invoice_terms(invoices: DataFrame, key: str = "id") -> DataFrame:
     """What the pairing checks need to know about each invoice, however dirty it is."""
-    return raw_invoices.selectExpr(
-        "id AS invoice_id", "amount_inv AS invoice_amount", "company_id AS invoice_company_id", "true AS invoice_found"
+    return invoices.selectExpr(
+        f"{key} AS invoice_id",
+        "amount_inv AS invoice_amount",
+        "company_id AS invoice_company_id",
+        "true AS invoice_found",
     )
 
 
-def pair_with_invoices(payments: DataFrame, raw_invoices: DataFrame) -> DataFrame:
+def pair_with_invoices(payments: DataFrame, terms: DataFrame, hot: HotKeys) -> DataFrame:
     """A row per payment of a known invoice, and one without a payment for every unpaid invoice.
 
-    This is a left join from invoices, taken apart because Spark can't split the hot keys of a
-    left join's right side.
+    This is a left join from invoices, taken apart because the right side of one can't be split.
     """
-    terms = invoice_terms(raw_invoices)
     unpaid = terms.join(payments.selectExpr("invoice_id").distinct(), "invoice_id", "left_anti")
-    return payments.join(terms, "invoice_id").unionByName(unpaid, allowMissingColumns=True)
+    return stack([hot.join(payments, terms), unpaid], fill=True)
 
 
 def usable_payments(payments: DataFrame) -> DataFrame:
@@ -58,21 +66,16 @@ def usable_payments(payments: DataFrame) -> DataFrame:
     return exclude(payments, {**PAYMENT_CHECKS, **AMOUNT_RULE})
 
 
-def clean_payments(payments: DataFrame, raw_invoices: DataFrame) -> DataFrame:
-    """The usable payments that name a known invoice and agree with it."""
-    paired = usable_payments(payments).join(invoice_terms(raw_invoices), "invoice_id")
-    return exclude(paired, PAIRING_CHECKS).selectExpr(*payments.columns)
+def clean_payments(payments: DataFrame, terms: DataFrame, hot: HotKeys) -> DataFrame:
+    """The usable payments that name a known invoice and agree with it, along with its terms."""
+    return exclude(hot.join(usable_payments(payments), terms), PAIRING_CHECKS)
 
 
-def screen_payments(payments: DataFrame, raw_invoices: DataFrame) -> DataFrame:
-    """Every payment with its ``verdict`` and, unless that is ``accepted``, all its ``reasons``.
-
-    Nothing after the join relies on its partitioning, which leaves Spark free to split the
-    partition of a heavily paid invoice.
-    """
+def screen_payments(payments: DataFrame, terms: DataFrame, hot: HotKeys) -> DataFrame:
+    """Every payment with its ``verdict`` and, unless that is ``accepted``, all its ``reasons``."""
     reasons = all_matches({**PAYMENT_CHECKS, **_ORPHAN_CHECK, **PAIRING_CHECKS, **AMOUNT_RULE})
     judged = derive(
-        payments.join(invoice_terms(raw_invoices), "invoice_id", "left"),
+        hot.join(payments, terms, "left"),
         verdict=first_match(_VERDICTS, otherwise=ACCEPTED),
         reasons=f"if(verdict = '{ACCEPTED}', NULL, {reasons})",
     )

@@ -6,7 +6,7 @@ from duecast.functions.expressions import derive, literal, rows_of, share_where,
 from duecast.functions.months import month_start, months_apart
 from duecast.operators import profile
 from duecast.operators.histogram import histograms
-from duecast.operators.ordering import running_count
+from duecast.operators.ordering import number_rows
 from duecast.session import run_together
 from duecast.sources.schemas import ID_COLUMNS, LOAD_COLUMNS
 
@@ -95,7 +95,7 @@ def value_distribution(invoices: DataFrame, top_delays: int = 20) -> DataFrame:
     }
     values = rows_of(struct_of(measure=literal(name), value_text=f"string({of})") for name, of in measures.items())
     counts = summarise(invoices.selectExpr(values), ["measure", "value_text"], invoices="count(*)")
-    ranked = running_count(counts, ["measure"], ["-invoices", "value_text IS NULL", "value_text"], "position")
+    ranked = number_rows(counts, ["measure"], ["-invoices", "value_text IS NULL", "value_text"], "position")
     shown = ranked.where(f"measure <> 'months_to_clear' OR position <= {top_delays}")
     return shown.withColumn("total", summarise(invoices, total="count(*)").scalar()).selectExpr(
         "measure", "int(position) AS position", "value_text", "invoices", "invoices / total AS invoice_share"

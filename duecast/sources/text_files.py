@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import derive, summarise
 from duecast.operators.joins import join_lookup
-from duecast.operators.ordering import running_count
+from duecast.operators.ordering import number_rows
 from duecast.storage.scratch import materialize
 
 
@@ -39,7 +39,7 @@ def read_numbered_lines(
 
 
 def _number_files(files: DataFrame, manifest: DataFrame | None, ids_above: int) -> DataFrame:
-    numbered = running_count(files, [], ["file_path"], "position")
+    numbered = number_rows(files, [], ["file_path"], "position")
     if manifest is None:
         return numbered.selectExpr("file_path", f"{ids_above} + position AS file_id")
     ids_above = max(ids_above, summarise(manifest, highest="max(file_id)").first()["highest"] or 0)

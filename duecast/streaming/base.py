@@ -1,8 +1,10 @@
 """What the streaming jobs share: a checkpointed query that applies each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duecast.sources.literals import small_table
@@ -10,6 +12,9 @@ from duecast.storage.files import Location
 from duecast.storage.scratch import scratch_scope
 from duecast.storage.tables import Notes, Table
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class TableStream(ABC):
     """A stream whose batches update stored tables.
@@ -40,7 +45,8 @@ class TableStream(ABC):
         """Process a batch per ``interval`` until stopped, or without one, what has arrived so far."""
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", (self.location / "checkpoint").path).trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            return writer.option("checkpointLocation", (self.location / "checkpoint").path).trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived and return. If nothing ever has, the tables are created empty."""
@@ -62,3 +68,16 @@ def lacks_batch(table: Table, batch_id: int) -> bool:
 def batch_notes(batch_id: int) -> Notes:
     """What a table records on taking a batch."""
     return {"batch_id": batch_id}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State that never expires outgrows the heap, so use RocksDB unless the session names a store."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

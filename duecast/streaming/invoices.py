@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import stack, summarise
-from duecast.operators.joins import match_keys
+from duecast.operators.joins import match_keys, prefilter
 from duecast.receivables.invoices import clean_invoices
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.files import Location
@@ -40,7 +40,7 @@ class OpenReceivables(TableStream):
         if lacks_batch(self.totals, batch_id):
             companies = materialize(stack([news, self.invoices.lookup(news)]).selectExpr("company_id").distinct())
             current = stack([match_keys(self.invoices.read(), news, ["id"], "left_anti"), news])
-            totals = self._totals_of(match_keys(current, companies, ["company_id"]))
+            totals = self._totals_of(prefilter(current, companies))
             self.totals.merge(totals, replacing=companies, notes=batch_notes(batch_id))
         self.invoices.table.merge(news, notes=batch_notes(batch_id))
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import derive, stack, summarise
 from duecast.functions.months import month_start
-from duecast.operators.joins import match_keys
+from duecast.operators.joins import prefilter
 from duecast.receivables.balances import invoice_balances
 from duecast.receivables.invoices import clean_invoices
 from duecast.receivables.ledger import payment_history
-from duecast.receivables.payments import ACCEPTED, screen_payments, usable_payments
+from duecast.receivables.payments import ACCEPTED, hot_invoices, invoice_terms, screen_payments, usable_payments
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.files import Location
 from duecast.storage.scratch import materialize
@@ -26,9 +26,9 @@ class PaymentScreening(TableStream):
         self.quarantine = Table(location / "quarantine")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Screen against only the invoices that the batch names, so the rest are never shuffled."""
-        named = match_keys(self.invoices, batch.selectExpr("invoice_id AS id").distinct(), ["id"])
-        screened = materialize(screen_payments(batch, named))
+        """Screen the batch. Unless it is huge, only the invoices that it names are shuffled."""
+        terms = prefilter(invoice_terms(self.invoices), batch.selectExpr("invoice_id"))
+        screened = materialize(screen_payments(batch, terms, hot_invoices(batch)))
         is_accepted = f"verdict = '{ACCEPTED}'"
         if lacks_batch(self.accepted, batch_id):
             self.accepted.append(screened.where(is_accepted).drop("verdict", "reasons"), notes=batch_notes(batch_id))
@@ -68,9 +68,9 @@ class InvoiceBalances(TableStream):
             self.payments.append(batch, notes=batch_notes(batch_id))
         if lacks_batch(self.balances, batch_id):
             touched = materialize(batch.selectExpr("invoice_id").distinct())
-            invoices = match_keys(self.invoices, touched, ["invoice_id"])
-            payments = match_keys(self.payments.read(), touched, ["invoice_id"])
-            history = payment_history(invoices, payments, "day", self.settings)
+            payments = prefilter(self.payments.read(), touched)
+            invoices = self.invoices.join(touched, "invoice_id", "left_semi")
+            history = payment_history(invoices, payments, hot_invoices(payments, self.settings))
             self.balances.merge(invoice_balances(history), notes=batch_notes(batch_id))
 
     def has_output(self) -> bool:

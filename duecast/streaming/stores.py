@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import derive, stack, summarise
-from duecast.operators.joins import match_keys
+from duecast.operators.joins import match_keys, prefilter
 from duecast.receivables import ledger
 from duecast.receivables.invoices import clean_invoices
+from duecast.receivables.payments import hot_invoices
 from duecast.session import run_together
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.files import Location
@@ -92,7 +93,7 @@ class LedgerStore:
         with scratch_scope():
             touched = materialize(stack(named).dropna().distinct())
             invoices = self.invoices.lookup(touched.selectExpr("invoice_id AS id"))
-            paid = match_keys(self.payments.read(), touched, ["invoice_id"]).dropDuplicates(["payment_seq"])
+            paid = prefilter(self.payments.read(), touched).dropDuplicates(["payment_seq"])
             notes = {"deliveries": [*self.deliveries, delivery]}
             self.history.merge(self._history_of(invoices, materialize(paid)), replacing=touched, notes=notes)
 
@@ -108,4 +109,5 @@ class LedgerStore:
             self.payments.append(payments, notes={"deliveries": [*added, delivery]})
 
     def _history_of(self, invoices: DataFrame, payments: DataFrame) -> DataFrame:
-        return ledger.payment_history(clean_invoices(invoices, self.settings), payments, "day", self.settings)
+        hot = hot_invoices(payments, self.settings)
+        return ledger.payment_history(clean_invoices(invoices, self.settings), payments, hot)

@@ -100,7 +100,7 @@ def one_by_one(payments):
 def entries_of(spark, payments, limits=DEFAULTS, partitions=3):
     invoices = table(spark, "invoices", map(invoice, range(5)))
     plan = DailyPlan(invoices, table(spark, "invoice_payments", payments).repartition(partitions), limits)
-    entries = ledger_entries(plan.clean_invoices, plan.payments, "day", limits).where("payment_seq IS NOT NULL")
+    entries = ledger_entries(plan.clean_invoices, plan.payments, plan.hot_invoices).where("payment_seq IS NOT NULL")
     return values(entries, "payment_seq", "payment_number", "amount_pmt_pct_cum", "drop_reason")
 
 

@@ -8,7 +8,7 @@ import pytest
 from duecast.errors import DataQualityError
 from duecast.operators import joins, rules
 from duecast.operators.histogram import histograms
-from duecast.operators.ordering import exact_quantiles, rank_descending, running_count
+from duecast.operators.ordering import exact_quantiles, number_rows, rank_descending
 from duecast.sources.literals import small_table
 from tests.support import by_key, records, values
 
@@ -49,17 +49,32 @@ def skewed(spark):
     return spark.range(600).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 <> 1 THEN id % 99 END AS key")
 
 
+@pytest.fixture
+def lookup(spark):
+    return spark.range(90).selectExpr("int(id) AS key", "string(id * 2) AS doubled")
+
+
 def test_hot_keys_are_those_above_the_threshold(skewed):
-    assert joins.hot_key_condition(skewed, ["key"], 200) is None
-    assert set(values(skewed.where(joins.hot_key_condition(skewed, ["key"], 50)), "key")) == {0, None}
+    assert not joins.HotKeys.find(skewed, ["key"], 200)
+    assert set(values(joins.HotKeys.find(skewed, ["key"], 50).only(skewed), "key")) == {0, None}
+
+
+def test_a_hot_key_is_found_among_many_more_ordinary_rows(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id < 501, -1, id) AS key")
+    assert values(joins.HotKeys.find(rows, ["key"], 500).only(rows).distinct(), "key") == [-1]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limits", [{}, {"max_bytes": 0}, {"max_bytes": 0, "hot_key_rows": 50}])
-def test_every_lookup_strategy_gives_the_plain_join(spark, skewed, how, limits):
-    lookup = spark.range(90).selectExpr("int(id) AS key", "string(id * 2) AS doubled")
-    found = joins.join_lookup(skewed, lookup, ["key"], how, **limits)
-    assert values(found, "id", "doubled") == values(skewed.join(lookup, "key", how), "id", "doubled")
+def test_every_strategy_gives_the_plain_join(skewed, lookup, how):
+    expected = values(skewed.join(lookup, "key", how), "id", "doubled")
+    assert values(joins.join_lookup(skewed, lookup, ["key"], how), "id", "doubled") == expected
+    assert values(joins.join_lookup(skewed, lookup, ["key"], how, max_bytes=0), "id", "doubled") == expected
+    assert values(joins.HotKeys.find(skewed, ["key"], 50).join(skewed, lookup, how), "id", "doubled") == expected
+
+
+def test_prefilter_keeps_everything_when_the_keys_are_too_many(spark):
+    assert values(joins.prefilter(spark.range(5), spark.range(2)), "id") == [0, 1]
+    assert joins.prefilter(spark.range(5), spark.range(2), max_bytes=0).count() == 5
 
 
 def test_broadcast_check_weighs_text(spark):
@@ -80,15 +95,16 @@ def samples(spark):
     return groups, small_table(spark, rows, "name string, value double")
 
 
-def test_running_count_carries_on_across_slices(samples, many_tasks):
+def test_numbering_carries_on_across_slices(samples, many_tasks):
     groups, rows = samples
-    found = values(running_count(rows, ["name"], ["value"], "number"), "name", "number", "value")
+    found = values(number_rows(rows, ["name"], ["value"], "number"), "name", "number", "value")
     assert found == [(name, *pair) for name in sorted(groups) for pair in enumerate(sorted(groups[name]), start=1)]
 
 
-def test_ties_share_a_rank(samples, many_tasks):
+@pytest.mark.parametrize("max_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_ties_share_a_rank(samples, many_tasks, max_bytes):
     groups, rows = samples
-    ranked = records(rank_descending(rows, ["name"], "value", "rank"))
+    ranked = records(rank_descending(rows, ["name"], "value", "rank", max_bytes))
     assert len(ranked) == sum(map(len, groups.values()))
     assert all(row["rank"] == 1 + sum(other > row["value"] for other in groups[row["name"]]) for row in ranked)
 
