@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 _NEEDS_ESCAPE = re.compile(r"[\\']|(?<=\$)\{")
 
 
-def literal(value: bool | int | float | str | date) -> str:
+def literal(value: bool | int | float | str | date | None) -> str:
     """A Python value as a SQL literal. Floats stay doubles rather than becoming decimals."""
+    if value is None:
+        return "NULL"
     if isinstance(value, float):
         return f"CAST('{float(value)!r}' AS DOUBLE)"
     if isinstance(value, date):

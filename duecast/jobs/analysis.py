@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import literal, stack, summarise
 from duecast.models import cash_error
-from duecast.plans.monthly import MonthlyPlan, SharedMonthlyPlan
+from duecast.operators.profile import brief_profile
+from duecast.plans.monthly import INPUT_COLUMNS, MonthlyPlan, SharedMonthlyPlan
+from duecast.receivables.monthly import LABEL_COLUMNS
 from duecast.reports import cash, collections, exchange_rates, inputs
 from duecast.settings import DEFAULTS, Settings
+from duecast.sources.schemas import ID_COLUMNS
 from duecast.storage.output import Output
+from duecast.storage.scratch import scratch_scope
 
 
 def fx_spread(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,9 +107,21 @@ def cash_gap_summary(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 def due_date_benchmark(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the bar for any model: the cash error of forecasting by due date, on the latest months."""
-    return _benchmark(MonthlyPlan.read(spark, data_dir, settings))
+    return cash_error.due_date_benchmark(_latest_inputs(MonthlyPlan.read(spark, data_dir, settings)))
 
 
+def due_date_buckets(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the months behind the benchmark: cash due and cash collected per month number."""
+    return cash_error.due_date_buckets(_latest_inputs(MonthlyPlan.read(spark, data_dir, settings)))
+
+
+def profile_model_inputs(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Profile every column of the month-grain model inputs, with dates as days since 1970-01-01."""
+    rows = MonthlyPlan.read(spark, data_dir, settings).model_inputs
+    return brief_profile(rows.selectExpr(*INPUT_COLUMNS, *LABEL_COLUMNS), ID_COLUMNS)
+
+
+@scratch_scope()
 def exploratory_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -116,7 +132,7 @@ def exploratory_report(
     plan = SharedMonthlyPlan.read(spark, data_dir, settings)
     invoices, payments = plan.invoices, plan.payments
     written = Output(spark, output_dir).publish(
-        due_date_benchmark=lambda: _benchmark(plan),
+        due_date_benchmark=lambda: cash_error.due_date_benchmark(_latest_inputs(plan)),
         profile_inputs=lambda: inputs.profile_inputs(invoices, payments),
         key_multiplicity=lambda: inputs.key_multiplicity(invoices, payments),
         unpaid_invoice_share=lambda: inputs.unpaid_invoice_share(invoices, payments),
@@ -150,5 +166,5 @@ def _cash_gaps(plan: MonthlyPlan) -> DataFrame:
     return cash.cash_due_vs_paid(plan.cash, plan.history, plan.coverage)
 
 
-def _benchmark(plan: MonthlyPlan) -> DataFrame:
-    return cash_error.due_date_benchmark(plan.folded_inputs.where("split = 'validation'"))
+def _latest_inputs(plan: MonthlyPlan) -> DataFrame:
+    return plan.folded_inputs.where("split = 'validation'")

@@ -4,6 +4,8 @@ Exports are taken from the data folder's tables of numbered lines, or from CSV f
 given. A path may be a file, a folder or a glob.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.errors import DataQualityError
@@ -20,11 +22,12 @@ from duecast.sources.inputs import read_export_lines, read_table
 from duecast.sources.schemas import INVOICE_EXPORT, PAYMENT_EXPORT
 from duecast.sources.text_files import read_numbered_lines
 from duecast.storage.output import Output
-from duecast.storage.scratch import materialize
+from duecast.storage.scratch import materialize, scratch_scope
 
 _FILES_NAMED_IN_ERROR = 100
 
 
+@scratch_scope()
 def load_invoice_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
 ) -> DataFrame:
@@ -36,6 +39,7 @@ def load_invoice_files(
     return _publish(CsvExport.parse(lines, INVOICE_EXPORT).stored(), "invoice", Output(spark, output_dir))
 
 
+@scratch_scope()
 def load_payment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
 ) -> DataFrame:
@@ -69,6 +73,7 @@ def check_export_snapshot(
     return report
 
 
+@scratch_scope()
 def forecast_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -111,11 +116,8 @@ def forecast_from_files(
 def _parse_both(
     spark: SparkSession, data_dir: str, invoice_files: str | None, payment_files: str | None
 ) -> list[CsvExport]:
-    invoice_lines, payment_lines = read_export_lines(spark, data_dir, invoice_files, payment_files)
-    return run_together(
-        spark,
-        [lambda: CsvExport.parse(invoice_lines, INVOICE_EXPORT), lambda: CsvExport.parse(payment_lines, PAYMENT_EXPORT)],
-    )
+    kinds = zip(read_export_lines(spark, data_dir, invoice_files, payment_files), (INVOICE_EXPORT, PAYMENT_EXPORT))
+    return run_together(spark, (partial(CsvExport.parse, lines, schema) for lines, schema in kinds))
 
 
 def _publish(export: CsvExport, kind: str, output: Output) -> DataFrame:

@@ -18,6 +18,7 @@ from duecast.receivables import balances
 from duecast.reports import cash
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.output import Output
+from duecast.storage.scratch import scratch_scope
 
 
 def best_model_version(spark: SparkSession, data_dir: str, *, registry_dir: str | None = None) -> DataFrame:
@@ -26,6 +27,7 @@ def best_model_version(spark: SparkSession, data_dir: str, *, registry_dir: str
     return best.selectExpr("sort_column", "version_id", "sort_value", "test_r2", "response_column")
 
 
+@scratch_scope()
 def score_open_invoices(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +60,7 @@ def forecast_distribution(
     spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the open invoices by predicted collection month."""
-    scored = _scored_open_invoices(spark, data_dir, registry_dir, settings)
+    scored = _open_forecasts(spark, data_dir, registry_dir, settings)
     return summarise(scored.where("predicted_month IS NOT NULL"), ["predicted_month"], invoices="count(*)")
 
 
@@ -66,7 +68,7 @@ def company_cash_forecast(
     spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell each company how many open dollars the best saved model expects in each coming month."""
-    return cash.company_cash_forecast(_scored_open_invoices(spark, data_dir, registry_dir, settings))
+    return cash.company_cash_forecast(_open_forecasts(spark, data_dir, registry_dir, settings))
 
 
 def open_cash_by_due_month(
@@ -89,6 +91,6 @@ def rolling_cash_backtest(spark: SparkSession, data_dir: str, *, settings: Setti
     return balances.backtest_due_dates(balances.company_months(plan.history).where(f"month_start < {unfinished_month}"))
 
 
-def _scored_open_invoices(spark: SparkSession, data_dir: str, registry_dir: str | None, settings: Settings) -> DataFrame:
+def _open_forecasts(spark: SparkSession, data_dir: str, registry_dir: str | None, settings: Settings) -> DataFrame:
     features = DailyPlan.read(spark, data_dir, settings).open_features()
     return score_with_best(features, read_versions(spark, data_dir, registry_dir)).where("version_id IS NOT NULL")

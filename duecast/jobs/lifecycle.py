@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from duecast.functions.expressions import derive, literal
+from duecast.functions.expressions import literal
 from duecast.models import selection
 from duecast.models.registry import Registry
 from duecast.models.scoring import model_of, score
@@ -22,6 +22,7 @@ from duecast.settings import DEFAULTS, Settings
 from duecast.sources.inputs import has_table, scan_table
 from duecast.sources.literals import small_table
 from duecast.storage.output import Output
+from duecast.storage.scratch import scratch_scope
 
 _EVALUATION_COLUMNS = (
     "split string, row_count bigint, version_id bigint, algo string, "
@@ -29,6 +30,7 @@ _EVALUATION_COLUMNS = (
 )
 
 
+@scratch_scope()
 def evaluate_model_version(
     spark: SparkSession,
     data_dir: str,
@@ -54,10 +56,11 @@ def evaluate_model_version(
     board = selection.search(selection.selection_rows(training_set, task), task, metric=metric, exclude=exclude)
     model = board.leader.model
     version = registry.register(model, task, training_set, ml_sort_metric=metric, nfolds=0)
-    records = ({**row.asDict(), "version_id": version.version_id, "algo": model.family} for row in version.scores.values())
-    return small_table(spark, records, _EVALUATION_COLUMNS)
+    identity = {"version_id": version.version_id, "algo": model.family}
+    return small_table(spark, (row.asDict() | identity for row in version.scores.values()), _EVALUATION_COLUMNS)
 
 
+@scratch_scope()
 def tune_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trials: int = 1, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -82,6 +85,7 @@ def start_tuning_study(
     return tune_model(spark, data_dir, study_dir, settings=settings)
 
 
+@scratch_scope()
 def retrain_and_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -94,12 +98,10 @@ def retrain_and_forecast(
         spark,
         [lambda: _trained_version(output, data_dir, settings), DailyPlan.read(spark, data_dir, settings).open_features],
     )
-    test_mae = version["test_metric"]["mae"]
-    scored = derive(
-        score(features, model_of(spark, version), "predicted_rate"),
-        test_mae="double(NULL)" if test_mae is None else literal(test_mae),
+    predictions = score(features, model_of(spark, version), "predicted_rate").selectExpr(
+        *("invoice_id", *RATE_TASK.predictors, "predicted_rate", "predicted_month"),
+        f"double({literal(version['test_metric']['mae'])}) AS test_mae",
     )
-    predictions = scored.selectExpr("invoice_id", *RATE_TASK.predictors, "predicted_rate", "predicted_month", "test_mae")
     return output.table("predictions").replace(
         predictions, notes={"version_id": version["version_id"]}, check=require_unique("invoice_id")
     )

@@ -5,11 +5,12 @@ A job that keeps its model saves it as ``model`` in the output folder, where
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.functions.expressions import summarise
-from duecast.models import challenge, metrics, selection, validation
+from duecast.functions.expressions import stack, summarise
+from duecast.models import challenge, deviance, metrics, selection, validation
 from duecast.models.early_stopping import boosting_history
 from duecast.models.fitted import LinearModel, importance_table, publish_model
 from duecast.models.learners import Linear
@@ -17,14 +18,17 @@ from duecast.models.least_squares import Moments
 from duecast.models.task import BASELINE_TASK, MONTH_TASK, RATE, RATE_TASK, WIDE_TASK, Task
 from duecast.plans.monthly import MonthlyPlan
 from duecast.plans.training import TrainingPlan
+from duecast.session import run_together
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.literals import small_table
 from duecast.storage.output import Output
+from duecast.storage.scratch import scratch_scope
 
 # The ridge strength at which feature importances are reported.
 IMPORTANCE_PENALTY = 0.01135
 
 
+@scratch_scope()
 def train_baseline_model(
     spark: SparkSession,
     data_dir: str,
@@ -55,12 +59,14 @@ def train_baseline_model(
     return predictions
 
 
+@scratch_scope()
 def least_squares_rate_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the weighted linear model of the monthly collection rate, and report its coefficients."""
     moments = Moments.of(_train_split(spark, data_dir, settings), RATE_TASK)
     return _coefficients(spark, moments.fit(), moments.row_count) if moments else _coefficients(spark)
 
 
+@scratch_scope()
 def poisson_month_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a weighted Poisson model of the collection month, and report its log-scale coefficients."""
     train = MONTH_TASK.condense(_train_split(spark, data_dir, settings))
@@ -68,11 +74,23 @@ def poisson_month_model(spark: SparkSession, data_dir: str, *, settings: Setting
     return _coefficients(spark, Linear().fit(train, MONTH_TASK), size) if size else _coefficients(spark)
 
 
+def model_fit_statistics(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report deviance and AIC of the least-squares rate model and the Poisson month model, per split."""
+    training_set = _training_set(spark, data_dir, settings)
+
+    def statistics(task: Task) -> DataFrame:
+        return deviance.fit_statistics(task.condense(training_set), task)
+
+    return stack(run_together(spark, (partial(statistics, task) for task in (RATE_TASK, MONTH_TASK))))
+
+
+@scratch_scope()
 def ridge_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace the train and test error of the ridge model over 30 penalties, to choose one."""
     return validation.ridge_path(_training_set(spark, data_dir, settings), WIDE_TASK)
 
 
+@scratch_scope()
 def feature_importance(
     spark: SparkSession, data_dir: str, *, penalty: float = IMPORTANCE_PENALTY, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -81,6 +99,7 @@ def feature_importance(
     return importance_table(spark, moments.fit(penalty).importances() if moments else {})
 
 
+@scratch_scope()
 def cross_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folds: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -104,6 +123,7 @@ def walk_forward_validation(spark: SparkSession, data_dir: str, *, settings: Set
     return validation.walk_forward(_training_set(spark, data_dir, settings), RATE_TASK)
 
 
+@scratch_scope()
 def early_stopping_history(
     spark: SparkSession, data_dir: str, *, metric: str = "mae", tolerance: float = 0.01, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -112,6 +132,7 @@ def early_stopping_history(
     return boosting_history(rows, RATE_TASK, metric=metric, tolerance=tolerance)
 
 
+@scratch_scope()
 def model_leaderboard(
     spark: SparkSession,
     data_dir: str,
@@ -128,12 +149,13 @@ def model_leaderboard(
     return board.table(spark)
 
 
+@scratch_scope()
 def timed_model_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    budget_secs: float = 60,
+    budget_secs: float = selection.DEFAULT_BUDGET_SECS,
     metric: str = "mae",
     tolerance: float = 0.01,
     exclude: Sequence[str] = (),
@@ -166,6 +188,7 @@ def blend_models(
     return blended.selectExpr("invoice_id", "split", RATE, RATE_TASK.weight, "base_predictions", "blended_rate")
 
 
+@scratch_scope()
 def model_vs_due_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from duecast.receivables.monthly import LABEL_COLUMNS
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.inputs import read_table
 from duecast.storage.output import Output
+from duecast.storage.scratch import scratch_scope
 
 
 def clean_invoices(
@@ -41,6 +42,7 @@ def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+@scratch_scope()
 def payment_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -69,6 +71,7 @@ def clean_invoices_monthly(spark: SparkSession, data_dir: str, *, settings: Sett
     return MonthlyPlan.read(spark, data_dir, settings).clean_invoices
 
 
+@scratch_scope()
 def monthly_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,7 +4,8 @@ records AS (SELECT file_id FROM load_invoice_files UNION ALL SELECT file_id FROM
 counted AS (
     SELECT file_id, expected_rows,
         (SELECT count(*) FROM records r WHERE r.file_id = f.file_id) AS found_rows,
-        (SELECT count(*) FROM all_lines l WHERE l.file_id = f.file_id AND line_no > 1 AND line_text <> '') AS body_lines,
+        (SELECT count(*) FROM all_lines l WHERE l.file_id = f.file_id AND line_no > 1 AND line_text <> '')
+            AS body_lines,
         (SELECT count(*) FROM load_invoice_files i WHERE i.file_id = f.file_id AND cleared_date IS NULL) AS undated
     FROM (SELECT file_id FROM all_lines UNION SELECT file_id FROM export_files) f LEFT JOIN export_files USING (file_id)
 )

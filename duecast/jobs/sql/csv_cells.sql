@@ -12,7 +12,8 @@ WITH split_lines AS (
     WHERE l.line_no > 1 AND len(l.fields) = len(h.fields)
 )
 SELECT file_id, line_no, name, if(field IN ('', 'inf'), NULL, field) AS as_text,
-    if(regexp_matches(field, '^\d{4}-\d\d-\d\d') AND field NOT LIKE '0000%', try_cast(field[:10] AS DATE), NULL) AS as_day,
+    if(regexp_matches(field, '^\d{4}-\d\d-\d\d') AND field NOT LIKE '0000%', try_cast(field[:10] AS DATE), NULL)
+        AS as_day,
     if(
         regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(field AS DOUBLE)),
         try_cast(field AS DOUBLE),

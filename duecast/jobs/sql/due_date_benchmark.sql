@@ -1,19 +1,6 @@
--- uses: monthly_model_inputs
-WITH ranked AS (
-    SELECT *, count(*) OVER () AS n,
-        rank() OVER (ORDER BY forecast_month) + (count(*) OVER (PARTITION BY forecast_month) - 1) / 2 AS mean_rank
-    FROM monthly_model_inputs
-    WHERE due_month >= DATE '2011-10-01'
-), latest AS (
-    FROM ranked WHERE round_even(mean_rank / n * 6, 0) > 4
-), forecast AS (
-    SELECT greatest(month_due, 1) AS month_number, sum(inv_pct_of_company_total) AS predicted FROM latest GROUP BY ALL
-), outcome AS (
-    SELECT round_even(1 / collected_per_month, 0) AS month_number, sum(inv_pct_of_company_total) AS actual
-    FROM latest
-    WHERE collected_per_month <> 0
-    GROUP BY ALL
-)
-SELECT (SELECT count(*) FROM latest) AS invoices, count(*) AS month_count, sum(predicted) AS predicted_share,
-    sum(actual) AS actual_share, sum(abs(actual - predicted)) / sum(predicted) AS benchmark_error
-FROM forecast JOIN outcome USING (month_number)
+-- uses: due_date_buckets
+SELECT (SELECT count(*) FROM latest_model_inputs) AS invoices, count(*) AS month_count,
+    sum(b.predicted_share) AS predicted_share, sum(b.actual_share) AS actual_share,
+    sum(abs(b.actual_share - b.predicted_share)) / sum(b.predicted_share) AS benchmark_error
+FROM due_date_buckets b
+WHERE b.predicted_share IS NOT NULL AND b.actual_share IS NOT NULL

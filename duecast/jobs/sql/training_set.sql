@@ -14,5 +14,6 @@ SELECT invoice_id, company_id, customer_id, currency, forecast_date, collected_d
     (1 + datediff('month', forecast_date, coalesce(collected_date, final_date_open)))::INT AS month_collected,
     (remaining_inv_pct - final_remaining_inv_pct) / month_collected AS collected_per_month,
     round_even(mean_rank / n * 6, 0)::INT AS forecast_date_fold,
-    CASE WHEN forecast_date_fold <= 3 THEN 'train' WHEN forecast_date_fold = 4 THEN 'test' ELSE 'validation' END AS split
+    CASE WHEN forecast_date_fold <= 3 THEN 'train' WHEN forecast_date_fold = 4 THEN 'test' ELSE 'validation' END
+        AS split
 FROM ranked

@@ -16,8 +16,10 @@ from duecast.receivables.features import FEATURE_COLUMNS, with_features
 from duecast.session import run_together
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.output import Output
+from duecast.storage.scratch import scratch_scope
 
 
+@scratch_scope()
 def issue_day_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -56,6 +58,7 @@ def forecast_month_sample(spark: SparkSession, data_dir: str, *, settings: Setti
     )
 
 
+@scratch_scope()
 def invoice_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -78,6 +81,7 @@ def invoice_outcomes(
     return tables["outcomes"]
 
 
+@scratch_scope()
 def point_in_time_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -92,6 +96,7 @@ def point_in_time_features(
     return Output(spark, output_dir).table("features").replace(features, check=require_unique("invoice_id", like=drawn))
 
 
+@scratch_scope()
 def training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -109,6 +114,7 @@ def training_set(
     return tables["training_set"]
 
 
+@scratch_scope()
 def publish_training_splits(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,7 @@ from duecast.functions.expressions import literal
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.inputs import fingerprint, list_input_files, read_table, stream_table
 from duecast.storage.output import Output
+from duecast.storage.scratch import scratch_scope
 from duecast.streaming.invoices import OpenReceivables
 from duecast.streaming.payments import InvoiceBalances, MonthlyCash, PaymentScreening
 from duecast.streaming.stores import InvoiceStore, LedgerStore
@@ -29,6 +30,7 @@ def upsert_invoices(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read()
 
 
+@scratch_scope()
 def incremental_ledger(
     spark: SparkSession,
     data_dir: str,

@@ -88,11 +88,15 @@ def company_errors(rows: DataFrame, forecasts: Mapping[str, str]) -> DataFrame:
     return sizes.join(summarise(errors, ["company_id"], **columns), "company_id")
 
 
+def due_date_buckets(monthly_inputs: DataFrame) -> DataFrame:
+    """The buckets of month-grain inputs when due dates are the forecast."""
+    return month_buckets(monthly_inputs, [], DUE_MONTH, IMPLIED_MONTH)
+
+
 def due_date_benchmark(monthly_inputs: DataFrame) -> DataFrame:
     """One row: how well due dates forecast month-grain inputs, over the months with both sides."""
-    buckets = month_buckets(monthly_inputs, [], DUE_MONTH, IMPLIED_MONTH)
     totals = summarise(
-        buckets.where("predicted_share IS NOT NULL AND actual_share IS NOT NULL"),
+        due_date_buckets(monthly_inputs).where("predicted_share IS NOT NULL AND actual_share IS NOT NULL"),
         month_count="count(*)",
         predicted_share="sum(predicted_share)",
         actual_share="sum(actual_share)",

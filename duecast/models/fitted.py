@@ -67,7 +67,8 @@ class LinearModel(Model):
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         numeric = self.encoding.numeric
-        parts = [literal(self.intercept), *(f"{literal(c)} * {column}" for column, c in zip(numeric, self.coefficients))]
+        slopes = zip(numeric, self.coefficients)
+        parts = [literal(self.intercept), *(f"{literal(slope)} * {column}" for column, slope in slopes)]
         if self.encoding.categories:
             rows = self.encoding.with_category_value(rows, "_effect", self.coefficients[len(numeric) :])
             parts.append("coalesce(_effect, 0)")

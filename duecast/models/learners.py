@@ -76,7 +76,7 @@ class Forest:
     Rows aren't resampled, because one condensed row may stand for a large part of the data.
     """
 
-    trees: int = 20
+    trees: int = 10
     depth: int = 5
     min_leaf_share: float = 0.01
     family: ClassVar[str] = "forest"

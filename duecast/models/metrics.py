@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Row
 
 from duecast.functions.expressions import summarise
 from duecast.functions.numeric import weighted_mean
-from duecast.models.fitted import Model, predict_all
 from duecast.models.task import Task
 
 METRICS = ("mae", "mse", "rmse", "r2", "rmsle")
@@ -47,11 +46,6 @@ def score_predictions(rows: DataFrame, predictions: Sequence[str], task: Task, g
     return scores
 
 
-def score_models(models: Sequence[Model], rows: DataFrame, task: Task) -> list[Scores]:
-    """For each model, its metrics by split."""
-    return score_predictions(*predict_all(models, rows, "candidate"), task)
-
-
 def badness(scores: Scores, split: str, metric: str) -> float:
     """A metric turned so that lower is better, with a missing value worst of all."""
     if metric not in METRICS:

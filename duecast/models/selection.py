@@ -11,11 +11,13 @@ from duecast.errors import DataQualityError
 from duecast.functions.expressions import stack
 from duecast.models.fitted import BlendedModel, Model, predict_all
 from duecast.models.learners import Boosted, Forest, Learner, Linear
-from duecast.models.metrics import Scores, badness, figure, regression_metrics, score_models
+from duecast.models.metrics import Scores, badness, figure, regression_metrics, score_predictions
 from duecast.models.task import Task
-from duecast.session import run_together
+from duecast.session import run_together, run_within
 from duecast.sources.literals import small_table
 
+DEFAULT_BUDGET_SECS = 60
+
 CANDIDATES: tuple[Learner, ...] = (Linear(), Forest(), Boosted())
 
 # The search tries these in turn, cheapest first. The learners of one wave are fitted side by side.
@@ -90,28 +92,31 @@ def search(
     *,
     metric: str = "mae",
     exclude: Collection[str] = (),
-    budget_secs: float = float("inf"),
+    budget_secs: float = DEFAULT_BUDGET_SECS,
     tolerance: float = 0.01,
-    clock: Callable[[], float] = time.monotonic,
 ) -> Leaderboard:
     """Fit waves of learners on :func:`selection_rows` and rank them, leaving out families in ``exclude``.
 
-    The first wave always runs. Another starts only if one as long as the last would end within
-    the budget, and if the last improved on the leader by more than the fraction ``tolerance``.
+    The first wave always runs to its end, so there is always a leader. Later fits are cancelled
+    when the budget is spent. The search also ends with a wave that improves on the leader by no
+    more than the fraction ``tolerance``.
     """
     waves = [kept for wave in waves if (kept := [learner for learner in wave if learner.family not in exclude])]
     if not waves:
         raise ValueError("every model family is excluded")
-    deadline = clock() + budget_secs
-    entries: list[Entry] = []
-    best = None
-    for wave in waves:
-        started = clock()
-        models = fit_all(wave, rows, task)
-        entries += map(Entry, (learner.name for learner in wave), models, score_models(models, rows, task))
-        before, best = best, min(badness(entry.scores, "test", metric) for entry in entries)
-        now = clock()
-        if now + (now - started) > deadline or (before is not None and not best < before - tolerance * abs(before)):
+
+    def attempts(wave: Sequence[Learner]) -> list[Callable[[], Entry]]:
+        return [partial(_enter, learner, rows, task) for learner in wave]
+
+    def lowest_error() -> float:
+        return min(badness(entry.scores, "test", metric) for entry in entries)
+
+    deadline = time.monotonic() + budget_secs
+    entries = run_together(rows.sparkSession, attempts(waves[0]))
+    for wave in waves[1:]:
+        before = lowest_error()
+        entries += run_within(rows.sparkSession, attempts(wave), deadline - time.monotonic())
+        if not lowest_error() < before - tolerance * abs(before):
             break
     return Leaderboard(entries, metric)
 
@@ -136,3 +141,8 @@ def blend(bases: Sequence[Model], rows: DataFrame, task: Task) -> BlendedModel:
     predicted, columns = predict_all(bases, rows if holdout.isEmpty() else holdout)
     combiner = Linear().fit(predicted, replace(task, predictors=columns, category=None, loss="gaussian"))
     return BlendedModel(task.target, tuple(bases), combiner)
+
+
+def _enter(learner: Learner, rows: DataFrame, task: Task) -> Entry:
+    model = learner.fit(rows.where("split = 'train'"), task)
+    return Entry(learner.name, model, score_predictions(model.predict(rows, "_candidate"), ["_candidate"], task)[0])

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,11 @@ from duecast.functions.expressions import derive
 from duecast.functions.sampling import draw_fold
 from duecast.models import selection
 from duecast.models.fitted import Model
+from duecast.models.learners import Learner
 from duecast.models.registry import Registry
 from duecast.models.scoring import DEFAULT_SORT_COLUMN, ERROR_COLUMNS
 from duecast.models.task import RATE_TASK, Task
+from duecast.session import run_within
 from duecast.sources.literals import small_table
 
 # The search space: with or without blending, these fold counts, and these budgets in seconds.
@@ -54,15 +57,21 @@ def propose(tried: Collection[TrialSettings]) -> TrialSettings:
 
 
 def fit_trial(training_set: DataFrame, task: Task, settings: TrialSettings) -> Model:
-    """Cross-validate candidates while the budget lasts, then refit the best or blend the best two."""
+    """Cross-validate the candidates, then refit the best one or blend the best two.
+
+    The cheapest candidate is always measured, and the others as far as the budget allows.
+    """
     deadline = time.monotonic() + settings.max_runtime_secs
     folded = derive(training_set, cv_fold=draw_fold("invoice_id", settings.nfolds))
     rows = selection.selection_rows(folded, task, ["cv_fold"])
-    errors = {}
-    for learner in selection.CANDIDATES:
-        errors[learner] = selection.cross_validated_error(learner, rows, task)
-        if time.monotonic() > deadline:
-            break
+
+    def validate(learner: Learner) -> tuple[Learner, float]:
+        return learner, selection.cross_validated_error(learner, rows, task)
+
+    cheapest, *others = selection.CANDIDATES
+    errors = dict([validate(cheapest)])
+    attempts = (partial(validate, learner) for learner in others)
+    errors.update(run_within(rows.sparkSession, attempts, deadline - time.monotonic()))
     ranked = sorted(errors, key=errors.get)
     if settings.use_ensemble:
         return selection.blend(selection.fit_all(ranked[:2], rows, task), rows, task)

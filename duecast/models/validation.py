@@ -26,7 +26,8 @@ def ridge_path(training_set: DataFrame, task: Task, penalties: Sequence[float] =
         if "train" in splits:
             model = splits["train"].fit(penalty)
             records[-1] |= {f"{split}_mse": moments.mean_squared_error(model) for split, moments in splits.items()}
-    return small_table(training_set.sparkSession, records, "step int, penalty double, train_mse double, test_mse double")
+    columns = "step int, penalty double, train_mse double, test_mse double"
+    return small_table(training_set.sparkSession, records, columns)
 
 
 def out_of_fold_predictions(train: DataFrame, task: Task, folds: int, name: str = "prediction") -> DataFrame:
@@ -47,7 +48,8 @@ def out_of_fold_predictions(train: DataFrame, task: Task, folds: int, name: str
 
 def fold_metrics(predicted: DataFrame, task: Task, prediction: str = "prediction") -> DataFrame:
     """One row per ``cv_fold`` of :func:`out_of_fold_predictions`, with its weighted errors."""
-    return regression_metrics(predicted, ["cv_fold"], task, prediction).selectExpr("cv_fold", "row_count", *FOLD_METRICS)
+    errors = regression_metrics(predicted, ["cv_fold"], task, prediction)
+    return errors.selectExpr("cv_fold", "row_count", *FOLD_METRICS)
 
 
 def fold_summary(per_fold: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Column profiles: exact, approximate and by group.
 
-Columns are either *labels* (ids and text), whose values are counted, or *measures* (numbers, and
-dates as days since 1970-01-01), whose distribution is described.
+Text columns and those named in ``ids`` are *labels*, whose values are counted. All others are
+*measures* (numbers, and dates as days since 1970-01-01), whose distribution is described.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import literal, rows_of, struct_of, summarise
+from duecast.functions.expressions import is_in, literal, rows_of, struct_of, summarise
 from duecast.operators.ordering import exact_quantiles
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -19,16 +19,16 @@ SKETCH_PRECISION = 14
 _NO_NUMBER = "double(NULL)"
 
 
-def exact_profile(rows: DataFrame, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def exact_profile(rows: DataFrame, ids: Collection[str]) -> DataFrame:
     """One row per column, with exact distinct counts, commonest values, moments and quartiles.
 
     No statistic gathers a column's values in one task, which Spark's own ``percentile`` and
     ``mode`` would do.
     """
-    numbers = _as_numbers(rows, measures)
+    labels, numbers = _kinds(rows, ids)
     dates = {name for name, kind in rows.dtypes if kind == "date"}
     basics = {}
-    for name in [*labels, *measures]:
+    for name in rows.columns:
         number = numbers.get(name, _NO_NUMBER)
         basics[name] = {
             "populated": f"count({name})",
@@ -42,25 +42,22 @@ def exact_profile(rows: DataFrame, labels: Sequence[str], measures: Sequence[str
         .join(_value_counts(rows, labels), "column_name", "left")
         .join(quartiles, "column_name", "left")
     )
-    is_label = f"column_name IN ({', '.join(map(literal, labels))})"
     return profile.selectExpr(
         *("column_name", "populated", "populated_share"),
-        f"if({is_label}, coalesce(distinct_values, 0L), NULL) AS distinct_values",
+        _distinct_values(labels),
         *("top_value", "top_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
     )
 
 
-def approximate_profile(
-    rows: DataFrame, labels: Sequence[str], measures: Sequence[str], accuracy: int = 10_000
-) -> DataFrame:
+def approximate_profile(rows: DataFrame, ids: Collection[str], accuracy: int = 4_000) -> DataFrame:
     """One row per column from a single pass that shuffles only fixed-size sketches.
 
     Quartiles are values of the column whose rank is off by at most 1 / ``accuracy`` of its size.
     """
-    numbers = _as_numbers(rows, measures)
+    _, numbers = _kinds(rows, ids)
     probabilities = f"array({', '.join(map(literal, QUARTILES.values()))})"
     statistics = {}
-    for name in [*labels, *measures]:
+    for name in rows.columns:
         quartiles = f"percentile_approx({numbers.get(name)}, {probabilities}, {accuracy})"
         statistics[name] = {
             "populated": f"count({name})",
@@ -70,15 +67,13 @@ def approximate_profile(
     return _per_column(rows, statistics)
 
 
-def profile_by(rows: DataFrame, group: str, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def brief_profile(rows: DataFrame, ids: Collection[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and column: exact distinct counts of labels, mean and range of measures."""
-    numbers = _as_numbers(rows, measures)
-    basics = {
-        name: {"populated": f"count({name})", **_range_of(numbers.get(name))} for name in [*labels, *measures]
-    }
-    keys = [group, "column_name"]
-    profile = _per_column(rows, basics, [group]).join(_value_counts(rows, labels, [group]), keys, "left")
-    return profile.selectExpr(*keys, "populated", "distinct_values", "mean_value", "min_value", "max_value")
+    labels, numbers = _kinds(rows.drop(*by), ids)
+    basics = {name: {"populated": f"count({name})", **_range_of(numbers.get(name))} for name in [*labels, *numbers]}
+    keys = [*by, "column_name"]
+    profile = _per_column(rows, basics, by).join(_value_counts(rows, labels, by), keys, "left")
+    return profile.selectExpr(*keys, "populated", _distinct_values(labels), "mean_value", "min_value", "max_value")
 
 
 def distinct_sketch(value: str) -> str:
@@ -86,9 +81,18 @@ def distinct_sketch(value: str) -> str:
     return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
 
 
-def _as_numbers(rows: DataFrame, measures: Sequence[str]) -> dict[str, str]:
-    types = dict(rows.dtypes)
-    return {name: f"double(unix_date({name}))" if types[name] == "date" else f"double({name})" for name in measures}
+def _kinds(rows: DataFrame, ids: Collection[str]) -> tuple[list[str], dict[str, str]]:
+    """The names of the labels, and each measure as a double."""
+    labels = [name for name, kind in rows.dtypes if kind == "string" or name in ids]
+    return labels, {
+        name: f"double(unix_date({name}))" if kind == "date" else f"double({name})"
+        for name, kind in rows.dtypes
+        if name not in labels
+    }
+
+
+def _distinct_values(labels: Sequence[str]) -> str:
+    return f"if({is_in('column_name', labels)}, coalesce(distinct_values, 0L), NULL) AS distinct_values"
 
 
 def _range_of(number: str | None) -> dict[str, str]:

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import is_in
-from duecast.operators.profile import profile_by
+from duecast.functions.expressions import derive, is_in
+from duecast.operators.profile import brief_profile
 from duecast.plans.training import TrainingPlan, require_sound_training_set
 from duecast.receivables.weighting import SPLITS
 from duecast.settings import DEFAULTS, Settings
@@ -38,13 +38,14 @@ class SplitStore:
 
     def load(self, names: Sequence[str] = SPLITS) -> DataFrame:
         """The named splits as a learner takes them: no dates, and ids as text so they aren't features."""
-        rows = self.table.read().where(is_in("split", names))
-        kept = (name for name, kind in rows.dtypes if kind != "date")
-        return rows.selectExpr(*(f"string({name}) AS {name}" if name in ID_COLUMNS else name for name in kept))
+        rows = _without_dates(self.table.read().where(is_in("split", names)))
+        return derive(rows, **{name: f"string({name})" for name in rows.columns if name in ID_COLUMNS})
 
 
 def split_profiles(training_set: DataFrame) -> DataFrame:
     """One row per split and column other than dates, to compare the splits for drift."""
-    kinds = {name: kind for name, kind in training_set.dtypes if kind != "date" and name != "split"}
-    labels = [name for name, kind in kinds.items() if kind == "string" or name in ID_COLUMNS]
-    return profile_by(training_set, "split", labels, [name for name in kinds if name not in labels])
+    return brief_profile(_without_dates(training_set), ID_COLUMNS, by=["split"])
+
+
+def _without_dates(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name, kind in rows.dtypes if kind == "date"))

@@ -153,11 +153,8 @@ def profile_inputs(invoices: DataFrame, payments: DataFrame, exact: bool = True)
     """One row per column that the sender delivers, profiled exactly or with sketches."""
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        kinds = {column: kind for column, kind in rows.dtypes if column not in LOAD_COLUMNS}
-        labels = [column for column, kind in kinds.items() if kind == "string" or column in ID_COLUMNS]
-        measures = [column for column in kinds if column not in labels]
-        described = (profile.exact_profile if exact else profile.approximate_profile)(rows, labels, measures)
+        described = (profile.exact_profile if exact else profile.approximate_profile)(rows, ID_COLUMNS)
         return described.selectExpr(f"{literal(name)} AS table_name", "*")
 
-    both = [lambda: describe("invoices", invoices), lambda: describe("invoice_payments", payments)]
+    both = [lambda: describe("invoices", invoices), lambda: describe("invoice_payments", payments.drop(*LOAD_COLUMNS))]
     return stack(run_together(invoices.sparkSession, both))

@@ -1,13 +1,19 @@
-"""A Spark session configured for these jobs, and a way to run independent actions side by side."""
+"""A Spark session configured for these jobs, and ways to run independent actions side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# An iterative fit may be between two jobs when it is cancelled, so cancelling is repeated.
+_CANCEL_INTERVAL_SECS = 0.02
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,5 +38,28 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     Results keep the order of ``actions``. The first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [_submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
+
+
+def run_within[T](spark: SparkSession, actions: Iterable[Callable[[], T]], seconds: float) -> list[T]:
+    """Like :func:`run_together`, but cancel what hasn't ended in time and return the other results."""
+    tag = f"duecast-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], T]) -> T:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
+    if seconds <= 0:
+        return []
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [_submit(pool, spark, partial(tagged, action)) for action in actions]
+        finished, late = wait(running, timeout=seconds)
+        while wait(late, timeout=_CANCEL_INTERVAL_SECS).not_done:
+            spark.sparkContext.cancelJobsWithTag(tag)
+    return [action.result() for action in running if action in finished]
+
+
+def _submit[T](pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    """Run an action with the caller's job group, scheduler pool and context variables."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -31,14 +31,15 @@ def scratch_folder(spark: SparkSession) -> Location:
     file_system, path = folder.resolve()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block as it ends, so streams don't pile them up."""
+    """Remove the tables materialized inside a block or a decorated function as soon as it ends.
+
+    Whatever outlives the scope must not read them: it has to be published or collected.
+    """
     made: list[Location] = []
     token = _made_in_scope.set(made)
     try:
@@ -58,6 +59,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     filter pushdown and true size statistics.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    folder = scratch_folder(spark)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -122,7 +122,8 @@ def _files(draw, rows, schema, first_id):
     for part in range(3):
         columns = draw.sample([*schema, "memo"], len(schema) + 1)
         text = io.StringIO()
-        writer = csv.DictWriter(text, columns, extrasaction="ignore", quoting=csv.QUOTE_ALL if part else csv.QUOTE_MINIMAL)
+        quoting = csv.QUOTE_ALL if part else csv.QUOTE_MINIMAL
+        writer = csv.DictWriter(text, columns, extrasaction="ignore", quoting=quoting)
         writer.writeheader()
         writer.writerows({**row, "memo": 'a, "quoted" naïve memo'} for row in rows[part::3])
         header, *body = text.getvalue().splitlines()

@@ -126,7 +126,7 @@ def test_forecast_restarts_after_a_stop(spark, odd_dir, output_dir, stop_at_comm
         read_output(spark, output_dir, "predictions")
     found = exports.forecast_from_files(spark, odd_dir, output_dir)
     assert_same_rows(found.toArrow(), defined_result(odd_dir, "forecast_from_files"))
-    assert read_output(spark, output_dir, "quarantined_invoices").where("array_contains(reasons, 'repeated_id')").count()
+    assert ["repeated_id"] in values(read_output(spark, output_dir, "quarantined_invoices"), "reasons")
 
 
 def write_csv_tables(folder, data_dir):

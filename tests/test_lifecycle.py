@@ -52,7 +52,7 @@ def test_rescoring_in_several_passes_gives_the_same_figures(spark, odd_dir):
     assert_same_rows(found.toArrow(), defined_result(odd_dir, "rescore_model_versions"))
 
 
-def test_evaluation_registers_figures_that_match_its_predictions(spark, small_dir, output_dir, registry, stop_at_commit):
+def test_registered_figures_match_the_written_predictions(spark, small_dir, output_dir, registry, stop_at_commit):
     earlier = scan_table(spark, small_dir, "model_versions")
     with stop_at_commit("versions", after=1):
         lifecycle.evaluate_model_version(spark, small_dir, output_dir)
@@ -67,8 +67,10 @@ def test_evaluation_registers_figures_that_match_its_predictions(spark, small_di
         rows = split(predictions, name)
         assert (row["version_id"], row["row_count"]) == (added["version_id"], len(rows))
         assert row["monthly_mape"] == pytest.approx(numpy_models.cash_error(rows, decode(rows.prediction), rows[MONTH]))
-        assert all(row[metric] == pytest.approx(errors(rows, rows.prediction)[metric]) for metric in ("r2", "mae", "rmsle"))
-    assert (added["monthly_mape_test"], added["test_metric"]["r2"]) == (found["test"]["monthly_mape"], found["test"]["r2"])
+        expected = errors(rows, rows.prediction)
+        assert all(row[metric] == pytest.approx(expected[metric]) for metric in ("r2", "mae", "rmsle"))
+    assert added["monthly_mape_test"] == found["test"]["monthly_mape"]
+    assert added["test_metric"]["r2"] == found["test"]["r2"]
     assert values(registry.artifact(added, "importances").read(), "feature") == ["due_per_month"]
 
 
@@ -91,7 +93,7 @@ def test_scoring_uses_a_newly_registered_version(spark, odd_dir, tmp_path, outpu
     assert len(both) > 0 and (both.prediction_x == both.prediction_y).all()
 
 
-def test_retraining_happens_once_per_state_of_the_inputs(spark, small_dir, tmp_path, output_dir, registry, stop_at_commit):
+def test_only_changed_inputs_cause_retraining(spark, small_dir, tmp_path, output_dir, registry, stop_at_commit):
     data_dir = tmp_path / "data"
     for name in ("invoices", "invoice_payments"):
         add_file(data_dir, name, scan_table(spark, small_dir, name).toArrow().to_pylist())
@@ -99,7 +101,7 @@ def test_retraining_happens_once_per_state_of_the_inputs(spark, small_dir, tmp_p
         lifecycle.retrain_and_forecast(spark, str(data_dir), output_dir)
     found = lifecycle.retrain_and_forecast(spark, str(data_dir), output_dir).toPandas()
     (trained,) = registry.versions().collect()
-    assert sorted(found.invoice_id) == sorted(defined_result(small_dir, "open_invoice_features")["invoice_id"].to_pylist())
+    assert sorted(found.invoice_id) == sorted(defined_result(small_dir, "open_invoice_features").to_pandas().invoice_id)
     assert set(found.test_mae) == {trained["test_metric"]["mae"]}
     assert found.test_mae[0] <= line_test_mae(small_dir) + 1e-12
     assert found.predicted_month.astype(float).equals(decode(found.predicted_rate))

@@ -1,5 +1,6 @@
 """Linear models and their validation, against NumPy."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -44,6 +45,28 @@ def test_poisson_coefficients_level_the_likelihood(spark, data_dir, training):
     assert gradient == pytest.approx(np.zeros(5), abs=1e-9)
 
 
+def test_deviance_and_aic(spark, data_dir, training):
+    found = by_key(modelling.model_fit_statistics(spark, data_dir), "response_column", "split")
+    train, test = split(training, "train"), split(training, "test")
+    weights, total = test[WEIGHT].to_numpy(), test[WEIGHT].sum()
+
+    mse = errors(test, least_squares(train, test))["mse"]
+    null_mse = errors(test, np.full(len(test), np.average(train[RATE], weights=train[WEIGHT])))["mse"]
+    rate = found[RATE, "test"]
+    assert (rate["residual_deviance"], rate["null_deviance"]) == pytest.approx((mse * total, null_mse * total))
+    assert rate["aic"] == pytest.approx(total * (np.log(2 * np.pi * mse) + 1) + 12)
+
+    fitted = coefficients(modelling.poisson_month_model(spark, data_dir), MONTH_TASK)
+    months = test[MONTH].to_numpy()
+
+    def log_likelihood(expected):
+        return weights @ (months * np.log(expected) - expected - [math.lgamma(month + 1) for month in months])
+
+    achieved, month = log_likelihood(np.exp(design(test, MONTH_TASK.predictors) @ fitted)), found[MONTH, "test"]
+    assert month["residual_deviance"] == pytest.approx(2 * (log_likelihood(months) - achieved))
+    assert month["aic"] == pytest.approx(10 - 2 * achieved)
+
+
 def ridge(training, penalty):
     """Feature names, standardised coefficients and all rows' predictions, from explicit indicators."""
     train = (training["split"] == "train").to_numpy()
@@ -75,7 +98,8 @@ def test_feature_importance(spark, data_dir, training):
     names, solution, _ = ridge(training, modelling.IMPORTANCE_PENALTY)
     found, sizes = by_key(modelling.feature_importance(spark, data_dir), "feature"), abs(solution)
     assert sorted(found) == sorted(names)
-    for column, divisor in {"relative_importance": 1, "scaled_importance": sizes.max(), "importance_share": sizes.sum()}.items():
+    divisors = {"relative_importance": 1, "scaled_importance": sizes.max(), "importance_share": sizes.sum()}
+    for column, divisor in divisors.items():
         assert [found[name][column] for name in names] == pytest.approx(sizes / divisor, rel=1e-7)
 
 

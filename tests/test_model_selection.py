@@ -1,6 +1,6 @@
 """Model families, selection and blending, judged by held-out accuracy and exact round trips."""
 
-from itertools import accumulate, count
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from duecast.models.early_stopping import boosting_history, stopping_point
 from duecast.models.fitted import load_published
 from duecast.models.learners import Boosted, Forest, Linear
 from duecast.models.task import RATE, RATE_TASK, Task
+from duecast.session import run_within
 from duecast.storage.output import Output, read_output
 from tests.numpy_models import WEIGHT, cash_error, decode, errors, least_squares, solve, split
 from tests.support import by_key, defined_result, records, values
@@ -147,18 +148,24 @@ def test_search_ranks_by_the_chosen_metric_and_skips_excluded_families(spark, cu
 
 
 def test_search_stops_at_its_budget_or_when_it_stalls(curve_rows):
-    def tried(penalties, **limits):
+    def tried(penalties, budget_secs):
         waves = [[Linear(penalty)] for penalty in penalties]
-        return len(selection.search(curve_rows, CURVE_TASK, waves, clock=count(step=10).__next__, **limits).entries)
+        return len(selection.search(curve_rows, CURVE_TASK, waves, budget_secs=budget_secs).entries)
 
     assert tried([100, 1, 0], budget_secs=0) == 1
-    assert tried([100, 1, 0], budget_secs=45) == 2
     assert tried([100, 1, 0], budget_secs=1000) == 3
     assert tried([1, 100, 0], budget_secs=1000) == 2
 
 
+def test_work_that_overruns_its_time_is_cancelled(spark):
+    endless = spark.range(0, 10**15, numPartitions=1).selectExpr("max(xxhash64(id))").collect
+    assert run_within(spark, [endless, lambda: "quick"], seconds=1) == ["quick"]
+    assert spark.range(3).count() == 3
+
+
 def test_boosting_history_does_not_depend_on_the_first_length_tried(curve_rows):
-    short, long = (records(boosting_history(curve_rows, CURVE_TASK, Boosted(trees, 1), "rmse", 0.2)) for trees in (2, 8))
+    learners = Boosted(trees=2, depth=1), Boosted(trees=8, depth=1)
+    short, long = (records(boosting_history(curve_rows, CURVE_TASK, learner, "rmse", 0.2)) for learner in learners)
     assert len(short) >= 4
     assert [row["test_rmse"] for row in short] == pytest.approx([row["test_rmse"] for row in long])
 

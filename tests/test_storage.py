@@ -14,7 +14,8 @@ from tests.support import values
 
 
 def pairs(spark, contents):
-    return small_table(spark, ({"key": key, "value": value} for key, value in contents.items()), "key int, value string")
+    rows = ({"key": key, "value": value} for key, value in contents.items())
+    return small_table(spark, rows, "key int, value string")
 
 
 def test_a_rerun_replaces_the_rows_and_deletes_nothing(spark, location):

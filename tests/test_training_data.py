@@ -66,7 +66,8 @@ def test_published_splits_come_with_their_reports(spark, odd_dir, output_dir):
     assert training_data.publish_training_splits(spark, odd_dir, output_dir, splits=[]).count() == 0
     validation = training_data.publish_training_splits(spark, odd_dir, output_dir, splits=["validation"])
     assert set(values(validation, "split")) == {"validation"}
-    for table, job in {"splits": "training_set", "filter_audit": "filter_audit", "split_profiles": "profile_splits"}.items():
+    published = {"splits": "training_set", "filter_audit": "filter_audit", "split_profiles": "profile_splits"}
+    for table, job in published.items():
         assert_same_rows(read_output(spark, output_dir, table).toArrow(), defined_result(odd_dir, job))
     assert values(read_output(spark, output_dir, "input_files"), "table_name") == ["invoice_payments", "invoices"]
 
