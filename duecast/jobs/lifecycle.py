@@ -99,7 +99,7 @@ def retrain_and_forecast(
         [lambda: _trained_version(output, data_dir, settings), DailyPlan.read(spark, data_dir, settings).open_features],
     )
     predictions = score(features, model_of(spark, version), "predicted_rate").selectExpr(
-        *("invoice_id", *RATE_TASK.predictors, "predicted_rate", "predicted_month"),
+        "invoice_id", *RATE_TASK.predictors, "predicted_rate", "predicted_month",
         f"double({literal(version['test_metric']['mae'])}) AS test_mae",
     )
     return output.table("predictions").replace(

@@ -36,9 +36,9 @@ def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     plan = DailyPlan.read(spark, data_dir)
     Output(spark, output_dir).table("quarantined_payments").replace(plan.invalid_payments)
-    return plan.clean_payments.selectExpr(
-        *("payment_seq", "invoice_id", "company_id", "transaction_date"),
-        *("amount", "root_exchange_rate_value", "converted_amount"),
+    return plan.accepted_payments.selectExpr(
+        "payment_seq", "invoice_id", "company_id", "transaction_date",
+        "amount", "root_exchange_rate_value", "converted_amount",
     )
 
 

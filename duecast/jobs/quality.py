@@ -80,7 +80,7 @@ def dropped_payments(spark: SparkSession, data_dir: str, *, settings: Settings =
     plan = DailyPlan.read(spark, data_dir, settings)
     entries = ledger_entries(plan.clean_invoices, plan.payments, plan.hot_invoices)
     return entries.where("drop_reason IS NOT NULL").selectExpr(
-        *("payment_seq", "invoice_id", "transaction_date", "amount"),
+        "payment_seq", "invoice_id", "transaction_date", "amount",
         "int(payment_number) AS payment_number",
         "amount_pmt_pct_cum",
         "drop_reason AS reason",

@@ -13,7 +13,7 @@ WITH rule_sets(step_type, dataset, names) AS (
 ), steps AS (
     SELECT step_type, dataset, generate_subscripts(names, 1)::INT AS step_num, unnest(names) AS rule_name
     FROM rule_sets
-), judged(step_type, dataset, matches) AS (
+), marked(step_type, dataset, matches) AS (
     SELECT 'Filtering', 'payments', [(transaction_date >= DATE '2021-05-01') IS TRUE] FROM invoice_payments
     UNION ALL
     SELECT 'Pre-processing', 'payments', [amount IS NULL] FROM screened_payments
@@ -27,5 +27,5 @@ SELECT step_type, dataset, step_num, rule_name,
     avg(matches[step_num]::INT) AS share_of_unfiltered,
     count(*) FILTER (NOT list_contains(matches[:step_num - 1], true)) AS rows_applied_to,
     avg(matches[step_num]::INT) FILTER (NOT list_contains(matches[:step_num - 1], true)) AS share_filtered_at_step
-FROM steps LEFT JOIN judged USING (step_type, dataset)
+FROM steps LEFT JOIN marked USING (step_type, dataset)
 GROUP BY step_type, dataset, step_num, rule_name

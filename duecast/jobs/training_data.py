@@ -53,8 +53,8 @@ def forecast_month_sample(spark: SparkSession, data_dir: str, *, settings: Setti
     The seed and the payment cutoff come from ``settings``.
     """
     return TrainingPlan.read(spark, data_dir, settings).sample.selectExpr(
-        *("invoice_id", "invoice_date", "collected_date", "final_date_open"),
-        *("forecast_date_collected", "forecast_date_uncollected", "forecast_date"),
+        "invoice_id", "invoice_date", "collected_date", "final_date_open",
+        "forecast_date_collected", "forecast_date_uncollected", "forecast_date",
     )
 
 
@@ -71,9 +71,9 @@ def invoice_outcomes(
 
     def outcomes() -> DataFrame:
         return plan.outcomes.selectExpr(
-            *("invoice_id", "company_id", "customer_id", "status", "currency"),
-            *("invoice_date", "due_date", "cleared_date", "collected_date", "final_date_open", "forecast_date"),
-            *("amount_inv", "converted_amount_inv", "final_remaining_inv_pct"),
+            "invoice_id", "company_id", "customer_id", "status", "currency",
+            "invoice_date", "due_date", "cleared_date", "collected_date", "final_date_open", "forecast_date",
+            "amount_inv", "converted_amount_inv", "final_remaining_inv_pct",
         )
 
     checks = {"outcomes": require_unique("invoice_id")}

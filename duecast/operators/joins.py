@@ -12,7 +12,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 100_000
 
-_SCREENING_BUCKETS = 1024
+_SCREENING_BUCKETS = 512
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -27,13 +27,13 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
 class HotKeys:
     """The keys that have more rows in some table than one task should get. False if there are none.
 
-    At most the ``MAX_HOT_KEYS`` heaviest are named. Any further key holds less than a
-    ten-thousandth of the rows and takes the ordinary route. Both routes are exact, so this only
-    ever steers work.
+    A hot key must also hold over one in ``MAX_HOT_KEYS`` of all rows. That bounds their number,
+    and a lighter key is no burden for a cluster that can handle the table. Hot and ordinary keys
+    take different routes to the same exact results.
 
     Attributes:
         keys: The key columns.
-        rows_per_task: The number of rows above which a key is hot.
+        rows_per_task: The number of rows up to which a key is never hot.
         condition: True for the hot keys, in any table with the key columns; None without any.
     """
 
@@ -51,11 +51,11 @@ class HotKeys:
         types = dict(rows.dtypes)
         key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
         bucket = f"pmod({key_hash}, {_SCREENING_BUCKETS})"
+        threshold, crowded = _screen_buckets(rows, bucket, rows_per_task)
         hashes = []
-        if crowded := _crowded_buckets(rows, bucket, rows_per_task):
+        if crowded:
             sizes = summarise(rows.where(_among(bucket, crowded)), [f"{key_hash} AS key_hash"], size="count(*)")
-            heaviest = sizes.where(f"size > {rows_per_task}").orderBy(F.desc("size"), "key_hash")
-            hashes = [row["key_hash"] for row in heaviest.take(MAX_HOT_KEYS)]
+            hashes = sorted(row["key_hash"] for row in sizes.where(f"size > {threshold}").collect())
         return cls(tuple(keys), rows_per_task, _among(key_hash, hashes) if hashes else None)
 
     def __bool__(self) -> bool:
@@ -106,11 +106,15 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), how)
 
 
-def _crowded_buckets(rows: DataFrame, bucket: str, rows_per_task: int) -> list[int]:
-    """A hot key lifts its bucket above the emptiest one by about its own size; half is the margin."""
+def _screen_buckets(rows: DataFrame, bucket: str, rows_per_task: int) -> tuple[int, list[int]]:
+    """The size above which a key is hot, and the buckets that may hold such a key.
+
+    A key lifts its bucket above the emptiest one by about its own size; half of it is the margin.
+    """
     sizes = dict(summarise(rows, [bucket], size="count(*)").collect())
+    threshold = max(rows_per_task, sum(sizes.values()) // MAX_HOT_KEYS)
     baseline = min(sizes.values()) if len(sizes) == _SCREENING_BUCKETS else 0
-    return sorted(number for number, size in sizes.items() if size - baseline > rows_per_task / 2)
+    return threshold, sorted(number for number, size in sizes.items() if size - baseline > threshold / 2)
 
 
 def _among(value: str, numbers: Sequence[int]) -> str:

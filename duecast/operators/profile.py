@@ -43,9 +43,9 @@ def exact_profile(rows: DataFrame, ids: Collection[str]) -> DataFrame:
         .join(quartiles, "column_name", "left")
     )
     return profile.selectExpr(
-        *("column_name", "populated", "populated_share"),
+        "column_name", "populated", "populated_share",
         _distinct_values(labels),
-        *("top_value", "top_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
+        "top_value", "top_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value",
     )
 
 

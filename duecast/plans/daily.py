@@ -36,6 +36,11 @@ class DailyPlan(Plan):
         """The payments that are malformed, orphaned or at odds with their invoice."""
         return self._refused_payments.where(f"verdict <> '{payments.MISSING_AMOUNT}'")
 
+    @stage
+    def accepted_payments(self) -> DataFrame:
+        """The clean payments, found by leaving out the few refused ones instead of joining again."""
+        return self.payments.join(self._refused_payments, "payment_seq", "left_anti")
+
     @property
     def quarantine(self) -> dict[str, Builder]:
         """Both kinds of invalid rows, under the table names that jobs publish them by."""

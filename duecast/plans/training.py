@@ -10,10 +10,10 @@ from duecast.receivables import outcomes, weighting
 from duecast.receivables.features import with_features
 
 TRAINING_COLUMNS = (
-    *("invoice_id", "company_id", "customer_id", "currency", "forecast_date", "collected_date"),
-    *("amount_inv", "converted_amount_inv", "months_allowed", "months_open", "month_due", "due_per_month"),
-    *("remaining_inv_pct", "final_remaining_inv_pct", "inv_pct_of_company_total", "inv_company_weight"),
-    *("month_collected", "collected_per_month", "forecast_date_fold", "split"),
+    "invoice_id", "company_id", "customer_id", "currency", "forecast_date", "collected_date",
+    "amount_inv", "converted_amount_inv", "months_allowed", "months_open", "month_due", "due_per_month",
+    "remaining_inv_pct", "final_remaining_inv_pct", "inv_pct_of_company_total", "inv_company_weight",
+    "month_collected", "collected_per_month", "forecast_date_fold", "split",
 )
 
 # The two kinds of draw usually span the same months, but sound data can make them differ.

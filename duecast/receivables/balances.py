@@ -65,7 +65,7 @@ def _balance_spans(history: DataFrame) -> DataFrame:
     """Cut an invoice's open months after each one with payments, whose cash ends that span."""
     same_month = f"{month_start('step.day')} <=> {month_start('get(steps, at + 1).day')}"
     invoices = history.selectExpr(
-        *("company_id", "converted_amount_inv", "invoice_month"),
+        "company_id", "converted_amount_inv", "invoice_month",
         f"{month_start('due_date')} AS due_month",
         f"{month_start(f'least({FINAL_DATE_OPEN}, collected_date)')} AS end_month",
         f"filter(steps, (step, at) -> NOT {same_month}) AS month_ends",

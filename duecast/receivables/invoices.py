@@ -38,10 +38,10 @@ def valid_invoices(raw: DataFrame) -> DataFrame:
 def normalised_invoices(raw: DataFrame) -> DataFrame:
     """Valid invoices without the placeholder that open ones carry as their cleared date."""
     return valid_invoices(raw).selectExpr(
-        *("invoice_id", "company_id", "customer_id", "status", "currency"),
-        *("invoice_date", "invoice_month", "due_date"),
+        "invoice_id", "company_id", "customer_id", "status", "currency",
+        "invoice_date", "invoice_month", "due_date",
         "if(status = 'OPEN', NULL, cleared_date) AS cleared_date",
-        *("months_allowed", "amount_inv", "root_exchange_rate_value", "converted_amount_inv"),
+        "months_allowed", "amount_inv", "root_exchange_rate_value", "converted_amount_inv",
     )
 
 

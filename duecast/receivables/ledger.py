@@ -34,7 +34,7 @@ _ENTRY_COLUMNS = (*_PAYMENT_COLUMNS, "payment_number", "amount_pmt_pct_cum", "dr
 
 
 def ledger_entries(invoices: DataFrame, payments: DataFrame, hot: HotKeys, grain: str = "day") -> DataFrame:
-    """Pair cleaned ``invoices`` with those raw ``payments`` that are clean, and judge each pair.
+    """Pair cleaned ``invoices`` with those raw ``payments`` that are clean.
 
     Rows carry ``payment_number``, the level and ``drop_reason``, which is null for the payments
     that the ledger keeps. An invoice without payments has one row, at level 0.
@@ -83,8 +83,8 @@ def ledger_rows(history: DataFrame) -> DataFrame:
     return history.selectExpr("*", "inline(steps)").selectExpr(
         "invoice_id",
         "coalesce(day, horizon) AS transaction_date",
-        *("payment_seq", "company_id", "customer_id", "status", "currency"),
-        *("invoice_date", "due_date", "cleared_date", "months_allowed", "amount_inv", "converted_amount_inv"),
+        "payment_seq", "company_id", "customer_id", "status", "currency",
+        "invoice_date", "due_date", "cleared_date", "months_allowed", "amount_inv", "converted_amount_inv",
         "amount AS amount_pmt",
         "amount / amount_inv AS amount_pmt_pct",
         "level AS amount_pmt_pct_cum",
@@ -114,23 +114,23 @@ def _ordinary_entries(invoices: DataFrame, payments: DataFrame, grain: str) -> D
         payment_number=f"bigint(row_number() OVER ({_in_order('invoice_id')}))",
         **_running_sums(grain, "invoice_id"),
     )
-    return _mark_no_progress(_judge(summed, grain)).selectExpr(*invoices.columns, *_ENTRY_COLUMNS)
+    return _mark_no_progress(_with_levels(summed, grain)).selectExpr(*invoices.columns, *_ENTRY_COLUMNS)
 
 
 def _spread_entries(invoices: DataFrame, payments: DataFrame, run_length: int, grain: str) -> DataFrame:
     """Entries of heavily paid invoices, whose payments are handled in runs that fit a task.
 
     Each run drops what it can tell is superseded. That leaves an invoice with at most one payment
-    per period and one per run, which are then judged together like those of any other invoice.
+    per period and one per run, which are few enough to be compared in one task.
     The invoices are safe to broadcast, as the number of hot keys is bounded.
     """
     terms = F.broadcast(invoice_terms(invoices, "invoice_id"))
     paired = exclude(usable_payments(payments).join(terms, "invoice_id"), PAIRING_CHECKS)
     runs = _sum_in_runs(paired.selectExpr("invoice_id", "invoice_amount", *_PAYMENT_COLUMNS), run_length, grain)
-    judged = _judge(runs, grain, carried="paid_before_run").selectExpr("invoice_id", *_ENTRY_COLUMNS)
-    dropped = judged.where("drop_reason IS NOT NULL").join(F.broadcast(invoices), "invoice_id")
+    marked = _with_levels(runs, grain, carried="paid_before_run").selectExpr("invoice_id", *_ENTRY_COLUMNS)
+    dropped = marked.where("drop_reason IS NOT NULL").join(F.broadcast(invoices), "invoice_id")
     remaining = derive(
-        invoices.join(judged.where("drop_reason IS NULL"), "invoice_id", "left"),
+        invoices.join(marked.where("drop_reason IS NULL"), "invoice_id", "left"),
         amount_pmt_pct_cum="coalesce(amount_pmt_pct_cum, 0)",
         drop_reason=f"if({_same_period_follows(grain, 'invoice_id')}, 'same_{grain}', NULL)",
     )
@@ -163,7 +163,7 @@ def _running_sums(grain: str, partition: str) -> dict[str, str]:
     }
 
 
-def _judge(summed: DataFrame, grain: str, carried: str = "0") -> DataFrame:
+def _with_levels(summed: DataFrame, grain: str, carried: str = "0") -> DataFrame:
     """Add the level, and the drop reasons that follow from a payment and the next one alone."""
     next_level = round_half_even(f"{carried} + (paid + next_fraction)", LEVEL_DECIMALS)
     return derive(
@@ -176,10 +176,10 @@ def _judge(summed: DataFrame, grain: str, carried: str = "0") -> DataFrame:
     )
 
 
-def _mark_no_progress(judged: DataFrame) -> DataFrame:
+def _mark_no_progress(marked: DataFrame) -> DataFrame:
     earlier = f"{_in_order('invoice_id')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     stalls = f"amount_pmt_pct_cum = max(if(drop_reason IS NULL, amount_pmt_pct_cum, NULL)) OVER ({earlier})"
-    return derive(judged, drop_reason=f"coalesce(drop_reason, if({stalls}, 'no_progress', NULL))")
+    return derive(marked, drop_reason=f"coalesce(drop_reason, if({stalls}, 'no_progress', NULL))")
 
 
 def _same_period_follows(grain: str, partition: str) -> str:

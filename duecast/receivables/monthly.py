@@ -15,8 +15,8 @@ from duecast.receivables.ledger import with_final_state
 from duecast.settings import DEFAULTS, Settings
 
 INVOICE_COLUMNS = (
-    *("invoice_id", "company_id", "customer_id", "currency"),
-    *("invoice_month", "due_month", "forecast_month", "months_allowed", "amount_inv"),
+    "invoice_id", "company_id", "customer_id", "currency",
+    "invoice_month", "due_month", "forecast_month", "months_allowed", "amount_inv",
 )
 FEATURE_COLUMNS = ("prior_remaining_inv_pct", "months_open", "month_due", "due_per_month")
 LABEL_COLUMNS = ("collected_month", "final_remaining_inv_pct", "months_to_final_state", "collected_per_month")
@@ -59,7 +59,7 @@ def monthly_cash(clean_payments: DataFrame) -> DataFrame:
 def clean_invoices(raw: DataFrame, coverage: PaymentCoverage, settings: Settings = DEFAULTS) -> DataFrame:
     """Valid invoices issued since payments begin, with plausible terms, clearing and rates.
 
-    Clearing is judged on the raw cleared date, so the placeholder of open invoices takes part.
+    Clearing is measured on the raw cleared date, so the placeholder of open invoices takes part.
     """
     rules = {
         "issued before payments begin": f"(invoice_month >= {date_literal(coverage.first_month)}) IS NOT TRUE",
@@ -70,11 +70,11 @@ def clean_invoices(raw: DataFrame, coverage: PaymentCoverage, settings: Settings
     timed = derive(valid_invoices(raw), months_to_clear=months_apart("invoice_date", "cleared_date"))
     cleared_month = month_start("cleared_date")
     return exclude(timed, rules).selectExpr(
-        *("invoice_id", "company_id", "customer_id", "status", "currency", "invoice_month"),
+        "invoice_id", "company_id", "customer_id", "status", "currency", "invoice_month",
         f"{month_start('due_date')} AS due_month",
         f"if(status = 'OPEN', NULL, {cleared_month}) AS cleared_month",
         f"least({cleared_month}, {date_literal(coverage.last_month)}) AS final_month_open",
-        *("months_allowed", "months_to_clear", "amount_inv", "root_exchange_rate_value", "converted_amount_inv"),
+        "months_allowed", "months_to_clear", "amount_inv", "root_exchange_rate_value", "converted_amount_inv",
     )
 
 
@@ -90,7 +90,7 @@ def ledger_rows(history: DataFrame) -> DataFrame:
     return history.selectExpr("*", "inline(steps)").selectExpr(
         "invoice_id",
         f"{month_start('day')} AS transaction_month",
-        *("company_id", "status", "invoice_month", "due_month", "cleared_month"),
+        "company_id", "status", "invoice_month", "due_month", "cleared_month",
         "level AS amount_pmt_pct_cum",
         "level = 1 AS collected",
         "if(collected, transaction_month, NULL) AS collected_month",

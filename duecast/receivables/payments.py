@@ -74,9 +74,9 @@ def clean_payments(payments: DataFrame, terms: DataFrame, hot: HotKeys) -> DataF
 def screen_payments(payments: DataFrame, terms: DataFrame, hot: HotKeys) -> DataFrame:
     """Every payment with its ``verdict`` and, unless that is ``accepted``, all its ``reasons``."""
     reasons = all_matches({**PAYMENT_CHECKS, **_ORPHAN_CHECK, **PAIRING_CHECKS, **AMOUNT_RULE})
-    judged = derive(
+    marked = derive(
         hot.join(payments, terms, "left"),
         verdict=first_match(_VERDICTS, otherwise=ACCEPTED),
         reasons=f"if(verdict = '{ACCEPTED}', NULL, {reasons})",
     )
-    return judged.selectExpr(*payments.columns, "verdict", "reasons")
+    return marked.selectExpr(*payments.columns, "verdict", "reasons")

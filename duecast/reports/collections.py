@@ -29,9 +29,9 @@ ESTABLISHED_CUSTOMER_INVOICES = 30
 _SHARE_UNCOLLECTED = share_where("collected_month IS NULL")
 
 _CUSTOMER_MEASURES = (
-    *("months_allowed", "amount_inv", "inv_pct_of_company_total", "prior_remaining_inv_pct"),
-    *("final_remaining_inv_pct", "months_open", "month_due", "due_per_month"),
-    *("months_to_final_state", "collected_per_month"),
+    "months_allowed", "amount_inv", "inv_pct_of_company_total", "prior_remaining_inv_pct",
+    "final_remaining_inv_pct", "months_open", "month_due", "due_per_month",
+    "months_to_final_state", "collected_per_month",
 )
 
 

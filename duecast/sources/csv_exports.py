@@ -37,11 +37,12 @@ class CsvExport:
     def parse(cls, lines: DataFrame, schema: Schema) -> "CsvExport":
         """Read ``lines`` (``file_id``, ``line_no``, ``line_text``) by each file's own header.
 
-        Lines are parsed where they lie. Only the headers, reduced to column positions, travel,
-        so one huge file is as parallel as many small ones.
+        Headers are reduced to column positions and joined to the lines. The lines of a huge file
+        stay spread over many tasks.
         """
         filled = lines.where("line_text <> ''")
-        body = join_lookup(filled.where("line_no > 1"), _header_positions(filled, schema), ["file_id"], "left")
+        headers = materialize(_header_positions(filled, schema))
+        body = join_lookup(filled.where("line_no > 1"), headers, ["file_id"], "left")
         split = derive(body, fields=csv_text.split_fields("line_text"), reason=_REJECTION)
         picked = derive(split, **{name: f"if(reason IS NULL, get(fields, at_{name}), NULL)" for name in schema})
         unquoted = derive(picked, **{name: csv_text.unquote(name) for name in schema})

@@ -27,6 +27,11 @@ class Location:
         file_system, path = self.resolve()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        file_system, path = self.resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def child_names(self) -> list[str]:
         """Names in this folder; none if it doesn't exist."""
         file_system, path = self.resolve()

@@ -17,17 +17,22 @@ from duecast.functions.expressions import derive, stack, summarise
 from duecast.operators.joins import match_keys
 from duecast.storage.files import Location
 
+Notes = dict[str, Any]
+
 _COMMIT_FILE = "_COMMIT"
 _VERSION_NAME = re.compile(r"v(\d+)")
 
-Notes = dict[str, Any]
+# A table is rewritten as a whole once what was added to it reaches this fraction of its base.
+_REWRITE_FRACTION = 0.1
 
 
 class Table:
-    """A stored table that can be replaced or appended to."""
+    """A stored table that can be replaced or appended to. It never spans more than ``max_folders``."""
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, max_folders: int = 16):
         self.location = location
+        self.max_folders = max_folders
+        self._last_seen_version: int | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -42,7 +47,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of the latest completed write."""
         head = self._required_head()
-        return self._scan(head["folders"], StructType.fromJson(head["schema"]))
+        return self._contents(head["versions"], StructType.fromJson(head["schema"]))
 
     def replace(
         self,
@@ -56,101 +61,110 @@ class Table:
 
         ``check`` sees the written rows before any reader can. If it raises, nothing changes.
         """
-        folder = self._write(rows, partition_by)
-        written = self._scan([folder], rows.schema)
+        version = self._write(rows, partition_by)
+        written = self._scan([version], rows.schema)
         if check:
             check(written)
-        self._commit([folder], rows.schema, notes)
+        self._commit([version], rows.schema, notes)
         return written
 
     def append(self, rows: DataFrame, *, notes: Notes | None = None) -> None:
         """Add ``rows`` to an unpartitioned table, creating it if need be."""
-        head = self._head()
-        self._commit([*(head["folders"] if head else ()), self._write(rows)], rows.schema, notes)
+        if self.exists():
+            self._add(rows, notes)
+        else:
+            self.replace(rows, notes=notes)
 
     def obsolete_folders(self) -> list[str]:
         """Paths that the table no longer uses, for a retention job to remove."""
-        in_use = self._required_head()["folders"]
-        older = self._versions()[: self._versions().index(in_use[-1])]
-        return [(self.location / name).path for name in older if name not in in_use]
+        in_use = self._required_head()["versions"]
+        unused = (version for version in self._list_versions() if version < in_use[-1] and version not in in_use)
+        return [self._folder(version).path for version in unused]
 
-    def _versions(self) -> list[str]:
-        names = filter(_VERSION_NAME.fullmatch, self.location.child_names())
-        return sorted(names, key=lambda name: int(name[1:]))
+    def _contents(self, versions: Sequence[int], schema: StructType) -> DataFrame:
+        return self._scan(versions, schema)
+
+    def _add(self, rows: DataFrame, notes: Notes | None) -> None:
+        """Put a folder on top of the base. Too many are joined into one, or into a new base."""
+        head = self._required_head()
+        schema = StructType.fromJson(head["schema"])
+        base, *added = [*head["versions"], self._write(rows)]
+        if len(added) >= self.max_folders:
+            if sum(self._folder(version).size() for version in added) > _REWRITE_FRACTION * self._folder(base).size():
+                self.replace(self._contents([base, *added], schema), notes=notes)
+                return
+            added = [self._write(self._scan(added, rows.schema))]
+        self._commit([base, *added], schema, notes)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        version = self._last_version() + 1
+        rows.write.parquet(self._folder(version).path, partitionBy=list(partition_by) or None)
+        return version
+
+    def _commit(self, versions: list[int], schema: StructType, notes: Notes | None) -> None:
+        commit = {"versions": versions, "schema": schema.jsonValue(), "notes": notes or {}}
+        (self._folder(versions[-1]) / _COMMIT_FILE).create_json(commit)
+
+    def _scan(self, versions: Sequence[int], schema: StructType) -> DataFrame:
+        paths = (self._folder(version).path for version in versions)
+        return self.location.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
-    def _head(self) -> Notes | None:
-        commits = (self.location / name / _COMMIT_FILE for name in reversed(self._versions()))
+    def _head(self) -> dict[str, Any] | None:
+        commits = (self._folder(version) / _COMMIT_FILE for version in range(self._last_version(), 0, -1))
         return next((commit.read_json() for commit in commits if commit.exists()), None)
 
-    def _required_head(self) -> Notes:
+    def _required_head(self) -> dict[str, Any]:
         head = self._head()
         if head is None:
             raise FileNotFoundError(f"no completed table at {self.location.path}")
         return head
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        versions = self._versions()
-        folder = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-        rows.write.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
-        return folder
+    def _last_version(self) -> int:
+        """The highest folder number, completed or not. Only the first call lists the whole table."""
+        if self._last_seen_version is None or not self._folder(self._last_seen_version).exists():
+            self._last_seen_version = max(self._list_versions(), default=0)
+        while self._folder(self._last_seen_version + 1).exists():
+            self._last_seen_version += 1
+        return self._last_seen_version
 
-    def _commit(self, folders: list[str], schema: StructType, notes: Notes | None) -> None:
-        commit = {"folders": folders, "schema": schema.jsonValue(), "notes": notes or {}}
-        (self.location / folders[-1] / _COMMIT_FILE).create_json(commit)
+    def _list_versions(self) -> list[int]:
+        names = map(_VERSION_NAME.fullmatch, self.location.child_names())
+        return sorted(int(name[1]) for name in names if name)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [(self.location / folder).path for folder in folders]
-        return self.location.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+    def _folder(self, version: int) -> Location:
+        return self.location / f"v{version:06d}"
 
 
 class KeyedTable(Table):
     """A stored table with one row per key, which takes inserts, changes and deletions.
 
-    A merge writes only the changed rows, and reading lays them over the base rows. After
-    ``max_change_sets`` merges the table is rewritten as a whole, which keeps reads cheap.
+    A merge writes only the changed rows, and reading lays them over the base rows.
     """
 
-    def __init__(self, location: Location, key: Sequence[str], max_change_sets: int = 16):
-        super().__init__(location)
+    def __init__(self, location: Location, key: Sequence[str], max_folders: int = 16):
+        super().__init__(location, max_folders)
         self.key = list(key)
-        self.max_change_sets = max_change_sets
-
-    def read(self) -> DataFrame:
-        """The current row of every key that hasn't been deleted."""
-        head = self._required_head()
-        return self._overlay(head["folders"], StructType.fromJson(head["schema"]))
 
     def append(self, rows: DataFrame, *, notes: Notes | None = None) -> None:
         """Add ``rows``; one whose key is already stored takes that row's place."""
         self.merge(rows, notes=notes)
 
-    def merge(
-        self, rows: DataFrame, *, replacing: DataFrame | None = None, notes: Notes | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, *, replacing: DataFrame | None = None, notes: Notes | None = None) -> None:
         """Insert or overwrite ``rows``, and delete the keys of ``replacing`` that they lack."""
-        head = self._head()
-        if head is None:
+        if not self.exists():
             self.replace(rows, notes=notes)
             return
-        schema = StructType.fromJson(head["schema"]).toNullable()
-        change_set = str(len(head["folders"]))
-        changes = derive(rows.selectExpr(*schema.names), _change_set=change_set, _live="true")
+        changes = [derive(rows, _live="true")]
         if replacing is not None:
-            removals = derive(replacing.selectExpr(*self.key), _change_set=change_set, _live="false")
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        folders = [*head["folders"], self._write(changes)]
-        if len(folders) > self.max_change_sets:
-            self.replace(self._overlay(folders, schema), notes=notes)
-        else:
-            self._commit(folders, schema, notes)
+            changes.append(replacing.selectExpr(*self.key, "false AS _live"))
+        self._add(derive(stack(changes, fill=True), _merged_after=str(self._last_version())), notes)
 
-    def _overlay(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        base = self._scan(folders[:1], schema)
-        if len(folders) == 1:
+    def _contents(self, versions: Sequence[int], schema: StructType) -> DataFrame:
+        base = self._scan(versions[:1], schema)
+        if len(versions) == 1:
             return base
-        marked = StructType(list(schema)).add("_change_set", "integer").add("_live", "boolean")
-        changes = self._scan(folders[1:], marked)
-        newest = f"max_by(struct({', '.join(schema.names)}, _live), struct(_change_set, _live))"
+        marked = StructType(list(schema)).add("_merged_after", "integer").add("_live", "boolean")
+        changes = self._scan(versions[1:], marked)
+        newest = f"max_by(struct({', '.join(schema.names)}, _live), struct(_merged_after, _live))"
         changed = summarise(changes, self.key, newest=newest).selectExpr("newest.*")
-        untouched = match_keys(base, changes, self.key, "left_anti")
-        return stack([untouched, changed.where("_live").drop("_live")])
+        return stack([match_keys(base, changes, self.key, "left_anti"), changed.where("_live").drop("_live")])

@@ -1,4 +1,4 @@
-"""Model families, selection and blending, judged by held-out accuracy and exact round trips."""
+"""Model families, selection and blending, measured by held-out accuracy and exact round trips."""
 
 from itertools import accumulate
 

@@ -77,8 +77,8 @@ def test_plans_have_no_python_and_no_product_of_tables(spark, small_dir, explain
 
 def test_no_task_gets_all_payments_of_a_hot_invoice(spark, many_tasks):
     payments = spark.range(4000).selectExpr(
-        *("id AS payment_seq", "1L AS invoice_id", "1L AS company_id", "DATE '2020-02-01' AS transaction_date"),
-        *("0.01D AS amount", "0.01D AS converted_amount", "1D AS root_exchange_rate_value"),
+        "id AS payment_seq", "1L AS invoice_id", "1L AS company_id", "DATE '2020-02-01' AS transaction_date",
+        "0.01D AS amount", "0.01D AS converted_amount", "1D AS root_exchange_rate_value",
     )
     plan = DailyPlan(table(spark, "invoices", [invoice(1)]), payments, Settings(payments_per_task=100))
     entries = ledger.ledger_entries(plan.clean_invoices, plan.payments, plan.hot_invoices)

@@ -50,12 +50,24 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, location):
     assert Table(location).read().dtypes == [("key", "int"), ("value", "string")]
 
 
-@pytest.mark.parametrize("max_change_sets", [2, 16])
-def test_merges_insert_change_and_delete(spark, location, max_change_sets):
-    table = KeyedTable(location, ["key"], max_change_sets)
+@pytest.mark.parametrize("base_rows", [1, 50_000])
+def test_appended_folders_are_joined_without_losing_rows(spark, location, base_rows):
+    table = Table(location, max_folders=3)
+    table.replace(spark.range(-base_rows, 0, numPartitions=1))
+    for number in range(5):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(folders) <= 3
+    assert ("v000001" in folders) == (base_rows > 1)
+    assert values(table.read(), "id") == list(range(-base_rows, 5))
+
+
+@pytest.mark.parametrize(("max_folders", "other_rows"), [(16, 0), (2, 0), (2, 50_000)])
+def test_merges_insert_change_and_delete(spark, location, max_folders, other_rows):
+    table = KeyedTable(location, ["key"], max_folders)
     expected = {}
     steps = [
-        ({1: "a", 2: "b", 3: "c", None: "d"}, []),
+        ({1: "a", 2: "b", 3: "c", None: "d", **dict.fromkeys(range(-other_rows, 0))}, []),
         ({2: None, 4: "e"}, [1, 2, 9]),
         ({None: "f", 1: "back"}, []),
         ({}, [4]),
