@@ -5,13 +5,14 @@ same, and ``registry``, which scoring jobs take as their ``registry_dir``.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from duecast.functions.expressions import literal
-from duecast.models import selection
 from duecast.models.registry import Registry
 from duecast.models.scoring import model_of, score
+from duecast.models.selection import THOROUGH_WAVES, Search
 from duecast.models.task import BASELINE_TASK, RATE_TASK, Task
 from duecast.models.tuning import Study
 from duecast.operators.rules import require_unique
@@ -41,22 +42,25 @@ def evaluate_model_version(
     loss: str = BASELINE_TASK.loss,
     metric: str = "mae",
     exclude: Sequence[str] = ("forest", "boosted"),
+    nfolds: int = 0,
+    use_ensemble: bool = False,
+    budget_secs: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Train one configuration, register it as a new version, and return its errors on each split.
 
-    The best model by ``metric`` among the families not in ``exclude`` is the one registered. A new
-    registry starts as a copy of the data folder's ``model_versions``, if it has any.
+    The other options are those of :class:`Search`. Only with ``budget_secs`` does the search go
+    on to larger models. A new registry starts as a copy of the data folder's ``model_versions``.
     """
-    task, output = Task(tuple(predictors), target, loss), Output(spark, output_dir)
+    task, output = Task.of(predictors, target, loss), Output(spark, output_dir)
+    search = Search(metric, tuple(exclude), nfolds, use_ensemble)
+    if budget_secs is not None:
+        search = replace(search, budget_secs=budget_secs, waves=THOROUGH_WAVES)
     registry = Registry(output.location / "registry")
     if has_table(spark, data_dir, "model_versions"):
         registry.start_from(scan_table(spark, data_dir, "model_versions"))
-    training_set = SplitStore(output, data_dir, settings).current()
-    board = selection.search(selection.selection_rows(training_set, task), task, metric=metric, exclude=exclude)
-    model = board.leader.model
-    version = registry.register(model, task, training_set, ml_sort_metric=metric, nfolds=0)
-    identity = {"version_id": version.version_id, "algo": model.family}
+    version = registry.train(SplitStore(output, data_dir, settings).current(), task, search)
+    identity = {"version_id": version.version_id, "algo": version.algo}
     return small_table(spark, (row.asDict() | identity for row in version.scores.values()), _EVALUATION_COLUMNS)
 
 
@@ -112,7 +116,5 @@ def _trained_version(output: Output, data_dir: str, settings: Settings) -> Row:
     registry, splits = Registry(output.location / "registry"), SplitStore(output, data_dir, settings)
     run_key = f"retrain-{splits.fingerprint}"
     if registry.versions_of(run_key).isEmpty():
-        training_set = splits.current()
-        leader = selection.search(selection.selection_rows(training_set, RATE_TASK), RATE_TASK).leader
-        registry.register(leader.model, RATE_TASK, training_set, run_key=run_key, ml_sort_metric="mae", nfolds=0)
+        registry.train(splits.current(), RATE_TASK, Search(), run_key)
     return registry.versions_of(run_key).first()

@@ -44,7 +44,7 @@ def train_baseline_model(
     Writes ``model``, ``predictions``, their weighted errors per split as ``metrics``, and
     ``filter_audit``.
     """
-    task = Task(tuple(predictors), target, loss)
+    task = Task.of(predictors, target, loss)
     plan, output = TrainingPlan.read(spark, data_dir, settings), Output(spark, output_dir)
     prediction = "predicted_rate" if target == RATE else "prediction"
 
@@ -143,10 +143,8 @@ def model_leaderboard(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit a linear, a forest and a boosted model, rank them on the test split and keep the leader."""
-    rows = selection.selection_rows(_training_set(spark, data_dir, settings), RATE_TASK)
-    board = selection.search(rows, RATE_TASK, metric=metric, exclude=exclude)
-    publish_model(board.leader.model, Output(spark, output_dir).table("model"))
-    return board.table(spark)
+    search = selection.Search(metric, tuple(exclude))
+    return _keep_leader(_training_set(spark, data_dir, settings), search, Output(spark, output_dir))
 
 
 @scratch_scope()
@@ -155,7 +153,7 @@ def timed_model_search(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    budget_secs: float = selection.DEFAULT_BUDGET_SECS,
+    budget_secs: int = 60,
     metric: str = "mae",
     tolerance: float = 0.01,
     exclude: Sequence[str] = (),
@@ -165,11 +163,10 @@ def timed_model_search(
 
     Returns the leaderboard of all that were tried. The budget covers fitting, not preparing data.
     """
-    rows = selection.selection_rows(_training_set(spark, data_dir, settings), RATE_TASK)
-    limits = {"metric": metric, "exclude": exclude, "budget_secs": budget_secs, "tolerance": tolerance}
-    board = selection.search(rows, RATE_TASK, selection.SEARCH_WAVES, **limits)
-    publish_model(board.leader.model, Output(spark, output_dir).table("model"))
-    return board.table(spark)
+    search = selection.Search(
+        metric, tuple(exclude), budget_secs=budget_secs, tolerance=tolerance, waves=selection.THOROUGH_WAVES
+    )
+    return _keep_leader(_training_set(spark, data_dir, settings), search, Output(spark, output_dir))
 
 
 def blend_models(
@@ -212,6 +209,12 @@ def _train_split(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     return _training_set(spark, data_dir, settings).where("split = 'train'")
 
 
+def _keep_leader(training_set: DataFrame, search: selection.Search, output: Output) -> DataFrame:
+    board = selection.run_search(training_set, RATE_TASK, search)
+    publish_model(board.best_model(), output.table("model"))
+    return board.table()
+
+
 def _coefficients(spark: SparkSession, model: LinearModel | None = None, train_rows: int = 0) -> DataFrame:
     terms = model.terms if model else {}
     records = ({"term": term, "coefficient": value, "train_rows": train_rows} for term, value in terms.items())

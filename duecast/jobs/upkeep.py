@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current. Run again with the same ``output_dir``, each carries on.
 
-The streaming jobs process the files that have arrived and then return. To keep one running, use
-the ``start`` method of its class in :mod:`duecast.streaming`.
+The streaming jobs process the files that have arrived and then return. Given an ``interval`` such as
+``5 minutes``, they keep watching for new files until they are stopped.
 """
 
 from collections.abc import Sequence
@@ -62,12 +62,17 @@ def incremental_ledger(
 
 
 def stream_payment_screening(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Screen payments as they arrive into an accepted table and a quarantine, and return all verdicts."""
     location = Output(spark, output_dir).location / "payment_screening"
     screening = PaymentScreening(location, read_table(spark, data_dir, "invoices"))
-    screening.catch_up(stream_table(spark, data_dir, "invoice_payments", files_per_batch))
+    screening.run(stream_table(spark, data_dir, "invoice_payments", files_per_batch), interval)
     return screening.verdicts()
 
 
@@ -77,21 +82,27 @@ def stream_invoice_balances(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep each invoice's paid fraction and collection date current as payments arrive in any order."""
     location = Output(spark, output_dir).location / "invoice_balances"
     stream = InvoiceBalances(location, read_table(spark, data_dir, "invoices"), settings)
-    stream.catch_up(stream_table(spark, data_dir, "invoice_payments", files_per_batch))
+    stream.run(stream_table(spark, data_dir, "invoice_payments", files_per_batch), interval)
     return stream.balances.read()
 
 
 def stream_monthly_cash(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each company's monthly cash and invoices paid current, however late a payment comes."""
     stream = MonthlyCash(Output(spark, output_dir).location / "monthly_cash")
-    stream.catch_up(stream_table(spark, data_dir, "invoice_payments", files_per_batch))
+    stream.run(stream_table(spark, data_dir, "invoice_payments", files_per_batch), interval)
     return stream.months.read()
 
 
@@ -101,10 +112,11 @@ def stream_open_receivables(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep each company's open invoice count and face value current from the stream of changes."""
     stream = OpenReceivables(Output(spark, output_dir).location / "open_receivables", settings)
     stream.start_from(read_table(spark, data_dir, "invoices"))
-    stream.catch_up(stream_table(spark, data_dir, "invoice_updates", files_per_batch))
+    stream.run(stream_table(spark, data_dir, "invoice_updates", files_per_batch), interval)
     return stream.totals.read()

@@ -3,7 +3,6 @@
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -12,6 +11,7 @@ from duecast.models.cash_error import SHARE, cash_errors
 from duecast.models.fitted import LinearModel, Model, importance_table
 from duecast.models.metrics import Scores, figure, regression_metrics
 from duecast.models.scoring import ERROR_COLUMNS, score
+from duecast.models.selection import Search, run_search
 from duecast.models.task import MONTH, RATE, Task
 from duecast.session import run_together
 from duecast.sources import schemas
@@ -29,9 +29,10 @@ _VERSIONS_TABLE = "versions"
 
 @dataclass(frozen=True)
 class Registration:
-    """A new version's id, and per split its ``row_count``, ``monthly_mape`` and fit metrics."""
+    """A new version's id and family, and per split its ``row_count``, ``monthly_mape`` and fit metrics."""
 
     version_id: int
+    algo: str
     scores: Scores
 
 
@@ -63,8 +64,9 @@ class Registry:
         """A version's ``predictions`` or ``importances``."""
         return Table(Location(self.spark, version["model_path"]) / name)
 
-    def register(self, model: Model, task: Task, training_set: DataFrame, **settings: Any) -> Registration:
-        """Save a model, measure it on every split, and add it with ``settings`` as a new version."""
+    def train(self, training_set: DataFrame, task: Task, search: Search, run_key: str | None = None) -> Registration:
+        """Search for a model, save it, measure it on every split, and add it as a new version."""
+        model = run_search(training_set, task, search).best_model()
         highest = summarise(self.versions(), highest="max(version_id)").first()["highest"]
         version_id = max(highest or 0, 0) + 1
         folder = self.location / "models" / f"{version_id}-{uuid.uuid4().hex[:8]}"
@@ -77,6 +79,10 @@ class Registry:
             "predictors": list(task.inputs),
             "response_column": task.target,
             "response_distribution": task.loss,
+            "max_runtime_secs": search.budget_secs,
+            "ml_sort_metric": search.metric,
+            "nfolds": search.nfolds,
+            "use_ensemble": search.use_ensemble,
             "algo": model.family,
             "weights_column": task.weight,
             **{column: figure(scores, split, "monthly_mape") for split, column in ERROR_COLUMNS.items()},
@@ -84,10 +90,10 @@ class Registry:
             "test_metric": {name: figure(scores, "test", name) for name in schemas.RECORDED_METRICS},
             "linear_model": _recordable_terms(model),
             "model_path": folder.path,
-            **settings,
+            "run_key": run_key,
         }
         self._table.append(small_table(self.spark, [version], _COLUMNS))
-        return Registration(version_id, scores)
+        return Registration(version_id, model.family, scores)
 
 
 def read_versions(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:

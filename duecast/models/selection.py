@@ -1,27 +1,28 @@
-"""Choosing among learners: a leaderboard, a search against the clock, and blending."""
+"""Choosing among learners: by held-out or cross-validated error, against the clock, and by blending."""
 
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from duecast.errors import DataQualityError
-from duecast.functions.expressions import stack
+from duecast.functions.expressions import derive, stack
+from duecast.functions.sampling import draw_fold
 from duecast.models.fitted import BlendedModel, Model, predict_all
 from duecast.models.learners import Boosted, Forest, Learner, Linear
-from duecast.models.metrics import Scores, badness, figure, regression_metrics, score_predictions
+from duecast.models.metrics import METRICS, Scores, badness, figure, score_predictions
 from duecast.models.task import Task
 from duecast.session import run_together, run_within
 from duecast.sources.literals import small_table
 
-DEFAULT_BUDGET_SECS = 60
+Waves = tuple[tuple[Learner, ...], ...]
 
 CANDIDATES: tuple[Learner, ...] = (Linear(), Forest(), Boosted())
 
-# The search tries these in turn, cheapest first. The learners of one wave are fitted side by side.
-SEARCH_WAVES: tuple[tuple[Learner, ...], ...] = (
+# Ever more expensive learners, for a search that has time to spend.
+THOROUGH_WAVES: Waves = (
     CANDIDATES,
     (Linear(0.01), Forest(20, 8, min_leaf_share=0.002), Boosted(8, 5, min_leaf_share=0.002)),
     (Linear(0.1), Forest(40, 3), Boosted(16, 2, step_size=0.35)),
@@ -35,114 +36,155 @@ _LEADERBOARD_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Search:
+    """How to look for a model.
+
+    Attributes:
+        metric: What candidates are ranked by.
+        exclude: Model families to leave out.
+        nfolds: Rank by cross-validation on the train split with this many folds; 0 ranks on test.
+        use_ensemble: Blend the best two candidates instead of keeping the best one.
+        budget_secs: When this time is spent, running fits are cancelled.
+        tolerance: A wave must improve on the leader by more than this fraction for the next to run.
+        waves: The learners, in groups that are fitted side by side. The first always runs to its
+            end, so that there is a leader.
+    """
+
+    metric: str = "mae"
+    exclude: tuple[str, ...] = ()
+    nfolds: int = 0
+    use_ensemble: bool = False
+    budget_secs: int = 60
+    tolerance: float = 0.01
+    waves: Waves = (CANDIDATES,)
+
+    def __post_init__(self) -> None:
+        if self.metric not in METRICS:
+            raise ValueError(f"metric must be one of {', '.join(METRICS)}, not {self.metric!r}")
+        if self.nfolds < 2 and self.nfolds != 0:
+            raise ValueError("cross-validation needs at least 2 folds, or 0 to turn it off")
+        if not self.included_waves:
+            raise ValueError("every model family is excluded")
+
+    @property
+    def included_waves(self) -> list[list[Learner]]:
+        """The waves without the excluded families."""
+        waves = ([learner for learner in wave if learner.family not in self.exclude] for wave in self.waves)
+        return [wave for wave in waves if wave]
+
+
 @dataclass(frozen=True)
 class Entry:
-    """A fitted candidate with its metrics by split."""
+    """A candidate fitted on the train split, with its metrics by split and the error that ranks it."""
 
     name: str
     model: Model
     scores: Scores
+    error: float
 
 
+@dataclass(frozen=True)
 class Leaderboard:
-    """Entries from best to worst on the test split, ties going by name."""
+    """The entries of a search from best to worst, and the condensed rows that it used."""
 
-    def __init__(self, entries: Sequence[Entry], metric: str):
-        self.metric = metric
-        self.entries = sorted(entries, key=lambda entry: (badness(entry.scores, "test", metric), entry.name))
+    entries: Sequence[Entry]
+    rows: DataFrame
+    task: Task
+    search: Search
 
-    @property
-    def leader(self) -> Entry:
-        """The best entry."""
-        return self.entries[0]
+    def best_model(self) -> Model:
+        """The leader, or if the search asks for an ensemble, its blend with the runner-up."""
+        leaders = [entry.model for entry in self.entries[:2]]
+        return blend(leaders, self.rows, self.task) if self.search.use_ensemble else leaders[0]
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per entry, with the ranking metric on train and test."""
+    def table(self) -> DataFrame:
+        """One row per entry, with the search's metric on train and test."""
+        metric = self.search.metric
         records = (
             {
                 "position": position,
                 "model_name": entry.name,
                 "family": entry.model.family,
                 **{f"{split}_rows": figure(entry.scores, split, "row_count") or 0 for split in ("train", "test")},
-                **{f"{split}_{self.metric}": figure(entry.scores, split, self.metric) for split in ("train", "test")},
+                **{f"{split}_{metric}": figure(entry.scores, split, metric) for split in ("train", "test")},
             }
             for position, entry in enumerate(self.entries, start=1)
         )
-        return small_table(spark, records, _LEADERBOARD_COLUMNS.format(metric=self.metric))
+        return small_table(self.rows.sparkSession, records, _LEADERBOARD_COLUMNS.format(metric=metric))
+
 
+def run_search(training_set: DataFrame, task: Task, search: Search) -> Leaderboard:
+    """Fit and rank wave after wave, until they run out, the time does, or the leader stops improving."""
+    spark = training_set.sparkSession
+    rows = selection_rows(training_set, task, search.nfolds)
 
-def selection_rows(training_set: DataFrame, task: Task, keys: Sequence[str] = ()) -> DataFrame:
+    def attempts(wave: Sequence[Learner]) -> list[Callable[[], Entry]]:
+        return [partial(_enter, learner, rows, task, search) for learner in wave]
+
+    deadline = time.monotonic() + search.budget_secs
+    first, *later = search.included_waves
+    entries = run_together(spark, attempts(first))
+    for wave in later:
+        lowest = min(entry.error for entry in entries)
+        newcomers = run_within(spark, attempts(wave), deadline - time.monotonic())
+        entries += newcomers
+        if not any(entry.error < lowest - search.tolerance * abs(lowest) for entry in newcomers):
+            break
+    return Leaderboard(sorted(entries, key=lambda entry: (entry.error, entry.name)), rows, task, search)
+
+
+def selection_rows(training_set: DataFrame, task: Task, nfolds: int = 0) -> DataFrame:
     """The condensed train and test splits. Validation rows are left out, so they can sway no choice."""
-    rows = task.condense(training_set.where("split IN ('train', 'test')"), ["split", *keys])
-    if rows.where("split = 'train'").isEmpty():
+    folded = derive(training_set, cv_fold=draw_fold("invoice_id", nfolds) if nfolds else "0")
+    rows = task.condense(folded.where("split IN ('train', 'test')"), ["split", "cv_fold"])
+    if _train(rows).isEmpty():
         raise DataQualityError("the train split is empty")
     return rows
 
 
 def fit_all(learners: Sequence[Learner], rows: DataFrame, task: Task) -> list[Model]:
     """Fit every learner on the train split, side by side."""
-    train = rows.where("split = 'train'")
-    return run_together(rows.sparkSession, (partial(learner.fit, train, task) for learner in learners))
-
-
-def search(
-    rows: DataFrame,
-    task: Task,
-    waves: Sequence[Sequence[Learner]] = (CANDIDATES,),
-    *,
-    metric: str = "mae",
-    exclude: Collection[str] = (),
-    budget_secs: float = DEFAULT_BUDGET_SECS,
-    tolerance: float = 0.01,
-) -> Leaderboard:
-    """Fit waves of learners on :func:`selection_rows` and rank them, leaving out families in ``exclude``.
-
-    The first wave always runs to its end, so there is always a leader. Later fits are cancelled
-    when the budget is spent. The search also ends with a wave that improves on the leader by no
-    more than the fraction ``tolerance``.
-    """
-    waves = [kept for wave in waves if (kept := [learner for learner in wave if learner.family not in exclude])]
-    if not waves:
-        raise ValueError("every model family is excluded")
+    return run_together(rows.sparkSession, (partial(learner.fit, _train(rows), task) for learner in learners))
 
-    def attempts(wave: Sequence[Learner]) -> list[Callable[[], Entry]]:
-        return [partial(_enter, learner, rows, task) for learner in wave]
 
-    def lowest_error() -> float:
-        return min(badness(entry.scores, "test", metric) for entry in entries)
+def blend(bases: Sequence[Model], rows: DataFrame, task: Task) -> BlendedModel:
+    """Combine base models by least squares on the test split, or on train if test is empty."""
+    holdout = rows.where("split = 'test'")
+    predicted, columns = predict_all(bases, _train(rows) if holdout.isEmpty() else holdout)
+    combiner = Linear().fit(predicted, replace(task, predictors=columns, category=None, loss="gaussian"))
+    return BlendedModel(task.target, tuple(bases), combiner)
 
-    deadline = time.monotonic() + budget_secs
-    entries = run_together(rows.sparkSession, attempts(waves[0]))
-    for wave in waves[1:]:
-        before = lowest_error()
-        entries += run_within(rows.sparkSession, attempts(wave), deadline - time.monotonic())
-        if not lowest_error() < before - tolerance * abs(before):
-            break
-    return Leaderboard(entries, metric)
 
+def _enter(learner: Learner, rows: DataFrame, task: Task, search: Search) -> Entry:
+    def fit_and_score() -> tuple[Model, Scores]:
+        fitted = learner.fit(_train(rows), task)
+        return fitted, _scores(fitted.predict(rows, "_predicted"), task)
 
-def cross_validated_error(learner: Learner, rows: DataFrame, task: Task, metric: str = "mae") -> float:
-    """The learner's error on the train split when each ``cv_fold`` is predicted from the others."""
-    train = rows.where("split = 'train'")
+    if search.nfolds:
+        both = [fit_and_score, partial(_out_of_fold_scores, learner, _train(rows), task)]
+        (model, scores), out_of_fold = run_together(rows.sparkSession, both)
+        return Entry(learner.name, model, scores, badness(out_of_fold, "train", search.metric))
+    model, scores = fit_and_score()
+    return Entry(learner.name, model, scores, badness(scores, "test", search.metric))
+
+
+def _out_of_fold_scores(learner: Learner, train: DataFrame, task: Task) -> Scores:
+    """The metrics when each ``cv_fold`` is predicted from the others; none with under two folds."""
     folds = sorted(row["cv_fold"] for row in train.selectExpr("cv_fold").distinct().collect())
     if len(folds) < 2:
-        return float("inf")
+        return {}
 
     def predict_held_out(fold: int) -> DataFrame:
-        return learner.fit(train.where(f"cv_fold <> {fold}"), task).predict(train.where(f"cv_fold = {fold}"))
+        model = learner.fit(train.where(f"cv_fold <> {fold}"), task)
+        return model.predict(train.where(f"cv_fold = {fold}"), "_predicted")
 
-    predicted = stack(run_together(rows.sparkSession, (partial(predict_held_out, fold) for fold in folds)))
-    return badness({"train": regression_metrics(predicted, [], task).first()}, "train", metric)
+    return _scores(stack(run_together(train.sparkSession, (partial(predict_held_out, fold) for fold in folds))), task)
 
 
-def blend(bases: Sequence[Model], rows: DataFrame, task: Task) -> BlendedModel:
-    """Combine base models by least squares on the test split, or on train if test is empty."""
-    holdout = rows.where("split = 'test'")
-    predicted, columns = predict_all(bases, rows if holdout.isEmpty() else holdout)
-    combiner = Linear().fit(predicted, replace(task, predictors=columns, category=None, loss="gaussian"))
-    return BlendedModel(task.target, tuple(bases), combiner)
+def _scores(predicted: DataFrame, task: Task) -> Scores:
+    return score_predictions(predicted, ["_predicted"], task)[0]
 
 
-def _enter(learner: Learner, rows: DataFrame, task: Task) -> Entry:
-    model = learner.fit(rows.where("split = 'train'"), task)
-    return Entry(learner.name, model, score_predictions(model.predict(rows, "_candidate"), ["_candidate"], task)[0])
+def _train(rows: DataFrame) -> DataFrame:
+    return rows.where("split = 'train'")

@@ -35,6 +35,12 @@ class Task:
         if self.loss not in LOSSES:
             raise ValueError(f"loss must be one of {', '.join(LOSSES)}, not {self.loss!r}")
 
+    @classmethod
+    def of(cls, predictors: Sequence[str], target: str, loss: str) -> "Task":
+        """The task for a list of training-set columns, in which ``currency`` is the only text."""
+        numeric = tuple(name for name in predictors if name != "currency")
+        return cls(numeric, target, loss, category="currency" if "currency" in predictors else None)
+
     @property
     def inputs(self) -> tuple[str, ...]:
         """All columns that a model of this task reads."""

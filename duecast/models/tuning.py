@@ -1,83 +1,50 @@
-"""A resumable search over training settings. Its only state is the registry of its trials."""
+"""A resumable study of search settings. Its only state is the registry of its trials."""
 
 import hashlib
-import time
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import derive
-from duecast.functions.sampling import draw_fold
-from duecast.models import selection
-from duecast.models.fitted import Model
-from duecast.models.learners import Learner
+from duecast.models.learners import Boosted, Forest, Linear
 from duecast.models.registry import Registry
 from duecast.models.scoring import DEFAULT_SORT_COLUMN, ERROR_COLUMNS
+from duecast.models.selection import Search, Waves
 from duecast.models.task import RATE_TASK, Task
-from duecast.session import run_within
-from duecast.sources.literals import small_table
 
 # The search space: with or without blending, these fold counts, and these budgets in seconds.
 FOLD_COUNTS = range(4, 8)
 BUDGETS_SECS = range(180, 421)
 
-_TRIAL_COLUMNS = (
-    "trial int, train_rows bigint, use_ensemble boolean, nfolds int, max_runtime_secs int, "
-    + "".join(f"{name} double, " for name in ERROR_COLUMNS.values())
-    + "test_r2 double, test_mae double, is_best boolean"
-)
+# Every candidate is fitted once per fold, so trials try small ones. Trees must fit in the budget.
+TRIAL_WAVES: Waves = ((Linear(),), (Forest(), Boosted(trees=4, step_size=0.35)))
 
 
-@dataclass(frozen=True)
-class TrialSettings:
+class TrialSettings(NamedTuple):
     """One point of the search space."""
 
     use_ensemble: bool
     nfolds: int
-    max_runtime_secs: int
+    budget_secs: int
 
 
 def propose(tried: Collection[TrialSettings]) -> TrialSettings:
-    """Untried settings, favouring the least explored choices and otherwise in a fixed, mixed order."""
+    """Untried settings, favouring the least explored choices, then few folds, with budgets shuffled."""
     untried = {TrialSettings(*point) for point in product((False, True), FOLD_COUNTS, BUDGETS_SECS)} - set(tried)
     if not untried:
         raise ValueError("the study has tried every combination of settings")
     blending = Counter(settings.use_ensemble for settings in tried)
     pairs = Counter((settings.use_ensemble, settings.nfolds) for settings in tried)
 
-    def familiarity(settings: TrialSettings) -> tuple[int, int, bytes]:
+    def familiarity(settings: TrialSettings) -> tuple[int, int, int, bytes]:
         shuffled = hashlib.sha256(repr(settings).encode()).digest()
-        return blending[settings.use_ensemble], pairs[settings.use_ensemble, settings.nfolds], shuffled
+        return blending[settings.use_ensemble], pairs[settings.use_ensemble, settings.nfolds], settings.nfolds, shuffled
 
     return min(untried, key=familiarity)
 
 
-def fit_trial(training_set: DataFrame, task: Task, settings: TrialSettings) -> Model:
-    """Cross-validate the candidates, then refit the best one or blend the best two.
-
-    The cheapest candidate is always measured, and the others as far as the budget allows.
-    """
-    deadline = time.monotonic() + settings.max_runtime_secs
-    folded = derive(training_set, cv_fold=draw_fold("invoice_id", settings.nfolds))
-    rows = selection.selection_rows(folded, task, ["cv_fold"])
-
-    def validate(learner: Learner) -> tuple[Learner, float]:
-        return learner, selection.cross_validated_error(learner, rows, task)
-
-    cheapest, *others = selection.CANDIDATES
-    errors = dict([validate(cheapest)])
-    attempts = (partial(validate, learner) for learner in others)
-    errors.update(run_within(rows.sparkSession, attempts, deadline - time.monotonic()))
-    ranked = sorted(errors, key=errors.get)
-    if settings.use_ensemble:
-        return selection.blend(selection.fit_all(ranked[:2], rows, task), rows, task)
-    return selection.fit_all(ranked[:1], rows, task)[0]
-
-
 class Study:
     """The trials registered under one key. The search space bounds their number."""
 
@@ -88,30 +55,21 @@ class Study:
         self.task = task
 
     def add_trial(self) -> None:
-        """Fit and register a model with settings that this study hasn't tried."""
+        """Train and register a model with settings that this study hasn't tried."""
         tried = self.registry.versions_of(self.key).selectExpr("use_ensemble", "nfolds", "max_runtime_secs")
         settings = propose([TrialSettings(*row) for row in tried.collect()])
-        model = fit_trial(self.training_set, self.task, settings)
-        self.registry.register(
-            model, self.task, self.training_set, run_key=self.key, ml_sort_metric="mae", **asdict(settings)
-        )
+        self.registry.train(self.training_set, self.task, Search(**settings._asdict(), waves=TRIAL_WAVES), self.key)
 
     def trials(self) -> DataFrame:
         """One row per trial. The best has the lowest test cash error, then the highest test r2."""
-        versions = self.registry.versions_of(self.key)
-        finished = derive(versions, test_r2="test_metric.r2", test_mae="test_metric.mae").collect()
-        finished.sort(key=lambda row: row["version_id"])
-        worst = float("inf")
-        merits = [
-            (
-                worst if row[DEFAULT_SORT_COLUMN] is None else row[DEFAULT_SORT_COLUMN],
-                worst if row["test_r2"] is None else -row["test_r2"],
-            )
-            for row in finished
-        ]
         train_rows = self.training_set.where("split = 'train'").count()
-        records = (
-            {**row.asDict(), "trial": at + 1, "train_rows": train_rows, "is_best": at == merits.index(min(merits))}
-            for at, row in enumerate(finished)
+        merit = f"{DEFAULT_SORT_COLUMN} NULLS LAST, test_metric.r2 DESC NULLS LAST, version_id"
+        return self.registry.versions_of(self.key).selectExpr(
+            "row_number() OVER (PARTITION BY run_key ORDER BY version_id) AS trial",
+            f"bigint({train_rows}) AS train_rows",
+            "use_ensemble", "nfolds", "max_runtime_secs",
+            *ERROR_COLUMNS.values(),
+            "test_metric.r2 AS test_r2",
+            "test_metric.mae AS test_mae",
+            f"row_number() OVER (PARTITION BY run_key ORDER BY {merit}) = 1 AS is_best",
         )
-        return small_table(self.registry.spark, records, _TRIAL_COLUMNS)

@@ -48,9 +48,9 @@ class TableStream(ABC):
         with _state_on_disk(self.spark):
             return writer.option("checkpointLocation", (self.location / "checkpoint").path).trigger(**trigger).start()
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process what has arrived and return. If nothing ever has, the tables are created empty."""
-        self.start(source).awaitTermination()
+    def run(self, source: DataFrame, interval: str | None = None) -> None:
+        """:meth:`start` and wait for the end. If nothing has ever arrived, the tables are created empty."""
+        self.start(source, interval).awaitTermination()
         if not self.has_output():
             self._run_batch(self.prepare(small_table(self.spark, [], source.schema.toDDL())), -1)
 

@@ -78,14 +78,15 @@ def test_registered_figures_match_the_written_predictions(spark, small_dir, outp
     "configuration",
     [
         {"predictors": MONTH_TASK.predictors, "target": MONTH, "loss": "poisson"},
-        {"predictors": RATE_TASK.predictors, "exclude": ["linear", "boosted"]},
+        {"predictors": [*RATE_TASK.predictors, "currency"], "exclude": ["boosted"], "use_ensemble": True},
     ],
 )
 def test_scoring_uses_a_newly_registered_version(spark, odd_dir, tmp_path, output_dir, registry, configuration):
     data_dir = str(shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("model_versions*")))
     lifecycle.evaluate_model_version(spark, data_dir, output_dir, **configuration)
     scored = forecasting.score_open_invoices(spark, data_dir, registry_dir=registry.location.path).toPandas()
-    features = defined_result(odd_dir, "open_invoice_features").to_pandas()
+    currencies = defined_result(odd_dir, "clean_invoices").select(["invoice_id", "currency"]).to_pandas()
+    features = defined_result(odd_dir, "open_invoice_features").to_pandas().merge(currencies)
     assert sorted(scored.invoice_id) == sorted(features.invoice_id) and set(scored.version_id) == {1}
     written = registry.artifact(registry.versions().first(), "predictions").read().toPandas()
     seen = defined_result(odd_dir, "training_set").to_pandas().merge(written[["invoice_id", "prediction"]])
@@ -128,4 +129,4 @@ def test_proposals_cover_every_choice_before_repeating_one():
         tried.append(tuning.propose(tried))
     assert len(set(tried)) == 20
     assert len({(settings.use_ensemble, settings.nfolds) for settings in tried[:8]}) == 8
-    assert all(4 <= settings.nfolds <= 7 and 180 <= settings.max_runtime_secs <= 420 for settings in tried)
+    assert all(4 <= settings.nfolds <= 7 and 180 <= settings.budget_secs <= 420 for settings in tried)

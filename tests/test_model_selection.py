@@ -12,6 +12,7 @@ from duecast.models import selection
 from duecast.models.early_stopping import boosting_history, stopping_point
 from duecast.models.fitted import load_published
 from duecast.models.learners import Boosted, Forest, Linear
+from duecast.models.selection import Search
 from duecast.models.task import RATE, RATE_TASK, Task
 from duecast.session import run_within
 from duecast.storage.output import Output, read_output
@@ -140,17 +141,31 @@ def test_validation_labels_never_reach_selection(curve, curve_rows):
     assert values(changed, *changed.columns) == values(curve_rows, *changed.columns)
 
 
-def test_search_ranks_by_the_chosen_metric_and_skips_excluded_families(spark, curve_rows):
-    board = selection.search(curve_rows, CURVE_TASK, metric="r2", exclude=["boosted"]).table(spark)
-    assert values(board, "position", "family") == [(1, "forest"), (2, "linear")]
-    with pytest.raises(ValueError, match="excluded"):
-        selection.search(curve_rows, CURVE_TASK, exclude=["linear", "forest", "boosted"])
+def test_search_ranks_by_the_chosen_metric_and_skips_excluded_families(curve):
+    board = selection.run_search(curve, CURVE_TASK, Search(metric="r2", exclude=("boosted",)))
+    assert values(board.table(), "position", "family") == [(1, "forest"), (2, "linear")]
 
 
-def test_search_stops_at_its_budget_or_when_it_stalls(curve_rows):
+@pytest.mark.parametrize("options", [{"exclude": ("linear", "forest", "boosted")}, {"nfolds": 1}, {"metric": "auc"}])
+def test_impossible_searches_are_refused(options):
+    with pytest.raises(ValueError):
+        Search(**options)
+
+
+def test_cross_validated_ranking_ignores_test_labels(curve):
+    def ranking(rows, nfolds):
+        search = Search(nfolds=nfolds, waves=((Linear(), Linear(100)),))
+        return [entry.name for entry in selection.run_search(rows, CURVE_TASK, search).entries]
+
+    misleading = derive(curve, invoice_id="id", y="if(split = 'test', 1 - y, y)")
+    assert ranking(misleading, nfolds=3) == ["linear", "linear_penalty_100"]
+    assert ranking(misleading, nfolds=0) == ["linear_penalty_100", "linear"]
+
+
+def test_search_stops_at_its_budget_or_when_it_stalls(curve):
     def tried(penalties, budget_secs):
-        waves = [[Linear(penalty)] for penalty in penalties]
-        return len(selection.search(curve_rows, CURVE_TASK, waves, budget_secs=budget_secs).entries)
+        search = Search(budget_secs=budget_secs, waves=tuple((Linear(penalty),) for penalty in penalties))
+        return len(selection.run_search(curve, CURVE_TASK, search).entries)
 
     assert tried([100, 1, 0], budget_secs=0) == 1
     assert tried([100, 1, 0], budget_secs=1000) == 3
