@@ -163,6 +163,7 @@ def exploratory_report(
 
 
 def _cash_gaps(plan: MonthlyPlan) -> DataFrame:
+    """Asking for the cash first lets the coverage be read off it."""
     return cash.cash_due_vs_paid(plan.cash, plan.history, plan.coverage)
 
 

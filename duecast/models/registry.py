@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from duecast.functions.expressions import literal, summarise
+from duecast.functions.expressions import derive, literal, summarise
 from duecast.models.cash_error import SHARE, cash_errors
 from duecast.models.fitted import LinearModel, Model, importance_table
 from duecast.models.metrics import Scores, figure, regression_metrics
@@ -24,7 +24,6 @@ from duecast.storage.tables import Table
 # blending was allowed.
 _EXTRA_COLUMNS = {"model_path": "string", "run_key": "string", "use_ensemble": "boolean"}
 _COLUMNS = schemas.ddl({**schemas.MODEL_VERSIONS, **_EXTRA_COLUMNS})
-_VERSIONS_TABLE = "versions"
 
 
 @dataclass(frozen=True)
@@ -45,16 +44,21 @@ class Registry:
     def __init__(self, location: Location):
         self.location = location
         self.spark = location.spark
-        self._table = Table(location / _VERSIONS_TABLE)
+        self._table = Table(location / "versions")
+
+    def exists(self) -> bool:
+        """Whether anything has been stored here."""
+        return self._table.exists()
 
     def start_from(self, versions: DataFrame) -> None:
         """Make a registry that is still empty a copy of an existing table of versions."""
-        if not self._table.exists():
+        if not self.exists():
             self._table.replace(self.versions().unionByName(versions, allowMissingColumns=True))
 
     def versions(self) -> DataFrame:
-        """One row per version."""
-        return self._table.read() if self._table.exists() else small_table(self.spark, [], _COLUMNS)
+        """One row per version. Model paths are stored relative to the registry, so it can be moved."""
+        stored = self._table.read() if self.exists() else small_table(self.spark, [], _COLUMNS)
+        return derive(stored, model_path=f"concat({literal((self.location / '').path)}, model_path)")
 
     def versions_of(self, run_key: str) -> DataFrame:
         """The versions that were registered under ``run_key``."""
@@ -69,7 +73,8 @@ class Registry:
         model = run_search(training_set, task, search).best_model()
         highest = summarise(self.versions(), highest="max(version_id)").first()["highest"]
         version_id = max(highest or 0, 0) + 1
-        folder = self.location / "models" / f"{version_id}-{uuid.uuid4().hex[:8]}"
+        model_path = f"models/{version_id}-{uuid.uuid4().hex[:8]}"
+        folder = self.location / model_path
         scores, _ = run_together(
             self.spark, [lambda: _measure(model, task, training_set, folder), lambda: _save(model, folder)]
         )
@@ -89,7 +94,7 @@ class Registry:
             "train_metric": {name: figure(scores, "train", name) for name in schemas.RECORDED_METRICS},
             "test_metric": {name: figure(scores, "test", name) for name in schemas.RECORDED_METRICS},
             "linear_model": _recordable_terms(model),
-            "model_path": folder.path,
+            "model_path": model_path,
             "run_key": run_key,
         }
         self._table.append(small_table(self.spark, [version], _COLUMNS))
@@ -100,7 +105,10 @@ def read_versions(spark: SparkSession, data_dir: str, registry_dir: str | None =
     """The versions of the registry at ``registry_dir``, or else the data folder's ``model_versions``."""
     if registry_dir is None:
         return read_table(spark, data_dir, "model_versions")
-    return Table(Location(spark, registry_dir) / _VERSIONS_TABLE).read()
+    registry = Registry(Location(spark, registry_dir))
+    if not registry.exists():
+        raise FileNotFoundError(f"no model registry at {registry_dir}")
+    return registry.versions()
 
 
 def _save(model: Model, folder: Location) -> None:

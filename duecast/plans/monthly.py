@@ -93,5 +93,10 @@ class MonthlyPlan(Plan):
 class SharedMonthlyPlan(MonthlyPlan):
     """The same stages for many readers: the history is computed once and stored."""
 
+    @stage
+    def coverage(self) -> monthly.PaymentCoverage:
+        """Which months have complete payment data, from the same join as :attr:`cash`."""
+        return monthly.PaymentCoverage.of(self.cash, "transaction_month")
+
     def _history_of(self, invoices: DataFrame) -> DataFrame:
         return materialize(super()._history_of(invoices))

@@ -16,6 +16,20 @@ TRAINING_COLUMNS = (
     "month_collected", "collected_per_month", "forecast_date_fold", "split",
 )
 
+# Each invariant names the total that is observed and the one that it should equal.
+_INVARIANTS = {
+    "one_row_per_invoice": ("invoices", "size"),
+    "none_lost": ("size", "outcomes"),
+    "forecast_in_range": ("in_range", "size"),
+    "labelled": ("labelled", "size"),
+    "shares_sum": ("shares", "companies"),
+    "weights_sum": ("weights", "size"),
+    "open_uncollected": ("open_uncollected", "still_open"),
+    "one_collected_date": ("full_steps", "collected"),
+    "first_draw": ("first_collected", "first_uncollected"),
+    "last_draw": ("last_collected", "last_uncollected"),
+}
+
 # The two kinds of draw usually span the same months, but sound data can make them differ.
 ADVISORY_INVARIANTS = ("first_draw", "last_draw")
 
@@ -62,50 +76,7 @@ class TrainingPlan(Plan):
     @stage
     def invariants(self) -> DataFrame:
         """One row per property that the training data should have: observed, expected, passed."""
-        companies = summarise(
-            self._weighted,
-            ["company_id"],
-            size="count(*)",
-            in_range="count_if(forecast_date >= invoice_month)",
-            labelled="count(collected_per_month)",
-            shares="sum(inv_pct_of_company_total)",
-            weights="sum(inv_company_weight)",
-        )
-        totals = [
-            summarise(
-                companies, companies="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in companies.columns[1:]}
-            ),
-            summarise(self._weighted, invoices="count(DISTINCT invoice_id)"),
-            summarise(
-                self.outcomes,
-                outcomes="count(*)",
-                still_open="count_if(status = 'OPEN')",
-                open_uncollected="count_if(status = 'OPEN' AND collected_date IS NULL)",
-            ),
-            summarise(
-                self.sample,
-                full_steps="coalesce(sum(size(filter(steps, step -> step.level = 1))), 0)",
-                collected="count(collected_date)",
-                **{
-                    f"{end}_{draw}": f"unix_date({end}(forecast_date_{draw}))"
-                    for end in ("min", "max")
-                    for draw in ("collected", "uncollected")
-                },
-            ),
-        ]
-        checks = {
-            "one_row_per_invoice": ("invoices", "size"),
-            "none_lost": ("size", "outcomes"),
-            "forecast_in_range": ("in_range", "size"),
-            "labelled": ("labelled", "size"),
-            "shares_sum": ("shares", "companies"),
-            "weights_sum": ("weights", "size"),
-            "open_uncollected": ("open_uncollected", "still_open"),
-            "one_collected_date": ("full_steps", "collected"),
-            "first_draw": ("min_collected", "min_uncollected"),
-            "last_draw": ("max_collected", "max_uncollected"),
-        }
-        return rules.compare_totals(totals, checks)
+        return rules.compare_totals(_invariant_totals(self.sample, self.outcomes, self._weighted), _INVARIANTS)
 
     @stage
     def _weighted(self) -> DataFrame:
@@ -133,3 +104,33 @@ def require_sound_training_set(rows: DataFrame) -> None:
     )
     shares = summarise(rows, ["company_id"], total="sum(inv_pct_of_company_total)")
     rules.require(shares, "training set", shares_sum_to_one="count_if(abs(total - 1) < 1e-6) = count(*)")
+
+
+def _invariant_totals(sample: DataFrame, trusted: DataFrame, weighted: DataFrame) -> list[DataFrame]:
+    sums = {
+        "size": "count(*)",
+        "in_range": "count_if(forecast_date >= invoice_month)",
+        "labelled": "count(collected_per_month)",
+        "shares": "sum(inv_pct_of_company_total)",
+        "weights": "sum(inv_company_weight)",
+    }
+    companies = summarise(weighted, ["company_id"], **sums)
+    return [
+        summarise(companies, companies="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in sums}),
+        summarise(weighted, invoices="count(DISTINCT invoice_id)"),
+        summarise(
+            trusted,
+            outcomes="count(*)",
+            still_open="count_if(status = 'OPEN')",
+            open_uncollected="count_if(status = 'OPEN' AND collected_date IS NULL)",
+        ),
+        summarise(
+            sample,
+            full_steps="coalesce(sum(size(filter(steps, step -> step.level = 1))), 0)",
+            collected="count(collected_date)",
+            first_collected="unix_date(min(forecast_date_collected))",
+            first_uncollected="unix_date(min(forecast_date_uncollected))",
+            last_collected="unix_date(max(forecast_date_collected))",
+            last_uncollected="unix_date(max(forecast_date_uncollected))",
+        ),
+    ]

@@ -104,7 +104,10 @@ def _entries_by_load(invoices: DataFrame, payments: DataFrame, hot: HotKeys, gra
 
 
 def _ordinary_entries(invoices: DataFrame, payments: DataFrame, grain: str) -> DataFrame:
-    """One shuffle by invoice serves the join, both windows and any later grouping by invoice."""
+    """One shuffle by invoice serves the join, both windows and any later grouping by invoice.
+
+    A broadcast join would only put that shuffle off, hence the hint.
+    """
     terms = derive(invoices, invoice_amount="amount_inv").withColumnRenamed("company_id", "invoice_company_id")
     usable = usable_payments(payments).selectExpr("invoice_id AS paid_invoice_id", "company_id", *_PAYMENT_COLUMNS)
     agrees = F.expr(f"invoice_id = paid_invoice_id AND NOT {any_match(PAIRING_CHECKS.values())}")

@@ -92,7 +92,9 @@ def add_file(folder, name, records):
     table_dir.mkdir(parents=True, exist_ok=True)
     schema = pyarrow.schema([(column, _arrow_type(kind)) for column, kind in schemas.TABLES[name].items()])
     path = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
-    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(list(records), schema), path)
+    hidden_from_streams = path.with_name(f".{path.name}")
+    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(list(records), schema), hidden_from_streams)
+    hidden_from_streams.rename(path)
 
 
 def write_tables(folder, **tables):

@@ -38,6 +38,13 @@ def test_months_count_boundaries_and_ignore_days(evaluate):
     assert evaluate([month_start("DATE '2020-02-29'")]) == [day("02-01")]
 
 
+def test_month_counts_are_exact_over_the_whole_calendar(spark):
+    starts = "explode(array(DATE '0001-01-31', DATE '1903-02-28', DATE '2096-03-01', DATE '9999-12-31')) AS start"
+    spans = spark.range(9999 * 12).selectExpr("add_months(DATE '0001-01-15', int(id)) AS day", starts)
+    by_parts = "(year(day) - year(start)) * 12 + month(day) - month(start)"
+    assert spans.where(f"{months_apart('start', 'day')} <> {by_parts}").isEmpty()
+
+
 def test_rounding_agrees_with_numpy_on_every_tie(spark):
     ties = spark.range(10_001).selectExpr("(id + 0.5D) / 10000 AS tie", f"{round_half_even('tie', 4)} AS rounded")
     found = ties.toPandas()

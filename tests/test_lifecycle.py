@@ -6,7 +6,7 @@ import pytest
 
 from duecast.jobs import forecasting, lifecycle
 from duecast.models import cash_error, tuning
-from duecast.models.registry import Registry
+from duecast.models.registry import Registry, read_versions
 from duecast.models.scoring import best_versions, rescore_versions
 from duecast.models.task import MONTH, MONTH_TASK, RATE_TASK
 from duecast.sources.inputs import read_table, scan_table
@@ -84,7 +84,9 @@ def test_registered_figures_match_the_written_predictions(spark, small_dir, outp
 def test_scoring_uses_a_newly_registered_version(spark, odd_dir, tmp_path, output_dir, registry, configuration):
     data_dir = str(shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("model_versions*")))
     lifecycle.evaluate_model_version(spark, data_dir, output_dir, **configuration)
-    scored = forecasting.score_open_invoices(spark, data_dir, registry_dir=registry.location.path).toPandas()
+    copy = str(shutil.copytree(registry.location.path, tmp_path / "copy"))
+    assert all(path.startswith(copy) for path in values(read_versions(spark, data_dir, copy), "model_path"))
+    scored = forecasting.score_open_invoices(spark, data_dir, registry_dir=copy).toPandas()
     currencies = defined_result(odd_dir, "clean_invoices").select(["invoice_id", "currency"]).to_pandas()
     features = defined_result(odd_dir, "open_invoice_features").to_pandas().merge(currencies)
     assert sorted(scored.invoice_id) == sorted(features.invoice_id) and set(scored.version_id) == {1}

@@ -6,6 +6,8 @@ import pytest
 
 from duecast.jobs import upkeep
 from duecast.jobs.catalogue import JOBS
+from duecast.sources.inputs import stream_table
+from duecast.streaming.payments import MonthlyCash
 from duecast.streaming.stores import InvoiceStore, LedgerStore
 from tests.odd_books import odd_tables
 from tests.support import (
@@ -95,6 +97,23 @@ def test_a_stream_without_files_has_empty_tables(spark, tmp_path, name):
     assert JOBS[name](spark, str(tmp_path)).count() == 0
 
 
+def test_a_running_stream_picks_up_late_payments(spark, tmp_path, location):
+    data_dir = write_tables(tmp_path / "data", invoice_payments=[payment(1, 1, 10.0, "2021-03-01")])
+    stream = MonthlyCash(location)
+    query = stream.start(stream_table(spark, data_dir, "invoice_payments"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(data_dir, "invoice_payments", [payment(2, 1, 5.0, "2021-03-09"), payment(3, 1, 1.0, "2012-01-09")])
+        while stream.months.notes["batch_id"] == 0:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(stream.months.read(), "transaction_month", "payments", "invoices_paid", "paid_usd") == [
+        (day("2012-01-01"), 1, 1, 1),
+        (day("2021-03-01"), 2, 1, 15),
+    ]
+
+
 def test_a_backdated_payment_undoes_a_collection(spark, tmp_path, output_dir):
     def balance():
         balances = upkeep.stream_invoice_balances(spark, data_dir, output_dir)
