@@ -56,7 +56,8 @@ class Linear:
         if not informative.names:
             intercept = math.log(squared.intercept) if log_link else squared.intercept
             return replace(squared, intercept=intercept, log_link=log_link)
-        fitted = self._iterative(task).fit(informative.with_vector(train, FEATURES))
+        rows = train if log_link else _with_steady_weights(train, task)
+        fitted = self._iterative(task).fit(informative.with_vector(rows, FEATURES))
         found = dict(zip(informative.names, fitted.coefficients.toArray().tolist()))
         coefficients = tuple(found.get(name, 0.0) for name in squared.encoding.names)
         return replace(squared, intercept=fitted.intercept, coefficients=coefficients, log_link=log_link)
@@ -119,9 +120,16 @@ def _columns(task: Task) -> dict[str, str]:
 
 def _fit_trees(learner: Forest | Boosted, estimator: Estimator, train: DataFrame, task: Task) -> TreeModel:
     encoding = Encoding.learn(train, task)
-    # The last bits of summed weights vary between runs and would break ties between equal splits.
-    steady = derive(train, **{task.weight: f"double(float({task.weight}))"})
     estimator.setParams(
         maxDepth=learner.depth, minWeightFractionPerNode=learner.min_leaf_share, seed=SEED, **_columns(task)
     )
-    return TreeModel(task.target, learner.family, encoding, estimator.fit(encoding.with_vector(steady, FEATURES)))
+    trees = estimator.fit(encoding.with_vector(_with_steady_weights(train, task), FEATURES))
+    return TreeModel(task.target, learner.family, encoding, trees)
+
+
+def _with_steady_weights(train: DataFrame, task: Task) -> DataFrame:
+    """Drop the last bits of summed weights, which vary between runs.
+
+    They would break ties between equal tree splits, and move the point where a Huber fit stops.
+    """
+    return derive(train, **{task.weight: f"double(float({task.weight}))"})

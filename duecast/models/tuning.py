@@ -72,4 +72,4 @@ class Study:
             "test_metric.r2 AS test_r2",
             "test_metric.mae AS test_mae",
             f"row_number() OVER (PARTITION BY run_key ORDER BY {merit}) = 1 AS is_best",
-        )
+        ).orderBy("trial")
