@@ -33,12 +33,12 @@ class HotKeys:
 
     Attributes:
         keys: The key columns.
-        rows_per_task: The number of rows up to which a key is never hot.
+        heaviest: The number of rows of the hottest key; 0 without any.
         condition: True for the hot keys, in any table with the key columns; None without any.
     """
 
     keys: tuple[str, ...]
-    rows_per_task: int
+    heaviest: int
     condition: str | None
 
     @classmethod
@@ -52,11 +52,11 @@ class HotKeys:
         key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
         bucket = f"pmod({key_hash}, {_SCREENING_BUCKETS})"
         threshold, crowded = _screen_buckets(rows, bucket, rows_per_task)
-        hashes = []
+        hot: dict[int, int] = {}
         if crowded:
-            sizes = summarise(rows.where(_among(bucket, crowded)), [f"{key_hash} AS key_hash"], size="count(*)")
-            hashes = sorted(row["key_hash"] for row in sizes.where(f"size > {threshold}").collect())
-        return cls(tuple(keys), rows_per_task, _among(key_hash, hashes) if hashes else None)
+            sizes = summarise(rows.where(_among(bucket, crowded)), [key_hash], size="count(*)")
+            hot = dict(sizes.where(f"size > {threshold}").collect())
+        return cls(tuple(keys), max(hot.values(), default=0), _among(key_hash, sorted(hot)) if hot else None)
 
     def __bool__(self) -> bool:
         return self.condition is not None

@@ -10,15 +10,18 @@ it has. The *history* table uses that bound to keep an invoice's steps in an arr
 Outcomes and point-in-time lookups then need no join, window or further shuffle.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, stack, struct_of, summarise
 from duecast.functions.months import month_start
 from duecast.functions.numeric import round_half_even
-from duecast.operators.joins import HotKeys, join_lookup
+from duecast.operators.joins import HotKeys
 from duecast.operators.ordering import number_rows
 from duecast.operators.rules import any_match, exclude
+from duecast.operators.running_sum import with_seeded_runs
 from duecast.receivables.payments import PAIRING_CHECKS, clean_payments, invoice_terms, usable_payments
 from duecast.storage.scratch import materialize
 
@@ -28,6 +31,7 @@ LEVEL_DECIMALS = 4
 FINAL_DATE_OPEN = "least(cleared_date, horizon)"
 
 _PERIODS = {"day": "transaction_date", "month": month_start("transaction_date")}
+_FRACTION = "amount / invoice_amount"
 _PAYMENT_ORDER = ("transaction_date", "payment_seq")
 _PAYMENT_COLUMNS = (*_PAYMENT_ORDER, "amount", "converted_amount")
 _ENTRY_COLUMNS = (*_PAYMENT_COLUMNS, "payment_number", "amount_pmt_pct_cum", "drop_reason")
@@ -100,7 +104,9 @@ def _entries_by_load(invoices: DataFrame, payments: DataFrame, hot: HotKeys, gra
     ordinary = _ordinary_entries(hot.without(invoices), hot.without(payments), grain)
     if not hot:
         return [ordinary]
-    return [_spread_entries(materialize(hot.only(invoices)), hot.only(payments), hot.rows_per_task, grain), ordinary]
+    # The square root keeps both a run and an invoice's list of runs small.
+    run_length = math.isqrt(hot.heaviest)
+    return [_spread_entries(materialize(hot.only(invoices)), hot.only(payments), run_length, grain), ordinary]
 
 
 def _ordinary_entries(invoices: DataFrame, payments: DataFrame, grain: str) -> DataFrame:
@@ -129,8 +135,11 @@ def _spread_entries(invoices: DataFrame, payments: DataFrame, run_length: int, g
     """
     terms = F.broadcast(invoice_terms(invoices, "invoice_id"))
     paired = exclude(usable_payments(payments).join(terms, "invoice_id"), PAIRING_CHECKS)
-    runs = _sum_in_runs(paired.selectExpr("invoice_id", "invoice_amount", *_PAYMENT_COLUMNS), run_length, grain)
-    marked = _with_levels(runs, grain, carried="paid_before_run").selectExpr("invoice_id", *_ENTRY_COLUMNS)
+    narrow = paired.selectExpr("invoice_id", "invoice_amount", *_PAYMENT_COLUMNS)
+    numbered = number_rows(narrow, ["invoice_id"], _PAYMENT_ORDER, "payment_number")
+    runs = with_seeded_runs(numbered, "invoice_id", "payment_number", _FRACTION, run_length)
+    summed = materialize(derive(runs, **_running_sums(grain, "invoice_id, run", "addend")).drop("addend"))
+    marked = _with_levels(summed, grain).selectExpr("invoice_id", *_ENTRY_COLUMNS)
     dropped = marked.where("drop_reason IS NOT NULL").join(F.broadcast(invoices), "invoice_id")
     remaining = derive(
         invoices.join(marked.where("drop_reason IS NULL"), "invoice_id", "left"),
@@ -140,38 +149,21 @@ def _spread_entries(invoices: DataFrame, payments: DataFrame, run_length: int, g
     return stack([_mark_no_progress(remaining), dropped])
 
 
-def _sum_in_runs(paired: DataFrame, run_length: int, grain: str) -> DataFrame:
-    """Sum each run on its own, and add what the runs before it paid as ``paid_before_run``.
-
-    Runs are cut by payment number, so the order of the additions, and with it every rounded
-    level, is the same however the input is partitioned.
-    """
-    numbered = number_rows(paired, ["invoice_id"], _PAYMENT_ORDER, "payment_number")
-    runs = derive(numbered, run=f"(payment_number - 1) DIV {run_length}")
-    runs = materialize(derive(runs, **_running_sums(grain, "invoice_id, run")))
-    earlier_runs = "PARTITION BY invoice_id ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = summarise(runs, ["invoice_id", "run"], total="max(paid)").selectExpr(
-        "invoice_id", "run", f"coalesce(sum(total) OVER ({earlier_runs}), 0) AS paid_before_run"
-    )
-    return join_lookup(runs, carried, ["invoice_id", "run"])
-
-
-def _running_sums(grain: str, partition: str) -> dict[str, str]:
+def _running_sums(grain: str, partition: str, addend: str = _FRACTION) -> dict[str, str]:
     """The fraction paid so far and a look at the next payment, all from one window."""
-    fraction = "amount / invoice_amount"
     return {
-        "paid": f"coalesce(sum({fraction}) OVER ({_in_order(partition)} ROWS UNBOUNDED PRECEDING), 0)",
-        "next_fraction": f"lead({fraction}) OVER ({_in_order(partition)})",
+        "paid": f"coalesce(sum({addend}) OVER ({_in_order(partition)} ROWS UNBOUNDED PRECEDING), 0)",
+        "next_fraction": f"lead({_FRACTION}) OVER ({_in_order(partition)})",
         "same_period_follows": _same_period_follows(grain, partition),
     }
 
 
-def _with_levels(summed: DataFrame, grain: str, carried: str = "0") -> DataFrame:
+def _with_levels(summed: DataFrame, grain: str) -> DataFrame:
     """Add the level, and the drop reasons that follow from a payment and the next one alone."""
-    next_level = round_half_even(f"{carried} + (paid + next_fraction)", LEVEL_DECIMALS)
+    next_level = round_half_even("paid + next_fraction", LEVEL_DECIMALS)
     return derive(
         summed,
-        amount_pmt_pct_cum=round_half_even(f"{carried} + paid", LEVEL_DECIMALS),
+        amount_pmt_pct_cum=round_half_even("paid", LEVEL_DECIMALS),
         drop_reason=f"""CASE
             WHEN amount_pmt_pct_cum > 1 THEN 'overpayment'
             WHEN same_period_follows AND {next_level} <= 1 THEN 'same_{grain}'

@@ -132,9 +132,10 @@ def test_heavily_paid_invoices_are_spread_without_changing_results(spark, many_t
     assert entries_of(spark, payments, Settings(payments_per_task=16)) == expected
 
 
-def test_spread_levels_do_not_depend_on_partitioning(spark, many_tasks):
-    payments, limits = heavy_payments([0.005, 0.015, 0.335]), Settings(payments_per_task=16)
-    assert entries_of(spark, payments, limits, partitions=1) == entries_of(spark, payments[::-1], limits, partitions=7)
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_spread_levels_round_ties_as_one_long_sum_does(spark, many_tasks, partitions):
+    payments = heavy_payments([0.005, 0.015, 0.335])
+    assert entries_of(spark, payments, Settings(payments_per_task=16), partitions) == one_by_one(payments)
 
 
 @pytest.mark.parametrize("name", ["payment_ledger", "dropped_payments", "monthly_ledger", "payment_behaviour"])

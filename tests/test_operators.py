@@ -1,6 +1,7 @@
 """The general operators, against hand-worked cases and NumPy."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from duecast.errors import DataQualityError
 from duecast.operators import joins, rules
 from duecast.operators.histogram import histograms
 from duecast.operators.ordering import exact_quantiles, number_rows, rank_descending
+from duecast.operators.running_sum import with_seeded_runs
 from duecast.sources.literals import small_table
 from tests.support import by_key, records, values
 
@@ -117,6 +119,30 @@ def test_quantiles_match_numpy(samples, many_tasks):
         assert [found[name][q] for q in wanted] == pytest.approx(np.quantile(group, list(wanted.values())), rel=1e-12)
 
 
+@pytest.mark.parametrize("run_length", [1, 7, 50])
+def test_seeded_runs_equal_one_long_sum_to_the_last_bit(spark, many_tasks, run_length):
+    draw = random.Random(2)
+    series = {
+        "copies": [0.1] * 3000,
+        "uniform": [draw.random() for _ in range(3000)],
+        "all ties": [1.25, *(draw.randrange(8) * 2.0**-53 for _ in range(3000))],
+        "edge of a grid": [2 - 2.0**-43, *(draw.randrange(8) * 2.0**-53 for _ in range(3000))],
+        "growing": [10 ** (step / 10 - draw.uniform(300, 323)) for step in range(3000)],
+        "zeros": [0.0] * 120,
+    }
+    numbered = [
+        {"name": name, "number": number, "value": value}
+        for name, addends in series.items()
+        for number, value in enumerate(addends, start=1)
+    ]
+    rows = small_table(spark, numbered, "name string, number bigint, value double")
+    summed = with_seeded_runs(rows, "name", "number", "value", run_length).selectExpr(
+        "name", "number", "sum(addend) OVER (PARTITION BY name, run ORDER BY number) AS total"
+    )
+    expected = [(name, *pair) for name in sorted(series) for pair in enumerate(accumulate(series[name]), start=1)]
+    assert values(summed, "name", "number", "total") == expected
+
+
 def test_histogram_matches_numpy(samples):
     groups, rows = samples
     counts, edges = np.histogram(groups["spread"], 50)
