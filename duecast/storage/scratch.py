@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,16 +35,27 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
+@dataclass(frozen=True)
+class ScratchScope:
+    """A running :func:`scratch_scope`."""
+
+    _made_outside: list[Location] | None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that is to outlive the scope."""
+        return _store(rows, self._made_outside)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ScratchScope]:
     """Remove the tables materialized inside a block or a decorated function as soon as it ends.
 
-    Whatever outlives the scope must not read them: it has to be published or collected.
+    Whatever outlives the scope must not read them: it has to be kept, published or collected.
     """
-    made: list[Location] = []
+    scope, made = ScratchScope(_made_in_scope.get()), []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield scope
     finally:
         _made_in_scope.reset(token)
         for folder in made:
@@ -58,9 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than ``checkpoint()`` so that later readers get column pruning,
     filter pushdown and true size statistics.
     """
+    return _store(rows, _made_in_scope.get())
+
+
+def _store(rows: DataFrame, made: list[Location] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    if (made := _made_in_scope.get()) is not None:
+    if made is not None:
         made.append(folder)
     path = (folder / "rows").path
     rows.write.parquet(path)
