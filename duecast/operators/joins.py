@@ -1,100 +1,155 @@
 """Joins for keys that may be badly skewed, with every broadcast behind a size check."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import stack, summarise
+from duecast.functions.expressions import derive, stack, summarise
+from duecast.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 100_000
 
-_SCREENING_BUCKETS = 512
+# A key at the threshold is expected this often in the sample. The chance that it is seen less than
+# half as often, and so taken for an ordinary key, is below one in 10^14.
+_SAMPLED_AT_THRESHOLD = 200
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a table of flat columns and tell whether every executor can hold a copy."""
-    fixed = 16 + 8 * len(rows.columns)
-    text = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    size = summarise(rows, bytes=f"sum({' + '.join([f'{fixed}L', *text])})").first()["bytes"]
-    return (size or 0) <= max_bytes
+    """Measure a table of flat columns and arrays of numbers, and tell whether every executor can hold a copy."""
+    sizes = [f"{_row_bytes(len(rows.columns))}L"]
+    sizes += [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    sizes += [f"coalesce(16 + 8L * array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    return (summarise(rows, bytes=f"sum({' + '.join(sizes)})").first()["bytes"] or 0) <= max_bytes
+
+
+def rows_per_broadcast(columns: int, max_bytes: int = MAX_BROADCAST_BYTES) -> int:
+    """How many rows of so many fixed-width columns every executor can hold."""
+    return max_bytes // _row_bytes(columns)
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that have more rows in some table than one task should get. False if there are none.
 
-    A hot key must also hold over one in ``MAX_HOT_KEYS`` of all rows. That bounds their number,
-    and a lighter key is no burden for a cluster that can handle the table. Hot and ordinary keys
-    take different routes to the same exact results.
+    There may be any number of them. Hot and ordinary keys take different routes to the same exact
+    results, so it does no harm that a key somewhat below the threshold may count as hot too.
 
     Attributes:
         keys: The key columns.
-        heaviest: The number of rows of the hottest key; 0 without any.
-        condition: True for the hot keys, in any table with the key columns; None without any.
+        key_hash: The expression that hashes them, in any table with the key columns.
+        hashes: A stored table with the ``_key_hash`` of every hot key; None without any.
+        count: The number of hot keys.
+        heaviest: About the number of rows of the hottest key.
+        salts: Over how many tasks a key is spread where a broadcast is too large.
+        max_bytes: The size of the largest broadcast.
     """
 
     keys: tuple[str, ...]
-    heaviest: int
-    condition: str | None
+    key_hash: str | None = None
+    hashes: DataFrame | None = None
+    count: int = 0
+    heaviest: int = 0
+    salts: int = 1
+    max_bytes: int = MAX_BROADCAST_BYTES
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> "HotKeys":
-        """Count hash buckets first, and then only the keys of the buckets that stand out.
-
-        Counting every key would shuffle nearly a row per key, whereas buckets cost a fixed number
-        of rows per task.
-        """
-        types = dict(rows.dtypes)
-        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-        bucket = f"pmod({key_hash}, {_SCREENING_BUCKETS})"
-        threshold, crowded = _screen_buckets(rows, bucket, rows_per_task)
-        hot: dict[int, int] = {}
-        if crowded:
-            sizes = summarise(rows.where(_among(bucket, crowded)), [key_hash], size="count(*)")
-            hot = dict(sizes.where(f"size > {threshold}").collect())
-        return cls(tuple(keys), max(hot.values(), default=0), _among(key_hash, sorted(hot)) if hot else None)
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_task: int = ROWS_PER_TASK,
+        max_bytes: int = MAX_BROADCAST_BYTES,
+    ) -> "HotKeys":
+        """Count the keys of a sample, since counting all would shuffle nearly a row per key."""
+        share = min(_SAMPLED_AT_THRESHOLD / rows_per_task, 1.0)
+        limit = rows_per_task if share == 1 else _SAMPLED_AT_THRESHOLD // 2
+        key_hash = _key_hash(rows, keys)
+        sample = rows.selectExpr(f"{key_hash} AS _key_hash").sample(share, seed=0)
+        hot = summarise(sample, ["_key_hash"], size="count(*)").where(f"size > {limit}")
+        if hot.isEmpty():
+            return cls(tuple(keys))
+        hot = materialize(hot)
+        count, largest = summarise(hot, count="count(*)", largest="coalesce(max(size), 1)").first()
+        heaviest = round(largest / share)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(math.ceil(heaviest / rows_per_task), tasks)
+        return cls(tuple(keys), key_hash, hot.drop("size"), count, heaviest, salts, max_bytes)
 
     def __bool__(self) -> bool:
-        return self.condition is not None
+        return self.hashes is not None
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows with a hot key."""
-        return rows.where(self.condition or "false")
+        return self._sift(rows, "left_semi") if self else rows.where("false")
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows with any other key."""
-        return rows.where(f"NOT {self.condition}") if self else rows
+        return self._sift(rows, "left_anti") if self else rows
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join to a table with one row per key. Rows with a hot key stay where they are."""
+        """Inner, left, semi or anti join to a table with few rows per key."""
         ordinary = self.without(rows).join(lookup, list(self.keys), how)
-        if not self:
-            return ordinary
-        return stack([ordinary, self.only(rows).join(F.broadcast(self.only(lookup)), list(self.keys), how)])
+        return stack([ordinary, self.spread_join(self.only(rows), self.only(lookup), how)]) if self else ordinary
+
+    def spread_join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`join` for tables that have only hot keys. No key's rows meet in one task."""
+        return self._spread(rows, lookup, list(self.keys), how, fits_broadcast(lookup, self.max_bytes))
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = derive(rows, _key_hash=self.key_hash)
+        are_few = self.count <= rows_per_broadcast(1, self.max_bytes)
+        return self._spread(hashed, self.hashes, ["_key_hash"], how, are_few).drop("_key_hash")
+
+    def _spread(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, is_small: bool) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(lookup), keys, how)
+        salted = derive(rows, _salt=f"int(pmod(xxhash64(*), {self.salts}))")
+        copies = derive(lookup, _salt=f"explode(sequence(0, {self.salts - 1}))")
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner or left join to a table with one row per key, however uneven the keys of ``rows`` are.
+    """Inner, left, semi or anti join to a table with few rows per key, however uneven the keys of ``rows`` are.
 
     A small ``lookup`` is broadcast whole, and of a large one only the rows of hot keys. It is read
     more than once, so pass a cheap one.
     """
     if fits_broadcast(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return HotKeys.find(rows, keys).join(rows, lookup, how)
+    return HotKeys.find(rows, keys, max_bytes=max_bytes).join(rows, lookup, how)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """At least the rows whose key is in ``wanted``: just those if that takes no shuffle, else all."""
+    """Just the rows whose key is in ``wanted``, with as few of the others shuffled as may be.
+
+    Keys that are too many to broadcast are condensed into a Bloom filter of ``max_bytes``, and only
+    the rows that pass it are joined to them.
+    """
+    keys = wanted.columns
     if fits_broadcast(wanted, max_bytes):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return rows
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    key_hash = _key_hash(rows, keys)
+    word = f"pmod({key_hash}, {max(rows_per_broadcast(2, max_bytes), 1)})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({key_hash}, {shift}) & 63))" for shift in (52, 58))
+    bloom = summarise(wanted, [f"{word} AS _word"], _bits=f"bit_or({mask})")
+    likely = rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND (~_bits & ({mask})) = 0"), "left_semi")
+    return HotKeys.find(likely, keys, max_bytes=max_bytes).join(likely, wanted.distinct(), "left_semi")
+
+
+def shuffled_once(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with a ``key``, partitioned by it so that all joins of one query share a single shuffle.
+
+    Spark shares only identical shuffles. A generator after this one keeps each reader's own filters
+    and choice of columns from being pushed into it.
+    """
+    others = ", ".join(name for name in rows.columns if name != key)
+    return rows.where(f"{key} IS NOT NULL").repartition(key).selectExpr(key, f"inline(array(struct({others})))")
 
 
 def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
@@ -106,16 +161,11 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), how)
 
 
-def _screen_buckets(rows: DataFrame, bucket: str, rows_per_task: int) -> tuple[int, list[int]]:
-    """The size above which a key is hot, and the buckets that may hold such a key.
-
-    A key lifts its bucket above the emptiest one by about its own size; half of it is the margin.
-    """
-    sizes = dict(summarise(rows, [bucket], size="count(*)").collect())
-    threshold = max(rows_per_task, sum(sizes.values()) // MAX_HOT_KEYS)
-    baseline = min(sizes.values()) if len(sizes) == _SCREENING_BUCKETS else 0
-    return threshold, sorted(number for number, size in sizes.items() if size - baseline > threshold / 2)
+def _row_bytes(columns: int) -> int:
+    return 16 + 8 * columns
 
 
-def _among(value: str, numbers: Sequence[int]) -> str:
-    return f"({value} IN ({', '.join(map(str, numbers))}))"
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of the keys in the types that ``rows`` gives them, so that it agrees across tables."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"

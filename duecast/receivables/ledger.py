@@ -104,9 +104,7 @@ def _entries_by_load(invoices: DataFrame, payments: DataFrame, hot: HotKeys, gra
     ordinary = _ordinary_entries(hot.without(invoices), hot.without(payments), grain)
     if not hot:
         return [ordinary]
-    # The square root keeps both a run and an invoice's list of runs small.
-    run_length = math.isqrt(hot.heaviest)
-    return [_spread_entries(materialize(hot.only(invoices)), hot.only(payments), run_length, grain), ordinary]
+    return [_spread_entries(materialize(hot.only(invoices)), hot.only(payments), hot, grain), ordinary]
 
 
 def _ordinary_entries(invoices: DataFrame, payments: DataFrame, grain: str) -> DataFrame:
@@ -126,21 +124,21 @@ def _ordinary_entries(invoices: DataFrame, payments: DataFrame, grain: str) -> D
     return _mark_no_progress(_with_levels(summed, grain)).selectExpr(*invoices.columns, *_ENTRY_COLUMNS)
 
 
-def _spread_entries(invoices: DataFrame, payments: DataFrame, run_length: int, grain: str) -> DataFrame:
+def _spread_entries(invoices: DataFrame, payments: DataFrame, hot: HotKeys, grain: str) -> DataFrame:
     """Entries of heavily paid invoices, whose payments are handled in runs that fit a task.
 
     Each run drops what it can tell is superseded. That leaves an invoice with at most one payment
     per period and one per run, which are few enough to be compared in one task.
-    The invoices are safe to broadcast, as the number of hot keys is bounded.
     """
-    terms = F.broadcast(invoice_terms(invoices, "invoice_id"))
-    paired = exclude(usable_payments(payments).join(terms, "invoice_id"), PAIRING_CHECKS)
+    # The square root keeps both a run and an invoice's list of runs small.
+    run_length = math.isqrt(hot.heaviest)
+    paired = exclude(hot.spread_join(usable_payments(payments), invoice_terms(invoices, "invoice_id")), PAIRING_CHECKS)
     narrow = paired.selectExpr("invoice_id", "invoice_amount", *_PAYMENT_COLUMNS)
     numbered = number_rows(narrow, ["invoice_id"], _PAYMENT_ORDER, "payment_number")
     runs = with_seeded_runs(numbered, "invoice_id", "payment_number", _FRACTION, run_length)
     summed = materialize(derive(runs, **_running_sums(grain, "invoice_id, run", "addend")).drop("addend"))
     marked = _with_levels(summed, grain).selectExpr("invoice_id", *_ENTRY_COLUMNS)
-    dropped = marked.where("drop_reason IS NOT NULL").join(F.broadcast(invoices), "invoice_id")
+    dropped = hot.spread_join(marked.where("drop_reason IS NOT NULL"), invoices)
     remaining = derive(
         invoices.join(marked.where("drop_reason IS NULL"), "invoice_id", "left"),
         amount_pmt_pct_cum="coalesce(amount_pmt_pct_cum, 0)",

@@ -69,6 +69,14 @@ def many_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Join tiny tables the way that large ones are joined."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -74,9 +74,25 @@ def test_every_strategy_gives_the_plain_join(skewed, lookup, how):
     assert values(joins.HotKeys.find(skewed, ["key"], 50).join(skewed, lookup, how), "id", "doubled") == expected
 
 
-def test_prefilter_keeps_everything_when_the_keys_are_too_many(spark):
-    assert values(joins.prefilter(spark.range(5), spark.range(2)), "id") == [0, 1]
-    assert joins.prefilter(spark.range(5), spark.range(2), max_bytes=0).count() == 5
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_too_many_to_broadcast_are_salted(skewed, lookup, many_tasks, no_automatic_broadcast, how):
+    hot = joins.HotKeys.find(skewed, ["key"], 50, max_bytes=0)
+    joined, plain = hot.join(skewed, lookup, how), skewed.join(lookup, "key", how)
+    assert values(joined, *plain.columns) == values(plain, *plain.columns)
+    assert len(set(values(hot.only(skewed).selectExpr("if(key = 0, spark_partition_id(), -1) AS task"), "task"))) > 2
+
+
+def test_the_threshold_holds_however_many_keys_are_hot(spark):
+    rows = spark.range(250_000).selectExpr("if(id < 150000, id % 15000, id) AS key")
+    hot = joins.HotKeys.find(rows, ["key"], 9)
+    assert (hot.count, hot.heaviest, hot.only(rows).count()) == (15_000, 10, 150_000)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 320, joins.MAX_BROADCAST_BYTES])
+def test_prefilter_keeps_just_the_wanted_keys_at_any_size(skewed, lookup, max_bytes):
+    wanted = lookup.selectExpr("key DIV 4 * 4 AS key")
+    expected = values(skewed.where("key % 4 = 0 AND key < 90"), "id")
+    assert values(joins.prefilter(skewed, wanted, max_bytes), "id") == expected
 
 
 def test_broadcast_check_weighs_text(spark):
