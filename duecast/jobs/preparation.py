@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.errors import DataQualityError
 from duecast.functions.expressions import summarise
 from duecast.operators.rules import offenders, require
-from duecast.plans.daily import DailyPlan
+from duecast.plans.base import Plan
+from duecast.plans.daily import AuditedDailyPlan
 from duecast.plans.monthly import INPUT_COLUMNS, MonthlyPlan
-from duecast.receivables import invoices
+from duecast.receivables import invoices, payments
 from duecast.receivables.monthly import LABEL_COLUMNS
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.inputs import read_table
 from duecast.storage.output import Output
-from duecast.storage.scratch import scratch_scope
+from duecast.storage.scratch import materialize, scratch_scope
 
 
 def clean_invoices(
@@ -34,9 +35,10 @@ def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``quarantined_payments``.
     """
-    plan = DailyPlan.read(spark, data_dir)
-    Output(spark, output_dir).table("quarantined_payments").replace(plan.invalid_payments)
-    return plan.accepted_payments.selectExpr(
+    plan = Plan.read(spark, data_dir)
+    screened = materialize(payments.screen_payments(plan.payments, plan.invoice_terms, plan.hot_invoices))
+    Output(spark, output_dir).table("quarantined_payments").replace(screened.where(payments.IS_INVALID))
+    return screened.where(payments.IS_ACCEPTED).selectExpr(
         "payment_seq", "invoice_id", "company_id", "transaction_date",
         "amount", "root_exchange_rate_value", "converted_amount",
     )
@@ -56,7 +58,7 @@ def payment_ledger(
     Writes ``ledger``, ``filter_audit`` and the quarantined invoices and payments. With ``strict``,
     any invalid row stops the job once the quarantine is written, and the ledger stays as it was.
     """
-    plan, output = DailyPlan.read(spark, data_dir, settings), Output(spark, output_dir)
+    plan, output = AuditedDailyPlan.read(spark, data_dir, settings), Output(spark, output_dir)
     results = {"ledger": lambda: plan.ledger, "filter_audit": lambda: plan.audit}
     if not strict:
         return output.publish(**results, **plan.quarantine)["ledger"]

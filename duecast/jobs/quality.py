@@ -9,7 +9,7 @@ from duecast.functions.expressions import derive, is_in, literal, stack, summari
 from duecast.operators.rules import count_violations, raise_on_failure
 from duecast.plans.daily import DailyPlan
 from duecast.plans.monthly import SharedMonthlyPlan
-from duecast.plans.training import ADVISORY_INVARIANTS, TrainingPlan
+from duecast.plans.training import ADVISORY_INVARIANTS, AuditedTrainingPlan, TrainingPlan
 from duecast.receivables.invoices import INVOICE_CHECKS
 from duecast.receivables.ledger import ledger_entries
 from duecast.receivables.payments import PAIRING_CHECKS, PAYMENT_CHECKS, pair_with_invoices
@@ -58,9 +58,7 @@ def sentinel_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much each exclusion rule removes between the raw tables and the training set."""
-    plan = TrainingPlan.read(spark, data_dir, settings)
-    run_together(spark, [lambda: plan.sample, lambda: plan.daily.audit])
-    return plan.audit
+    return AuditedTrainingPlan.read(spark, data_dir, settings).audit
 
 
 def check_training_invariants(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 
 from duecast.functions.expressions import date_literal, derive, literal, stack, summarise
 from duecast.operators import rules
+from duecast.operators.joins import HotKeys, prefilter, shuffled_once
 from duecast.plans.base import Plan, stage
 from duecast.receivables import invoices, ledger, payments
 from duecast.receivables.features import with_features
@@ -34,12 +35,7 @@ class DailyPlan(Plan):
     @stage
     def invalid_payments(self) -> DataFrame:
         """The payments that are malformed, orphaned or at odds with their invoice."""
-        return self._refused_payments.where(f"verdict <> '{payments.MISSING_AMOUNT}'")
-
-    @stage
-    def accepted_payments(self) -> DataFrame:
-        """The clean payments, found by leaving out the few refused ones instead of joining again."""
-        return self.payments.join(self._refused_payments, "payment_seq", "left_anti")
+        return self._refused_payments.where(payments.IS_INVALID)
 
     @property
     def quarantine(self) -> dict[str, Builder]:
@@ -80,9 +76,9 @@ class DailyPlan(Plan):
     def open_features(self, forecast_date: date | None = None) -> DataFrame:
         """Features of the open invoices issued by ``forecast_date``, by default the last payment day.
 
-        Unless the whole history has been built already, only open invoices get one. The horizon
-        depends on all invoices, but as a subquery it is computed only if the caller keeps the one
-        column that shows it.
+        Unless the whole history has been built already, only open invoices get one, and only their
+        payments are shuffled. The horizon depends on all invoices, but as a subquery it is computed
+        only if the caller keeps the one column that shows it.
         """
         forecast_date = forecast_date or summarise(self.payments, day="max(transaction_date)").first()["day"]
         day = date_literal(forecast_date)
@@ -90,7 +86,9 @@ class DailyPlan(Plan):
         if self.has_built("history"):
             history = self.history.where(still_open)
         else:
-            history = ledger.payment_history(self.clean_invoices.where(still_open), self.payments, self.hot_invoices)
+            opened = self.clean_invoices.where(still_open)
+            paid = prefilter(self.payments, opened.select("invoice_id"))
+            history = ledger.payment_history(opened, paid, self.hot_invoices)
             horizon = ledger.payment_horizon(self.clean_invoices, self.payments, self.hot_invoices)
             history = history.withColumn("horizon", horizon.scalar())
         return with_features(derive(history, forecast_date=day), self.settings)
@@ -101,8 +99,7 @@ class DailyPlan(Plan):
 
     @stage
     def _refused_payments(self) -> DataFrame:
-        screened = payments.screen_payments(self.payments, self.invoice_terms, self.hot_invoices)
-        return materialize(screened.where(f"verdict <> '{payments.ACCEPTED}'"))
+        return materialize(_refused(self.payments, self.invoice_terms, self.hot_invoices))
 
     def _valid_payment_tally(self) -> DataFrame:
         """Count valid payments as all less the refused ones, which saves joining them again."""
@@ -115,3 +112,38 @@ class DailyPlan(Plan):
                 summarise(lacking, lacks_amount="true", payments="count(*)"),
             ]
         )
+
+
+class AuditedDailyPlan(DailyPlan):
+    """The same stages for jobs that want both the ledger and its quarantine or audit.
+
+    One query finds the history and the refused payments, from a single shuffle of the payments.
+    """
+
+    @stage
+    def _stored_history(self) -> DataFrame:
+        return self._findings.where("NOT is_refusal").drop("is_refusal", "payment")
+
+    @stage
+    def _refused_payments(self) -> DataFrame:
+        return self._findings.where("is_refusal").select("payment.*")
+
+    @stage
+    def _findings(self) -> DataFrame:
+        hot, none, terms = self.hot_invoices, HotKeys(self.hot_invoices.keys), self.invoice_terms
+        ordinary = shuffled_once(hot.without(self.payments), "invoice_id")
+        histories = [ledger.payment_history(hot.without(self.clean_invoices), ordinary, none)]
+        refusals = [
+            _refused(ordinary, terms, none),
+            _refused(hot.without(self.payments).where("invoice_id IS NULL"), terms.where("false"), none),
+        ]
+        if hot:
+            histories.append(ledger.payment_history(hot.only(self.clean_invoices), hot.only(self.payments), hot))
+            refusals.append(_refused(hot.only(self.payments), hot.only(terms), hot))
+        payment = f"struct({', '.join(self.payments.columns)}, verdict, reasons) AS payment"
+        both = [derive(stack(histories), is_refusal="false"), stack(refusals).selectExpr("true AS is_refusal", payment)]
+        return materialize(stack(both, fill=True))
+
+
+def _refused(rows: DataFrame, terms: DataFrame, hot: HotKeys) -> DataFrame:
+    return payments.screen_payments(rows, terms, hot).where(f"NOT {payments.IS_ACCEPTED}")

@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import date_literal, derive, literal
+from duecast.functions.expressions import date_literal, derive, literal, summarise
+from duecast.functions.months import month_start
+from duecast.operators.joins import prefilter
 from duecast.plans.base import Plan, stage
 from duecast.receivables import ledger, monthly, weighting
+from duecast.receivables.payments import clean_payments, usable_payments
 from duecast.storage.scratch import materialize
 
 INPUT_COLUMNS = (*monthly.INVOICE_COLUMNS, "inv_pct_of_company_total", *monthly.FEATURE_COLUMNS)
@@ -17,10 +20,22 @@ class MonthlyPlan(Plan):
 
     @stage
     def coverage(self) -> monthly.PaymentCoverage:
-        """Which months have complete payment data. It is read off :attr:`cash` if that is built."""
+        """Which months have complete payment data. It is read off :attr:`cash` if that is built.
+
+        Otherwise only the payments of the outermost months are checked against their invoices,
+        moving inward until clean ones turn up.
+        """
         if self.has_built("cash"):
-            return monthly.PaymentCoverage.of(self.cash, "transaction_month")
-        return monthly.PaymentCoverage.of(self.clean_payments, "transaction_date")
+            return monthly.PaymentCoverage.of(_months(self.cash, "transaction_month"))
+        possible, reach = _months(usable_payments(self.payments)), 1
+        while 3 * reach < len(possible):
+            inner_start, inner_end = possible[reach], possible[-2 * reach]
+            outer = f"transaction_date < {literal(inner_start)} OR transaction_date >= {literal(inner_end)}"
+            months = _months(clean_payments(self.payments.where(outer), self.invoice_terms, self.hot_invoices))
+            if len(months) > 2 and months[0] < inner_start and months[-2] >= inner_end:
+                return monthly.PaymentCoverage.of(months)
+            reach *= 4
+        return monthly.PaymentCoverage.of(_months(self.clean_payments))
 
     @stage
     def cash(self) -> DataFrame:
@@ -40,7 +55,7 @@ class MonthlyPlan(Plan):
     @stage
     def history(self) -> DataFrame:
         """One row per invoice with its month-grain steps."""
-        return self._history_of(self.clean_invoices)
+        return self._history_of(self.clean_invoices, self._complete_payments)
 
     @stage
     def ledger(self) -> DataFrame:
@@ -77,7 +92,8 @@ class MonthlyPlan(Plan):
     def open_inputs(self, forecast_month: date | None = None) -> DataFrame:
         """Features and shares of the open invoices, by default at the last complete month."""
         month = forecast_month.replace(day=1) if forecast_month else self.coverage.last_month
-        history = self._history_of(self.clean_invoices.where("status = 'OPEN'"))
+        opened = self.clean_invoices.where("status = 'OPEN'")
+        history = self._history_of(opened, prefilter(self._complete_payments, opened.select("invoice_id")))
         features = monthly.with_features(derive(history, forecast_month=date_literal(month)))
         return weighting.with_company_weights(materialize(features.drop("steps")))
 
@@ -85,18 +101,18 @@ class MonthlyPlan(Plan):
     def _complete_payments(self) -> DataFrame:
         return self.payments.where(self.coverage.is_complete("transaction_date"))
 
-    def _history_of(self, invoices: DataFrame) -> DataFrame:
-        history = ledger.payment_history(invoices, self._complete_payments, self.hot_invoices, "month")
+    def _history_of(self, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+        history = ledger.payment_history(invoices, payments, self.hot_invoices, "month")
         return monthly.drop_implausible_collections(history)
 
 
 class SharedMonthlyPlan(MonthlyPlan):
     """The same stages for many readers: the history is computed once and stored."""
 
-    @stage
-    def coverage(self) -> monthly.PaymentCoverage:
-        """Which months have complete payment data, from the same join as :attr:`cash`."""
-        return monthly.PaymentCoverage.of(self.cash, "transaction_month")
+    def _history_of(self, invoices: DataFrame, payments: DataFrame) -> DataFrame:
+        return materialize(super()._history_of(invoices, payments))
+
 
-    def _history_of(self, invoices: DataFrame) -> DataFrame:
-        return materialize(super()._history_of(invoices))
+def _months(rows: DataFrame, day: str = "transaction_date") -> list[date]:
+    """The months in which ``day`` falls, in order. The calendar bounds their number."""
+    return summarise(rows, months=f"sort_array(collect_set({month_start(day)}))").first()["months"]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from duecast.functions.expressions import literal, stack, summarise
 from duecast.operators import rules
 from duecast.plans.base import Plan, stage
-from duecast.plans.daily import DailyPlan, label_audit
+from duecast.plans.daily import AuditedDailyPlan, DailyPlan, label_audit
 from duecast.receivables import outcomes, weighting
 from duecast.receivables.features import with_features
 
@@ -37,10 +37,12 @@ ADVISORY_INVARIANTS = ("first_draw", "last_draw")
 class TrainingPlan(Plan):
     """Outcomes, point-in-time features, labels, weights and splits."""
 
+    daily_plan = DailyPlan
+
     @stage
     def daily(self) -> DailyPlan:
         """The ledger as it is without the payments of the incomplete last month."""
-        return DailyPlan(self.invoices, rules.exclude(self.payments, self._cutoff_rule), self.settings)
+        return self.daily_plan(self.invoices, rules.exclude(self.payments, self._cutoff_rule), self.settings)
 
     @stage
     def sample(self) -> DataFrame:
@@ -94,6 +96,12 @@ class TrainingPlan(Plan):
         return outcomes.exclusion_rules(landmarks["first_collection"], landmarks["last_collection"], self.settings)
 
 
+class AuditedTrainingPlan(TrainingPlan):
+    """The same stages for jobs that also want the whole audit or the quarantine."""
+
+    daily_plan = AuditedDailyPlan
+
+
 def require_sound_training_set(rows: DataFrame) -> None:
     """Stop unless invoices are unique, all have labels, and each company's shares sum to 1."""
     rules.require(

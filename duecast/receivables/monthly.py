@@ -1,5 +1,6 @@
 """The month-grain view used for analysis, limited to the months with complete payment data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,13 +38,9 @@ class PaymentCoverage:
     unfinished_month: date | None
 
     @classmethod
-    def of(cls, rows: DataFrame, day: str) -> "PaymentCoverage":
-        """The coverage of the months in which ``day`` falls. The calendar bounds their number."""
-        months = summarise(rows, months=f"sort_array(collect_set({month_start(day)}))")
-        bounds = months.selectExpr(
-            "if(size(months) > 1, months[0], NULL)", "try_element_at(months, -2)", "try_element_at(months, -1)"
-        )
-        return cls(*bounds.first())
+    def of(cls, months: Sequence[date]) -> "PaymentCoverage":
+        """From the months with clean payments, in order. Only the first and the last two matter."""
+        return cls(months[0], *months[-2:]) if len(months) > 1 else cls(None, None, max(months, default=None))
 
     def is_complete(self, day: str) -> str:
         """Condition: ``day`` lies before the unfinished month."""

@@ -10,6 +10,10 @@ from duecast.settings import DEFAULTS, Settings
 ACCEPTED = "accepted"
 MISSING_AMOUNT = "missing_amount"
 
+# Conditions on screened payments.
+IS_ACCEPTED = f"(verdict = '{ACCEPTED}')"
+IS_INVALID = f"(verdict NOT IN ('{ACCEPTED}', '{MISSING_AMOUNT}'))"
+
 PAYMENT_CHECKS: Rules = {
     "missing_invoice_id": "invoice_id IS NULL",
     "missing_transaction_date": "transaction_date IS NULL",

@@ -8,7 +8,14 @@ from duecast.operators.joins import prefilter
 from duecast.receivables.balances import invoice_balances
 from duecast.receivables.invoices import clean_invoices
 from duecast.receivables.ledger import payment_history
-from duecast.receivables.payments import ACCEPTED, hot_invoices, invoice_terms, screen_payments, usable_payments
+from duecast.receivables.payments import (
+    ACCEPTED,
+    IS_ACCEPTED,
+    hot_invoices,
+    invoice_terms,
+    screen_payments,
+    usable_payments,
+)
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.files import Location
 from duecast.storage.scratch import materialize
@@ -26,14 +33,13 @@ class PaymentScreening(TableStream):
         self.quarantine = Table(location / "quarantine")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Screen the batch. Unless it is huge, only the invoices that it names are shuffled."""
-        terms = prefilter(invoice_terms(self.invoices), batch.selectExpr("invoice_id"))
+        """Screen the batch. Only the invoices that it names are joined."""
+        terms = prefilter(invoice_terms(self.invoices), materialize(batch.selectExpr("invoice_id").distinct()))
         screened = materialize(screen_payments(batch, terms, hot_invoices(batch)))
-        is_accepted = f"verdict = '{ACCEPTED}'"
         if lacks_batch(self.accepted, batch_id):
-            self.accepted.append(screened.where(is_accepted).drop("verdict", "reasons"), notes=batch_notes(batch_id))
+            self.accepted.append(screened.where(IS_ACCEPTED).drop("verdict", "reasons"), notes=batch_notes(batch_id))
         if lacks_batch(self.quarantine, batch_id):
-            self.quarantine.append(screened.where(f"NOT {is_accepted}"), notes=batch_notes(batch_id))
+            self.quarantine.append(screened.where(f"NOT {IS_ACCEPTED}"), notes=batch_notes(batch_id))
 
     def has_output(self) -> bool:
         return self.quarantine.exists()

@@ -12,13 +12,14 @@ from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive
 from duecast.jobs import preparation
 from duecast.jobs.catalogue import JOBS
-from duecast.plans.daily import DailyPlan
+from duecast.operators.joins import HotKeys
+from duecast.plans.daily import AuditedDailyPlan, DailyPlan
 from duecast.receivables.features import with_features
-from duecast.receivables.ledger import ledger_entries
+from duecast.receivables.ledger import ledger_entries, payment_history
 from duecast.receivables.outcomes import with_labels, with_outcomes
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.output import read_output
-from tests.support import assert_same_rows, day, defined_result, invoice, payment, table, values, write_tables
+from tests.support import assert_same_rows, by_key, day, defined_result, invoice, payment, table, values, write_tables
 
 # Per invoice: the day it was cleared (None while open) and its payments.
 CASES = {
@@ -147,6 +148,22 @@ def test_jobs_agree_with_their_definitions_when_invoices_are_spread(spark, tmp_p
     assert_same_rows(found.toArrow(), defined_result(data_dir, name))
 
 
+def test_the_quarantine_does_not_depend_on_which_invoices_are_spread(spark, odd_dir):
+    expected = DailyPlan.read(spark, odd_dir)
+    for limit in (2, 1000):
+        found = AuditedDailyPlan.read(spark, odd_dir, Settings(payments_per_task=limit))
+        assert_same_rows(found.invalid_payments.toArrow(), expected.invalid_payments.toArrow())
+        assert_same_rows(found.ledger.toArrow(), expected.ledger.toArrow())
+
+
+def test_hot_invoices_too_many_to_broadcast_give_the_same_history(spark, odd_dir):
+    plan = DailyPlan.read(spark, odd_dir)
+    salted = HotKeys.find(plan.payments, ["invoice_id"], 2, max_bytes=0)
+    found, expected = (payment_history(plan.clean_invoices, plan.payments, hot) for hot in (salted, plan.hot_invoices))
+    assert salted.count > 10
+    assert by_key(found, "invoice_id") == by_key(expected, "invoice_id")
+
+
 def test_invalid_rows_are_quarantined_with_their_reasons(spark, tmp_path, output_dir):
     invoices = [invoice(1), invoice(2, amount_inv=float("nan"), currency=None), invoice(3, due_date=None)]
     payments = [

@@ -1,6 +1,7 @@
 """The properties of physical plans that decide whether jobs scale."""
 
 import re
+import uuid
 
 import pytest
 
@@ -9,7 +10,7 @@ from duecast.plans.daily import DailyPlan
 from duecast.plans.training import TrainingPlan
 from duecast.receivables import ledger
 from duecast.settings import Settings
-from tests.support import invoice, table, values
+from tests.support import invoice, payment, table, values, write_tables
 
 # The JVM interprets longer methods instead of compiling them.
 JIT_METHOD_LIMIT = 8000
@@ -84,3 +85,42 @@ def test_no_task_gets_all_payments_of_a_hot_invoice(spark, many_tasks):
     entries = ledger.ledger_entries(plan.clean_invoices, plan.payments, plan.hot_invoices)
     loads = values(entries.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
     assert sum(loads) == 4000 and max(loads) < 2000
+
+
+PAYMENTS = 24_000
+
+
+@pytest.fixture(scope="module")
+def mostly_payments_dir(tmp_path_factory):
+    """Forty invoices, one of them open, whose many payments are spread over five years."""
+    days = [f"{year}-{month:02d}-05" for year in range(2016, 2021) for month in range(1, 13)]
+    paid = (payment(seq, seq % 40, 0.000001, days[seq * len(days) // PAYMENTS]) for seq in range(PAYMENTS))
+    invoices = [invoice(0, None, cleared_date=None), *map(invoice, range(1, 40))]
+    return write_tables(tmp_path_factory.mktemp("payments"), invoices=invoices, invoice_payments=paid)
+
+
+def rows_shuffled(spark, action):
+    """The rows that all stages of an action wrote to shuffles, by Spark's own count."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+@pytest.mark.parametrize("name", ["clean_payments", "payment_ledger", "training_set", "monthly_model_inputs"])
+def test_payments_are_shuffled_once(spark, mostly_payments_dir, no_automatic_broadcast, name):
+    shuffled = rows_shuffled(spark, lambda: JOBS[name](spark, mostly_payments_dir).collect())
+    assert PAYMENTS * 0.95 <= shuffled < PAYMENTS * 1.1
+
+
+@pytest.mark.parametrize("name", ["open_cash_by_due_month", "monthly_open_inputs"])
+def test_payments_of_cleared_invoices_reach_no_shuffle(spark, mostly_payments_dir, no_automatic_broadcast, name):
+    shuffled = rows_shuffled(spark, lambda: JOBS[name](spark, mostly_payments_dir).collect())
+    assert PAYMENTS / 41 <= shuffled < PAYMENTS / 10
