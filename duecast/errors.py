@@ -1,5 +1,16 @@
 """Errors that callers are expected to handle."""
 
+from pyspark.sql import DataFrame
+
 
 class DataQualityError(ValueError):
     """Data failed a check that the job cannot, or was told not to, go on without."""
+
+
+class FailedFilesError(DataQualityError):
+    """Files failed a check. ``files`` has a row for every one of them, and is stored at ``path``."""
+
+    def __init__(self, message: str, files: DataFrame, path: str):
+        super().__init__(message)
+        self.files = files
+        self.path = path

@@ -1,14 +1,15 @@
 """Jobs that start from raw CSV exports.
 
 Exports are taken from the data folder's tables of numbered lines, or from CSV files if a path is
-given. A path may be a file, a folder or a glob.
+given. A path may be a file, a folder or a glob. Such files take their ids from the data folder's
+``export_files``, and their rejected lines and failed checks carry the ``file_path``.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.errors import DataQualityError
+from duecast.errors import FailedFilesError
 from duecast.functions.expressions import derive
 from duecast.models.registry import read_versions
 from duecast.models.scoring import score_with_best
@@ -18,13 +19,14 @@ from duecast.receivables.invoices import INVOICE_CHECKS
 from duecast.session import run_together
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.csv_exports import LINE_KEY, CsvExport, check_snapshot, mark_repeats
-from duecast.sources.inputs import read_export_lines, read_table
+from duecast.sources.inputs import read_both_exports, read_export_lines, read_table
 from duecast.sources.schemas import INVOICE_EXPORT, PAYMENT_EXPORT
-from duecast.sources.text_files import read_numbered_lines
 from duecast.storage.output import Output
 from duecast.storage.scratch import materialize, scratch_scope
+from duecast.storage.tables import Table
 
-_FILES_NAMED_IN_ERROR = 100
+# A longer list than this is no use in a message, which then only says where the list is stored.
+_MAX_IDS_IN_MESSAGE = 1000
 
 
 @scratch_scope()
@@ -35,7 +37,7 @@ def load_invoice_files(
 
     Writes ``invoices``, ``rejected_invoice_lines`` and ``unreadable_invoice_values``.
     """
-    lines = read_numbered_lines(spark, files) if files else read_table(spark, data_dir, "invoice_csv_lines")
+    lines = read_export_lines(spark, data_dir, "invoice_csv_lines", files)
     return _publish(CsvExport.parse(lines, INVOICE_EXPORT).stored(), "invoice", Output(spark, output_dir))
 
 
@@ -47,13 +49,14 @@ def load_payment_files(
 
     Writes ``payments``, ``rejected_payment_lines`` and ``unreadable_payment_values``.
     """
-    lines = read_numbered_lines(spark, files) if files else read_table(spark, data_dir, "payment_csv_lines")
+    lines = read_export_lines(spark, data_dir, "payment_csv_lines", files)
     return _publish(CsvExport.parse(lines, PAYMENT_EXPORT).stored(), "payment", Output(spark, output_dir))
 
 
 def check_export_snapshot(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     invoice_files: str | None = None,
     payment_files: str | None = None,
@@ -61,15 +64,13 @@ def check_export_snapshot(
 ) -> DataFrame:
     """Check that each file holds the announced records and that no invoice lacks a cleared date.
 
-    With ``strict``, any failed file stops the job with an error that names it.
+    With ``strict``, it writes ``failed_files`` and, if there are any, stops with an error that holds them all.
     """
     exports = _parse_both(spark, data_dir, invoice_files, payment_files)
     report = check_snapshot(read_table(spark, data_dir, "export_files"), *exports)
     if strict:
         report = materialize(report)
-        failed = report.where("NOT passed").orderBy("file_id")
-        if named := ", ".join(str(row["file_id"]) for row in failed.take(_FILES_NAMED_IN_ERROR)):
-            raise DataQualityError(f"{failed.count()} export files failed the snapshot check, starting with: {named}")
+        _refuse_failed_files(report.where("NOT passed"), Output(spark, output_dir).table("failed_files"))
     return report
 
 
@@ -113,10 +114,19 @@ def forecast_from_files(
     return output.table("predictions").replace(predictions, check=require_unique("invoice_id"))
 
 
+def _refuse_failed_files(failed: DataFrame, table: Table) -> None:
+    failed, path = table.replace(failed), table.location.path
+    if count := failed.count():
+        message = f"{count} export files failed the snapshot check, all listed in {path}"
+        if count <= _MAX_IDS_IN_MESSAGE:
+            message += ": " + ", ".join(str(row["file_id"]) for row in sorted(failed.select("file_id").collect()))
+        raise FailedFilesError(message, failed, path)
+
+
 def _parse_both(
     spark: SparkSession, data_dir: str, invoice_files: str | None, payment_files: str | None
 ) -> list[CsvExport]:
-    kinds = zip(read_export_lines(spark, data_dir, invoice_files, payment_files), (INVOICE_EXPORT, PAYMENT_EXPORT))
+    kinds = zip(read_both_exports(spark, data_dir, invoice_files, payment_files), (INVOICE_EXPORT, PAYMENT_EXPORT))
     return run_together(spark, (partial(CsvExport.parse, lines, schema) for lines, schema in kinds))
 
 

@@ -50,12 +50,13 @@ class CsvExport:
         typed = derive(texts, **{name: csv_text.typed_value(f"text_{name}", kind) for name, kind in schema.items()})
         parsed = typed.selectExpr(
             *LINE_KEY,
+            *_path_of(lines),
             *schema,
             *(f"text_{name} IS NOT NULL AND {name} IS NULL AS unreadable_{name}" for name in _converted(schema)),
             "reason",
             "if(reason IS NULL, NULL, line_text) AS line_text",
         )
-        return cls(parsed, schema, lines.selectExpr("file_id"))
+        return cls(parsed, schema, lines.selectExpr("file_id", *_path_of(lines)))
 
     def stored(self) -> "CsvExport":
         """Parse once, for callers that take several of the results."""
@@ -66,8 +67,9 @@ class CsvExport:
         return self.parsed.where("reason IS NULL").selectExpr(*LINE_KEY, *self.schema)
 
     def rejected_lines(self) -> DataFrame:
-        """The lines that aren't records of their file, whole, with the reason."""
-        return self.parsed.where("reason IS NOT NULL").selectExpr(*LINE_KEY, "reason", "line_text")
+        """The lines that aren't records of their file, whole, with the reason and any ``file_path``."""
+        rejected = self.parsed.where("reason IS NOT NULL")
+        return rejected.selectExpr(*LINE_KEY, *_path_of(rejected), "reason", "line_text")
 
     def unreadable_values(self) -> DataFrame:
         """Per date and number column, how many fields held something that couldn't be read."""
@@ -102,6 +104,7 @@ def check_snapshot(manifest: DataFrame, invoices: CsvExport, payments: CsvExport
         found_rows="count_if(is_record)",
         rejected_lines="count_if(NOT is_record)",
         null_cleared_dates="count_if(is_record AND undated)",
+        **{name: f"max({name})" for name in _path_of(invoices.file_ids)},
     )
     return derive(files, passed="found_rows <=> expected_rows AND rejected_lines = 0 AND null_cleared_dates = 0")
 
@@ -117,5 +120,10 @@ def _header_positions(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def _path_of(lines: DataFrame) -> list[str]:
+    """The column with the path, which only lines that were read from files have."""
+    return [name for name in lines.columns if name == "file_path"]
+
+
 def _converted(schema: Schema) -> list[str]:
     return [name for name, kind in schema.items() if kind != "string"]

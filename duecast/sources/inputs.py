@@ -40,6 +40,19 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
 
 
+def read_files_since(spark: SparkSession, data_dir: str, name: str, files: DataFrame) -> DataFrame:
+    """Like :func:`read_table`, but skip Parquet files that are older than all ``files`` of the table.
+
+    ``files`` are rows of :func:`list_input_files`.
+    """
+    own = files.where(f"table_name = {literal(name)}")
+    oldest = summarise(own, micros="unix_micros(min(modified_at))").first()["micros"]
+    rows = scan_table(spark, data_dir, name)
+    if _locate(spark, data_dir, name).path.endswith(".parquet"):
+        rows = rows.where(f"_metadata.file_modification_time >= timestamp_micros(bigint({literal(oldest)}))")
+    return null_non_finite(rows)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet input table as a stream, to which every new file adds rows."""
     location = Location(spark, data_dir) / f"{name}.parquet"
@@ -52,20 +65,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def read_export_lines(
-    spark: SparkSession, data_dir: str, invoice_files: str | None = None, payment_files: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Numbered lines of the invoice and the payment exports, from files or else from the folder's tables.
+    spark: SparkSession, data_dir: str, name: str, files: str | None = None, ids_above: int = 0
+) -> DataFrame:
+    """Numbered lines of one kind of export, from ``files`` or else from the folder's table ``name``.
 
-    Files take their ids from the folder's ``export_files``. No two files share an id.
+    Files take their ids from the folder's ``export_files``, if it has one that lists them.
     """
-    if invoice_files is None and payment_files is None:
-        return read_table(spark, data_dir, "invoice_csv_lines"), read_table(spark, data_dir, "payment_csv_lines")
-    if invoice_files is None or payment_files is None:
+    if files is None:
+        return read_table(spark, data_dir, name)
+    manifest = read_table(spark, data_dir, "export_files") if has_table(spark, data_dir, "export_files") else None
+    return read_numbered_lines(spark, files, manifest, ids_above)
+
+
+def read_both_exports(
+    spark: SparkSession, data_dir: str, invoice_files: str | None = None, payment_files: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_export_lines` of the invoices and of the payments. No two files share an id."""
+    if (invoice_files is None) != (payment_files is None):
         raise ValueError("give both invoice_files and payment_files, or neither")
-    manifest = read_table(spark, data_dir, "export_files")
-    invoice_lines = read_numbered_lines(spark, invoice_files, manifest)
-    taken = summarise(invoice_lines, highest="max(file_id)").first()["highest"] or 0
-    return invoice_lines, read_numbered_lines(spark, payment_files, manifest, ids_above=taken)
+    invoice_lines = read_export_lines(spark, data_dir, "invoice_csv_lines", invoice_files)
+    taken = summarise(invoice_lines, highest="coalesce(max(file_id), 0)").first()["highest"] if invoice_files else 0
+    return invoice_lines, read_export_lines(spark, data_dir, "payment_csv_lines", payment_files, taken)
 
 
 def list_input_files(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

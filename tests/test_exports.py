@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from duecast.errors import DataQualityError
+from duecast.errors import DataQualityError, FailedFilesError
 from duecast.jobs import exports, forecasting, training_data
 from duecast.sources import schemas
 from duecast.sources.csv_exports import CsvExport
@@ -98,6 +98,35 @@ def test_strict_snapshot_check_names_the_failed_files(spark, tmp_path):
         exports.check_export_snapshot(spark, bad_dir, strict=True)
 
 
+@pytest.mark.parametrize("files", [150, 1500])
+def test_strict_snapshot_accounts_for_every_failed_file(spark, tmp_path, output_dir, files):
+    manifest = [{"file_id": at, "expected_rows": 1} for at in range(files)]
+    data_dir = write_tables(tmp_path / "data", export_files=manifest)
+    with pytest.raises(FailedFilesError, match=f"^{files} export files") as raised:
+        exports.check_export_snapshot(spark, data_dir, output_dir, strict=True)
+    assert values(raised.value.files, "file_id") == list(range(files))
+    assert values(read_output(spark, output_dir, "failed_files"), "file_id") == list(range(files))
+    named = ": " + ", ".join(map(str, range(files))) if files == 150 else ""
+    assert str(raised.value).endswith(raised.value.path + named)
+
+
+def test_a_rejected_line_names_its_file_by_the_id_of_the_snapshot_check(spark, tmp_path, output_dir):
+    texts = {"invoices/a.csv": "id,status\n1,OPEN", "invoices/b.csv": "id,status\n2", "payments/c.csv": "amount,x\n5"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    manifest = [{"file_id": 70 - at, "file_name": name, "expected_rows": 1} for at, name in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "data", export_files=manifest)
+    paths = {f"{kind}_files": f"{tmp_path}/{kind}s" for kind in ("invoice", "payment")}
+    exports.load_invoice_files(spark, data_dir, output_dir, files=paths["invoice_files"])
+    exports.load_payment_files(spark, data_dir, output_dir, files=paths["payment_files"])
+    rejected = [read_output(spark, output_dir, f"rejected_{kind}_lines").first() for kind in ("payment", "invoice")]
+    traced = [(row["file_id"], row["file_path"]) for row in rejected]
+    assert [(file_id, path[-14:]) for file_id, path in traced] == [(68, "payments/c.csv"), (69, "invoices/b.csv")]
+    snapshot = exports.check_export_snapshot(spark, data_dir, **paths)
+    assert values(snapshot.where("rejected_lines > 0"), "file_id", "file_path") == traced
+
+
 def test_forecast_from_real_files_equals_that_from_their_lines(spark, small_dir, tmp_path, output_dir):
     lines, manifest = {}, []
     for kind in ("invoice", "payment"):
@@ -115,7 +144,7 @@ def test_forecast_from_real_files_equals_that_from_their_lines(spark, small_dir,
     found = exports.forecast_from_files(spark, data_dir, output_dir, **paths).toArrow()
     assert len(found) > 0
     assert_same_rows(found, defined_result(data_dir, "forecast_from_files"))
-    snapshot = read_output(spark, output_dir, "snapshot_check").toArrow()
+    snapshot = read_output(spark, output_dir, "snapshot_check").drop("file_path").toArrow()
     assert_same_rows(snapshot, defined_result(data_dir, "check_export_snapshot"))
 
 
