@@ -36,3 +36,19 @@ def zero_below(value: str, noise: float = 1e-9) -> str:
 def weighted_mean(value: str, weight: str) -> str:
     """Aggregate: the weighted mean of a value that is never null."""
     return f"try_divide(sum({weight} * ({value})), sum({weight}))"
+
+
+def weighted_variance(value: str, weight: str) -> str:
+    """Aggregate: the weighted variance, from Spark's centred covariances rather than from a sum of squares."""
+    tilt = f"covar_pop({weight}, {value})"
+    around_plain_mean = f"try_divide(covar_pop({weight} * {value}, {value}) - avg({value}) * {tilt}, avg({weight}))"
+    return f"({around_plain_mean} - pow(try_divide({tilt}, avg({weight})), 2))"
+
+
+def steady_mean(fraction: str) -> str:
+    """Aggregate: the mean of values from -1 to 1, in full precision whatever the order of the rows.
+
+    The leading 26 binary places and the rest are summed apart, so that only the last addition rounds.
+    """
+    leading = f"(rint({fraction} * {2**26}) / {2**26})"
+    return f"try_divide(sum({leading}) + sum({fraction} - {leading}), count({fraction}))"

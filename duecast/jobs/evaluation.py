@@ -1,6 +1,7 @@
 """Jobs that measure saved models, and the due-date rule, on the current training set.
 
 Models come from the registry at ``registry_dir``, or else from the data folder's ``model_versions``.
+Jobs that are given the same ``splits_dir`` build the training set once and share it there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,53 +11,80 @@ from duecast.models import cash_error, metrics
 from duecast.models.registry import read_versions
 from duecast.models.scoring import rescore_versions, score_with_best
 from duecast.models.task import MONTH, RATE, Task
-from duecast.plans.training import TrainingPlan
+from duecast.plans.splits import load_training_set
 from duecast.settings import DEFAULTS, Settings
 
 _FORECASTS = {"due_date": "month_due", "model": "predicted_month"}
 
 
 def forecast_buckets(
-    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Line up forecast and actual cash by split and month number, for due dates and the best model."""
-    forecasts = cash_error.by_method(_scored_training_set(spark, data_dir, registry_dir, settings), _FORECASTS)
-    return cash_error.month_buckets(forecasts, ["method", "split"], "forecast")
+    scored = _scored_training_set(spark, data_dir, registry_dir, splits_dir, settings)
+    return cash_error.month_buckets(cash_error.by_method(scored, _FORECASTS), ["method", "split"], "forecast")
 
 
 def forecast_error(
-    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Measure the monthly cash error on each split, for due dates and the best model."""
-    buckets = forecast_buckets(spark, data_dir, registry_dir=registry_dir, settings=settings)
+    buckets = forecast_buckets(spark, data_dir, registry_dir=registry_dir, splits_dir=splits_dir, settings=settings)
     return cash_error.bucket_errors(buckets, ["method", "split"])
 
 
 def company_forecast_error(
-    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show each company's own cash error on the validation split, to find those served badly."""
-    scored = _scored_training_set(spark, data_dir, registry_dir, settings)
+    scored = _scored_training_set(spark, data_dir, registry_dir, splits_dir, settings)
     return cash_error.company_errors(scored.where("split = 'validation'"), _FORECASTS)
 
 
 def regression_metrics(
-    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Measure the best model's weighted regression errors on each split, against its own target."""
-    scored = _scored_training_set(spark, data_dir, registry_dir, settings).where("version_id IS NOT NULL")
+    scored = _scored_training_set(spark, data_dir, registry_dir, splits_dir, settings).where("version_id IS NOT NULL")
     labelled = derive(scored, label=f"if(target = '{MONTH}', {MONTH}, {RATE})")
     return metrics.regression_metrics(labelled, ["split", "version_id"], Task(target="label"))
 
 
 def rescore_model_versions(
-    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Measure every linear model on today's test split, to see whether the recorded ranking holds."""
-    test = TrainingPlan.read(spark, data_dir, settings).training_set.where("split = 'test'")
+    """Measure every saved model on today's test split, to see whether the recorded ranking holds."""
+    test = load_training_set(spark, data_dir, splits_dir, settings).where("split = 'test'")
     return rescore_versions(test, read_versions(spark, data_dir, registry_dir))
 
 
-def _scored_training_set(spark: SparkSession, data_dir: str, registry_dir: str | None, settings: Settings) -> DataFrame:
-    training_set = TrainingPlan.read(spark, data_dir, settings).training_set
+def _scored_training_set(
+    spark: SparkSession, data_dir: str, registry_dir: str | None, splits_dir: str | None, settings: Settings
+) -> DataFrame:
+    training_set = load_training_set(spark, data_dir, splits_dir, settings)
     return score_with_best(training_set, read_versions(spark, data_dir, registry_dir))

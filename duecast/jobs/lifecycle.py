@@ -13,8 +13,8 @@ from duecast.functions.expressions import literal
 from duecast.models.registry import Registry
 from duecast.models.scoring import model_of, score
 from duecast.models.selection import THOROUGH_WAVES, Search
-from duecast.models.task import BASELINE_TASK, RATE_TASK, Task
-from duecast.models.tuning import Study
+from duecast.models.task import BASELINE_TASK, MONTH, MONTH_TASK, RATE, RATE_TASK, Task
+from duecast.models.tuning import Study, compare_trials
 from duecast.operators.rules import require_unique
 from duecast.plans.daily import DailyPlan
 from duecast.plans.splits import SplitStore
@@ -29,6 +29,7 @@ _EVALUATION_COLUMNS = (
     "split string, row_count bigint, version_id bigint, algo string, "
     "monthly_mape double, r2 double, mae double, rmsle double"
 )
+_TUNED_TASKS = {RATE: RATE_TASK, MONTH: MONTH_TASK}
 
 
 @scratch_scope()
@@ -45,20 +46,20 @@ def evaluate_model_version(
     nfolds: int = 0,
     use_ensemble: bool = False,
     budget_secs: int | None = None,
+    tolerance: float = 0.01,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Train one configuration, register it as a new version, and return its errors on each split.
 
     The other options are those of :class:`Search`. Only with ``budget_secs`` does the search go
-    on to larger models. A new registry starts as a copy of the data folder's ``model_versions``.
+    on to larger models. The data folder's ``model_versions`` are copied into the registry first.
     """
-    task, output = Task.of(predictors, target, loss), Output(spark, output_dir)
-    search = Search(metric, tuple(exclude), nfolds, use_ensemble)
+    task, output = Task.of(predictors, target, loss).under(settings), Output(spark, output_dir)
+    search = Search(metric, tuple(exclude), nfolds, use_ensemble, tolerance=tolerance)
     if budget_secs is not None:
         search = replace(search, budget_secs=budget_secs, waves=THOROUGH_WAVES)
-    registry = Registry(output.location / "registry")
-    if has_table(spark, data_dir, "model_versions"):
-        registry.start_from(scan_table(spark, data_dir, "model_versions"))
+    registry = _registry(output, data_dir)
+    registry.copy_earlier()
     version = registry.train(SplitStore(output, data_dir, settings).current(), task, search)
     identity = {"version_id": version.version_id, "algo": version.algo}
     return small_table(spark, (row.asDict() | identity for row in version.scores.values()), _EVALUATION_COLUMNS)
@@ -66,18 +67,38 @@ def evaluate_model_version(
 
 @scratch_scope()
 def tune_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trials: int = 1, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    trials: int = 1,
+    target: str = RATE,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Add trials to the study of training settings in the output folder, and return all its trials.
 
-    Every trial is a registered version. Changed inputs start a new study in the same registry.
+    The ``target`` is the collection rate with squared loss, or the collection month with Poisson
+    loss. Every trial is a registered version. Changed inputs start a new study in the same registry.
     """
-    output = Output(spark, output_dir)
-    splits = SplitStore(output, data_dir, settings)
-    study = Study(Registry(output.location / "registry"), f"study-{splits.fingerprint}", splits.current())
-    for _ in range(trials):
-        study.add_trial()
-    return study.trials()
+    study = _tune(Output(spark, output_dir), data_dir, [target], trials, settings)
+    return study.drop("response_column", "response_distribution")
+
+
+@scratch_scope()
+def tune_forecast_target(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    trials: int = 1,
+    targets: Sequence[str] = (RATE, MONTH),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Tune rate models and Poisson month models in one study, to find which forecasts cash better.
+
+    Adds ``trials`` for each of the ``targets`` as :func:`tune_model` does, and returns all so far.
+    """
+    return _tune(Output(spark, output_dir), data_dir, targets, trials, settings).drop("trial")
 
 
 def start_tuning_study(
@@ -111,9 +132,34 @@ def retrain_and_forecast(
     )
 
 
+def _registry(output: Output, data_dir: str) -> Registry:
+    spark = output.location.spark
+    earlier = scan_table(spark, data_dir, "model_versions") if has_table(spark, data_dir, "model_versions") else None
+    return Registry(output.location / "registry", earlier)
+
+
+def _tune(output: Output, data_dir: str, targets: Sequence[str], trials: int, settings: Settings) -> DataFrame:
+    """Give each target ``trials`` more than the one with the fewest has, so a stop leaves none behind for long."""
+    if not targets or not set(targets) <= set(_TUNED_TASKS):
+        raise ValueError(f"targets must be among {', '.join(_TUNED_TASKS)}")
+    registry, splits = _registry(output, data_dir), SplitStore(output, data_dir, settings)
+    training_set = splits.current()
+    studies = [
+        Study(registry, f"study-{target}-{splits.fingerprint}", training_set, task)
+        for target, task in _TUNED_TASKS.items()
+        if target in targets
+    ]
+    sizes = [study.size() for study in studies]
+    for trial in range(min(sizes), min(sizes) + trials):
+        for study, size in zip(studies, sizes):
+            if size <= trial:
+                study.add_trial()
+    return compare_trials(studies)
+
+
 def _trained_version(output: Output, data_dir: str, settings: Settings) -> Row:
     """The registry's row for the model of these inputs, which is trained unless it is there."""
-    registry, splits = Registry(output.location / "registry"), SplitStore(output, data_dir, settings)
+    registry, splits = _registry(output, data_dir), SplitStore(output, data_dir, settings)
     run_key = f"retrain-{splits.fingerprint}"
     if registry.versions_of(run_key).isEmpty():
         registry.train(splits.current(), RATE_TASK, Search(), run_key)

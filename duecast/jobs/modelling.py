@@ -1,7 +1,8 @@
 """Jobs that fit and compare models without registering them.
 
 A job that keeps its model saves it as ``model`` in the output folder, where
-:func:`duecast.models.fitted.load_published` finds it.
+:func:`duecast.models.fitted.load_published` finds it. Jobs that are given the same ``splits_dir``
+build the training set once and share it there.
 """
 
 from collections.abc import Sequence
@@ -11,21 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import stack, summarise
 from duecast.models import challenge, deviance, metrics, selection, validation
+from duecast.models.cash_error import month_buckets
 from duecast.models.early_stopping import boosting_history
-from duecast.models.fitted import LinearModel, importance_table, publish_model
+from duecast.models.fitted import LinearModel, Model, importance_table, publish_model
 from duecast.models.learners import Linear
 from duecast.models.least_squares import Moments
-from duecast.models.task import BASELINE_TASK, MONTH_TASK, RATE, RATE_TASK, WIDE_TASK, Task
+from duecast.models.task import (
+    BASELINE_TASK,
+    MONTH_TASK,
+    MONTHLY_FEATURES,
+    RATE,
+    RATE_TASK,
+    WIDE_MONTHLY_TASK,
+    WIDE_TASK,
+    Task,
+)
 from duecast.plans.monthly import MonthlyPlan
-from duecast.plans.training import TrainingPlan
+from duecast.plans.splits import load_training_set
+from duecast.plans.training import AuditedTrainingPlan
 from duecast.session import run_together
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.literals import small_table
 from duecast.storage.output import Output
-from duecast.storage.scratch import scratch_scope
+from duecast.storage.scratch import materialize, scratch_scope
 
-# The ridge strength at which feature importances are reported.
-IMPORTANCE_PENALTY = 0.01135
+_IS_LATER = "split = 'validation'"
 
 
 @scratch_scope()
@@ -44,8 +55,8 @@ def train_baseline_model(
     Writes ``model``, ``predictions``, their weighted errors per split as ``metrics``, and
     ``filter_audit``.
     """
-    task = Task.of(predictors, target, loss)
-    plan, output = TrainingPlan.read(spark, data_dir, settings), Output(spark, output_dir)
+    task = Task.of(predictors, target, loss).under(settings)
+    plan, output = AuditedTrainingPlan.read(spark, data_dir, settings), Output(spark, output_dir)
     prediction = "predicted_rate" if target == RATE else "prediction"
 
     def fit_and_predict() -> DataFrame:
@@ -60,23 +71,29 @@ def train_baseline_model(
 
 
 @scratch_scope()
-def least_squares_rate_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def least_squares_rate_model(
+    spark: SparkSession, data_dir: str, *, splits_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit the weighted linear model of the monthly collection rate, and report its coefficients."""
-    moments = Moments.of(_train_split(spark, data_dir, settings), RATE_TASK)
+    moments = Moments.of(_train_split(spark, data_dir, splits_dir, settings), RATE_TASK)
     return _coefficients(spark, moments.fit(), moments.row_count) if moments else _coefficients(spark)
 
 
 @scratch_scope()
-def poisson_month_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def poisson_month_model(
+    spark: SparkSession, data_dir: str, *, splits_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit a weighted Poisson model of the collection month, and report its log-scale coefficients."""
-    train = MONTH_TASK.condense(_train_split(spark, data_dir, settings))
+    train = MONTH_TASK.condense(_train_split(spark, data_dir, splits_dir, settings))
     size = summarise(train, size="sum(row_count)").first()["size"]
     return _coefficients(spark, Linear().fit(train, MONTH_TASK), size) if size else _coefficients(spark)
 
 
-def model_fit_statistics(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def model_fit_statistics(
+    spark: SparkSession, data_dir: str, *, splits_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report deviance and AIC of the least-squares rate model and the Poisson month model, per split."""
-    training_set = _training_set(spark, data_dir, settings)
+    training_set = load_training_set(spark, data_dir, splits_dir, settings)
 
     def statistics(task: Task) -> DataFrame:
         return deviance.fit_statistics(task.condense(training_set), task)
@@ -85,30 +102,43 @@ def model_fit_statistics(spark: SparkSession, data_dir: str, *, settings: Settin
 
 
 @scratch_scope()
-def ridge_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def ridge_path(
+    spark: SparkSession, data_dir: str, *, splits_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Trace the train and test error of the ridge model over 30 penalties, to choose one."""
-    return validation.ridge_path(_training_set(spark, data_dir, settings), WIDE_TASK)
+    return validation.ridge_path(load_training_set(spark, data_dir, splits_dir, settings), WIDE_TASK.under(settings))
 
 
 @scratch_scope()
 def feature_importance(
-    spark: SparkSession, data_dir: str, *, penalty: float = IMPORTANCE_PENALTY, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    penalty: float = challenge.RIDGE_PENALTY,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Show which features drive the ridge model of the collection rate."""
-    moments = Moments.of(_train_split(spark, data_dir, settings), WIDE_TASK)
+    moments = Moments.of(_train_split(spark, data_dir, splits_dir, settings), WIDE_TASK.under(settings))
     return importance_table(spark, moments.fit(penalty).importances() if moments else {})
 
 
 @scratch_scope()
 def cross_validate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folds: int = 5, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folds: int = 5,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Predict every train row with a least-squares model that hasn't seen its fold.
 
     Writes ``predictions``, ``fold_metrics`` and ``metric_summary``. Zero folds give no rows.
     """
     output = Output(spark, output_dir)
-    train = _train_split(spark, data_dir, settings)
+    train = _train_split(spark, data_dir, splits_dir, settings)
     predicted = validation.out_of_fold_predictions(train, RATE_TASK, folds, "predicted_rate")
     predictions = output.table("predictions").replace(
         predicted.selectExpr("invoice_id", "cv_fold", RATE, RATE_TASK.weight, "predicted_rate")
@@ -118,17 +148,32 @@ def cross_validate(
     return predictions
 
 
-def walk_forward_validation(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def cross_validation_metrics(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, splits_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Report the rate model's cross-validated errors per fold, with their mean and standard deviation."""
+    return validation.cross_validation_metrics(_train_split(spark, data_dir, splits_dir, settings), RATE_TASK, folds)
+
+
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, *, splits_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Refit the rate model on ever more history and test each fit on the period after it."""
-    return validation.walk_forward(_training_set(spark, data_dir, settings), RATE_TASK)
+    return validation.walk_forward(load_training_set(spark, data_dir, splits_dir, settings), RATE_TASK)
 
 
 @scratch_scope()
 def early_stopping_history(
-    spark: SparkSession, data_dir: str, *, metric: str = "mae", tolerance: float = 0.01, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    metric: str = "mae",
+    tolerance: float = 0.01,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Grow boosted trees until the test error stops improving, and report the error after each."""
-    rows = selection.selection_rows(_training_set(spark, data_dir, settings), RATE_TASK)
+    rows = selection.selection_rows(load_training_set(spark, data_dir, splits_dir, settings), RATE_TASK)
     return boosting_history(rows, RATE_TASK, metric=metric, tolerance=tolerance)
 
 
@@ -138,13 +183,19 @@ def model_leaderboard(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    predictors: Sequence[str] = RATE_TASK.predictors,
+    target: str = RATE_TASK.target,
+    loss: str = RATE_TASK.loss,
     metric: str = "mae",
     exclude: Sequence[str] = (),
+    splits_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit a linear, a forest and a boosted model, rank them on the test split and keep the leader."""
-    search = selection.Search(metric, tuple(exclude))
-    return _keep_leader(_training_set(spark, data_dir, settings), search, Output(spark, output_dir))
+    task, search = Task.of(predictors, target, loss).under(settings), selection.Search(metric, tuple(exclude))
+    board = selection.run_search(load_training_set(spark, data_dir, splits_dir, settings), task, search)
+    _keep_leader(board, Output(spark, output_dir))
+    return board.table()
 
 
 @scratch_scope()
@@ -153,31 +204,81 @@ def timed_model_search(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    predictors: Sequence[str] = RATE_TASK.predictors,
+    target: str = RATE_TASK.target,
+    loss: str = RATE_TASK.loss,
     budget_secs: int = 60,
     metric: str = "mae",
     tolerance: float = 0.01,
     exclude: Sequence[str] = (),
+    splits_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Try ever larger models until the time is up or they stop improving, and keep the best.
 
-    Returns the leaderboard of all that were tried. The budget covers fitting, not preparing data.
+    Returns the leaderboard of all that finished, and writes ``candidates``, which also lists those
+    that were cancelled. The budget covers fitting, not preparing data.
     """
+    task, output = Task.of(predictors, target, loss).under(settings), Output(spark, output_dir)
     search = selection.Search(
         metric, tuple(exclude), budget_secs=budget_secs, tolerance=tolerance, waves=selection.THOROUGH_WAVES
     )
-    return _keep_leader(_training_set(spark, data_dir, settings), search, Output(spark, output_dir))
+    board = selection.run_search(load_training_set(spark, data_dir, splits_dir, settings), task, search)
+    _keep_leader(board, output)
+    output.table("candidates").replace(board.attempt_table())
+    return board.table()
+
+
+@scratch_scope()
+def monthly_model_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    predictors: Sequence[str] = WIDE_MONTHLY_TASK.inputs,
+    loss: str = WIDE_MONTHLY_TASK.loss,
+    budget_secs: int = 60,
+    metric: str = "mae",
+    tolerance: float = 0.01,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Search all families and their blends at month grain, and hold each candidate against due dates.
+
+    Candidates are fitted on the train split, ranked and blended on the test split (``blend``), and
+    only measured on the later months (``valid``). Writes ``candidates``, and of the leader its
+    ``model``, its ``predictions`` for all splits and its ``cash_buckets`` on the later months.
+    Without train or test rows there are no candidates.
+    """
+    task = Task.of(predictors, RATE, loss, MONTHLY_FEATURES).under(settings)
+    search = selection.Search(
+        metric, rank_blends=True, budget_secs=budget_secs, tolerance=tolerance, waves=challenge.STUDY_WAVES
+    )
+    rows, output = materialize(MonthlyPlan.read(spark, data_dir, settings).folded_inputs), Output(spark, output_dir)
+    if any(rows.where(f"split = '{split}'").isEmpty() for split in ("train", "test")):
+        return challenge.study_table([], rows, task)
+    board = selection.run_search(rows, task, search)
+    predictions = output.table("predictions").replace(challenge.predict(_keep_leader(board, output), rows))
+    output.publish(
+        candidates=board.attempt_table,
+        cash_buckets=lambda: month_buckets(predictions.where(_IS_LATER), [], "predicted_month", "actual_month"),
+    )
+    return challenge.study_table(board.entries, rows.where(_IS_LATER), task)
 
 
 def blend_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    splits_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stack a linear, a forest and a boosted model with weights learned on the test split.
 
     Returns the base and blended predictions for the test and validation splits, and keeps the
     whole ensemble as one model.
     """
-    training_set = _training_set(spark, data_dir, settings)
+    training_set = load_training_set(spark, data_dir, splits_dir, settings)
     rows = selection.selection_rows(training_set, RATE_TASK)
     ensemble = selection.blend(selection.fit_all(selection.CANDIDATES, rows, RATE_TASK), rows, RATE_TASK)
     publish_model(ensemble, Output(spark, output_dir).table("model"))
@@ -194,25 +295,21 @@ def model_vs_due_date(
     Writes ``model``, ``predictions`` for all splits, and their weighted errors as ``metrics``.
     """
     rows, output = MonthlyPlan.read(spark, data_dir, settings).folded_inputs, Output(spark, output_dir)
-    model = challenge.fit_challenger(rows)
+    model = challenge.fit_challenger(rows, WIDE_MONTHLY_TASK.under(settings))
     publish_model(model, output.table("model"))
     predictions = output.table("predictions").replace(challenge.predict(model, rows))
     output.table("metrics").replace(metrics.regression_metrics(predictions, ["split"], RATE_TASK, "predicted_rate"))
-    return challenge.against_due_dates(predictions.where("split = 'validation'"))
+    return challenge.against_due_dates(predictions.where(_IS_LATER))
 
 
-def _training_set(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return TrainingPlan.read(spark, data_dir, settings).training_set
+def _train_split(spark: SparkSession, data_dir: str, splits_dir: str | None, settings: Settings) -> DataFrame:
+    return load_training_set(spark, data_dir, splits_dir, settings).where("split = 'train'")
 
 
-def _train_split(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return _training_set(spark, data_dir, settings).where("split = 'train'")
-
-
-def _keep_leader(training_set: DataFrame, search: selection.Search, output: Output) -> DataFrame:
-    board = selection.run_search(training_set, RATE_TASK, search)
-    publish_model(board.best_model(), output.table("model"))
-    return board.table()
+def _keep_leader(board: selection.Leaderboard, output: Output) -> Model:
+    leader = board.best_model()
+    publish_model(leader, output.table("model"))
+    return leader
 
 
 def _coefficients(spark: SparkSession, model: LinearModel | None = None, train_rows: int = 0) -> DataFrame:

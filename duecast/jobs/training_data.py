@@ -9,9 +9,9 @@ from duecast.functions.expressions import derive
 from duecast.models.encoding import Encoding
 from duecast.models.task import WIDE_TASK
 from duecast.operators.rules import require, require_unique
-from duecast.plans.daily import DailyPlan
+from duecast.plans.daily import AuditedDailyPlan, DailyPlan
 from duecast.plans.splits import SplitStore, split_profiles
-from duecast.plans.training import TrainingPlan, require_sound_training_set
+from duecast.plans.training import AuditedTrainingPlan, TrainingPlan, require_sound_training_set
 from duecast.receivables.features import FEATURE_COLUMNS, with_features
 from duecast.session import run_together
 from duecast.settings import DEFAULTS, Settings
@@ -27,7 +27,7 @@ def issue_day_features(
 
     Writes ``features``, provided that no invoice is lost or doubled, and ``filter_audit``.
     """
-    plan = DailyPlan.read(spark, data_dir, settings)
+    plan = AuditedDailyPlan.read(spark, data_dir, settings)
 
     def features() -> DataFrame:
         at_issue = with_features(derive(plan.history, forecast_date="invoice_date"), settings)
@@ -104,7 +104,7 @@ def training_set(
 
     Writes ``training_set`` if it is sound, ``filter_audit`` and the quarantined invoices and payments.
     """
-    plan = TrainingPlan.read(spark, data_dir, settings)
+    plan = AuditedTrainingPlan.read(spark, data_dir, settings)
     tables = Output(spark, output_dir).publish(
         {"training_set": require_sound_training_set},
         training_set=lambda: plan.training_set,
@@ -127,7 +127,7 @@ def publish_training_splits(
 
     Writes ``splits``, ``split_profiles``, ``filter_audit`` and ``input_files``.
     """
-    plan, output = TrainingPlan.read(spark, data_dir, settings), Output(spark, output_dir)
+    plan, output = AuditedTrainingPlan.read(spark, data_dir, settings), Output(spark, output_dir)
     store = SplitStore(output, data_dir, settings)
 
     def store_and_profile() -> None:
@@ -153,7 +153,7 @@ def encode_features(
     Writes ``encoding``, from which :meth:`Encoding.load` lets later scoring encode alike.
     """
     plan = TrainingPlan.read(spark, data_dir, settings)
-    encoding = Encoding.learn(plan.training_set.where("split = 'train'"), WIDE_TASK)
+    encoding = Encoding.learn(plan.training_set.where("split = 'train'"), WIDE_TASK.under(settings))
     encoding.save(Output(spark, output_dir).table("encoding"))
     encoded = encoding.with_array(plan.training_set)
     return encoded.selectExpr("invoice_id", "split", "features", WIDE_TASK.target, WIDE_TASK.weight)

@@ -8,21 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive
 from duecast.models.task import Task
 from duecast.sources.literals import small_table
 from duecast.storage.tables import Table
 
-# Categories are part of the model, which every executor holds.
-MAX_CATEGORIES = 100_000
-
-
-def require_few_categories(count: int, column: str | None) -> None:
-    """Stop when a column has too many values to be a category."""
-    if count > MAX_CATEGORIES:
-        raise DataQualityError(f"{column} has more than {MAX_CATEGORIES} values and can't be used as a category")
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -37,8 +27,8 @@ class Encoding:
         """Take the categories from ``train``, in code-point order."""
         if task.category is None:
             return cls(tuple(task.predictors))
-        values = train.selectExpr(task.category).dropna().distinct().take(MAX_CATEGORIES + 1)
-        require_few_categories(len(values), task.category)
+        values = train.selectExpr(task.category).dropna().distinct().take(task.max_categories + 1)
+        task.require_few_categories(len(values))
         return cls(tuple(task.predictors), task.category, tuple(sorted(row[0] for row in values)))
 
     @classmethod
@@ -60,6 +50,11 @@ class Encoding:
         features = ({"position": position, "feature": name} for position, name in enumerate(self.names))
         table.replace(small_table(table.location.spark, features, "position int, feature string"), notes=self.to_json())
 
+    @property
+    def inputs(self) -> set[str]:
+        """The columns that are encoded."""
+        return {*self.numeric, self.category} - {None}
+
     @property
     def names(self) -> list[str]:
         """A name for each entry of the feature list."""

@@ -27,6 +27,11 @@ class Model(ABC):
     target: str
     family: str
 
+    @property
+    @abstractmethod
+    def inputs(self) -> set[str]:
+        """The columns that :meth:`predict` reads."""
+
     @abstractmethod
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add each row's prediction as column ``name``."""
@@ -60,6 +65,10 @@ class LinearModel(Model):
     spreads: tuple[float, ...] = ()
     family = "linear"
 
+    @property
+    def inputs(self) -> set[str]:
+        return self.encoding.inputs
+
     @property
     def terms(self) -> dict[str, float]:
         """The intercept and each feature's coefficient, on the features' own scales."""
@@ -99,6 +108,10 @@ class TreeModel(Model):
     encoding: Encoding
     trees: RandomForestRegressionModel | GBTRegressionModel
 
+    @property
+    def inputs(self) -> set[str]:
+        return self.encoding.inputs
+
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         encoded = self.encoding.with_vector(rows, FEATURES)
         return self.trees.transform(encoded).withColumnRenamed(self.trees.getPredictionCol(), name).drop(FEATURES)
@@ -114,13 +127,17 @@ class TreeModel(Model):
 
 @dataclass(frozen=True)
 class BlendedModel(Model):
-    """Base models whose predictions are the features of a linear ``combiner``."""
+    """Base models whose predictions are the features of a linear ``combiner``, on its own scale."""
 
     target: str
     bases: tuple[Model, ...]
     combiner: LinearModel
     family = "ensemble"
 
+    @property
+    def inputs(self) -> set[str]:
+        return set().union(*(base.inputs for base in self.bases))
+
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         return self.explain(rows, name).drop("base_predictions")
 
@@ -128,7 +145,8 @@ class BlendedModel(Model):
         """Like :meth:`predict`, and also list the ``base_predictions`` that were combined."""
         predicted, columns = predict_all(self.bases, rows)
         listed = derive(predicted, base_predictions=f"array({', '.join(columns)})")
-        return self.combiner.predict(listed, "_blended").drop(*columns).withColumnRenamed("_blended", name)
+        scaled = on_log_scale(listed, columns) if self.combiner.log_link else listed
+        return self.combiner.predict(scaled, "_blended").drop(*columns).withColumnRenamed("_blended", name)
 
     def _save_parts(self, location: Location) -> dict[str, Any]:
         for index, base in enumerate(self.bases):
@@ -145,6 +163,11 @@ def predict_all(models: Sequence[Model], rows: DataFrame, prefix: str = "base")
     return rows, columns
 
 
+def on_log_scale(rows: DataFrame, predictions: Sequence[str]) -> DataFrame:
+    """Replace predictions by their logarithms. One that isn't positive counts as tiny."""
+    return derive(rows, **{name: f"ln(greatest({name}, 1e-9))" for name in predictions})
+
+
 def load_model(location: Location) -> Model:
     """Load what :meth:`Model.save` stored."""
     saved = (location / _DESCRIPTION_FILE).read_json()

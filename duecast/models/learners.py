@@ -27,24 +27,34 @@ class Learner(Protocol):
     def name(self) -> str:
         """The family and settings, as they appear in reports."""
 
+    def loss_on(self, task: Task) -> str:
+        """The loss that a fit really minimises, which may stand in for the task's."""
+
     def fit(self, train: DataFrame, task: Task) -> Model:
         """Fit on all rows of ``train``."""
 
 
 @dataclass(frozen=True)
 class Linear:
-    """A linear model with the task's loss and an optional ridge penalty."""
+    """A linear model with an optional ridge penalty, and the task's loss unless it has its own."""
 
     penalty: float = 0.0
+    loss: str | None = None
+    label: str | None = None
     family: ClassVar[str] = "linear"
 
     @property
     def name(self) -> str:
         """The family and settings, as they appear in reports."""
-        return f"linear_penalty_{self.penalty:g}" if self.penalty else "linear"
+        return self.label or (f"linear_penalty_{self.penalty:g}" if self.penalty else "linear")
+
+    def loss_on(self, task: Task) -> str:
+        """The loss that a fit really minimises."""
+        return self.loss or task.loss
 
     def fit(self, train: DataFrame, task: Task) -> LinearModel:
         """Solve squared loss directly, and hand other losses to MLlib without redundant predictors."""
+        task = replace(task, loss=self.loss_on(task))
         moments = Moments.of(train, task)
         if moments is None:
             raise DataQualityError("there are no rows to fit a model on")
@@ -87,6 +97,10 @@ class Forest:
         """The family and settings, as they appear in reports."""
         return f"forest_{self.trees}_trees_depth_{self.depth}"
 
+    def loss_on(self, task: Task) -> str:
+        """The loss that a fit really minimises."""
+        return "gaussian"
+
     def fit(self, train: DataFrame, task: Task) -> TreeModel:
         """Grow all trees together, in one pass per level."""
         forest = RandomForestRegressor(numTrees=self.trees, bootstrap=False, featureSubsetStrategy="0.7")
@@ -108,9 +122,13 @@ class Boosted:
         """The family and settings, as they appear in reports."""
         return f"boosted_{self.trees}_trees_depth_{self.depth}"
 
+    def loss_on(self, task: Task) -> str:
+        """The loss that a fit really minimises."""
+        return "absolute" if task.loss == "huber" else "gaussian"
+
     def fit(self, train: DataFrame, task: Task) -> TreeModel:
         """Grow the trees one after another. A longer fit starts with the trees of a shorter one."""
-        loss = "absolute" if task.loss == "huber" else "squared"
+        loss = self.loss_on(task).replace("gaussian", "squared")
         return _fit_trees(self, GBTRegressor(maxIter=self.trees, stepSize=self.step_size, lossType=loss), train, task)
 
 

@@ -11,16 +11,19 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from duecast.functions.expressions import summarise
-from duecast.models.encoding import MAX_CATEGORIES, Encoding, require_few_categories
+from duecast.functions.expressions import literal, summarise
+from duecast.models.encoding import Encoding
 from duecast.models.fitted import LinearModel
 from duecast.models.task import Task
 
 # Directions in which standardised features vary less than this count as exact dependencies.
 _RANK_TOLERANCE = 1e-11
 
+# A variance below this fraction of the squared mean has lost too many digits in the sums.
+_CANCELLATION = 1e-5
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -30,37 +33,53 @@ class Moments:
         task: The regression that the sums were taken for.
         products: Per category (None without one), the weighted sums of all pairwise products of
             1, the predictors and the target, in that order.
-        low: Each predictor's least value.
-        high: Each predictor's greatest value.
+        pivots: What was subtracted from each predictor and from the target before summing.
+        low: The least value of each predictor and of the target.
+        high: Their greatest values.
         row_count: The number of rows summed.
     """
 
     task: Task
     products: dict[str | None, np.ndarray]
+    pivots: np.ndarray
     low: np.ndarray
     high: np.ndarray
     row_count: int
 
     @classmethod
     def by_group(cls, rows: DataFrame, task: Task, group: str) -> dict[Any, "Moments"]:
-        """The moments for each value of ``group``, an expression with few values such as the split."""
-        terms = ["1D", *task.predictors, task.target]
+        """The moments for each value of ``group``, an expression with few values such as the split.
+
+        If a column turns out to lie far from 0 for its spread, a second pass sums around the means.
+        """
+        parts = cls._around(np.zeros(len(task.predictors) + 1), rows, task, group)
+        if not parts:
+            return parts
+        whole = cls.pooled(parts.values())
+        total = sum(whole.products.values())
+        means, squares = total[0, 1:] / total[0, 0], np.diag(total)[1:] / total[0, 0]
+        cancelled = (whole.high > whole.low) & (squares - means**2 < _CANCELLATION * means**2)
+        return cls._around(means, rows, task, group) if cancelled.any() else parts
+
+    @classmethod
+    def _around(cls, pivots: np.ndarray, rows: DataFrame, task: Task, group: str) -> dict[Any, "Moments"]:
+        columns = [*task.predictors, task.target]
+        terms = ["1D", *(f"({name} - {literal(pivot)})" if pivot else name for name, pivot in zip(columns, pivots))]
         upper = np.triu_indices(len(terms))
         sums = summarise(
             rows,
             [f"{group} AS part", f"{task.category or 'string(NULL)'} AS category"],
             products=_array(f"sum({task.weight} * {terms[i]} * {terms[j]})" for i, j in zip(*upper)),
-            low=_array(f"min(double({name}))" for name in task.predictors),
-            high=_array(f"max(double({name}))" for name in task.predictors),
+            low=_array(f"min(double({name}))" for name in columns),
+            high=_array(f"max(double({name}))" for name in columns),
             row_count="count(*)",
-        ).take(MAX_CATEGORIES + 1)
-        require_few_categories(len(sums), task.category)
+        )
         parts = defaultdict(list)
-        for row in sums:
+        for row in _collect_if_few_categories(sums, task):
             products = np.zeros((len(terms), len(terms)))
             products[upper] = products.T[upper] = row["products"]
             ranges = np.array(row["low"]), np.array(row["high"])
-            parts[row["part"]].append(cls(task, {row["category"]: products}, *ranges, row["row_count"]))
+            parts[row["part"]].append(cls(task, {row["category"]: products}, pivots, *ranges, row["row_count"]))
         return {part: cls.pooled(moments) for part, moments in parts.items()}
 
     @classmethod
@@ -77,7 +96,7 @@ class Moments:
             for category, sums in part.products.items():
                 products[category] = products.get(category, 0) + sums
         low, high = np.min([part.low for part in parts], axis=0), np.max([part.high for part in parts], axis=0)
-        return cls(parts[0].task, products, low, high, sum(part.row_count for part in parts))
+        return cls(parts[0].task, products, parts[0].pivots, low, high, sum(part.row_count for part in parts))
 
     def fit(self, penalty: float = 0.0) -> LinearModel:
         """Minimise the mean squared error plus ``penalty`` times the squared standardised coefficients.
@@ -100,18 +119,24 @@ class Moments:
         return LinearModel(
             self.task.target,
             Encoding(tuple(self.task.predictors), self.task.category, tuple(categories)),
-            intercept=float(solution[0] - slopes @ means),
+            intercept=float(solution[0] + self.pivots[-1] - slopes @ (means + self.pivots[:-1])),
             coefficients=(*slopes.tolist(), *effects.tolist(), *constant),
             spreads=(*spreads.tolist(), *np.sqrt(variances).tolist(), *constant),
         )
 
+    def mean_target(self) -> float:
+        """The weighted mean of the target."""
+        total = sum(self.products.values())
+        return float(total[0, -1] / total[0, 0] + self.pivots[-1])
+
     def mean_squared_error(self, model: LinearModel) -> float:
         """The weighted mean squared error, on these rows, of a model that :meth:`fit` returned."""
         size = len(self.task.predictors)
         effects = dict(zip(model.encoding.categories, model.coefficients[size:]))
+        slopes = np.array([*model.coefficients[:size], -1.0])
         squares = weight = 0.0
         for category, products in self.products.items():
-            residual = np.array([model.intercept + effects.get(category, 0.0), *model.coefficients[:size], -1.0])
+            residual = np.array([model.intercept + slopes @ self.pivots + effects.get(category, 0.0), *slopes])
             squares += residual @ products @ residual
             weight += products[0, 0]
         return max(float(squares / weight), 0.0)
@@ -132,12 +157,20 @@ class Moments:
         weight = total[0, 0]
         means = total[0, 1:-1] / weight
         variances = np.maximum(np.diag(total)[1:-1] / weight - means**2, 0)
-        spreads = np.where(self.high > self.low, np.sqrt(variances), 0)
+        spreads = np.where((self.high > self.low)[:-1], np.sqrt(variances), 0)
         transform = np.diag([1.0, *_reciprocal(spreads), 1.0])
         transform[1:-1, 0] = -means * _reciprocal(spreads)
         return means, spreads, {key: transform @ sums @ transform.T / weight for key, sums in self.products.items()}
 
 
+def _collect_if_few_categories(sums: DataFrame, task: Task) -> list[Row]:
+    if task.category is None:
+        return sums.collect()
+    categories = summarise(sums, ["category"], parts="collect_list(struct(*))").take(task.max_categories + 2)
+    task.require_few_categories(sum(row["category"] is not None for row in categories))
+    return [part for row in categories for part in row["parts"]]
+
+
 def _array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 
 from duecast.functions.expressions import summarise
-from duecast.functions.numeric import weighted_mean
+from duecast.functions.numeric import weighted_mean, weighted_variance
 from duecast.models.task import Task
 
 METRICS = ("mae", "mse", "rmse", "r2", "rmsle")
@@ -20,7 +20,7 @@ def metric_expressions(prediction: str, task: Task) -> dict[str, str]:
     """
     target, weight = task.target, task.weight
     mse = weighted_mean(f"pow({prediction} - {target}, 2)", weight)
-    variance = f"({weighted_mean(f'pow({target}, 2)', weight)} - pow({weighted_mean(target, weight)}, 2))"
+    variance = weighted_variance(target, weight)
     msle = weighted_mean(f"pow(log1p({prediction}) - log1p({target}), 2)", weight)
     return {
         "mae": weighted_mean(f"abs({prediction} - {target})", weight),

@@ -6,12 +6,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from duecast.functions.expressions import derive, literal, summarise
+from duecast.errors import DataQualityError
+from duecast.functions.expressions import derive, literal, stack, summarise
 from duecast.models.cash_error import SHARE, cash_errors
 from duecast.models.fitted import LinearModel, Model, importance_table
 from duecast.models.metrics import Scores, figure, regression_metrics
 from duecast.models.scoring import ERROR_COLUMNS, score
-from duecast.models.selection import Search, run_search
+from duecast.models.selection import Leaderboard, Search, run_search
 from duecast.models.task import MONTH, RATE, Task
 from duecast.session import run_together
 from duecast.sources import schemas
@@ -38,11 +39,13 @@ class Registration:
 class Registry:
     """Versions are only ever added, and a version's row is written after all its artifacts.
 
-    A run that stops halfway therefore leaves nothing that scoring could pick.
+    A run that stops halfway therefore leaves nothing that scoring could pick. New versions are
+    numbered above those of the table ``earlier`` too, so that it can be copied in at any time.
     """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, earlier: DataFrame | None = None):
         self.location = location
+        self.earlier = small_table(location.spark, [], _COLUMNS) if earlier is None else earlier
         self.spark = location.spark
         self._table = Table(location / "versions")
 
@@ -50,10 +53,14 @@ class Registry:
         """Whether anything has been stored here."""
         return self._table.exists()
 
-    def start_from(self, versions: DataFrame) -> None:
-        """Make a registry that is still empty a copy of an existing table of versions."""
-        if not self.exists():
-            self._table.replace(self.versions().unionByName(versions, allowMissingColumns=True))
+    def copy_earlier(self) -> None:
+        """Add those ``earlier`` versions that the registry lacks."""
+        own = self.versions().where("model_path IS NOT NULL")
+        if clash := own.join(self.earlier, "version_id", "left_semi").first():
+            raise DataQualityError(f"version {clash['version_id']} names both a registered model and an earlier one")
+        absent = self.earlier.join(self.versions(), "version_id", "left_anti")
+        if not absent.isEmpty():
+            self._table.append(stack([small_table(self.spark, [], _COLUMNS), absent], fill=True))
 
     def versions(self) -> DataFrame:
         """One row per version. Model paths are stored relative to the registry, so it can be moved."""
@@ -65,25 +72,27 @@ class Registry:
         return self.versions().where(f"run_key = {literal(run_key)}")
 
     def artifact(self, version: Row, name: str) -> Table:
-        """A version's ``predictions`` or ``importances``."""
+        """A version's ``predictions``, ``importances``, or the ``candidates`` of its search."""
         return Table(Location(self.spark, version["model_path"]) / name)
 
     def train(self, training_set: DataFrame, task: Task, search: Search, run_key: str | None = None) -> Registration:
         """Search for a model, save it, measure it on every split, and add it as a new version."""
-        model = run_search(training_set, task, search).best_model()
-        highest = summarise(self.versions(), highest="max(version_id)").first()["highest"]
+        board = run_search(training_set, task, search)
+        model = board.best_model()
+        taken = stack(versions.select("version_id") for versions in (self.versions(), self.earlier))
+        highest = summarise(taken, highest="max(version_id)").first()["highest"]
         version_id = max(highest or 0, 0) + 1
         model_path = f"models/{version_id}-{uuid.uuid4().hex[:8]}"
         folder = self.location / model_path
         scores, _ = run_together(
-            self.spark, [lambda: _measure(model, task, training_set, folder), lambda: _save(model, folder)]
+            self.spark, [lambda: _measure(model, task, training_set, folder), lambda: _save(model, board, folder)]
         )
         version = {
             "version_id": version_id,
             "created_at": datetime.now(UTC).replace(tzinfo=None),
             "predictors": list(task.inputs),
             "response_column": task.target,
-            "response_distribution": task.loss,
+            "response_distribution": board.best_loss,
             "max_runtime_secs": search.budget_secs,
             "ml_sort_metric": search.metric,
             "nfolds": search.nfolds,
@@ -111,8 +120,9 @@ def read_versions(spark: SparkSession, data_dir: str, registry_dir: str | None =
     return registry.versions()
 
 
-def _save(model: Model, folder: Location) -> None:
+def _save(model: Model, board: Leaderboard, folder: Location) -> None:
     model.save(folder)
+    Table(folder / "candidates").replace(board.attempt_table())
     if importances := model.importances():
         Table(folder / "importances").replace(importance_table(folder.spark, importances))
 

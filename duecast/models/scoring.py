@@ -11,6 +11,7 @@ from duecast.models.cash_error import SHARE, cash_errors, predicted_month
 from duecast.models.encoding import Encoding
 from duecast.models.fitted import LinearModel, Model, load_model
 from duecast.models.task import MONTH, RATE
+from duecast.receivables.weighting import with_company_weights
 from duecast.sources.schemas import LINEAR_TERMS
 from duecast.storage.files import Location
 from duecast.storage.scratch import materialize
@@ -57,29 +58,38 @@ def score(rows: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
 def score_with_best(rows: DataFrame, versions: DataFrame, sort_column: str = DEFAULT_SORT_COLUMN) -> DataFrame:
     """:func:`score` with the best version, adding its ``version_id`` and the name of its ``target``.
 
-    All four columns are null if the registry has no candidate.
+    All four columns are null if the registry has no candidate. If the model reads company shares and
+    ``rows`` has none, they are taken among the rows of each forecast date.
     """
     version = best_versions(versions, [sort_column]).first()
     if version is None:
         unscored = {"prediction": "double", "predicted_month": "bigint", "version_id": "bigint", "target": "string"}
         return derive(rows, **{name: f"{kind}(NULL)" for name, kind in unscored.items()})
     model = model_of(rows.sparkSession, version)
+    if SHARE in model.inputs and SHARE not in rows.columns:
+        rows = with_company_weights(materialize(rows), "forecast_date")
     return derive(score(rows, model), version_id=f"bigint({version['version_id']})", target=literal(model.target))
 
 
 def rescore_versions(labelled: DataFrame, versions: DataFrame, per_pass: int = VERSIONS_PER_PASS) -> DataFrame:
-    """One row per version with coefficients: its recorded cash error and its error on ``labelled``.
+    """One row per version with a model: its recorded cash error and its error on ``labelled``.
 
-    Invoices are read once and reduced to their distinct feature values. Only those are scored per
-    version, by about ``per_pass`` versions at a time.
+    For versions with coefficients, invoices are read once and reduced to their distinct feature
+    values. Only those are scored, by about ``per_pass`` versions at a time. Other saved models are
+    loaded and applied one after another.
     """
     cases = materialize(summarise(labelled, [*LINEAR_TERMS, MONTH], **{SHARE: f"sum({SHARE})"}, size="count(*)"))
     saved = versions.where("linear_model IS NOT NULL")
     passes = max(math.ceil(saved.count() / per_pass), 1)
-    forecasts = stack(
+    parts = [
         _forecast_cases(cases, saved.where(f"pmod(xxhash64(version_id), {passes}) = {part}") if passes > 1 else saved)
         for part in range(passes)
-    )
+    ]
+    if "model_path" in versions.columns:
+        in_files = versions.where("linear_model IS NULL AND model_path IS NOT NULL")
+        parts += [_forecast_with_files(labelled, version) for version in in_files.toLocalIterator()]
+        saved = stack([saved, in_files])
+    forecasts = stack(part.select("version_id", "predicted_month", MONTH, SHARE, "size") for part in parts)
     undated = summarise(forecasts.where("predicted_month IS NULL"), ["version_id"], undated_rows="sum(size)")
     measured = (
         saved.join(cash_errors(forecasts, ["version_id"], "predicted_month"), "version_id", "left")
@@ -95,6 +105,13 @@ def rescore_versions(labelled: DataFrame, versions: DataFrame, per_pass: int = V
     )
 
 
+def _forecast_with_files(labelled: DataFrame, version: Row) -> DataFrame:
+    """The totals are stored, so that only one model is in memory at a time."""
+    scored = score(labelled, model_of(labelled.sparkSession, version))
+    keys = [f"bigint({version['version_id']}) AS version_id", "predicted_month", MONTH]
+    return materialize(summarise(scored, keys, **{SHARE: f"sum({SHARE})"}, size="count(*)"))
+
+
 def _forecast_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
     coefficients = {f"of_{name}": f"coalesce({finite(f'linear_model.{name}')}, 0)" for name in _MODEL_FIELDS}
     model = struct_of(version_id="version_id", predicts_month=f"response_column <=> '{MONTH}'", **coefficients)

@@ -1,16 +1,18 @@
 """Choosing among learners: by held-out or cross-validated error, against the clock, and by blending."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive, stack
 from duecast.functions.sampling import draw_fold
-from duecast.models.fitted import BlendedModel, Model, predict_all
+from duecast.models.fitted import BlendedModel, Model, on_log_scale, predict_all
 from duecast.models.learners import Boosted, Forest, Learner, Linear
 from duecast.models.metrics import METRICS, Scores, badness, figure, score_predictions
 from duecast.models.task import Task
@@ -34,6 +36,9 @@ _LEADERBOARD_COLUMNS = (
     "position int, model_name string, family string, train_rows bigint, test_rows bigint, "
     "train_{metric} double, test_{metric} double"
 )
+_ATTEMPT_COLUMNS = "model_name string, family string, loss string, settings string, seconds double, cancelled boolean"
+
+_LAST_RESORT = Linear(loss="gaussian", label="least_squares")
 
 
 @dataclass(frozen=True)
@@ -45,17 +50,19 @@ class Search:
         exclude: Model families to leave out.
         nfolds: Rank by cross-validation on the train split with this many folds; 0 ranks on test.
         use_ensemble: Blend the best two candidates instead of keeping the best one.
-        budget_secs: When this time is spent, running fits are cancelled.
+        rank_blends: After each wave, blend the best of each family and rank that as a candidate too.
+        budget_secs: When this time is spent, running fits are cancelled. None sets no limit.
         tolerance: A wave must improve on the leader by more than this fraction for the next to run.
-        waves: The learners, in groups that are fitted side by side. The first always runs to its
-            end, so that there is a leader.
+        waves: The learners, in groups that are fitted side by side. Only the first wave's
+            least-squares fits, which take a single pass, are never cancelled.
     """
 
     metric: str = "mae"
     exclude: tuple[str, ...] = ()
     nfolds: int = 0
     use_ensemble: bool = False
-    budget_secs: int = 60
+    rank_blends: bool = False
+    budget_secs: int | None = None
     tolerance: float = 0.01
     waves: Waves = (CANDIDATES,)
 
@@ -64,6 +71,8 @@ class Search:
             raise ValueError(f"metric must be one of {', '.join(METRICS)}, not {self.metric!r}")
         if self.nfolds < 2 and self.nfolds != 0:
             raise ValueError("cross-validation needs at least 2 folds, or 0 to turn it off")
+        if self.rank_blends and self.nfolds:
+            raise ValueError("blends are weighted on the test split, so they can't be ranked by cross-validation")
         if not self.included_waves:
             raise ValueError("every model family is excluded")
 
@@ -79,20 +88,80 @@ class Entry:
     """A candidate fitted on the train split, with its metrics by split and the error that ranks it."""
 
     name: str
+    loss: str
     model: Model
     scores: Scores
     error: float
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """A candidate that was started, how long it ran, and its entry unless it was cancelled."""
+
+    learner: Learner
+    seconds: float
+    entry: Entry | None
+
+
+@dataclass(frozen=True)
+class Blend:
+    """A learner that combines fitted entries, with weights from ``rows`` rather than from the train split."""
+
+    bases: tuple[Entry, ...]
+    rows: DataFrame
+    family: ClassVar[str] = BlendedModel.family
+
+    def __repr__(self) -> str:
+        return f"Blend({', '.join(base.name for base in self.bases)})"
+
+    @property
+    def name(self) -> str:
+        """The family and the bases, as they appear in reports."""
+        return "ensemble_of_" + "_and_".join(sorted(base.name for base in self.bases))
+
+    def loss_on(self, task: Task) -> str:
+        """The loss that the weights minimise."""
+        return _blending_loss(task)
+
+    def fit(self, train: DataFrame, task: Task) -> BlendedModel:
+        """:func:`blend` the bases."""
+        return blend([base.model for base in self.bases], self.rows, task)
+
+
 @dataclass(frozen=True)
 class Leaderboard:
-    """The entries of a search from best to worst, and the condensed rows that it used."""
+    """All attempts of a search, and the condensed rows that it used."""
 
-    entries: Sequence[Entry]
+    attempts: Sequence[Attempt]
     rows: DataFrame
     task: Task
     search: Search
 
+    @property
+    def entries(self) -> list[Entry]:
+        """The finished candidates from best to worst."""
+        return _ranked(self.attempts)
+
+    @property
+    def best_loss(self) -> str:
+        """The loss that :meth:`best_model` really minimises."""
+        return _blending_loss(self.task) if self.search.use_ensemble else self.entries[0].loss
+
+    def attempt_table(self) -> DataFrame:
+        """One row per candidate that was started, with its settings and running time."""
+        records = (
+            {
+                "model_name": attempt.learner.name,
+                "family": attempt.learner.family,
+                "loss": attempt.learner.loss_on(self.task),
+                "settings": repr(attempt.learner),
+                "seconds": attempt.seconds,
+                "cancelled": attempt.entry is None,
+            }
+            for attempt in self.attempts
+        )
+        return small_table(self.rows.sparkSession, records, _ATTEMPT_COLUMNS)
+
     def best_model(self) -> Model:
         """The leader, or if the search asks for an ensemble, its blend with the runner-up."""
         leaders = [entry.model for entry in self.entries[:2]]
@@ -115,23 +184,29 @@ class Leaderboard:
 
 
 def run_search(training_set: DataFrame, task: Task, search: Search) -> Leaderboard:
-    """Fit and rank wave after wave, until they run out, the time does, or the leader stops improving."""
-    spark = training_set.sparkSession
-    rows = selection_rows(training_set, task, search.nfolds)
+    """Fit and rank wave after wave, until they run out, the time does, or the leader stops improving.
 
-    def attempts(wave: Sequence[Learner]) -> list[Callable[[], Entry]]:
-        return [partial(_enter, learner, rows, task, search) for learner in wave]
-
-    deadline = time.monotonic() + search.budget_secs
-    first, *later = search.included_waves
-    entries = run_together(spark, attempts(first))
-    for wave in later:
-        lowest = min(entry.error for entry in entries)
-        newcomers = run_within(spark, attempts(wave), deadline - time.monotonic())
-        entries += newcomers
-        if not any(entry.error < lowest - search.tolerance * abs(lowest) for entry in newcomers):
+    If the time runs out before anything has finished, a least-squares fit stands in as the leader.
+    """
+    rows = selection_rows(training_set, task, search.nfolds)
+    deadline = None if search.budget_secs is None else time.monotonic() + search.budget_secs
+    attempt = partial(_attempt_all, rows, task, search)
+    singles: list[Attempt] = []
+    blends: dict[str, list[Attempt]] = {}
+    for wave in search.included_waves:
+        before = _ranked(singles)
+        singles += attempt(wave, deadline, spare_least_squares=not singles)
+        after = _ranked(singles)
+        leaders = Blend(tuple({entry.model.family: entry for entry in reversed(after)}.values()), rows)
+        if search.rank_blends and len(leaders.bases) > 1 and leaders.name not in blends:
+            blends[leaders.name] = attempt([leaders], deadline)
+        if not after or before and not after[0].error < before[0].error - search.tolerance * abs(before[0].error):
             break
-    return Leaderboard(sorted(entries, key=lambda entry: (entry.error, entry.name)), rows, task, search)
+    if not _ranked(singles):
+        if _LAST_RESORT.family in search.exclude:
+            raise TimeoutError(f"no candidate finished within {search.budget_secs} seconds")
+        singles += attempt([_LAST_RESORT], None)
+    return Leaderboard([*singles, *chain.from_iterable(blends.values())], rows, task, search)
 
 
 def selection_rows(training_set: DataFrame, task: Task, nfolds: int = 0) -> DataFrame:
@@ -149,13 +224,54 @@ def fit_all(learners: Sequence[Learner], rows: DataFrame, task: Task) -> list[Mo
 
 
 def blend(bases: Sequence[Model], rows: DataFrame, task: Task) -> BlendedModel:
-    """Combine base models by least squares on the test split, or on train if test is empty."""
-    holdout = rows.where("split = 'test'")
+    """Combine base models on the test split, or on train if test is empty.
+
+    The weights are those of least squares, or for a Poisson task of a Poisson fit on the log scale.
+    """
+    holdout, loss = rows.where("split = 'test'"), _blending_loss(task)
     predicted, columns = predict_all(bases, _train(rows) if holdout.isEmpty() else holdout)
-    combiner = Linear().fit(predicted, replace(task, predictors=columns, category=None, loss="gaussian"))
+    scaled = on_log_scale(predicted, columns) if loss == "poisson" else predicted
+    combiner = Linear().fit(scaled, replace(task, predictors=columns, category=None, loss=loss))
     return BlendedModel(task.target, tuple(bases), combiner)
 
 
+def _blending_loss(task: Task) -> str:
+    return "poisson" if task.loss == "poisson" else "gaussian"
+
+
+def _ranked(attempts: Sequence[Attempt]) -> list[Entry]:
+    return sorted((attempt.entry for attempt in attempts if attempt.entry), key=lambda entry: (entry.error, entry.name))
+
+
+def _attempt_all(
+    rows: DataFrame,
+    task: Task,
+    search: Search,
+    learners: Sequence[Learner],
+    deadline: float | None,
+    spare_least_squares: bool = False,
+) -> list[Attempt]:
+    """Run learners side by side. After the deadline, only those that it doesn't bind are started."""
+    spark, started = rows.sparkSession, time.monotonic()
+
+    def timed(learner: Learner) -> Attempt:
+        entry = _enter(learner, rows, task, search)
+        return Attempt(learner, time.monotonic() - started, entry)
+
+    def is_spared(learner: Learner) -> bool:
+        return spare_least_squares and learner.family == Linear.family and learner.loss_on(task) == "gaussian"
+
+    if deadline is None:
+        return run_together(spark, (partial(timed, learner) for learner in learners))
+    bound = [learner for learner in learners if not is_spared(learner) and started < deadline]
+    hurried = partial(run_within, spark, [partial(timed, learner) for learner in bound], deadline - started)
+    unhurried = [partial(timed, learner) for learner in learners if is_spared(learner)]
+    in_time, *spared = run_together(spark, [hurried, *unhurried])
+    finished = {attempt.learner.name for attempt in in_time}
+    cancelled = (Attempt(learner, deadline - started, None) for learner in bound if learner.name not in finished)
+    return [*spared, *in_time, *cancelled]
+
+
 def _enter(learner: Learner, rows: DataFrame, task: Task, search: Search) -> Entry:
     def fit_and_score() -> tuple[Model, Scores]:
         fitted = learner.fit(_train(rows), task)
@@ -164,9 +280,11 @@ def _enter(learner: Learner, rows: DataFrame, task: Task, search: Search) -> Ent
     if search.nfolds:
         both = [fit_and_score, partial(_out_of_fold_scores, learner, _train(rows), task)]
         (model, scores), out_of_fold = run_together(rows.sparkSession, both)
-        return Entry(learner.name, model, scores, badness(out_of_fold, "train", search.metric))
-    model, scores = fit_and_score()
-    return Entry(learner.name, model, scores, badness(scores, "test", search.metric))
+        error = badness(out_of_fold, "train", search.metric)
+    else:
+        model, scores = fit_and_score()
+        error = badness(scores, "test", search.metric)
+    return Entry(learner.name, learner.loss_on(task), model, scores, error)
 
 
 def _out_of_fold_scores(learner: Learner, train: DataFrame, task: Task) -> Scores:

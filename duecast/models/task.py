@@ -1,17 +1,25 @@
 """What a model is asked to learn."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from duecast.errors import DataQualityError
 from duecast.functions.expressions import summarise
+from duecast.settings import DEFAULTS, Settings
 from duecast.storage.scratch import materialize
 
 RATE = "collected_per_month"
 MONTH = "month_collected"
 LOSSES = ("gaussian", "huber", "poisson")
 
+# What is known of an open invoice, and so may be a predictor: at day grain, and at month grain.
+_KNOWN = ("months_allowed", "months_open", "month_due", "due_per_month", "currency")
+_SIZES = ("amount_inv", "converted_amount_inv", "inv_pct_of_company_total")
+DAILY_FEATURES = (*_KNOWN, *_SIZES, "remaining_inv_pct")
+MONTHLY_FEATURES = (*_KNOWN, *_SIZES, "prior_remaining_inv_pct")
+
 
 @dataclass(frozen=True)
 class Task:
@@ -23,6 +31,7 @@ class Task:
         loss: ``gaussian`` for squared error, ``huber`` or ``poisson``.
         category: A text column whose values become indicator features, if any.
         weight: The column of row weights.
+        max_categories: The most values that ``category`` may have.
     """
 
     predictors: tuple[str, ...] = ("months_allowed", "months_open", "remaining_inv_pct", "due_per_month")
@@ -30,17 +39,34 @@ class Task:
     loss: str = "gaussian"
     category: str | None = None
     weight: str = "inv_company_weight"
+    max_categories: int = DEFAULTS.max_categories
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"loss must be one of {', '.join(LOSSES)}, not {self.loss!r}")
 
     @classmethod
-    def of(cls, predictors: Sequence[str], target: str, loss: str) -> "Task":
-        """The task for a list of training-set columns, in which ``currency`` is the only text."""
+    def of(cls, predictors: Sequence[str], target: str, loss: str, features: Sequence[str] = DAILY_FEATURES) -> "Task":
+        """The task for some of ``features``, of which ``currency`` is the only text.
+
+        Other columns are refused: a model that reads a label could never score an open invoice.
+        """
+        if unknown := [name for name in predictors if name not in features]:
+            raise ValueError(f"predictors must be among {', '.join(features)}, unlike {', '.join(unknown)}")
+        if target not in (RATE, MONTH):
+            raise ValueError(f"target must be {RATE} or {MONTH}, not {target!r}")
         numeric = tuple(name for name in predictors if name != "currency")
         return cls(numeric, target, loss, category="currency" if "currency" in predictors else None)
 
+    def under(self, settings: Settings) -> "Task":
+        """The same task with the limits of ``settings``."""
+        return replace(self, max_categories=settings.max_categories)
+
+    def require_few_categories(self, count: int) -> None:
+        """Stop if ``category`` has too many values."""
+        if count > self.max_categories:
+            raise DataQualityError(f"{self.category} has more values than max_categories = {self.max_categories}")
+
     @property
     def inputs(self) -> tuple[str, ...]:
         """All columns that a model of this task reads."""

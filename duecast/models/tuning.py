@@ -2,24 +2,31 @@
 
 import hashlib
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from duecast.functions.expressions import derive, stack
 from duecast.models.learners import Boosted, Forest, Linear
 from duecast.models.registry import Registry
 from duecast.models.scoring import DEFAULT_SORT_COLUMN, ERROR_COLUMNS
-from duecast.models.selection import Search, Waves
+from duecast.models.selection import THOROUGH_WAVES, Search, Waves
 from duecast.models.task import RATE_TASK, Task
 
 # The search space: with or without blending, these fold counts, and these budgets in seconds.
 FOLD_COUNTS = range(4, 8)
 BUDGETS_SECS = range(180, 421)
 
-# Every candidate is fitted once per fold, so trials try small ones. Trees must fit in the budget.
-TRIAL_WAVES: Waves = ((Linear(),), (Forest(), Boosted(trees=4, step_size=0.35)))
+# Every candidate is fitted once per fold, so a trial starts small, and goes on while that pays and time lasts.
+TRIAL_WAVES: Waves = ((Linear(),), (Forest(), Boosted(trees=4, step_size=0.35)), *THOROUGH_WAVES[1:])
+
+# MLlib's trees have no Poisson loss.
+POISSON_WAVES: Waves = ((Linear(), Linear(0.1)), (Linear(0.01), Linear(1.0)))
+
+# The order of trials from best to worst.
+_MERIT = f"{DEFAULT_SORT_COLUMN} NULLS LAST, test_r2 DESC NULLS LAST"
 
 
 class TrialSettings(NamedTuple):
@@ -58,18 +65,28 @@ class Study:
         """Train and register a model with settings that this study hasn't tried."""
         tried = self.registry.versions_of(self.key).selectExpr("use_ensemble", "nfolds", "max_runtime_secs")
         settings = propose([TrialSettings(*row) for row in tried.collect()])
-        self.registry.train(self.training_set, self.task, Search(**settings._asdict(), waves=TRIAL_WAVES), self.key)
+        waves = POISSON_WAVES if self.task.loss == "poisson" else TRIAL_WAVES
+        self.registry.train(self.training_set, self.task, Search(**settings._asdict(), waves=waves), self.key)
+
+    def size(self) -> int:
+        """The number of finished trials."""
+        return self.registry.versions_of(self.key).count()
 
     def trials(self) -> DataFrame:
-        """One row per trial. The best has the lowest test cash error, then the highest test r2."""
+        """One row per trial, with its number, target, loss, settings and errors."""
         train_rows = self.training_set.where("split = 'train'").count()
-        merit = f"{DEFAULT_SORT_COLUMN} NULLS LAST, test_metric.r2 DESC NULLS LAST, version_id"
         return self.registry.versions_of(self.key).selectExpr(
             "row_number() OVER (PARTITION BY run_key ORDER BY version_id) AS trial",
+            "response_column", "response_distribution",
             f"bigint({train_rows}) AS train_rows",
             "use_ensemble", "nfolds", "max_runtime_secs",
             *ERROR_COLUMNS.values(),
             "test_metric.r2 AS test_r2",
             "test_metric.mae AS test_mae",
-            f"row_number() OVER (PARTITION BY run_key ORDER BY {merit}) = 1 AS is_best",
-        ).orderBy("trial")
+        )
+
+
+def compare_trials(studies: Sequence[Study]) -> DataFrame:
+    """The trials of all studies. The one that ``is_best`` has the lowest test cash error, then the highest test r2."""
+    best = f"row_number() OVER (ORDER BY {_MERIT}, response_column, trial) = 1"
+    return derive(stack(study.trials() for study in studies), is_best=best).orderBy("trial", "response_column")

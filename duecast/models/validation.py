@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import derive, literal, rows_of, struct_of, summarise
+from duecast.functions.expressions import derive, literal, rows_of, stack, struct_of, summarise
 from duecast.functions.sampling import draw_fold
 from duecast.models.fitted import LinearModel, predict_all
 from duecast.models.least_squares import Moments
 from duecast.models.metrics import metric_expressions, regression_metrics
 from duecast.models.task import Task
 from duecast.sources.literals import small_table
+from duecast.storage.scratch import materialize
 
 PENALTIES = tuple(np.geomspace(10, 1e-5, 30).tolist())
 FOLD_METRICS = ("mae", "rmse", "r2", "rmsle")
@@ -35,15 +36,31 @@ def out_of_fold_predictions(train: DataFrame, task: Task, folds: int, name: str
 
     Folds follow from the invoice id alone. Zero folds turn cross-validation off and give no rows.
     """
-    if folds == 0:
-        return derive(train.where("false"), cv_fold="int(NULL)", **{name: "double(NULL)"})
-    if folds < 2:
-        raise ValueError("cross-validation needs at least 2 folds, or 0 to turn it off")
-    assigned = derive(train, cv_fold=draw_fold("invoice_id", folds))
-    parts = Moments.by_group(assigned, task, "cv_fold")
-    others = {fold: [parts[other] for other in sorted(parts) if other != fold] for fold in parts}
-    models = {fold: Moments.pooled(moments).fit() for fold, moments in others.items() if moments}
-    return _predict_by(assigned, "cv_fold", models, name)
+    assigned, others = _with_other_folds(train, task, folds)
+    return _predict_by(assigned, "cv_fold", {fold: moments.fit() for fold, moments in others.items()}, name)
+
+
+def cross_validation_metrics(train: DataFrame, task: Task, folds: int) -> DataFrame:
+    """The errors of :func:`out_of_fold_predictions` per fold, then their ``mean`` and ``sd`` over the folds.
+
+    The null deviance is that of predicting the other folds' mean label. Under two folds give no rows.
+    """
+    assigned, others = _with_other_folds(train, task, folds)
+    predicted = _predict_by(assigned, "cv_fold", {fold: moments.fit() for fold, moments in others.items()})
+    mean_label = _pick("cv_fold", {fold: literal(moments.mean_target()) for fold, moments in others.items()})
+    measures = metric_expressions("prediction", task) | {
+        "residual_deviance": f"sum({task.weight} * pow(prediction - {task.target}, 2))",
+        "null_deviance": f"sum({task.weight} * pow({mean_label} - {task.target}, 2))",
+    }
+    held_out = derive(predicted.where("prediction IS NOT NULL"), scope="concat('fold_', cv_fold)")
+    per_fold = materialize(summarise(held_out, ["scope"], row_count="count(*)", **measures))
+    overall = (
+        summarise(per_fold, [f"{literal(scope)} AS scope"], **{name: f"{function}({name})" for name in measures})
+        for scope, function in {"mean": "avg", "sd": "stddev_samp"}.items()
+    )
+    train_rows = summarise(per_fold, size="sum(row_count)").scalar()
+    report = stack([per_fold, *overall], fill=True).withColumn("train_rows", train_rows)
+    return report.select("scope", "train_rows", "row_count", *measures)
 
 
 def fold_metrics(predicted: DataFrame, task: Task, prediction: str = "prediction") -> DataFrame:
@@ -78,6 +95,18 @@ def walk_forward(training_set: DataFrame, task: Task, first_fold: int = 2) -> Da
     )
 
 
+def _with_other_folds(train: DataFrame, task: Task, folds: int) -> tuple[DataFrame, dict[int, Moments]]:
+    """The rows with their ``cv_fold``, and for each fold the moments of all the others."""
+    if folds == 0:
+        return derive(train.where("false"), cv_fold="int(NULL)"), {}
+    if folds < 2:
+        raise ValueError("cross-validation needs at least 2 folds, or 0 to turn it off")
+    assigned = derive(train, cv_fold=draw_fold("invoice_id", folds))
+    parts = Moments.by_group(assigned, task, "cv_fold")
+    others = {fold: [parts[other] for other in sorted(parts) if other != fold] for fold in parts}
+    return assigned, {fold: Moments.pooled(moments) for fold, moments in others.items() if moments}
+
+
 def _predict_by(rows: DataFrame, fold: str, models: Mapping[int, LinearModel], name: str = "prediction") -> DataFrame:
     """Score each row with the model of its fold; null for a fold without one."""
     predicted, columns = predict_all(list(models.values()), rows, "_fold")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import derive, is_in
 from duecast.operators.profile import brief_profile
@@ -42,6 +42,13 @@ class SplitStore:
         return derive(rows, **{name: f"string({name})" for name in rows.columns if name in ID_COLUMNS})
 
 
+def load_training_set(spark: SparkSession, data_dir: str, splits_dir: str | None, settings: Settings) -> DataFrame:
+    """The training set of a data folder: built anew, or given ``splits_dir``, stored there once for all jobs."""
+    if splits_dir is None:
+        return TrainingPlan.read(spark, data_dir, settings).training_set
+    return SplitStore(Output(spark, splits_dir), data_dir, settings).current()
+
+
 def split_profiles(training_set: DataFrame) -> DataFrame:
     """One row per split and column other than dates, to compare the splits for drift."""
     return brief_profile(_without_dates(training_set), ID_COLUMNS, by=["split"])

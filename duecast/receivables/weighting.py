@@ -12,15 +12,16 @@ from duecast.storage.scratch import materialize
 SPLITS = ("train", "test", "validation")
 
 
-def with_company_weights(rows: DataFrame) -> DataFrame:
-    """Make every company count the same, whatever its turnover.
+def with_company_weights(rows: DataFrame, *per: str) -> DataFrame:
+    """Make every company count the same, whatever its turnover, apart for each value of the columns ``per``.
 
     ``inv_pct_of_company_total`` sums to 1 per company, and ``inv_company_weight`` rescales it to
     sum to the number of rows. Totals are aggregated and joined back: a window by company would
     give the largest company's invoices to one task.
     """
-    totals = materialize(summarise(rows, ["company_id"], company_total="sum(converted_amount_inv)", size="count(*)"))
-    joined = join_lookup(rows, totals.drop("size"), ["company_id"])
+    keys = ["company_id", *per]
+    totals = materialize(summarise(rows, keys, company_total="sum(converted_amount_inv)", size="count(*)"))
+    joined = join_lookup(rows, totals.drop("size"), keys)
     return derive(
         joined.withColumn("mean_company_size", summarise(totals, mean="avg(size)").scalar()),
         inv_pct_of_company_total="try_divide(converted_amount_inv, company_total)",

@@ -23,6 +23,8 @@ class Settings:
         last_train_fold: Folds up to this one form the train split.
         last_test_fold: Later folds up to this one form the test split; the rest validate.
         payments_per_task: An invoice with more payments than this is spread over many tasks.
+        max_categories: A model refuses a text predictor with more values than this, since every
+            executor holds them all.
     """
 
     earliest_due_date: date = date(2011, 10, 1)
@@ -39,6 +41,7 @@ class Settings:
     last_train_fold: int = 3
     last_test_fold: int = 4
     payments_per_task: int = 100_000
+    max_categories: int = 100_000
 
 
 DEFAULTS = Settings()

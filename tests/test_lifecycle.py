@@ -2,13 +2,16 @@
 
 import shutil
 
+import numpy as np
 import pytest
 
-from duecast.jobs import forecasting, lifecycle
+from duecast.errors import DataQualityError
+from duecast.jobs import evaluation, forecasting, lifecycle, modelling
 from duecast.models import cash_error, tuning
 from duecast.models.registry import Registry, read_versions
-from duecast.models.scoring import best_versions, rescore_versions
-from duecast.models.task import MONTH, MONTH_TASK, RATE_TASK
+from duecast.models.scoring import best_versions, rescore_versions, score_with_best
+from duecast.models.task import MONTH, MONTH_TASK, RATE, RATE_TASK
+from duecast.plans.daily import DailyPlan
 from duecast.sources.inputs import read_table, scan_table
 from duecast.sources.literals import small_table
 from tests import numpy_models
@@ -125,6 +128,57 @@ def test_a_study_keeps_finished_trials_and_goes_on(spark, small_dir, output_dir,
     assert (location / "splits").child_names() == ["v000001"]
 
 
+def test_a_shared_registry_keeps_all_versions_and_all_can_be_used(spark, small_dir, output_dir, registry):
+    earlier = values(scan_table(spark, small_dir, "model_versions"), "version_id")
+    lifecycle.retrain_and_forecast(spark, small_dir, output_dir)
+    options = {"predictors": ["due_per_month", "inv_pct_of_company_total"], "exclude": ["linear", "boosted"]}
+    lifecycle.evaluate_model_version(spark, small_dir, output_dir, loss="huber", **options)
+    versions = by_key(registry.versions(), "version_id")
+    retrained, forest = max(earlier) + 1, max(earlier) + 2
+    assert sorted(versions) == [*earlier, retrained, forest]
+    assert (versions[forest]["algo"], versions[forest]["response_distribution"]) == ("forest", "gaussian")
+
+    features = DailyPlan.read(spark, small_dir).open_features()
+    scored = score_with_best(features, registry.versions().where(f"version_id = {forest}")).toPandas()
+    assert scored.prediction.count() == features.count()
+    assert scored.groupby("company_id").inv_pct_of_company_total.sum().to_numpy() == pytest.approx(1)
+    folders = {"registry_dir": registry.location.path, "splits_dir": output_dir}
+    rescored = by_key(evaluation.rescore_model_versions(spark, small_dir, **folders), "version_id")
+    for version_id in (retrained, forest):
+        assert rescored[version_id]["current_error"] == pytest.approx(versions[version_id]["monthly_mape_test"])
+
+    with pytest.raises(DataQualityError, match=f"version {forest} names both"):
+        Registry(registry.location, table(spark, "model_versions", [version(forest, 0.1)])).copy_earlier()
+
+
+@pytest.mark.parametrize("predictor", ["month_collected", "final_remaining_inv_pct", "inv_company_weight"])
+def test_what_is_unknown_of_an_open_invoice_is_refused_as_a_predictor(spark, empty_dir, predictor):
+    with pytest.raises(ValueError, match=f"unlike {predictor}"):
+        lifecycle.evaluate_model_version(spark, empty_dir, predictors=["due_per_month", predictor])
+
+
+def test_both_targets_are_tuned_in_one_study(spark, odd_dir, output_dir, registry, stop_at_commit):
+    with stop_at_commit("versions", after=1):
+        lifecycle.tune_forecast_target(spark, odd_dir, output_dir)
+    trials = by_key(lifecycle.tune_forecast_target(spark, odd_dir, output_dir), "response_column")
+    losses = {target: row["response_distribution"] for target, row in trials.items()}
+    assert losses == {RATE: "gaussian", MONTH: "poisson"}
+    best = min(trials.values(), key=lambda row: row["monthly_mape_test"])
+    assert [row for row in trials.values() if row["is_best"]] == [best]
+
+    months = by_key(lifecycle.tune_model(spark, odd_dir, output_dir, target=MONTH), "trial")
+    assert months[1]["test_mae"] == trials[MONTH]["test_mae"]
+    assert {row["use_ensemble"] for row in months.values()} == {False, True}
+    test = split(defined_result(odd_dir, "training_set").to_pandas(), "test")
+    terms = dict(values(modelling.poisson_month_model(spark, odd_dir, splits_dir=output_dir), "term", "coefficient"))
+    plain = np.exp(terms["intercept"] + sum(terms[name] * test[name] for name in MONTH_TASK.predictors))
+    plain_mae = np.average(abs(plain - test[MONTH]), weights=test.inv_company_weight)
+    for saved in registry.versions().where(f"response_column = '{MONTH}'").collect():
+        assert min(values(registry.artifact(saved, "predictions").read(), "prediction")) > 0
+        assert saved["test_metric"]["mae"] <= 1.15 * plain_mae
+        assert saved["response_distribution"] == "poisson"
+
+
 def test_proposals_cover_every_choice_before_repeating_one():
     tried = []
     for _ in range(20):

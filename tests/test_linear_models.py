@@ -6,14 +6,19 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive
-from duecast.jobs import modelling
+from duecast.jobs import evaluation, modelling
 from duecast.models import validation
+from duecast.models.encoding import Encoding
 from duecast.models.learners import Linear
+from duecast.models.least_squares import Moments
+from duecast.models.metrics import regression_metrics
 from duecast.models.task import MONTH, MONTH_TASK, RATE, RATE_TASK, WIDE_TASK, Task
+from duecast.settings import Settings
 from duecast.storage.output import read_output
 from tests.numpy_models import WEIGHT, design, errors, least_squares, solve, split
-from tests.support import by_key, defined_result, records, values
+from tests.support import assert_same_rows, by_key, defined_result, records, values
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
@@ -119,6 +124,32 @@ def test_each_fold_is_predicted_from_the_others(spark, data_dir, training, outpu
     assert (summary["mean_value"], summary["std_value"]) == pytest.approx((np.mean(maes), np.std(maes, ddof=1)))
 
 
+def test_cross_validation_metrics(spark, data_dir):
+    predicted = modelling.cross_validate(spark, data_dir, folds=3).toPandas()
+    expected = {}
+    for fold, rows in predicted.groupby("cv_fold"):
+        others, weight = predicted[predicted.cv_fold != fold], rows[WEIGHT].sum()
+        figures, constant = errors(rows, rows.predicted_rate), np.average(others[RATE], weights=others[WEIGHT])
+        null_mse = errors(rows, np.full(len(rows), constant))["mse"]
+        deviances = {"residual_deviance": figures["mse"] * weight, "null_deviance": null_mse * weight}
+        expected[f"fold_{fold}"] = figures | deviances
+    columns = {name: [figures[name] for figures in expected.values()] for name in expected["fold_1"]}
+    expected["mean"] = {name: np.mean(column) for name, column in columns.items()}
+    expected["sd"] = {name: np.std(column, ddof=1) for name, column in columns.items()}
+    sizes = {f"fold_{fold}": size for fold, size in predicted.cv_fold.value_counts().items()}
+    found = by_key(modelling.cross_validation_metrics(spark, data_dir, folds=3), "scope")
+    assert found.keys() == expected.keys()
+    for scope, row in found.items():
+        assert (row["train_rows"], row["row_count"]) == (len(predicted), sizes.get(scope))
+        assert {name: row[name] for name in columns} == pytest.approx(expected[scope])
+
+
+def test_jobs_share_stored_splits(spark, odd_dir, output_dir, location):
+    for job in (modelling.least_squares_rate_model, evaluation.forecast_error):
+        assert_same_rows(job(spark, odd_dir, splits_dir=output_dir).toArrow(), job(spark, odd_dir).toArrow())
+    assert (location / "splits").child_names() == ["v000001"]
+
+
 def test_walk_forward_fits_on_earlier_folds_only(spark, data_dir, training):
     found = by_key(modelling.walk_forward_validation(spark, data_dir), "forecast_date_fold")
     assert set(found) == {fold for fold in training.forecast_date_fold if fold >= 2}
@@ -158,6 +189,27 @@ def test_huber_loss_resists_outliers(line):
     assert Linear().fit(rows, replace(task, loss="gaussian")).intercept > 10
 
 
+def test_columns_far_from_zero_lose_no_precision(spark):
+    rows = spark.range(10).selectExpr("1e9 + id AS x", "1e7 + id / 10 AS y", "1D + id % 3 AS w")
+    task = Task(("x",), "y", weight="w")
+    moments = Moments.of(rows, task)
+    assert moments.fit().terms == pytest.approx({"intercept": -9e7, "x": 0.1}, rel=1e-7)
+    assert moments.mean_squared_error(moments.fit()) == pytest.approx(0, abs=1e-12)
+    halfway = derive(rows, prediction=f"(y + {moments.mean_target()!r}D) / 2")
+    assert regression_metrics(halfway, [], task).first()["r2"] == pytest.approx(0.75)
+
+
+def test_the_category_limit_is_a_setting_that_counts_categories(spark, line, odd_dir):
+    rows = derive(line, kind="string(nullif(invoice_id % 5, 0))", part="invoice_id % 3")
+    task = Task(("x",), "y", category="kind", weight="w", max_categories=4)
+    assert len(Moments.by_group(rows, task, "part")) == 3 and len(Encoding.learn(rows, task).categories) == 4
+    for fit in (Moments.of, Encoding.learn):
+        with pytest.raises(DataQualityError, match="max_categories = 3"):
+            fit(rows, replace(task, max_categories=3))
+    with pytest.raises(DataQualityError, match="currency"):
+        modelling.ridge_path(spark, odd_dir, settings=Settings(max_categories=1))
+
+
 def test_zero_folds_turn_cross_validation_off(line):
     task = Task(("x",), "y", weight="w")
     assert validation.out_of_fold_predictions(line, task, 0).count() == 0
@@ -172,6 +224,8 @@ def test_zero_folds_turn_cross_validation_off(line):
         modelling.poisson_month_model,
         modelling.feature_importance,
         modelling.cross_validate,
+        modelling.cross_validation_metrics,
+        modelling.monthly_model_search,
         modelling.walk_forward_validation,
     ],
 )

@@ -9,11 +9,13 @@ from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive
 from duecast.jobs import modelling
 from duecast.models import selection
+from duecast.models.challenge import fit_challenger
 from duecast.models.early_stopping import boosting_history, stopping_point
 from duecast.models.fitted import load_published
 from duecast.models.learners import Boosted, Forest, Linear
 from duecast.models.selection import Search
-from duecast.models.task import RATE, RATE_TASK, Task
+from duecast.models.task import MONTH, RATE, RATE_TASK, Task
+from duecast.models.tuning import TRIAL_WAVES
 from duecast.session import run_within
 from duecast.storage.output import Output, read_output
 from tests.numpy_models import WEIGHT, cash_error, decode, errors, least_squares, solve, split
@@ -107,6 +109,41 @@ def test_timed_search_keeps_its_best_model(spark, odd_dir, output_dir):
     assert errors(test, test.prediction)["mae"] == pytest.approx(board.test_mae.min())
 
 
+def test_searches_take_predictors_target_and_loss(spark, odd_dir, output_dir):
+    options = {"predictors": ["month_due", "currency"], "target": MONTH, "loss": "poisson"}
+    for job in (modelling.model_leaderboard, modelling.timed_model_search):
+        job(spark, odd_dir, output_dir, splits_dir=output_dir, exclude=["forest", "boosted"], **options)
+        model = load_published(Output(spark, output_dir).table("model"))
+        assert (model.inputs, model.target, model.log_link) == ({"month_due", "currency"}, MONTH, True)
+
+
+def test_the_monthly_study_ranks_four_families_and_keeps_the_leader(spark, small_dir, output_dir):
+    board = modelling.monthly_model_search(spark, small_dir, output_dir, budget_secs=1000, tolerance=1.0).toPandas()
+    assert set(board.family) == {"linear", "forest", "boosted", "ensemble"} and board.model_name.is_unique
+    assert list(board.position) == list(range(1, len(board) + 1)) and board.blend_mae.is_monotonic_increasing
+    assert values(read_output(spark, output_dir, "candidates"), "model_name") == sorted(board.model_name)
+    leader, written = board.iloc[0], read_output(spark, output_dir, "predictions").toPandas()
+    for part, name in {"train": "train", "blend": "test", "valid": "validation"}.items():
+        rows = split(written, name)
+        expected = errors(rows, rows.predicted_rate)
+        assert (leader[f"{part}_rows"], leader[f"{part}_mae"]) == (len(rows), pytest.approx(expected["mae"]))
+    assert leader.valid_r2 == pytest.approx(expected["r2"])
+    assert leader.model_error == pytest.approx(cash_error(rows, decode(rows.predicted_rate), rows.actual_month, True))
+    (benchmark,) = defined_result(small_dir, "due_date_benchmark").to_pylist()
+    assert board.benchmark_error.unique() == pytest.approx([benchmark["benchmark_error"]])
+    buckets = read_output(spark, output_dir, "cash_buckets").toPandas().dropna()
+    gaps = (buckets.actual_share - buckets.predicted_share).abs()
+    assert gaps.sum() / buckets.predicted_share.sum() == pytest.approx(leader.model_error)
+    unseen = derive(spark.createDataFrame(defined_result(small_dir, "monthly_model_inputs")), currency="'new'")
+    kept = load_published(Output(spark, output_dir).table("model"))
+    assert np.isfinite(values(kept.predict(unseen), "prediction")).all()
+
+
+def test_the_monthly_study_finishes_its_ridge_model_without_any_time(spark, odd_dir):
+    board = modelling.monthly_model_search(spark, odd_dir, budget_secs=0, loss="huber")
+    assert values(board, "model_name", "family", "loss") == [("ridge", "linear", "gaussian")]
+
+
 CURVE_TASK = Task(("x",), "y", category="kind", weight="w")
 
 
@@ -136,6 +173,13 @@ def test_trees_recover_a_planted_signal_and_accept_an_unseen_category(curve, cur
     assert np.isfinite(values(model.predict(derive(curve, kind="'unseen'")), "prediction")).all()
 
 
+def test_the_challenger_is_chosen_among_families_by_absolute_error(curve):
+    """A few huge test labels lie where the line predicts more, so squared error would favour the line."""
+    rows = derive(curve, y="if(split = 'test' AND x = 14, 1000, y)")
+    by_squares = selection.run_search(rows, CURVE_TASK, Search("mse", exclude=("boosted",))).best_model()
+    assert by_squares.family == "linear" != fit_challenger(rows, CURVE_TASK).family
+
+
 def test_validation_labels_never_reach_selection(curve, curve_rows):
     changed = selection.selection_rows(derive(curve, y="if(split = 'validation', -y, y)"), CURVE_TASK)
     assert values(changed, *changed.columns) == values(curve_rows, *changed.columns)
@@ -172,6 +216,26 @@ def test_search_stops_at_its_budget_or_when_it_stalls(curve):
     assert tried([1, 100, 0], budget_secs=1000) == 2
 
 
+class Endless(Forest):
+    """A learner that never finishes."""
+
+    def fit(self, train, task):
+        train.sparkSession.range(0, 10**15, numPartitions=1).selectExpr("max(xxhash64(id))").collect()
+
+
+@pytest.mark.parametrize(("wave", "leader"), [((Linear(), Endless()), "linear"), ((Endless(),), "least_squares")])
+def test_a_slow_learner_of_the_first_wave_is_cancelled_and_recorded(curve, wave, leader):
+    board = selection.run_search(curve, CURVE_TASK, Search(budget_secs=1, waves=(wave, (Linear(0.5),))))
+    assert [entry.name for entry in board.entries] == [leader]
+    assert values(board.attempt_table(), "model_name", "cancelled") == [(Endless().name, True), (leader, False)]
+
+
+def test_tuning_trials_go_on_to_larger_models_while_they_improve(curve):
+    search = Search(exclude=("boosted",), budget_secs=1000, tolerance=0.5, waves=TRIAL_WAVES)
+    tried = [attempt.learner for attempt in selection.run_search(curve, CURVE_TASK, search).attempts]
+    assert selection.THOROUGH_WAVES[1][1] in tried
+
+
 def test_work_that_overruns_its_time_is_cancelled(spark):
     endless = spark.range(0, 10**15, numPartitions=1).selectExpr("max(xxhash64(id))").collect
     assert run_within(spark, [endless, lambda: "quick"], seconds=1) == ["quick"]
