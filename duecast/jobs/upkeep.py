@@ -11,10 +11,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import literal
+from duecast.models.registry import read_versions
 from duecast.settings import DEFAULTS, Settings
-from duecast.sources.inputs import fingerprint, list_input_files, read_table, stream_table
+from duecast.sources.inputs import fingerprint, list_input_files, read_files_since, read_table, stream_table
 from duecast.storage.output import Output
 from duecast.storage.scratch import scratch_scope
+from duecast.streaming.forecasts import OpenForecast, merged_changes
 from duecast.streaming.invoices import OpenReceivables
 from duecast.streaming.payments import InvoiceBalances, MonthlyCash, PaymentScreening
 from duecast.streaming.stores import InvoiceStore, LedgerStore
@@ -42,10 +44,12 @@ def incremental_ledger(
     """Bring a stored ledger up to date delivery by delivery, and return it.
 
     The ledger starts from the payments received before the first of ``delivery_starts``. Each of
-    those days begins a delivery that runs to the next. The last delivery takes all later payments,
-    and the invoice updates. It is named after the input files, so it is applied again when they change.
+    those days begins a delivery that runs to the next. The last delivery takes the invoice updates
+    and every payment that isn't stored yet, whenever it was received. A later run has a last delivery
+    of its own if the input files have changed, and reads only the new files of payments for it.
     """
-    store = LedgerStore(Output(spark, output_dir).location / "current_ledger", settings)
+    output = Output(spark, output_dir)
+    store, files_taken = LedgerStore(output.location / "current_ledger", settings), output.table("ledger_files")
     payments = read_table(spark, data_dir, "invoice_payments")
     starts = sorted(delivery_starts)
     store.start_from(
@@ -55,9 +59,12 @@ def incremental_ledger(
     for start, end in pairwise(starts):
         received = payments.where(f"received_at >= {literal(start)} AND received_at < {literal(end)}")
         store.apply(f"{start} until {end}", received)
-    files = fingerprint(list_input_files(spark, data_dir, "invoice_payments", "invoice_updates"))
-    received = payments.where(f"received_at >= {literal(starts[-1])}")
-    store.apply(f"{starts[-1]} onwards, files {files}", received, read_table(spark, data_dir, "invoice_updates"))
+    files = list_input_files(spark, data_dir, "invoice_payments", "invoice_updates")
+    new_files = files.subtract(files_taken.read()) if files_taken.exists() else files
+    if not new_files.isEmpty():
+        received = read_files_since(spark, data_dir, "invoice_payments", new_files)
+        store.apply(f"rest of files {fingerprint(files)}", received, read_table(spark, data_dir, "invoice_updates"))
+        files_taken.replace(files)
     return store.read()
 
 
@@ -120,3 +127,22 @@ def stream_open_receivables(
     stream.start_from(read_table(spark, data_dir, "invoices"))
     stream.run(stream_table(spark, data_dir, "invoice_updates", files_per_batch), interval)
     return stream.totals.read()
+
+
+def stream_open_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Keep the predicted collection month of every open invoice current as payments and changes arrive."""
+    location = Output(spark, output_dir).location / "open_forecast"
+    stream = OpenForecast(location, read_versions(spark, data_dir, registry_dir), settings)
+    stream.start_from(read_table(spark, data_dir, "invoices"))
+    sources = (stream_table(spark, data_dir, name, files_per_batch) for name in ("invoice_payments", "invoice_updates"))
+    stream.run(merged_changes(*sources), interval)
+    return stream.predictions.read()

@@ -17,6 +17,9 @@ FEATURE_COLUMNS = (
     "due_per_month",
 )
 
+# The dollars still to be paid on a row with features.
+REMAINING_USD = "converted_amount_inv * remaining_inv_pct"
+
 
 def step_before(day: str) -> str:
     """A history row's latest step strictly before ``day``, if any.

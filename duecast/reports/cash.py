@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import date_literal, derive, summarise
+from duecast.receivables.features import REMAINING_USD
 from duecast.receivables.monthly import PaymentCoverage
 
-_OPEN_DOLLARS = "sum(converted_amount_inv * remaining_inv_pct)"
+_OPEN_DOLLARS = f"sum({REMAINING_USD})"
 
 
 def cash_due_vs_paid(cash: DataFrame, history: DataFrame, coverage: PaymentCoverage) -> DataFrame:

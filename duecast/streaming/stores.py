@@ -11,7 +11,7 @@ from duecast.session import run_together
 from duecast.settings import DEFAULTS, Settings
 from duecast.storage.files import Location
 from duecast.storage.scratch import materialize, scratch_scope
-from duecast.storage.tables import KeyedTable, Table
+from duecast.storage.tables import KeyedTable, Notes, Table
 
 
 class InvoiceStore:
@@ -44,18 +44,48 @@ class InvoiceStore:
         self.table.merge(self.news_in(updates))
 
 
+class PaymentStore:
+    """Every payment once, with the number of the ``arrival`` that brought it. The starting rows have 0."""
+
+    def __init__(self, location: Location):
+        self.table = Table(location)
+
+    @property
+    def last_arrival(self) -> int:
+        """The number of the latest addition."""
+        return self.table.notes.get("arrival", 0)
+
+    def start_from(self, payments: DataFrame) -> None:
+        """Store the starting rows, unless that has been done."""
+        if not self.table.exists():
+            self.table.replace(derive(payments, arrival="0"))
+
+    def read(self, after_arrival: int = -1) -> DataFrame:
+        """The payments of all later arrivals."""
+        return self.table.read().where(f"arrival > {after_arrival}").drop("arrival")
+
+    def add(self, payments: DataFrame) -> None:
+        """Store those payments whose ``payment_seq`` is new."""
+        known = prefilter(self.read().select("payment_seq"), payments.select("payment_seq"))
+        fresh = payments.join(known, "payment_seq", "left_anti").dropDuplicates(["payment_seq"])
+        arrival = self.last_arrival + 1
+        self.table.append(derive(fresh, arrival=str(arrival)), notes={"arrival": arrival})
+
+
 class LedgerStore:
     """A payment ledger that a delivery updates by recomputing only the invoices that it touches.
 
-    The horizon isn't stored with the rows but applied on reading. Otherwise every delivery that
-    moves it would have to rewrite all open and unpaid invoices.
+    It holds the invoices that meet the condition ``scope``. The horizon isn't stored with the rows
+    but applied on reading. Otherwise every delivery that moves it would have to rewrite all open
+    and unpaid invoices.
     """
 
-    def __init__(self, location: Location, settings: Settings = DEFAULTS):
+    def __init__(self, location: Location, settings: Settings = DEFAULTS, scope: str = "true"):
         self.spark = location.spark
         self.settings = settings
+        self.scope = scope
         self.invoices = InvoiceStore(location / "invoices")
-        self.payments = Table(location / "payments")
+        self.payments = PaymentStore(location / "payments")
         self.history = KeyedTable(location / "history", ["invoice_id"])
 
     @property
@@ -65,49 +95,45 @@ class LedgerStore:
 
     def start_from(self, invoices: DataFrame, payments: DataFrame) -> None:
         """Store the starting invoices, payments and ledger, as far as that hasn't been done."""
-
-        def store_payments() -> None:
-            if not self.payments.exists():
-                self.payments.replace(payments)
-
-        def store_history() -> None:
-            if not self.history.exists():
-                self.history.replace(self._history_of(invoices, payments))
-
-        run_together(self.spark, [store_history, store_payments, lambda: self.invoices.start_from(invoices)])
+        steps = [lambda: self.payments.start_from(payments), lambda: self.invoices.start_from(invoices)]
+        run_together(self.spark, steps)
+        if not self.history.exists():
+            self.history.replace(self._history_of(self.invoices.read(), self.payments.read()))
 
     def apply(self, delivery: str, payments: DataFrame, invoice_updates: DataFrame | None = None) -> None:
-        """Merge a named delivery, unless it has been applied.
+        """:meth:`merge` a named delivery, unless it has been applied."""
+        if delivery not in self.deliveries:
+            self.merge(payments, invoice_updates, {"deliveries": [*self.deliveries, delivery]})
+
+    @scratch_scope()
+    def merge(self, payments: DataFrame, invoice_updates: DataFrame | None, notes: Notes) -> None:
+        """Take in payments and invoice changes. Those that are known already change nothing.
 
-        The ledger is committed last, together with the name. The steps before it can be repeated
-        safely, so a run that stopped among them just applies the delivery again.
+        The ledger is committed last, with the ``notes`` and the last arrival of payments that it
+        covers. So it also catches up with the payments that a stopped run stored.
         """
-        if delivery in self.deliveries:
-            return
-        named = [payments.selectExpr("invoice_id")]
-        steps = [lambda: self._add_payments(delivery, payments)]
+        steps = [lambda: self.payments.add(payments)]
         if invoice_updates is not None:
-            named.append(invoice_updates.selectExpr("id AS invoice_id"))
             steps.append(lambda: self.invoices.merge(invoice_updates))
         run_together(self.spark, steps)
-        with scratch_scope():
-            touched = materialize(stack(named).dropna().distinct())
-            invoices = self.invoices.lookup(touched.selectExpr("invoice_id AS id"))
-            paid = prefilter(self.payments.read(), touched).dropDuplicates(["payment_seq"])
-            notes = {"deliveries": [*self.deliveries, delivery]}
-            self.history.merge(self._history_of(invoices, materialize(paid)), replacing=touched, notes=notes)
+        named = [self.payments.read(self.history.notes.get("arrival", 0)).select("invoice_id")]
+        if invoice_updates is not None:
+            named.append(invoice_updates.selectExpr("id AS invoice_id"))
+        touched = materialize(stack(named).dropna().distinct())
+        invoices = self.invoices.lookup(touched.selectExpr("invoice_id AS id"))
+        history = self._history_of(invoices, materialize(prefilter(self.payments.read(), touched)))
+        notes = self.history.notes | notes | {"arrival": self.payments.last_arrival}
+        self.history.merge(history, replacing=touched, notes=notes)
+
+    def read_history(self) -> DataFrame:
+        """The payment history as of the last complete delivery, with its ``horizon``."""
+        history = self.history.read()
+        return history.withColumn("horizon", summarise(history, horizon="max(last_payment_date)").scalar())
 
     def read(self) -> DataFrame:
         """The ledger as of the last complete delivery."""
-        history = self.history.read()
-        horizon = summarise(history, horizon="max(last_payment_date)").scalar()
-        return ledger.ledger_rows(history.withColumn("horizon", horizon))
-
-    def _add_payments(self, delivery: str, payments: DataFrame) -> None:
-        added = self.payments.notes.get("deliveries", [])
-        if delivery not in added:
-            self.payments.append(payments, notes={"deliveries": [*added, delivery]})
+        return ledger.ledger_rows(self.read_history())
 
     def _history_of(self, invoices: DataFrame, payments: DataFrame) -> DataFrame:
         hot = hot_invoices(payments, self.settings)
-        return ledger.payment_history(clean_invoices(invoices, self.settings), payments, hot)
+        return ledger.payment_history(clean_invoices(invoices.where(self.scope), self.settings), payments, hot)

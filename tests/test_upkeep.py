@@ -1,6 +1,7 @@
 """Incremental and streaming tables end up as a batch run would, whatever the order, cuts and stops."""
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -20,6 +21,7 @@ from tests.support import (
     table,
     update,
     values,
+    version,
     write_tables,
 )
 
@@ -65,6 +67,60 @@ def test_the_ledger_does_not_depend_on_how_deliveries_are_cut(spark, odd_dir, ou
         assert_same_rows(found.toArrow(), defined_result(odd_dir, "incremental_ledger"))
 
 
+def test_new_files_count_whenever_their_payments_were_received(spark, tmp_path, output_dir, location, stop_at_commit):
+    def received(seq, month):
+        return payment(seq, seq % 3, 1.0, f"03-{seq:02d}", received_at=month and datetime(2021, month, 9))
+
+    def run(stored_payments):
+        found = upkeep.incremental_ledger(spark, data_dir, output_dir)
+        assert_same_rows(found.toArrow(), defined_result(data_dir, "payment_ledger"))
+        stored = LedgerStore(location / "current_ledger").payments.read()
+        assert values(stored, "payment_seq") == list(range(1, stored_payments + 1))
+
+    first = [received(1, 3), received(2, 4), received(3, 6)]
+    data_dir = write_tables(tmp_path / "data", invoices=map(invoice, range(3)), invoice_payments=first)
+    run(3)
+    add_file(data_dir, "invoice_payments", [received(4, None), received(5, 3), received(6, 4), received(7, 6)])
+    run(7)
+    add_file(data_dir, "invoice_payments", [received(8, None)])
+    with stop_at_commit("history"):
+        upkeep.incremental_ledger(spark, data_dir, output_dir)
+    add_file(data_dir, "invoice_payments", [received(9, 4)])
+    run(9)
+    folders = (location / "current_ledger" / "payments").child_names()
+    run(9)
+    assert (location / "current_ledger" / "payments").child_names() == folders
+
+
+@pytest.mark.parametrize("stopped_table", ["history", "predictions"])
+def test_the_open_forecast_survives_a_stop(spark, tmp_path, output_dir, stop_at_commit, stopped_table):
+    tables = odd_tables()
+    sources = ("invoice_payments", "invoice_updates")
+    streamed = {name: random.Random(7).sample(tables[name], len(tables[name])) for name in sources}
+    data_dir = write_tables(tmp_path / "data", **tables | {name: rows[0::2] for name, rows in streamed.items()})
+    with stop_at_commit(stopped_table, after=stopped_table == "history"):
+        upkeep.stream_open_forecast(spark, data_dir, output_dir)
+    for name, rows in streamed.items():
+        add_file(data_dir, name, rows[1::2])
+    found = upkeep.stream_open_forecast(spark, data_dir, output_dir).toArrow()
+    assert len(found) > 0
+    assert_same_rows(found, defined_result(data_dir, "stream_open_forecast"))
+
+
+def test_open_invoices_enter_leave_and_age(spark, tmp_path, output_dir):
+    def forecast():
+        found = upkeep.stream_open_forecast(spark, data_dir, output_dir)
+        return values(found, "invoice_id", "forecast_date", "months_open", "remaining_usd", "predicted_month")
+
+    books = {"invoices": [invoice(1, None), invoice(2, None)], "model_versions": [version(1, 0.1, intercept=0.5)]}
+    data_dir = write_tables(tmp_path / "data", **books)
+    assert forecast() == []
+    add_file(data_dir, "invoice_payments", [payment(1, 3, 25.0, "02-01"), payment(2, None, None, "03-10")])
+    assert forecast() == [(1, day("03-10"), 3, 100, 2), (2, day("03-10"), 3, 100, 2)]
+    add_file(data_dir, "invoice_updates", [update(2, 1), update(3, 2, None)])
+    assert forecast() == [(1, day("2021-06-02"), 13, 100, 2), (3, day("2021-06-02"), 13, 75, 2)]
+
+
 # Per streaming job: the table that it follows, and the table that it commits last.
 STREAMS = {
     "stream_payment_screening": ("invoice_payments", "quarantine"),
