@@ -1,15 +1,21 @@
 -- uses: monthly_model_inputs
+-- Fractions are added as integers, and the total is rounded once, on its way through text.
 SELECT customer_id, count(*) AS invoices,
     avg(months_allowed) AS mean_months_allowed,
     avg(amount_inv) AS mean_amount_inv,
-    avg(inv_pct_of_company_total) AS mean_inv_pct_of_company_total,
-    avg(prior_remaining_inv_pct) AS mean_prior_remaining_inv_pct,
-    avg(final_remaining_inv_pct) AS mean_final_remaining_inv_pct,
+    sum((inv_pct_of_company_total * 2 ** 62)::BIGINT)::VARCHAR::DOUBLE / 2 ** 62 / count(*)
+        AS mean_inv_pct_of_company_total,
+    sum((prior_remaining_inv_pct * 2 ** 62)::BIGINT)::VARCHAR::DOUBLE / 2 ** 62 / count(*)
+        AS mean_prior_remaining_inv_pct,
+    sum((final_remaining_inv_pct * 2 ** 62)::BIGINT)::VARCHAR::DOUBLE / 2 ** 62 / count(*)
+        AS mean_final_remaining_inv_pct,
     avg(months_open) AS mean_months_open,
     avg(month_due) AS mean_month_due,
-    avg(due_per_month) AS mean_due_per_month,
+    sum((due_per_month * 2 ** 62)::BIGINT)::VARCHAR::DOUBLE / 2 ** 62 / count(*)
+        AS mean_due_per_month,
     avg(months_to_final_state) AS mean_months_to_final_state,
-    avg(collected_per_month) AS mean_collected_per_month,
+    sum((collected_per_month * 2 ** 62)::BIGINT)::VARCHAR::DOUBLE / 2 ** 62 / count(*)
+        AS mean_collected_per_month,
     avg((collected_month IS NULL)::INT) AS share_uncollected
 FROM monthly_model_inputs
 GROUP BY customer_id

@@ -16,7 +16,7 @@ from duecast.functions.expressions import (
     summarise,
 )
 from duecast.functions.months import month_start
-from duecast.functions.numeric import zero_below
+from duecast.functions.numeric import steady_mean, zero_below
 from duecast.operators.histogram import histograms
 from duecast.operators.ordering import rank_descending
 from duecast.receivables.monthly import PaymentCoverage
@@ -33,6 +33,7 @@ _CUSTOMER_MEASURES = (
     "final_remaining_inv_pct", "months_open", "month_due", "due_per_month",
     "months_to_final_state", "collected_per_month",
 )
+_FRACTIONS = tuple(name for name in _CUSTOMER_MEASURES if "_pct" in name or name.endswith("_per_month"))
 
 
 def payment_behaviour(entries: DataFrame) -> DataFrame:
@@ -136,8 +137,11 @@ def currency_stats(labelled: DataFrame) -> DataFrame:
 
 
 def customer_averages(model_inputs: DataFrame) -> DataFrame:
-    """The mean of every numeric feature and outcome per customer."""
-    means = {f"mean_{name}": f"avg({name})" for name in _CUSTOMER_MEASURES}
+    """The mean of every numeric feature and outcome per customer.
+
+    Means of fractions often lie on the edge of a histogram's bin, so not even their last bit may vary.
+    """
+    means = {f"mean_{name}": steady_mean(name) if name in _FRACTIONS else f"avg({name})" for name in _CUSTOMER_MEASURES}
     return summarise(model_inputs, ["customer_id"], invoices="count(*)", **means, share_uncollected=_SHARE_UNCOLLECTED)
 
 
@@ -153,13 +157,8 @@ def customer_risk(
 
 
 def customer_histograms(model_inputs: DataFrame, bins: int = 50) -> DataFrame:
-    """How each customer average, and the risk of established customers, is distributed.
-
-    Many averages lie on a bin edge, where the order of their additions would decide the bin.
-    They are reduced to single precision so that the counts are the same on every run.
-    """
-    exact = customer_averages(model_inputs).drop("customer_id", "invoices")
-    averages = materialize(exact.selectExpr(*(f"float({name}) AS {name}" for name in exact.columns)))
+    """How each customer average, and the risk of established customers, is distributed."""
+    averages = materialize(customer_averages(model_inputs).drop("customer_id", "invoices"))
     established = _established_customers(model_inputs, ESTABLISHED_CUSTOMER_INVOICES, MAJOR_CURRENCIES)
     risks = materialize(
         established.selectExpr(
