@@ -9,14 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import date_literal, summarise
-from duecast.functions.months import month_start
+from duecast.functions.months import month_number, month_start
 from duecast.models.registry import read_versions
 from duecast.models.scoring import DEFAULT_SORT_COLUMN, best_versions, score_with_best
 from duecast.operators.rules import require_unique
 from duecast.plans.daily import DailyPlan
 from duecast.receivables import balances
+from duecast.receivables.features import REMAINING_USD, with_features
 from duecast.reports import cash
 from duecast.settings import DEFAULTS, Settings
+from duecast.storage.months import MonthlyTable
 from duecast.storage.output import Output
 from duecast.storage.scratch import scratch_scope
 
@@ -91,6 +93,36 @@ def rolling_cash_backtest(spark: SparkSession, data_dir: str, *, settings: Setti
     return balances.backtest_due_dates(balances.company_months(plan.history).where(f"month_start < {unfinished_month}"))
 
 
+@scratch_scope()
+def backfill_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    first_month: date = date.min,
+    last_month: date = date.max,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Score every invoice at the start of each month in which it was open, beside what then happened.
+
+    Replaces the given months of the :class:`MonthlyTable` ``forecast_history`` and returns them as stored.
+    """
+    first, history = first_month.replace(day=1), DailyPlan.read(spark, data_dir, settings).history
+    features = with_features(balances.open_months(history, first, last_month), settings).drop("steps")
+    scored = score_with_best(features, read_versions(spark, data_dir, registry_dir))
+    forecasts = scored.where("version_id IS NOT NULL").selectExpr(
+        "invoice_id", "forecast_date", "company_id",
+        "months_allowed", "months_open", "month_due", "due_per_month", "remaining_inv_pct",
+        f"{REMAINING_USD} AS remaining_usd",
+        "version_id", "prediction", "predicted_month",
+        f"{month_number('forecast_date', 'collected_date')} AS actual_month",
+    )
+    table = MonthlyTable(Output(spark, output_dir).location / "forecast_history", "forecast_date")
+    table.replace_months(forecasts, first, last_month)
+    return table.read().where(f"forecast_date BETWEEN {date_literal(first)} AND {date_literal(last_month)}")
+
+
 def _open_forecasts(spark: SparkSession, data_dir: str, registry_dir: str | None, settings: Settings) -> DataFrame:
     features = DailyPlan.read(spark, data_dir, settings).open_features()
     return score_with_best(features, read_versions(spark, data_dir, registry_dir)).where("version_id IS NOT NULL")

@@ -16,6 +16,6 @@ WITH ended AS (
     FROM open_months m JOIN payment_ledger USING (invoice_id)
     GROUP BY ALL
 )
-SELECT company_id, month_start, due_date, converted_amount_inv * (1 - opening) AS balance,
+SELECT invoice_id, company_id, month_start, due_date, converted_amount_inv * (1 - opening) AS balance,
     converted_amount_inv * (closing - opening) AS collected
 FROM levels

@@ -1,12 +1,17 @@
 """Open balances and collected cash in every past month, rebuilt from the payment history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import derive, summarise
+from duecast.functions.expressions import derive, literal, summarise
 from duecast.functions.months import month_start
 from duecast.functions.numeric import zero_below
 from duecast.receivables.ledger import FINAL_DATE_OPEN
 
+# The last month in which the invoice of a history row was open.
+_END_MONTH = month_start(f"least({FINAL_DATE_OPEN}, collected_date)")
+
 
 def invoice_balances(history: DataFrame) -> DataFrame:
     """The current level and remaining dollars of every invoice that has a payment."""
@@ -20,6 +25,16 @@ def invoice_balances(history: DataFrame) -> DataFrame:
     )
 
 
+def open_months(history: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
+    """Repeat each history row per month in which it was open, with that month's first day as ``forecast_date``.
+
+    Only the months from that of ``first`` to that of ``last`` are produced.
+    """
+    start, end = f"greatest(invoice_month, {month_start(literal(first))})", f"least({_END_MONTH}, {literal(last)})"
+    spanned = history.where(f"{_END_MONTH} IS NOT NULL AND {start} <= {end}")
+    return derive(spanned, forecast_date=f"explode(sequence({start}, {end}, INTERVAL 1 MONTH))")
+
+
 def company_months(history: DataFrame) -> DataFrame:
     """Per company and month with open invoices: balances at its start and cash collected in it.
 
@@ -67,7 +82,7 @@ def _balance_spans(history: DataFrame) -> DataFrame:
     invoices = history.selectExpr(
         "company_id", "converted_amount_inv", "invoice_month",
         f"{month_start('due_date')} AS due_month",
-        f"{month_start(f'least({FINAL_DATE_OPEN}, collected_date)')} AS end_month",
+        f"{_END_MONTH} AS end_month",
         f"filter(steps, (step, at) -> NOT {same_month}) AS month_ends",
     )
     spans = invoices.where("end_month IS NOT NULL").selectExpr(

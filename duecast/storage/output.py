@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.session import run_together
 from duecast.storage.files import Location
+from duecast.storage.months import MonthlyTable
 from duecast.storage.scratch import scratch_folder
 from duecast.storage.tables import Table
 
@@ -39,4 +40,5 @@ class Output:
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Read a table that a job wrote."""
-    return Output(spark, output_dir).table(name).read()
+    table = Output(spark, output_dir).table(name)
+    return (MonthlyTable(table.location, table.notes["by"]) if "months" in table.notes else table).read()
