@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import derive, stack, summarise
+from duecast.functions.expressions import derive, summarise
 from duecast.llm.corpus import parts_needed, stage, supply_workers
 from duecast.operators.joins import join_lookup
 
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while True:
         shares = parts_needed(links.count(), links_per_task)
         dealt = derive(links, share=f"pmod(xxhash64(doc_id, component_id), {shares})").groupBy("share")
-        stars = dealt.applyInArrow(lambda rows: as_stars(rows["doc_id"].to_numpy(), rows["component_id"].to_numpy()), LINKS)
+        stars = dealt.applyInArrow(_reduce_share, LINKS)
         if shares == 1:
             return stage(stars)
         links = stage(_small_star(stage(_large_star(stage(stars)))))
@@ -46,6 +46,10 @@ def as_stars(one_end: np.ndarray, other_end: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": ids[is_leaf], "component_id": ids[roots[is_leaf]]})
 
 
+def _reduce_share(links: pa.Table) -> pa.Table:
+    return as_stars(links["doc_id"].to_numpy(), links["component_id"].to_numpy())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     least = summarise(links, ["doc_id"], least="min(component_id)").toDF("component_id", "least")
@@ -64,5 +68,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _are_stars(links: DataFrame) -> bool:
-    ends = stack([links.selectExpr("doc_id AS id", "true AS leaf"), links.selectExpr("component_id AS id", "false AS leaf")])
+    ends = links.selectExpr("stack(2, doc_id, true, component_id, false) AS (id, leaf)")
     return summarise(ends, ["id"], tangled="bool_or(leaf) AND count(*) > 1").where("tangled").isEmpty()

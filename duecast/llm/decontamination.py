@@ -177,7 +177,8 @@ def _canonicalise(texts: pa.Array) -> tuple[Words, np.ndarray]:
     initials = pc.utf8_slice_codeunits(bare, 0, 2).dictionary_encode()
 
     def begins(pattern: str) -> np.ndarray:
-        return pc.match_substring_regex(initials.dictionary, pattern).take(initials.indices).to_numpy(zero_copy_only=False)
+        matching = pc.match_substring_regex(initials.dictionary, pattern)
+        return matching.take(initials.indices).to_numpy(zero_copy_only=False)
 
     is_number = begins(r"^[0-9]") | among(NUMBER_WORDS)
     is_unit = among([*UNITS, *(f"{unit}s" for unit in UNITS)])

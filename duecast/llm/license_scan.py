@@ -137,7 +137,8 @@ class _GatedRules:
 
     def matches(self, words: list[bytes]) -> Iterator[Detection]:
         """Every match, at every word, of the rules whose keyword is among the words."""
-        numbers = {number for keyword in self._keywords.intersection(words) for number in self._numbers_by_keyword[keyword]}
+        present = self._keywords.intersection(words)
+        numbers = {number for keyword in present for number in self._numbers_by_keyword[keyword]}
         text = b" ".join([b"", *words, b""]) if numbers else b""
         for number in sorted(numbers):
             rule, start, counted = self._rules[number], 0, 0

@@ -59,7 +59,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
         counts = summarise(parsed, ["template"], documents="count(DISTINCT doc_id)", first_id="min(doc_id)")
         recurring = join_lookup(parsed, stage(counts.where(f"documents >= {tree.min_documents}")), ["template"])
         dropped = recurring.where("doc_id != first_id") if keep_first else recurring
-        removals = scope.keep(summarise(dropped, ROW_KEY, removed="collect_set(line_no)", found="collect_set(template)"))
+        per_row = summarise(dropped, ROW_KEY, removed="collect_set(line_no)", found="collect_set(template)")
+        removals = scope.keep(per_row)
     return lined.without(removals, templates="coalesce(sort_array(found), array())")
 
 

@@ -26,7 +26,9 @@ K1, B = 1.2, 0.75
 # What a document weighs in a shard beyond its tokens. It bounds the documents of a shard.
 _DOCUMENT_WEIGHT = 64
 _SEQUENCE_BITS = 32
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, score double, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, score double, ids binary"
+)
 
 
 def pack_by_retrieval(

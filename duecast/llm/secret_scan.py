@@ -44,8 +44,10 @@ DICTIONARY = """
 
 _KNOWN_PREFIX = r"^(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k[-_]|npm_|hf_|eyJ|-----BEGIN)"
 _SECRET_WORDS = r"secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth"
-_HARMLESS_WORDS = r"\bsha\d*\b|md5|commit|checksum|digest|hash\b|etag|integrity|revision|version|uuid|[_\s]id\b|card|order"
+_HARMLESS_WORDS = r"\bsha\d*\b|md5|commit|checksum|digest|hash\b|etag|integrity|revision|uuid|[_\s]id\b|card|order"
 _PLACEHOLDER_WORDS = r"example|sample|dummy|fake|placeholder|changeme|your[_ -]|xxxx"
+_EXAMPLE_PATH = r"(?:^|[/_.-])(?:tests?|fixtures?|examples?|samples?|mocks?|docs?)(?:$|[/_.-])"
+_RUN_OF_ONE_CLASS = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 
 
 def _share(pattern: str, value: str = "candidate") -> str:
@@ -63,11 +65,11 @@ FEATURES = {
     "hex_share": _share("[0-9a-fA-F]"),
     "foreign_share": _share(r"[^\x00-\x7F]"),
     "separator_share": _share("[-_/.]"),
-    "class_transitions": "regexp_count(candidate, '[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+') / greatest(length(candidate), 1)",
+    "class_transitions": f"regexp_count(candidate, '{_RUN_OF_ONE_CLASS}') / greatest(length(candidate), 1)",
     "stalled_transitions": _share(r"(.)(?=\1)"),
     "dictionary_coverage": _share("|".join(sorted(DICTIONARY, key=len, reverse=True)), "lower(candidate)"),
     "known_prefix": f"candidate RLIKE {literal(_KNOWN_PREFIX)}",
-    "path_of_examples": _mentions("path", r"(?:^|[/_.-])(?:tests?|fixtures?|examples?|samples?|mocks?|docs?)(?:$|[/_.-])"),
+    "path_of_examples": _mentions("path", _EXAMPLE_PATH),
     "path_of_settings": _mentions("path", r"\.env|config|settings|secret|credential|deploy"),
     "path_generated": _mentions("path", r"[.-]lock|\.sum$|\.min\.|vendor/|node_modules/"),
     "secret_word_before": _mentions("right(before, 24)", _SECRET_WORDS),
@@ -159,7 +161,7 @@ def _with_features(findings: DataFrame) -> DataFrame:
 
 
 def _tree_as_sql(description: str) -> str:
-    """Rewrite MLlib's listing of a tree, in which each "If" line is followed by its "Else" line's twin branch."""
+    """Rewrite MLlib's listing of a tree, which gives each split, then its left branch, then its right one."""
     names = list(FEATURES)
     nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
 

@@ -122,14 +122,16 @@ class _Segments:
 
     def in_use(self, segments: np.ndarray) -> np.ndarray:
         """Which bytes of each ``text`` belong to the segment. The others are zero."""
-        return np.arange(segments["text"].shape[1], dtype=np.uint16) < segments["suffixes"][:, None] + self.min_bytes - 1
+        return np.arange(segments["text"].shape[1], dtype=np.uint16) < self._lengths(segments)[:, None]
+
+    def _lengths(self, segments: np.ndarray) -> np.ndarray:
+        return segments["suffixes"] + self.min_bytes - 1
 
     def fold_copies(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Part the segments of each text's earliest document from the later ones, which are lost."""
         if not len(segments):
             return segments, segments
-        lengths = segments["suffixes"] + self.min_bytes - 1
-        texts = binary_column(segments["text"][self.in_use(segments)], offsets_of(lengths))
+        texts = binary_column(segments["text"][self.in_use(segments)], offsets_of(self._lengths(segments)))
         later = _in_later_document(texts.dictionary_encode().indices.to_numpy(), segments["doc_id"])
         lost = segments[later]
         lost["lost"], lost["anchor"], lost["text"] = True, 0, 0
@@ -150,7 +152,7 @@ class _Segments:
     def match(self, segments: np.ndarray) -> np.ndarray:
         """Suffix-sort whole partitions, given in order of anchor. Returns the lost parts of segments."""
         data = segments["text"][self.in_use(segments)]
-        offsets = offsets_of(segments["suffixes"] + self.min_bytes - 1)
+        offsets = offsets_of(self._lengths(segments))
         order = suffix_arrays(data, np.diff(offsets[runs(segments["anchor"])[0]], append=len(data)))
         owners = np.full(len(data), -1)
         owners[ranges(offsets[:-1], segments["suffixes"])] = np.repeat(np.arange(len(segments)), segments["suffixes"])

@@ -39,7 +39,8 @@ class Words:
     def respelled(self, vocabulary: pa.Array) -> "Words":
         """Put other spellings in the place of the distinct words. Words that are now empty go."""
         empty = (pc.binary_length(vocabulary).to_numpy() == 0)[self.codes]
-        return Words(vocabulary, self.codes[~empty], self.offsets - np.searchsorted(np.flatnonzero(empty), self.offsets))
+        gone_before = np.searchsorted(np.flatnonzero(empty), self.offsets)
+        return Words(vocabulary, self.codes[~empty], self.offsets - gone_before)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word in order."""

@@ -28,7 +28,8 @@ def without_repeated_windows(texts, width):
     seen, result = {}, {}
     for doc_id in sorted(texts):
         words = words_of(texts[doc_id])
-        later = [at for at, window in enumerate(windows(words, width)) if seen.setdefault(window, (doc_id, at)) != (doc_id, at)]
+        earliest = [seen.setdefault(window, (doc_id, at)) for at, window in enumerate(windows(words, width))]
+        later = [at for at, place in enumerate(earliest) if place != (doc_id, at)]
         result[doc_id] = _cut(words, later, width)
     return result
 

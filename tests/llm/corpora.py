@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that operators use for their own columns. Every test table carries them as extra columns.
-CLASHING = "block start line line_no host removed share key kept n_words component_id score templates content_hash".split()
+CLASHING = "block start line line_no host removed share key kept n_words component_id score templates".split()
 
 ODD_TEXTS = [
     None,
@@ -33,7 +33,8 @@ ODD_TEXTS = [
 def prose(rng, words, vocabulary=400):
     """Invented words with a skewed frequency."""
     numbers = (int(vocabulary ** rng.random()) for _ in range(words))
-    return " ".join("".join("aeioubdklmnprst"[int(digit, 16) % 15] for digit in f"{n * 7919:x}")[: 2 + n % 6] for n in numbers)
+    spelling = str.maketrans("0123456789abcdef", "aeioubdklmnprsta")
+    return " ".join(f"{n * 7919:x}".translate(spelling)[: 2 + n % 6] for n in numbers)
 
 
 def edited(rng, text, edits):

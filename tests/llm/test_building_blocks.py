@@ -69,7 +69,8 @@ def test_merged_sketches_never_underestimate(sketch, most_overestimated):
     blocks = [scramble(rng.integers(0, 20_000, size).astype(np.uint64)) for size in (3000, 0, 2000)]
     blocks.append(np.repeat(blocks[0][:1], 70_000))
     sent = pa.concat_tables(sketch.sketch(number, keys) for number, keys in enumerate(blocks))
-    answers = pa.concat_tables(sketch.merge(part, addressed_to(sent, part)) for part in set(sent["receiver"].to_pylist()))
+    slices = set(sent["receiver"].to_pylist())
+    answers = pa.concat_tables(sketch.merge(part, addressed_to(sent, part)) for part in slices)
     estimates = np.concatenate([sketch.magnitudes(keys, addressed_to(answers, n)) for n, keys in enumerate(blocks)])
     counts = Counter(np.concatenate(blocks).tolist())
     exact = np.array([counts[key].bit_length() for key in np.concatenate(blocks).tolist()])

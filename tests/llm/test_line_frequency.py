@@ -58,7 +58,8 @@ def test_a_large_host_may_repeat_a_line_more_often(spark):
 def test_depleted_documents_are_rejected(spark):
     texts = {1: "abc def ghi", 2: "abc def ghi\nrst uvw xy", 3: "abc def ghi\njkl mno pqr"}
     found = by_id(apply_quality_rules(table_of(spark, texts), limits=LIMITS))
-    verdicts = [tuple(found[doc_id][name] for name in ("text", "removed_share", "depleted", "kept")) for doc_id in texts]
+    columns = ("text", "removed_share", "depleted", "kept")
+    verdicts = [tuple(found[doc_id][name] for name in columns) for doc_id in texts]
     assert verdicts == [("", 1.0, True, False), ("rst uvw xy", 9 / 17, True, False), ("jkl mno pqr", 0.5, False, True)]
 
 

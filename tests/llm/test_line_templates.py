@@ -75,7 +75,8 @@ def test_a_field_with_few_values_is_variable_too(spark):
 
 
 def test_the_first_document_may_keep_its_lines(spark):
-    found = cleaned(spark, {n: f"Share this with {name}\nOwn {name}" for n, name in enumerate(NAMES, 5)}, keep_first=True)
+    texts = {n: f"Share this with {name}\nOwn {name}" for n, name in enumerate(NAMES, 5)}
+    found = cleaned(spark, texts, keep_first=True)
     assert [found[n]["text"] for n in (5, 6, 7)] == ["Share this with ann\nOwn ann", "Own bo", "Own cy"]
 
 

@@ -15,7 +15,8 @@ from tests.llm.test_tokens import plain_ids
 
 
 def packed(spark, rows, window, partitions=3, **options):
-    pieces = pack_by_retrieval(table_of(spark, rows, partitions), tokenizer_file("word_bpe_49k.json"), 1, window, **options)
+    docs = table_of(spark, rows, partitions)
+    pieces = pack_by_retrieval(docs, tokenizer_file("word_bpe_49k.json"), 1, window, **options)
     return sorted(pieces.collect(), key=lambda piece: (piece["sequence_id"], piece["offset"]))
 
 

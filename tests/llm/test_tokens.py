@@ -31,7 +31,8 @@ def plain_ids(path, text, end_id):
 
 def assert_encodes_like_the_tokenizer(vocabulary, path, texts):
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
-    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == [plain_ids(path, t, 2) for t in texts]
+    found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+    assert found == [plain_ids(path, text, 2) for text in texts]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -70,7 +71,8 @@ def test_the_hash_function_refuses_repeated_keys():
 
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
-    texts, folder, path = mixed_corpus(seed=6), tmp_path_factory.mktemp("store") / "a b", tokenizer_file("byte_bpe_50k.json")
+    texts, path = mixed_corpus(seed=6), tokenizer_file("byte_bpe_50k.json")
+    folder = tmp_path_factory.mktemp("store") / "with a space"
     write_token_store(table_of(spark, with_odd_rows(texts)), str(folder), path, 2, shard_bytes=50_000, keys_per_part=2)
     expected = {doc_id: plain_ids(path, texts[doc_id], 2) for doc_id in sorted(texts)}
     return TokenStore.open(spark, str(folder)), folder, expected
@@ -102,7 +104,8 @@ def test_single_keys_are_found_and_absent_ones_refused(stored):
 def test_reading_some_keys(spark, stored):
     store, _, expected = stored
     some = list(expected)[::7]
-    found = by_id(store.read(spark, table_of(spark, [(doc_id, "") for doc_id in [*some, some[0], None, *range(9000, 9200)]])))
+    wanted = table_of(spark, [(doc_id, "") for doc_id in [*some, some[0], None, *range(9000, 9200)]])
+    found = by_id(store.read(spark, wanted))
     assert {doc_id: np.frombuffer(row["ids"], "<u4").tolist() for doc_id, row in found.items()} == {
         doc_id: expected[doc_id] for doc_id in some
     }
@@ -116,5 +119,6 @@ def test_a_folder_in_use_is_left_alone(spark, stored):
 @pytest.mark.parametrize("texts", [{}, {5: None}])
 def test_stores_of_no_text_and_with_wide_ids(spark, tmp_path, texts):
     store = write_token_store(table_of(spark, texts), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), end_id=70_000)
-    assert [tuple(row) for row in store.read(spark).collect()] == [(5, 0, 1, (70_000).to_bytes(4, "little"))] * len(texts)
+    found = [tuple(row) for row in store.read(spark).collect()]
+    assert found == [(5, 0, 1, (70_000).to_bytes(4, "little"))] * len(texts)
     assert store.get(6) is None
