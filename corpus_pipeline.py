@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrap(docs: DataFrame, *needed: str) -> DataFrame:
     """Tuck all columns, but for the text's content, into ``others``, where no operator's output can replace them."""
-    others = (F.lit(0).alias(name) if name == "text" else docs[number] for number, name in enumerate(docs.columns))
+    others = (F.lit("").alias(name) if name == "text" else docs[number] for number, name in enumerate(docs.columns))
     return docs.select("doc_id", "text", *needed, F.struct(*others).alias("others"))
 
 
