@@ -1,6 +1,6 @@
 """Several passes over a corpus whose texts are shuffled only once.
 
-Documents are dealt by id into blocks of a few megabytes. What a pass finds out about the windows
+Documents are dealt by id into blocks of some megabytes. What a pass finds out about the windows
 of a block, some hundred thousand small records, goes through Spark's shuffle as *parcels*: one
 compressed row per receiving group instead of one row per record. A later pass cogroups each block
 with the parcels addressed to it, and Spark reuses the shuffle of the texts.
@@ -9,6 +9,7 @@ A block's content and order depend on nothing but the documents, so a task that
 the loss of an executor gives the same parcels.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ from duecast.llm.corpus import DOC_ID, count_text_bytes, parts_needed, supply_wo
 
 PARCELS = "receiver long, sender long, payload binary"
 
+# Every block sends to about as many groups as there are blocks. Blocks of this multiple of the square
+# root of the corpus keep some thirty windows in a parcel: 14 MB at 1 TB of text, and 140 MB at 100 TB.
+_BLOCK_GROWTH = 14
+
 
 @dataclass(frozen=True)
 class Block:
@@ -49,11 +54,14 @@ class Blocks:
     text_bytes: int
 
     @classmethod
-    def deal(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> "Blocks":
-        """Hash ids to blocks, so that no source and no group of copies gathers in one of them."""
+    def deal(cls, docs: DataFrame, block_bytes: int | None = None) -> "Blocks":
+        """Hash ids to blocks, so that no source and no group of copies gathers in one of them.
+
+        A task's Python worker needs memory for some 30 times ``block_bytes``.
+        """
         supply_workers(docs.sparkSession)
         text_bytes = count_text_bytes(docs)
-        count = parts_needed(text_bytes, block_bytes)
+        count = parts_needed(text_bytes, block_bytes or max(BATCH_BYTES, _BLOCK_GROWTH * math.isqrt(text_bytes)))
         rows = texts_of(docs, f"pmod(xxhash64({DOC_ID}), {count}) AS block")
         return cls(rows.repartition("block"), count, text_bytes)
 

@@ -1,8 +1,9 @@
 """A count-min sketch that grows with the corpus, because no machine ever holds all of it.
 
-Each row of counters is cut into slices. A block's own sketch is sparse: the counters that it
-touches and what it adds to them. One task per slice merges these, and tells each block the merged
-values of its counters. The block then takes the minimum over the rows, which never underestimates.
+Each row of counters is cut into as many slices as there are blocks. A block's own sketch is sparse:
+the counters that it touches and what it adds to them. One task per slice merges these, and tells each
+block the merged values of its counters. The block then takes the minimum over the rows, which never
+underestimates.
 """
 
 from collections.abc import Callable
@@ -16,8 +17,6 @@ from duecast.llm.arrays import runs, scramble
 from duecast.llm.blocks import Block, Blocks, pack, receive, unpack
 from duecast.llm.corpus import parts_needed
 
-MAX_SLICE_COUNTERS = 1 << 22
-
 # A counter is named by its distance from the one before it in the same parcel.
 _INCREMENT = np.dtype([("gap", "<u4"), ("count", "<u4")])
 _MAGNITUDE = np.dtype("u1")
@@ -36,10 +35,10 @@ class CountMin:
     width: int
 
     @classmethod
-    def sized_for(cls, keys: float, depth: int = 2, counters_per_key: float = 8) -> "CountMin":
+    def sized_for(cls, blocks: Blocks, bytes_per_key: float, depth: int = 2, counters_per_key: float = 8) -> "CountMin":
         """A sketch in which about ``counters_per_key ** -depth`` of the single keys seem repeated."""
-        slices = parts_needed(keys * counters_per_key, MAX_SLICE_COUNTERS)
-        return cls(depth, slices, parts_needed(keys * counters_per_key, slices))
+        counters = blocks.text_bytes / bytes_per_key * counters_per_key
+        return cls(depth, blocks.count, parts_needed(counters, blocks.count))
 
     def count(self, blocks: Blocks, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Sketch the 64-bit keys of all blocks. Returns the parcels that :meth:`magnitudes` reads."""

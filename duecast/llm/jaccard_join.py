@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_hexdigest
 
 from duecast.functions.expressions import derive, stack, summarise
-from duecast.llm.arrays import BATCH_BYTES, offsets_of, runs, scramble, window_hashes
+from duecast.llm.arrays import offsets_of, runs, scramble, window_hashes
 from duecast.llm.blocks import Block, Blocks
 from duecast.llm.components import LINKS, as_stars, connected_components
 from duecast.llm.corpus import stage
@@ -47,7 +47,7 @@ def similarity_classes(
     *,
     orders: int = 3,
     tile_shingles: int = 400_000,
-    block_bytes: int = BATCH_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Group documents that are linked, directly or not, by a Jaccard similarity of ``threshold`` or more.
 
@@ -66,7 +66,7 @@ def similarity_classes(
         raise ValueError("give at least one word and one order, and a threshold above 0 and up to 1")
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(1_000_000), orders)
     blocks = Blocks.deal(docs, block_bytes)
-    sketch = CountMin.sized_for(blocks.text_bytes / BYTES_PER_WORD, depth=1)
+    sketch = CountMin.sized_for(blocks, BYTES_PER_WORD, depth=1)
     counts = sketch.count(blocks, lambda block: np.concatenate(join.shingle_sets(block)))
     with scratch_scope() as scope:
         profiles = stage(blocks.revisit(counts, partial(join.profile, sketch), _PROFILES))

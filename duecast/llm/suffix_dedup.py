@@ -22,7 +22,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from duecast.llm.arrays import (
-    BATCH_BYTES,
     SPANS_TYPE,
     binary_column,
     bounded_slices,
@@ -52,7 +51,7 @@ def remove_repeated_bytes(
     *,
     max_partition: int = 32,
     hot_anchor: int = 1 << 15,
-    block_bytes: int = BATCH_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every UTF-8 byte in a string of ``min_bytes`` bytes that a document with a smaller id holds.
 
@@ -72,7 +71,7 @@ def remove_repeated_bytes(
         raise ValueError("min_bytes must lie between 1 and 4096")
     blocks = Blocks.deal(docs, block_bytes)
     segments = _Segments(min_bytes)
-    sketch = CountMin.sized_for(2 * blocks.text_bytes / (segments.reach + 1))
+    sketch = CountMin.sized_for(blocks, bytes_per_key=(segments.reach + 1) / 2)
     counts = sketch.count(blocks, lambda block: segments.scan(*flat_bytes(block.texts))[0])
     suspects = blocks.revisit(counts, partial(_send_segments, segments, sketch, hot_anchor, blocks.count))
     losses = receive(suspects, partial(_find_losses, segments, max_partition))

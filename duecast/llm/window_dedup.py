@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from duecast.llm.arrays import BATCH_BYTES, SPANS_TYPE, covered, offsets_of, spans_of, window_hashes
+from duecast.llm.arrays import SPANS_TYPE, covered, offsets_of, spans_of, window_hashes
 from duecast.llm.blocks import Block, Blocks, pack, receive, unpack
 from duecast.llm.count_min import CountMin
 from duecast.llm.words import BYTES_PER_WORD, Words
@@ -23,7 +23,7 @@ _RESULT = f"doc_id long, n_words long, n_removed long, spans {SPANS_TYPE}, text
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 20, *, depth: int = 2, counters_per_key: float = 8, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, window: int = 20, *, depth: int = 2, counters_per_key: float = 8, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word in a run of ``window`` words that also starts earlier in the corpus.
 
@@ -42,7 +42,7 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("a window holds at least one word")
     blocks = Blocks.deal(docs, block_bytes)
-    sketch = CountMin.sized_for(blocks.text_bytes / BYTES_PER_WORD, depth, counters_per_key)
+    sketch = CountMin.sized_for(blocks, BYTES_PER_WORD, depth, counters_per_key)
     counts = sketch.count(blocks, lambda block: _window_keys(Words.split(block.texts), window))
     suspects = blocks.revisit(counts, partial(_send_suspects, window, sketch, blocks.count))
     return blocks.revisit(receive(suspects, _name_repeats), partial(_cut_repeats, window), _RESULT)
