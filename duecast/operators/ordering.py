@@ -20,7 +20,8 @@ _SLICE_COLUMNS = ("_slice", "_serial", "_first_serial", "_in_slice", "_before_sl
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in its group, from 1. ``order`` lists ascending expressions."""
-    sliced = _slice(rows, keys, order, weight="1")
+    ordered = _by_range(rows, keys, order).sortWithinPartitions(*map(F.expr, [*keys, *order]))
+    sliced = _slice(derive(ordered, _serial="monotonically_increasing_id()"), keys, "1", _first_serial="min(_serial)")
     return derive(sliced, **{name: "_before_slice + _serial - _first_serial + 1"}).drop(*_SLICE_COLUMNS)
 
 
@@ -36,8 +37,8 @@ def rank_descending(
     if fits_broadcast(ties, max_bytes):
         reached = f"sum(_ties) OVER ({_partition_by(keys)} ORDER BY {value} DESC)"
         return rows.join(F.broadcast(ties.selectExpr(*keys, value, f"{reached} - _ties + 1 AS {name}")), [*keys, value])
-    sliced = _slice(ties, keys, [f"-{value}"], "_ties")
-    ranks = sliced.selectExpr(*keys, value, f"{_weight_so_far(keys, '_ties')} - _ties + 1 AS {name}")
+    sliced = _slice(_by_range(ties, keys, [f"-{value}"]), keys, "_ties")
+    ranks = sliced.selectExpr(*keys, value, f"{_weight_so_far(keys, f'-{value}', '_ties')} - _ties + 1 AS {name}")
     return HotKeys.find(rows, [*keys, value]).join(rows, materialize(ranks))
 
 
@@ -56,27 +57,29 @@ def exact_quantiles(
         f"(ceil({at}) >= _before_slice AND floor({at}) < _before_slice + _in_slice)"
         for at in positions.values()
     )
-    wanted = _slice(counts, keys, [value], "_copies").where(holds_a_position)
-    located = derive(wanted, _reached=_weight_so_far(keys, "_copies"))
+    wanted = _slice(_by_range(counts, keys, [value]), keys, "_copies").where(holds_a_position)
+    located = derive(wanted, _reached=_weight_so_far(keys, value, "_copies"))
     return summarise(located, keys, **{name: _interpolate(value, at) for name, at in positions.items()})
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
-    """Label rows with their slice, a serial number in it, and the weight in it, before it and in all."""
-    sort_keys = [F.expr(key) for key in [*keys, *order]]
-    ranged = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+def _by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*map(F.expr, [*keys, *order]))
+
+
+def _slice(ranged: DataFrame, keys: Sequence[str], weight: str, **measures: str) -> DataFrame:
+    """Label rows with their slice, the weight in it, before it and in all, and its other ``measures``."""
     # Range bounds differ between evaluations, so the labels are stored before they are counted.
-    sliced = materialize(derive(ranged, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
+    sliced = materialize(derive(ranged, _slice="spark_partition_id()"))
     counts = derive(
-        summarise(sliced, [*keys, "_slice"], _in_slice=f"sum({weight})", _first_serial="min(_serial)"),
+        summarise(sliced, [*keys, "_slice"], _in_slice=f"sum({weight})", **measures),
         _before_slice=f"sum(_in_slice) OVER ({_partition_by(keys)} ORDER BY _slice) - _in_slice",
         _in_group=f"sum(_in_slice) OVER ({_partition_by(keys)})",
     )
     return sliced.join(F.broadcast(counts), [*keys, "_slice"])
 
 
-def _weight_so_far(keys: Sequence[str], weight: str) -> str:
-    window = f"{_partition_by([*keys, '_slice'])} ORDER BY _serial ROWS UNBOUNDED PRECEDING"
+def _weight_so_far(keys: Sequence[str], order: str, weight: str) -> str:
+    window = f"{_partition_by([*keys, '_slice'])} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     return f"_before_slice + sum({weight}) OVER ({window})"
 
 
