@@ -21,14 +21,17 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="duecast-"))
+        context.setCheckpointDir(_until_exit(Location(spark, tempfile.mkdtemp(prefix="duecast-"))).path)
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 
 def scratch_folder(spark: SparkSession) -> Location:
     """Make a new, empty folder that is removed when the application ends."""
-    folder = shared_folder(spark) / f"duecast-{uuid.uuid4().hex}"
+    return _until_exit(shared_folder(spark) / f"duecast-{uuid.uuid4().hex}")
+
+
+def _until_exit(folder: Location) -> Location:
     file_system, path = folder.resolve()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
