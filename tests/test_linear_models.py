@@ -10,6 +10,7 @@ from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive
 from duecast.jobs import evaluation, modelling
 from duecast.models import validation
+from duecast.models.challenge import RIDGE_PENALTY
 from duecast.models.encoding import Encoding
 from duecast.models.learners import Linear
 from duecast.models.least_squares import Moments
@@ -100,7 +101,7 @@ def test_ridge_path(spark, data_dir, training):
 
 
 def test_feature_importance(spark, data_dir, training):
-    names, solution, _ = ridge(training, modelling.IMPORTANCE_PENALTY)
+    names, solution, _ = ridge(training, RIDGE_PENALTY)
     found, sizes = by_key(modelling.feature_importance(spark, data_dir), "feature"), abs(solution)
     assert sorted(found) == sorted(names)
     divisors = {"relative_importance": 1, "scaled_importance": sizes.max(), "importance_share": sizes.sum()}
