@@ -12,6 +12,7 @@ enough links to span what it found.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -39,12 +40,16 @@ _PROFILES = "doc_id long, n_shingles long, digest string, probes array<long>, pr
 _DOCUMENT_WEIGHT = 250
 _SHINGLES_AT_ONCE = 2048
 
+# A meeting and two of its parts.
+_TileKey = tuple[pa.Scalar, ...]
+
 
 def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = False,
     orders: int = 3,
     tile_shingles: int = 400_000,
     block_bytes: int | None = None,
@@ -61,6 +66,8 @@ def similarity_classes(
 
     Returns:
         Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group.
+        With ``count_links`` also ``n_links``, the number of documents that it is directly linked with.
+        That takes verifying every candidate, and so time in the square of a group's distinct texts.
     """
     if shingle_words < 1 or orders < 1 or not 0 < threshold <= 1:
         raise ValueError("give at least one word and one order, and a threshold above 0 and up to 1")
@@ -71,15 +78,20 @@ def similarity_classes(
     with scratch_scope() as scope:
         profiles = stage(blocks.revisit(counts, partial(join.profile, sketch), _PROFILES))
         linkable = profiles.where("digest IS NOT NULL")
-        originals = stage(summarise(linkable, ["digest"], original="min(doc_id)"))
-        members = _bucket_members(linkable.join(originals.selectExpr("original AS doc_id"), "doc_id", "left_semi"))
-        compare = partial(_compare_in_tiles, join, linkable, tile_shingles)
-        found = connected_components(compare(_around_pivots(members)))
-        found = connected_components(stack([found, compare(_still_unconnected(members, found))]))
+        originals = stage(summarise(linkable, ["digest"], original="min(doc_id)", copies="count(*)"))
+        members = _bucket_members(linkable.join(originals.selectExpr("original AS doc_id", "copies"), "doc_id"))
+        compare = partial(_compare_in_tiles, linkable, tile_shingles)
+        found = connected_components(compare(_around_pivots(members), join.link, LINKS))
+        found = connected_components(stack([found, compare(_still_unconnected(members, found), join.link, LINKS)]))
         folded = join_lookup(profiles.select("doc_id", "n_shingles", "digest"), originals, ["digest"], "left")
         labelled = join_lookup(folded, found.toDF("original", "reached"), ["original"], "left")
-        classes = labelled.selectExpr("doc_id", "n_shingles", "coalesce(reached, original, doc_id) AS component_id")
-        return scope.keep(classes)
+        columns = ["doc_id", "n_shingles", "coalesce(reached, original, doc_id) AS component_id"]
+        if count_links:
+            tallies = compare(_whole_buckets(members), join.count, "original long, links long")
+            totals = stage(summarise(tallies, ["original"], links="sum(links)"))
+            labelled = join_lookup(labelled, totals, ["original"], "left")
+            columns.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+        return scope.keep(labelled.selectExpr(*columns))
 
 
 @dataclass(frozen=True)
@@ -132,40 +144,65 @@ class _Join:
         prefixes = candidates[np.argsort(ranks, kind="stable")[:, :length]]
         return xxh3_128_hexdigest(shingles), prefixes[0].view(np.int64), prefixes.tobytes(), shingles.tobytes()
 
-    def link(self, key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+    def link(self, key: _TileKey, tile: pa.Table) -> pa.Table:
         """Join the two sides of a tile, and span the links between the components known so far."""
-        left, right = (np.flatnonzero(tile["part"].to_numpy() == part.as_py()) for part in key[1:])
+        left, right = _sides(key, tile)
         components = tile["component_id"].to_numpy()
+        left, right = self._similar(tile, left, right, components[left, None] != components[right])
+        return as_stars(components[left], components[right])
+
+    def count(self, key: _TileKey, tile: pa.Table) -> pa.Table:
+        """Count the links in a tile of one bucket. A pair counts in the lowest of the buckets that it shares."""
+        left, right = _sides(key, tile)
+        doc_ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
+        buckets = (prefixes[0].view(np.int64) for prefixes in self._prefixes(tile))
+        lower = [own[own < key[0].as_py()] for own in buckets]
+        candidates = _overlaps(lower, left, right) == 0
+        left, right = self._similar(tile, left, right, np.triu(candidates, 1) if key[1] == key[2] else candidates)
+        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+        return pa.table({"original": doc_ids[links > 0], "links": links[links > 0].astype(np.int64)})
+
+    def _prefixes(self, tile: pa.Table) -> list[np.ndarray]:
+        return [np.frombuffer(value, np.uint64).reshape(self.orders, -1) for value in tile["prefixes"].to_pylist()]
+
+    def _similar(
+        self, tile: pa.Table, left: np.ndarray, right: np.ndarray, candidates: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Intersect a matrix of candidates with every order's prefix filter, then verify. Returns pairs of rows."""
+        prefixes = self._prefixes(tile)
         sets = [np.frombuffer(value, np.uint64) for value in tile["shingles"].to_pylist()]
-        prefixes = [np.frombuffer(value, np.uint64).reshape(self.orders, -1) for value in tile["prefixes"].to_pylist()]
-        candidates = components[left, None] != components[right]
         for order in range(self.orders):
-            candidates &= _overlaps(*([prefixes[row][order] for row in side] for side in (left, right))) > 0
+            candidates &= _overlaps([own[order] for own in prefixes], left, right) > 0
             rows, columns = candidates.any(axis=1), candidates.any(axis=0)
             left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
         rows, columns = np.nonzero(candidates)
-        common = _overlaps(*([sets[row] for row in side] for side in (left, right)))[rows, columns].astype(np.int64)
+        common = _overlaps(sets, left, right)[rows, columns].astype(np.int64)
         left, right = left[rows], right[columns]
         sizes = np.array([len(shingles) for shingles in sets])
         union = sizes[left] + sizes[right] - common
         similar = common * self.threshold.denominator >= union * self.threshold.numerator
-        return as_stars(components[left[similar]], components[right[similar]])
+        return left[similar], right[similar]
+
 
+def _sides(key: _TileKey, tile: pa.Table) -> list[np.ndarray]:
+    return [np.flatnonzero(tile["part"].to_numpy() == part.as_py()) for part in key[1:]]
 
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+
+def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The size of the intersection of each left set with each right set, as products of incidence matrices."""
     counts = np.zeros((len(left), len(right)), np.int32)
     if not counts.size:
         return counts
-    distinct, codes = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    owners = np.repeat(np.arange(len(left) + len(right)), [len(shingles) for shingles in (*left, *right)])
+    sets = [sets[row] for row in (*left, *right)]
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
     on_side = np.zeros((2, len(distinct)), bool)
     on_side[(owners >= len(left)).astype(np.intp), codes] = True
     on_both = on_side.all(axis=0)
     owners, columns = owners[on_both[codes]], offsets_of(on_both)[codes[on_both[codes]]]
     width = np.count_nonzero(on_both)
     for first in range(0, width, _SHINGLES_AT_ONCE):
-        incidence = np.zeros((len(left) + len(right), min(width - first, _SHINGLES_AT_ONCE)), np.float32)
+        incidence = np.zeros((len(sets), min(width - first, _SHINGLES_AT_ONCE)), np.float32)
         inside = (columns >= first) & (columns < first + _SHINGLES_AT_ONCE)
         incidence[owners[inside], columns[inside] - first] = 1
         counts += (incidence[: len(left)] @ incidence[len(left) :].T).astype(np.int32)
@@ -177,7 +214,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
     A bucket's ``pivot`` is the member with the least text of its own, which has the longest prefix.
     """
-    postings = originals.selectExpr("doc_id", "n_shingles", "size(probes) AS n_probes", "explode(probes) AS bucket")
+    posting = ("doc_id", "n_shingles", "copies", "size(probes) AS n_probes", "explode(probes) AS bucket")
+    postings = originals.selectExpr(*posting)
     buckets = summarise(
         postings,
         ["bucket"],
@@ -212,8 +250,19 @@ def _still_unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
     return derive(seated, active="component_id != largest").drop("largest")
 
 
-def _compare_in_tiles(join: _Join, profiles: DataFrame, tile_shingles: int, seats: DataFrame) -> DataFrame:
-    """The links that the ``active`` documents of each meeting have with any of its documents.
+def _whole_buckets(members: DataFrame) -> DataFrame:
+    """A meeting per bucket, at which everyone is compared with everyone."""
+    return members.selectExpr("bucket AS meeting", "doc_id", "n_shingles", "copies", "true AS active")
+
+
+def _compare_in_tiles(
+    profiles: DataFrame,
+    tile_shingles: int,
+    seats: DataFrame,
+    function: Callable[[_TileKey, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to tiles that pair the ``active`` documents of each meeting with all of its documents.
 
     A meeting is hashed into parts of bounded weight, the active ones first. A tile is two parts.
     """
@@ -226,16 +275,15 @@ def _compare_in_tiles(join: _Join, profiles: DataFrame, tile_shingles: int, seat
         passive_parts=parts.format("NOT active"),
         alone="count_if(active) = 1",
     )
+    carried = seats.drop("n_shingles", "active").columns
     placed = join_lookup(seats, stage(layout), ["meeting"]).selectExpr(
-        "meeting",
-        "doc_id",
-        "component_id",
-        "if(active, pmod(xxhash64(doc_id), active_parts), active_parts + pmod(xxhash64(doc_id), passive_parts)) AS part",
+        *carried,
+        "if(active, 0, active_parts) + pmod(xxhash64(doc_id), if(active, active_parts, passive_parts)) AS part",
         "if(active AND alone, 1L, 0L) AS first_partner",
         "if(active, active_parts + passive_parts, active_parts) - 1 AS last_partner",
     )
     loaded = placed.join(profiles.select("doc_id", "prefixes", "shingles"), "doc_id")
-    tiles = derive(loaded, partner="explode(sequence(first_partner, last_partner))").selectExpr(
-        "meeting", "least(part, partner) AS low", "greatest(part, partner) AS high", "part", "component_id", "prefixes", "shingles"
-    )
-    return stage(tiles.groupBy("meeting", "low", "high").applyInArrow(lambda key, tile: join.link(key, tile), LINKS))
+    paired = derive(loaded, partner="explode(sequence(first_partner, last_partner))")
+    sides = ("least(part, partner) AS low", "greatest(part, partner) AS high")
+    tiles = paired.selectExpr(*carried, *sides, "part", "prefixes", "shingles")
+    return stage(tiles.groupBy("meeting", "low", "high").applyInArrow(lambda key, tile: function(key, tile), schema))

@@ -57,7 +57,7 @@ def components(ids, links):
 
 
 def similarity_classes(texts, width, threshold):
-    """Number of shingles and component by id."""
+    """Number of shingles, component and number of links by id."""
     sets = {}
     for doc_id, text in texts.items():
         words = words_of((text or "").translate(_ASCII_LOWER))
@@ -67,8 +67,9 @@ def similarity_classes(texts, width, threshold):
         common = len(one & other)
         return common and Fraction(common, len(one) + len(other) - common) >= Fraction(str(threshold))
 
-    reached = components(sets, [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
-    return {doc_id: (len(sets[doc_id]), reached[doc_id]) for doc_id in sets}
+    links = [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])]
+    reached, degrees = components(sets, links), Counter(end for link in links for end in link)
+    return {doc_id: (len(sets[doc_id]), reached[doc_id], degrees[doc_id]) for doc_id in sets}
 
 
 def text_statistics(text):

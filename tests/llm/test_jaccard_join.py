@@ -11,7 +11,7 @@ from tests.llm.corpora import by_id, edited, mixed_corpus, prose, table_of, with
 
 def classes(spark, rows, *arguments, **options):
     found = by_id(similarity_classes(table_of(spark, rows), *arguments, **options))
-    return {doc_id: (row["n_shingles"], row["component_id"]) for doc_id, row in found.items()}
+    return {doc_id: tuple(row)[1:] for doc_id, row in found.items()}
 
 
 @pytest.mark.parametrize(
@@ -21,8 +21,8 @@ def classes(spark, rows, *arguments, **options):
 def test_equals_comparing_all_pairs(spark, words, threshold, options):
     texts = mixed_corpus(seed=3)
     expected = brute_force.similarity_classes(texts, words, threshold)
-    assert classes(spark, with_odd_rows(texts), words, threshold, **options) == expected
-    assert 10 < len({component for _, component in expected.values()}) < len(texts) - 25
+    assert classes(spark, with_odd_rows(texts), words, threshold, count_links=True, **options) == expected
+    assert 10 < len({component for _, component, _ in expected.values()}) < len(texts) - 25
 
 
 def test_a_large_group_at_the_threshold_loses_no_link_when_it_is_tiled(spark):
@@ -32,8 +32,8 @@ def test_a_large_group_at_the_threshold_loses_no_link_when_it_is_tiled(spark):
         texts.append(edited(rng, rng.choice(texts[:12]), rng.randrange(1, 5)))
     texts = dict(zip(rng.sample(range(1000), len(texts)), texts))
     expected = brute_force.similarity_classes(texts, 4, 0.85)
-    assert classes(spark, texts, 4, 0.85, tile_shingles=12_000) == expected
-    assert 20 < len({component for _, component in expected.values()}) < 200
+    assert classes(spark, texts, 4, 0.85, count_links=True, tile_shingles=12_000) == expected
+    assert 20 < len({component for _, component, _ in expected.values()}) < 200
 
 
 def test_the_threshold_itself_links_and_links_are_transitive(spark):
