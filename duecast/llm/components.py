@@ -15,7 +15,7 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Link every document straight to the smallest id that it can reach. That id itself gets no row.
 
-    Input and result have the columns of ``LINKS``; the input is read twice. Each round first lets
+    Input and result have the columns of ``LINKS``; the input is read twice. Each pass first lets
     every task reduce its share of the links to stars. If there are several shares, the large-star
     and small-star steps of Kiveris et al. (SoCC 2014) then join stars across them.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive
 from duecast.llm.corpus import texts_of
-from duecast.llm.text_sql import let, lines_of
+from duecast.llm.text_sql import let, lines_of, quoted
 
 # Rows that share an id are told apart by a hash of their content.
 ROW_KEY = ["doc_id", "content_hash"]
@@ -28,8 +28,8 @@ class LinedDocuments:
     @classmethod
     def of(cls, docs: DataFrame, host_column: str | None = None) -> "LinedDocuments":
         """Without ``host_column`` all documents have the same host. Null is a host of its own."""
-        host = f"xxhash64(CAST({_quoted(host_column) if host_column else 'NULL'} AS STRING))"
-        aside = (f"{_quoted(name)} AS aside_{number}" for number, name in enumerate(docs.columns))
+        host = f"xxhash64(CAST({quoted(host_column) if host_column else 'NULL'} AS STRING))"
+        aside = (f"{quoted(name)} AS aside_{number}" for number, name in enumerate(docs.columns))
         rows = texts_of(docs, f"{host} AS host", *aside)
         return cls(derive(rows, content_hash="xxhash64(host, text)"), docs.columns)
 
@@ -52,7 +52,3 @@ class LinedDocuments:
         own = {name: results.pop(name.lower(), f"aside_{number}") for number, name in enumerate(self.names)}
         joined = self.rows.join(removals, ROW_KEY, "left")
         return joined.select(*(F.expr(value).alias(name) for name, value in (own | results).items()))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import derive, literal
 from duecast.llm.corpus import stage, texts_of
-from duecast.llm.text_sql import let
+from duecast.llm.text_sql import let, quoted
 from duecast.storage.scratch import scratch_scope
 
 CONTEXT_CHARS = 48
@@ -122,7 +122,7 @@ def find_candidates(docs: DataFrame, path_column: str | None = "source") -> Data
         ``doc_id``, ``path``, the ``candidate``, its ``start`` in characters from 0, and up to
         ``CONTEXT_CHARS`` characters ``before`` and ``after`` it, which stop at other candidates.
     """
-    path = f"CAST({f'`{path_column}`' if path_column else 'NULL'} AS STRING) AS path"
+    path = f"CAST({quoted(path_column) if path_column else 'NULL'} AS STRING) AS path"
     searched = derive(texts_of(docs, path), found=f"explode(array(regexp_extract_all(text, {_CANDIDATE}, 0)))")
     finding = f"""named_struct('number', i, 'candidate', candidate, 'advance', length(gaps[i]) + length(candidate),
         'before', right(gaps[i], {CONTEXT_CHARS}), 'after', left(gaps[i + 1], {CONTEXT_CHARS}))"""

@@ -5,6 +5,11 @@ from duecast.functions.expressions import literal
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def words_of(text: str) -> str:
     """The runs of anything but ASCII white space."""
     return f"regexp_extract_all({text}, {_WORD}, 0)"

@@ -74,7 +74,7 @@ def table_of(spark, rows, partitions=3):
         name: pa.array([row[at] for row in rows], kind)
         for at, (name, kind) in enumerate([("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string())])
     }
-    extras = {name: pa.array([f"own {name}"] * len(rows), pa.string()) for name in CLASHING}
+    extras = {name: pa.array([f"own {name}"] * len(rows), pa.string()) for name in [*CLASHING, "odd.name"]}
     return spark.createDataFrame(pa.table(columns | extras)).repartition(partitions)
 
 
