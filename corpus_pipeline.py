@@ -18,7 +18,7 @@ from duecast.llm.jaccard_join import similarity_classes
 from duecast.llm.line_frequency import apply_quality_rules
 from duecast.llm.line_templates import drop_template_lines
 from duecast.llm.queries import packing_layout
-from duecast.llm.text_sql import has_word
+from duecast.llm.text_sql import has_word, quoted
 from duecast.session import build_session
 from duecast.storage.scratch import scratch_scope
 
@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrap(docs: DataFrame, *needed: str) -> DataFrame:
     """Tuck all columns, but for the text's content, into ``others``, where no operator's output can replace them."""
-    others = (F.lit("").alias(name) if name == "text" else docs[number] for number, name in enumerate(docs.columns))
+    others = (F.lit("").alias(name) if name == "text" else F.col(quoted(name)) for name in docs.columns)
     return docs.select("doc_id", "text", *needed, F.struct(*others).alias("others"))
 
 
