@@ -38,7 +38,7 @@ _PROFILES = "doc_id long, n_shingles long, digest string, probes array<long>, pr
 
 # What a document weighs in a tile beyond its shingles. It bounds the documents of a tile.
 _DOCUMENT_WEIGHT = 250
-_SHINGLES_AT_ONCE = 2048
+_MATRIX_CELLS = 1 << 22
 
 # A meeting and two of its parts.
 _TileKey = tuple[pa.Scalar, ...]
@@ -200,10 +200,10 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     on_side[(owners >= len(left)).astype(np.intp), codes] = True
     on_both = on_side.all(axis=0)
     owners, columns = owners[on_both[codes]], offsets_of(on_both)[codes[on_both[codes]]]
-    width = np.count_nonzero(on_both)
-    for first in range(0, width, _SHINGLES_AT_ONCE):
-        incidence = np.zeros((len(sets), min(width - first, _SHINGLES_AT_ONCE)), np.float32)
-        inside = (columns >= first) & (columns < first + _SHINGLES_AT_ONCE)
+    width, step = np.count_nonzero(on_both), _MATRIX_CELLS // len(sets) + 1
+    for first in range(0, width, step):
+        incidence = np.zeros((len(sets), min(width - first, step)), np.float32)
+        inside = (columns >= first) & (columns < first + step)
         incidence[owners[inside], columns[inside] - first] = 1
         counts += (incidence[: len(left)] @ incidence[len(left) :].T).astype(np.int32)
     return counts
