@@ -3,7 +3,7 @@
 import os
 from array import array
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +12,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from duecast.llm.arrays import binary_column, flat_bytes
+from duecast.llm.arrays import binary_column, flat_bytes, offsets_of
 from duecast.llm.corpus import supply_workers
 
-MAX_CACHED_PIECES = 600_000
+MAX_CACHED_PIECES = 1_000_000
 
 _MAX_CACHED_LENGTH = 40
-_PIECES_PER_CALL = 1000
+_PIECES_PER_CALL = 200
 
 # A text is cut between two bytes that have a bit in common here: before white space that follows
 # anything else, and before punctuation that follows an ASCII letter or digit.
@@ -69,9 +69,11 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self._by_words = True
-        probe = " a".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values()), ""])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " a".join([_PROBE, *added, ""])
         expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_words = self.encode(pa.array([probe]))[0].tolist() == expected
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them."""
@@ -84,24 +86,40 @@ class _Encoder:
 
     def _encode_distinct(self, pieces: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, pieces))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], _PIECES_PER_CALL):
-            texts = [pieces[place].decode() for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= _MAX_CACHED_LENGTH:
-                    self._known[pieces[place]] = encoded[place]
+        new = {place: pieces[place].decode() for place, ids in enumerate(encoded) if ids is None}
+        spaced = [place for place, text in new.items() if self._by_words and _is_spaced_word(text)]
+        for chosen, tokenize in ((spaced, self._tokenize_together), (new.keys() - spaced, self._tokenize_apart)):
+            for places in batched(chosen, _PIECES_PER_CALL):
+                for place, ids in zip(places, tokenize([new[place] for place in places])):
+                    encoded[place] = ids
+        self._known.update((pieces[place], encoded[place]) for place in new if len(pieces[place]) <= _MAX_CACHED_LENGTH)
         # Frequent words are met first, so the latest arrivals make room.
         if len(self._known) > MAX_CACHED_PIECES:
             for _ in range(len(self._known) - MAX_CACHED_PIECES * 3 // 4):
                 self._known.popitem()
         return encoded
 
+    def _tokenize_apart(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _tokenize_together(self, words: list[str]) -> list[bytes]:
+        """Words with their leading space can be strung into one text, which takes half the time."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], offsets_of(list(map(len, words))))
+        ids = array("I", encoding.ids).tobytes()
+        return [ids[start:end] for start, end in pairwise((4 * bounds).tolist())]
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _is_spaced_word(text: str) -> bool:
+    return text.startswith((" ", "\n")) and not text[-1].isspace()
+
+
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     raw = data.tobytes()
     may_end, may_begin = (np.frombuffer(raw.translate(table), np.uint8) for table in (_MAY_END, _MAY_BEGIN))
