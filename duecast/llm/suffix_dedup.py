@@ -39,9 +39,13 @@ from duecast.llm.count_min import CountMin
 from duecast.llm.suffix_sort import suffix_arrays
 
 _RESULT = f"doc_id long, n_bytes long, n_removed long, spans {SPANS_TYPE}, kept binary"
-_LOSS = np.dtype([("start", "<u4"), ("suffixes", "<u2")])
+
+# Suffixes from ``start`` on are lost, or given ``twin_gap``, share the fate of those that many bytes before.
+_LOSS = np.dtype([("start", "<u4"), ("twin_gap", "<u4"), ("suffixes", "<u2")])
+
 _BYTE_HASHES = scramble(np.arange(256, dtype=np.uint64))
 _SCAN_BITS = 14
+_SEGMENTS_AT_ONCE = 1 << 18
 _SORTED_AT_ONCE = 1 << 19
 
 
@@ -91,8 +95,8 @@ class _Segments:
 
     @property
     def record(self) -> np.dtype:
-        """``start`` counts bytes of the block. A ``lost`` segment is a known copy and needs no text."""
-        fields = [("anchor", "<u4"), ("doc_id", "<i8"), ("block", "<u4"), *_LOSS.descr, ("lost", "?")]
+        """``start`` counts bytes of the block. A ``settled`` segment is a known copy and needs no text."""
+        fields = [("anchor", "<u4"), ("doc_id", "<i8"), ("block", "<u4"), *_LOSS.descr, ("settled", "?")]
         return np.dtype([*fields, ("text", "u1", (self.min_bytes + self.reach - 1,))])
 
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,14 +131,21 @@ class _Segments:
         return segments["suffixes"] + self.min_bytes - 1
 
     def fold_copies(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Part the segments of each text's earliest document from the later ones, which are lost."""
+        """Part each text's earliest segment from its copies, which are settled.
+
+        A copy in a later document is lost. One in the same document is a twin of the earliest.
+        """
         if not len(segments):
             return segments, segments
         texts = binary_column(segments["text"][self.in_use(segments)], offsets_of(self._lengths(segments)))
-        later = _in_later_document(texts.dictionary_encode().indices.to_numpy(), segments["doc_id"])
-        lost = segments[later]
-        lost["lost"], lost["anchor"], lost["text"] = True, 0, 0
-        return segments[~later], lost
+        classes = texts.dictionary_encode().indices.to_numpy()
+        later = segments["doc_id"] > _least(classes, segments["doc_id"])
+        twin_gaps = np.zeros(len(segments), np.uint32)
+        twin_gaps[~later] = segments["start"][~later] - _least(classes[~later], segments["start"][~later])
+        is_copy = later | (twin_gaps > 0)
+        copies = segments[is_copy]
+        copies["settled"], copies["twin_gap"], copies["anchor"], copies["text"] = True, twin_gaps[is_copy], 0, 0
+        return segments[~is_copy], copies
 
     def split(self, segments: np.ndarray) -> np.ndarray:
         """A segment per suffix, anchored on all of its first ``min_bytes`` bytes."""
@@ -158,7 +169,8 @@ class _Segments:
         order = order[owners[order] >= 0]
         prefixes = sliding_window_view(data, self.min_bytes)[order]
         intervals = offsets_of((prefixes[1:] != prefixes[:-1]).any(axis=1))
-        later = np.sort(order[_in_later_document(intervals, segments["doc_id"][owners[order]])])
+        doc_ids = segments["doc_id"][owners[order]]
+        later = np.sort(order[doc_ids > _least(intervals, doc_ids)])
         firsts, suffixes = runs(later - np.arange(len(later)) + owners[later])
         losers = owners[later[firsts]]
         lost = segments[losers]
@@ -166,37 +178,42 @@ class _Segments:
         return lost
 
 
-def _in_later_document(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    earliest = np.full(len(classes), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, classes, np.ascontiguousarray(doc_ids))
-    return doc_ids > earliest[classes]
+def _least(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each item, the least value in its class."""
+    least = np.full(classes.max() + 1, np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, classes, np.ascontiguousarray(values))
+    return least[classes]
 
 
 def _send_segments(
     kind: _Segments, sketch: CountMin, hot_anchor: int, groups: int, block: Block, counts: pa.Table
 ) -> pa.Table:
-    """Address the segments of repeated anchors to their anchor's group. Lost ones may pass through any."""
+    """Address the segments of repeated anchors to their anchor's group. Settled ones may pass through any."""
     data, offsets = flat_bytes(block.texts)
     anchors, starts, suffixes = kind.scan(data, offsets)
     magnitudes = sketch.magnitudes(anchors, counts)
     repeated = np.flatnonzero(magnitudes > 1)
-    segments = np.zeros(len(repeated), kind.record)
-    segments["anchor"], segments["block"] = scramble(anchors[repeated]) >> 32, block.number
-    segments["start"], segments["suffixes"] = starts[repeated], suffixes[repeated]
-    segments["doc_id"] = block.doc_ids[np.searchsorted(offsets, starts[repeated], "right") - 1]
-    width = segments["text"].shape[1]
-    segments["text"] = sliding_window_view(np.pad(data, (0, width)), width)[starts[repeated]] * kind.in_use(segments)
-    hot = magnitudes[repeated] >= hot_anchor.bit_length()
-    distinct, hot_copies = kind.fold_copies(segments[hot])
-    kept, copies = kind.fold_copies(np.concatenate([segments[~hot], kind.split(distinct)]))
-    segments = np.concatenate([kept, copies, hot_copies])
-    return pack(block.number, np.where(segments["lost"], block.number, segments["anchor"] % groups), segments)
+    width = kind.record["text"].itemsize
+    texts = sliding_window_view(np.pad(data, (0, width)), width)
+    parcels = []
+    for some in np.array_split(repeated, len(repeated) // _SEGMENTS_AT_ONCE + 1):
+        segments = np.zeros(len(some), kind.record)
+        segments["anchor"], segments["block"] = scramble(anchors[some]) >> 32, block.number
+        segments["start"], segments["suffixes"] = starts[some], suffixes[some]
+        segments["doc_id"] = block.doc_ids[np.searchsorted(offsets, starts[some], "right") - 1]
+        segments["text"] = texts[starts[some]] * kind.in_use(segments)
+        hot = magnitudes[some] >= hot_anchor.bit_length()
+        distinct, hot_copies = kind.fold_copies(segments[hot])
+        kept, copies = kind.fold_copies(np.concatenate([segments[~hot], kind.split(distinct)]))
+        sent = np.concatenate([kept, copies, hot_copies])
+        parcels.append(pack(block.number, np.where(sent["settled"], block.number, sent["anchor"] % groups), sent))
+    return pa.concat_tables(parcels)
 
 
 def _find_losses(kind: _Segments, max_partition: int, group: int, parcels: pa.Table) -> pa.Table:
     segments, _ = unpack(parcels, kind.record)
-    known = segments[segments["lost"]]
-    segments, copies = kind.fold_copies(segments[~segments["lost"]])
+    known = segments[segments["settled"]]
+    segments, copies = kind.fold_copies(segments[~segments["settled"]])
     segments, sizes = _contested(segments)
     crowded = np.repeat(sizes > max_partition, sizes)
     singles, single_copies = kind.fold_copies(kind.split(segments[crowded]))
@@ -204,8 +221,8 @@ def _find_losses(kind: _Segments, max_partition: int, group: int, parcels: pa.Ta
     bounds = offsets_of(sizes)
     batches = bounded_slices(sizes * kind.min_bytes, _SORTED_AT_ONCE)
     matched = [kind.match(segments[bounds[batch.start] : bounds[batch.stop]]) for batch in batches]
-    lost = np.concatenate([known, copies, single_copies, *matched])
-    return pack(group, lost["block"], lost[list(_LOSS.names)].astype(_LOSS))
+    settled = np.concatenate([known, copies, single_copies, *matched])
+    return pack(group, settled["block"], settled[list(_LOSS.names)].astype(_LOSS))
 
 
 def _contested(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,9 +235,20 @@ def _contested(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _cut_losses(min_bytes: int, block: Block, parcels: pa.Table) -> pa.Table:
     data, offsets = flat_bytes(block.texts)
-    losses, _ = unpack(parcels, _LOSS)
-    removed = covered(losses["start"], losses["start"] + losses["suffixes"] + min_bytes - 1, len(data))
+    starts = _lost_suffixes(unpack(parcels, _LOSS)[0], len(data))
+    removed = covered(starts, starts + min_bytes, len(data))
     spans, n_removed = spans_of(removed, offsets)
     n_bytes = np.diff(offsets)
     kept = binary_column(data[~removed], offsets_of(n_bytes - n_removed))
     return pa.table({"doc_id": block.doc_ids, "n_bytes": n_bytes, "n_removed": n_removed, "spans": spans, "kept": kept})
+
+
+def _lost_suffixes(losses: np.ndarray, size: int) -> np.ndarray:
+    """The suffix that a twin follows may be a twin itself, once for each time that copies were folded."""
+    named, gaps = ranges(losses["start"], losses["suffixes"]), np.repeat(losses["twin_gap"], losses["suffixes"])
+    lost = np.zeros(size, bool)
+    lost[named[gaps == 0]] = True
+    twins, followed = named[gaps > 0], (named - gaps)[gaps > 0]
+    while not np.array_equal(lost[twins], lost[followed]):
+        lost[twins] = lost[followed]
+    return np.flatnonzero(lost)

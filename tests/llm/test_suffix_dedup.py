@@ -57,6 +57,11 @@ def test_equals_brute_force_on_texts_of_two_letters(spark):
     assert_equals_brute_force(spark, texts, texts, min_bytes=30, block_bytes=3000)
 
 
+def test_long_runs_of_one_pattern_share_the_fate_of_their_beginning(spark):
+    texts = {1: "x" * 49 + "-" * 50, 2: "x" * 300_000 + "ab " * 9000, 3: f"<{'-' * 300_000}>", 4: "b ab a" * 9000}
+    assert_equals_brute_force(spark, texts, texts, min_bytes=50, block_bytes=200_000)
+
+
 def test_a_match_needs_the_full_length_and_another_document(spark):
     shared = "The quick brown fox jumps over the lazy dog again!"
     texts = {1: f"{shared} {shared}", 2: f"<{shared}>", 3: f"[{shared[:-1]}]", 4: shared[:25], 5: shared[25:]}
