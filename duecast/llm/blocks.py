@@ -12,13 +12,14 @@ the loss of an executor gives the same parcels.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from duecast.llm.arrays import BATCH_BYTES, runs
+from duecast.llm.arrays import BATCH_BYTES, offsets_of, runs
 from duecast.llm.corpus import DOC_ID, count_text_bytes, parts_needed, supply_workers, texts_of
 
 PARCELS = "receiver long, sender long, payload binary"
@@ -87,24 +88,37 @@ def receive(parcels: DataFrame, function: Callable[[int, pa.Table], pa.Table]) -
 def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     """One parcel per receiver, with its records in their given order.
 
-    Records are stored byte plane by byte plane, so that the high bytes of small numbers cost nothing.
+    Numbers are stored byte plane by byte plane, so that the high bytes of small ones cost nothing.
+    A last field named ``text`` stays in one piece, so that its words can be found again.
     """
     order = np.argsort(receivers, kind="stable")
     receivers = receivers[order].astype(np.int64)
-    rows = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
+    numbers, texts = _bytes_of(records.take(order))
     firsts, sizes = runs(receivers)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = pa.array([compress(rows[at : at + size].T.tobytes()) for at, size in zip(firsts, sizes)], pa.binary())
-    return pa.table({"receiver": receivers[firsts], "sender": np.full(len(firsts), sender), "payload": payloads})
+    compress = zstandard.ZstdCompressor(level=3 if texts.size else 1).compress
+    parts = map(slice, firsts, firsts + sizes)
+    payloads = [compress(numbers[rows].T.tobytes() + texts[rows].tobytes()) for rows in parts]
+    senders = np.full(len(firsts), sender)
+    return pa.table({"receiver": receivers[firsts], "sender": senders, "payload": pa.array(payloads, pa.binary())})
 
 
 def unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of some parcels by ascending sender, and the sender of each record."""
     parcels = parcels.sort_by("sender")
+    payloads = parcels["payload"].to_pylist()
+    sizes = np.array([zstandard.frame_content_size(payload) // record.itemsize for payload in payloads], np.int64)
+    records = np.empty(sizes.sum(), record)
+    numbers, texts = _bytes_of(records)
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(payload), np.uint8) for payload in parcels["payload"].to_pylist()]
-    sizes = np.array([len(part) // record.itemsize for part in planes], np.int64)
-    rows = np.empty((sizes.sum(), record.itemsize), np.uint8)
-    if planes:
-        np.concatenate([part.reshape(record.itemsize, -1).T for part in planes], out=rows)
-    return rows.reshape(-1).view(record), np.repeat(parcels["sender"].to_numpy(), sizes)
+    for payload, (start, end) in zip(payloads, pairwise(offsets_of(sizes).tolist())):
+        content, size = np.frombuffer(decompress(payload), np.uint8), end - start
+        numbers[start:end] = content[: size * numbers.shape[1]].reshape(-1, size).T
+        texts[start:end] = content[size * numbers.shape[1] :].reshape(size, -1)
+    return records, np.repeat(parcels["sender"].to_numpy(), sizes)
+
+
+def _bytes_of(records: np.ndarray) -> list[np.ndarray]:
+    """Views with a row per record: of the bytes of its numbers, and of those of its text."""
+    fields = records.dtype.fields or {}
+    text_at = fields["text"][1] if "text" in fields else records.itemsize
+    return np.hsplit(records.view(np.uint8).reshape(-1, records.itemsize), [text_at])
