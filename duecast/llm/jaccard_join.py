@@ -238,16 +238,17 @@ def _around_pivots(members: DataFrame) -> DataFrame:
 
 
 def _still_unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
-    """A meeting per bucket of several components, at which all but the largest are compared with everyone."""
-    labelled = stage(
-        members.join(found, "doc_id", "left").selectExpr(
-            "bucket AS meeting", "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
-        )
-    )
-    sizes = summarise(labelled, ["meeting", "component_id"], size="count(*)")
-    mixed = summarise(sizes, ["meeting"], components="count(*)", largest="max_by(component_id, size)")
-    seated = join_lookup(labelled, stage(mixed.where("components > 1").drop("components")), ["meeting"])
-    return derive(seated, active="component_id != largest").drop("largest")
+    """The buckets of several components, in which all but the largest are to be compared with everyone.
+
+    Buckets with the same pivot have much the same members. They hold one meeting, so that a long
+    document doesn't travel to hundreds.
+    """
+    labelled = stage(derive(members.join(found, "doc_id", "left"), component_id="coalesce(component_id, doc_id)"))
+    sizes = summarise(labelled, ["bucket", "component_id"], size="count(*)")
+    mixed = summarise(sizes, ["bucket"], components="count(*)", largest="max_by(component_id, size)")
+    seated = join_lookup(labelled, stage(mixed.where("components > 1").drop("components")), ["bucket"])
+    seat = ["pivot AS meeting", "doc_id", "n_shingles", "component_id"]
+    return summarise(seated, seat, active="bool_or(component_id != largest)")
 
 
 def _whole_buckets(members: DataFrame) -> DataFrame:
