@@ -9,7 +9,7 @@ from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive
 from duecast.jobs import modelling
 from duecast.models import selection
-from duecast.models.challenge import fit_challenger
+from duecast.models.challenge import fit_challenger, study_table
 from duecast.models.early_stopping import boosting_history, stopping_point
 from duecast.models.fitted import load_published
 from duecast.models.learners import Boosted, Forest, Linear
@@ -180,6 +180,15 @@ def test_the_challenger_is_chosen_among_families_by_absolute_error(curve):
     assert by_squares.family == "linear" != fit_challenger(rows, CURVE_TASK).family
 
 
+def test_the_study_measures_ensembles_in_any_position(curve):
+    rows, task = derive(curve, month_due="1", inv_pct_of_company_total="w", **{RATE: "y"}), Task(("x",), weight="w")
+    search = Search(rank_blends=True, waves=((Linear(), Forest(2, 3)),))
+    entries = selection.run_search(rows, task, search).entries
+    found = records(study_table([*entries, *reversed(entries)], rows.where("split = 'validation'"), task))
+    maes = [row["valid_mae"] for row in found]
+    assert len(set(maes[:3])) == 3 and maes[:3] == pytest.approx(maes[:2:-1])
+
+
 def test_validation_labels_never_reach_selection(curve, curve_rows):
     changed = selection.selection_rows(derive(curve, y="if(split = 'validation', -y, y)"), CURVE_TASK)
     assert values(changed, *changed.columns) == values(curve_rows, *changed.columns)
