@@ -10,6 +10,7 @@ from duecast.operators.joins import HotKeys, prefilter, shuffled_once
 from duecast.plans.base import Plan, stage
 from duecast.receivables import invoices, ledger, payments
 from duecast.receivables.features import with_features
+from duecast.session import run_together
 from duecast.storage.output import Builder
 from duecast.storage.scratch import materialize
 
@@ -87,8 +88,8 @@ class DailyPlan(Plan):
             history = self.history.where(still_open)
         else:
             opened = self.clean_invoices.where(still_open)
-            paid = prefilter(self.payments, opened.select("invoice_id"))
-            history = ledger.payment_history(opened, paid, self.hot_invoices)
+            scans = [lambda: prefilter(self.payments, opened.select("invoice_id")), lambda: self.hot_invoices]
+            history = ledger.payment_history(opened, *run_together(self.spark, scans))
             horizon = ledger.payment_horizon(self.clean_invoices, self.payments, self.hot_invoices)
             history = history.withColumn("horizon", horizon.scalar())
         return with_features(derive(history, forecast_date=day), self.settings)

@@ -10,6 +10,7 @@ from duecast.operators.joins import prefilter
 from duecast.plans.base import Plan, stage
 from duecast.receivables import ledger, monthly, weighting
 from duecast.receivables.payments import clean_payments, usable_payments
+from duecast.session import run_together
 from duecast.storage.scratch import materialize
 
 INPUT_COLUMNS = (*monthly.INVOICE_COLUMNS, "inv_pct_of_company_total", *monthly.FEATURE_COLUMNS)
@@ -27,7 +28,8 @@ class MonthlyPlan(Plan):
         """
         if self.has_built("cash"):
             return monthly.PaymentCoverage.of(_months(self.cash, "transaction_month"))
-        possible, reach = _months(usable_payments(self.payments)), 1
+        scans = [lambda: _months(usable_payments(self.payments)), lambda: self.hot_invoices]
+        possible, reach = run_together(self.spark, scans)[0], 1
         while 3 * reach < len(possible):
             inner_start, inner_end = possible[reach], possible[-2 * reach]
             outer = f"transaction_date < {literal(inner_start)} OR transaction_date >= {literal(inner_end)}"
