@@ -27,13 +27,21 @@ def text_statistics(text: str, repeat_window: int = 8) -> str:
 
 
 def _repeated_words(words: str, width: int) -> str:
-    """Sorting brings equal windows together. Most texts have none, which a hash set shows more cheaply."""
+    """Sorting brings equal windows together. Most texts have none, which hashes show more cheaply."""
     window = f"concat_ws(' ', {', '.join(f'{words}[i + {shift}]' for shift in range(width))})"
-    windows = f"transform(sequence(0, size({words}) - {width}), i -> {window})"
-    ordered = "sort_array(transform(windows, (content, start) -> named_struct('content', content, 'start', start)))"
+    windows = f"transform(sequence(0, size({words}) - {width}), i -> {struct_of(content=window, start='i')})"
     twins = "filter(ordered, (w, k) -> w.content IN (get(ordered, k - 1).content, get(ordered, k + 1).content))"
-    starts = let("ordered", ordered, f"sort_array({twins}.start)")
+    starts = let("ordered", f"sort_array({windows})", f"sort_array({twins}.start)")
     new_words = f"transform(starts, (start, k) -> least({width}, get(starts, k + 1) - start))"
     covered = let("starts", starts, f"aggregate({new_words}, 0, (total, n) -> total + n)")
-    counted = let("windows", windows, f"if(size(array_distinct(windows)) = size(windows), 0, {covered})")
-    return f"if(size({words}) <= {width}, 0, {counted})"
+    return f"if(size({words}) > {width} AND {_may_repeat(words, width)}, {covered}, 0)"
+
+
+def _may_repeat(words: str, width: int) -> str:
+    """Whether two runs of words hash alike. Their length is doubled for as long as it fits into ``width``."""
+    hashes, span = f"transform({words}, word -> xxhash64(word))", 1
+    while 2 * span <= width:
+        halves = f"slice(spans, 1, size(spans) - {span}), slice(spans, {span + 1}, size(spans))"
+        hashes = let("spans", hashes, f"zip_with({halves}, (one, next) -> shiftleft(one, {span}) ^ next)")
+        span *= 2
+    return let("hashes", hashes, "size(array_distinct(hashes)) < size(hashes)")
