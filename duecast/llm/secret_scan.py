@@ -95,7 +95,10 @@ class SecretForest:
         and other nulls count as empty. Without any label, the forest dismisses no candidate.
         """
         labelled = _with_context(findings.where("is_secret IS NOT NULL"), "CAST(is_secret AS DOUBLE) AS label")
-        sample = derive(labelled, draw=f"xxhash64({seed}, *)").orderBy("draw").limit(max_rows)
+        # Thinning first keeps every partition from sending its own ``max_rows`` to the task that picks.
+        share = literal(2 * max_rows / max(labelled.count(), 1))
+        drawn = derive(labelled, draw=f"shiftrightunsigned(xxhash64({seed}, *), 11) / {2**53}")
+        sample = drawn.where(f"draw < {share}").orderBy("draw").limit(max_rows)
         with scratch_scope():
             rows = stage(_with_features(sample).select("label", *FEATURES))
             if rows.isEmpty():
