@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import derive, literal, summarise
+from duecast.functions.expressions import derive, literal, struct_of, summarise
 from duecast.llm.corpus import stage
 from duecast.llm.lines import ROW_KEY, LinedDocuments
 from duecast.llm.text_statistics import MEASURES, text_statistics
@@ -34,7 +34,10 @@ class QualityLimits:
 
 
 def apply_quality_rules(
-    docs: DataFrame, host_column: str | None = "source", limits: QualityLimits = QualityLimits()
+    docs: DataFrame,
+    host_column: str | None = "source",
+    limits: QualityLimits = QualityLimits(),
+    spare_originals: bool = False,
 ) -> DataFrame:
     """Remove each host's frequent lines, and say which documents are still worth keeping.
 
@@ -44,6 +47,10 @@ def apply_quality_rules(
     Null is a host of its own. Null and empty texts have no words and are rejected. Every row gets
     a result; the package's docstring has the rules for other odd input.
 
+    Every line of a much-copied text is frequent, so all its copies are depleted. With
+    ``spare_originals`` one stays: where that averts its depletion, a document keeps the frequent
+    lines that no smaller id of its host has.
+
     Returns:
         The input's columns with the cleaned ``text``, then ``n_removed_lines``, the ``MEASURES`` of
         the original text, ``removed_share``, ``base_failed``, ``depleted`` and the verdict ``kept``.
@@ -51,7 +58,7 @@ def apply_quality_rules(
     """
     lined = LinedDocuments.of(docs, host_column)
     with scratch_scope() as scope:
-        removals = scope.keep(_frequent_lines_by_document(lined, limits))
+        removals = scope.keep(_removals(_judged_lines(lined, limits), limits, spare_originals))
     # Coming from a generator, the measures aren't computed again for a filter on the verdict.
     measured = lined.rows.selectExpr("*", f"inline(array({text_statistics('text')}))")
     base_failed = f"(n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words)"
@@ -66,8 +73,8 @@ def apply_quality_rules(
     )
 
 
-def _frequent_lines_by_document(lined: LinedDocuments, limits: QualityLimits) -> DataFrame:
-    """The numbers of a document's frequent lines and their share of its letters, if it has any.
+def _judged_lines(lined: LinedDocuments, limits: QualityLimits) -> DataFrame:
+    """The lines with letters. A frequent one has a ``first_id``, the smallest id of its host that holds it.
 
     Only hashes are shuffled. Counting distinct documents first spreads by line and document, so
     neither a large host nor a common line gathers in one task.
@@ -76,14 +83,24 @@ def _frequent_lines_by_document(lined: LinedDocuments, limits: QualityLimits) ->
     hashed = ("xxhash64(host, letters) AS line_hash", "length(letters) AS n_letters")
     lines = stage(normalised.selectExpr(*ROW_KEY, "host", "line_no", *hashed)).where("n_letters > 0")
     hosts = stage(summarise(lined.rows, ["host"], host_documents="count(DISTINCT doc_id)"))
-    counts = summarise(lines, ["host", "line_hash"], documents="count(DISTINCT doc_id)")
+    counts = summarise(lines, ["host", "line_hash"], documents="count(DISTINCT doc_id)", first_id="min(doc_id)")
     frequent = join_lookup(counts.where(f"documents > {limits.max_line_documents}"), hosts, ["host"]).where(
         f"documents > {literal(limits.max_line_share)} * host_documents"
     )
-    judged = join_lookup(lines, stage(frequent.selectExpr("line_hash", "true AS frequent")), ["line_hash"], "left")
-    return summarise(
-        judged,
-        ROW_KEY,
-        removed="collect_set(line_no) FILTER (WHERE frequent)",
-        share="sum(n_letters) FILTER (WHERE frequent) / sum(n_letters)",
-    ).where("share IS NOT NULL")
+    return join_lookup(lines, stage(frequent.select("line_hash", "first_id")), ["line_hash"], "left")
+
+
+def _removals(lines: DataFrame, limits: QualityLimits, spare_originals: bool) -> DataFrame:
+    """The numbers of the lines that a document loses and their ``share`` of its letters, if it loses any."""
+    losses = summarise(lines, ROW_KEY, frequent=_loss("first_id IS NOT NULL"), borrowed=_loss("first_id < doc_id"))
+    limit = literal(limits.max_removed_share)
+    is_spared = f"{literal(spare_originals)} AND frequent.share > {limit} AND borrowed.share <= {limit}"
+    chosen = derive(losses, loss=f"if({is_spared}, borrowed, frequent)")
+    return chosen.select(*ROW_KEY, "loss.*").where("share > 0")
+
+
+def _loss(condition: str) -> str:
+    return struct_of(
+        removed=f"collect_set(line_no) FILTER (WHERE {condition})",
+        share=f"sum(if({condition}, n_letters, 0)) / sum(n_letters)",
+    )

@@ -63,7 +63,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, what its source's frequent lines take from it, and whether it is kept."""
-    judged = apply_quality_rules(read_corpus_table(spark, data_dir))
+    judged = apply_quality_rules(read_corpus_table(spark, data_dir), spare_originals=True)
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "removed_share", "depleted")
 
 

@@ -63,6 +63,25 @@ def test_depleted_documents_are_rejected(spark):
     assert verdicts == [("", 1.0, True, False), ("rst uvw xy", 9 / 17, True, False), ("jkl mno pqr", 0.5, False, True)]
 
 
+def test_the_first_copy_of_a_much_copied_text_can_be_spared(spark):
+    article = f"{body(20)}\n{body(21)}"
+    rows = [
+        (1, f"Menu\n{body(1)}", "a"),
+        *((doc_id, f"Menu\n{article}", "a") for doc_id in (2, 2, 3, 4)),
+        (5, f"{article}\n{body(5, 4)}", "a"),
+        *((doc_id, article, None) for doc_id in (6, 7, 8)),
+        (9, None, "a"),
+    ]
+    docs = table_of(spark, rows)
+
+    def kept(**options):
+        judged = apply_quality_rules(docs, limits=LIMITS, **options).where("kept")
+        return sorted(map(tuple, judged.select("doc_id", "text", "n_removed_lines").collect()))
+
+    assert kept() == [(1, body(1), 1)]
+    assert kept(spare_originals=True) == [(1, body(1), 1), (2, article, 1), (2, article, 1), (6, article, 0)]
+
+
 def test_repeated_rows_count_once_and_other_columns_pass_through(spark):
     same = (1, f"Only here\nMenu\n{body(1)}")
     rows = [same, same, same, (1, f"Menu\n{body(2)}"), (2, "Menu"), (3, "Menu"), (None, "Only here"), (4, None)]
