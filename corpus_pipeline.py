@@ -24,8 +24,11 @@ from duecast.storage.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Strip each source's frequent lines, and drop short, repetitive and depleted documents."""
-    return _unwrap(apply_quality_rules(_wrap(docs, "source")).where("kept"))
+    """Strip each source's frequent lines, and drop short, repetitive and depleted documents.
+
+    The first copy of a much-copied text is spared, or the text would vanish altogether.
+    """
+    return _unwrap(apply_quality_rules(_wrap(docs, "source"), spare_originals=True).where("kept"))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
