@@ -67,3 +67,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
 def test_a_whole_run(spark, tmp_path, rows, packed):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
     assert {row["doc_id"] for row in result.collect()} == packed
+
+
+def test_one_copy_of_a_text_that_fills_a_source_survives(spark):
+    article = "\n".join(BODY[:3])
+    docs = table_of(spark, [(0, BODY[5], "mirror"), *((doc_id, article, "mirror") for doc_id in range(1, 30))])
+    for _, function in corpus_pipeline.STAGES[:3]:
+        docs = materialize(function(spark, docs, ""))
+    assert sorted(map(tuple, docs.select("doc_id", "text").collect())) == [(0, BODY[5]), (1, article)]
