@@ -1,8 +1,18 @@
 """License signatures, and how their overlaps are resolved."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from duecast.llm.license_scan import BASE_PHRASES, Detection, Rule, read_rules, resolve_overlaps, scan_licenses
+from duecast.llm.license_scan import (
+    BASE_PHRASES,
+    NO_LICENSE,
+    Detection,
+    Rule,
+    read_rules,
+    resolve_overlaps,
+    scan_licenses,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, table_of
 
@@ -85,3 +95,24 @@ def test_a_rule_whose_keyword_could_hide_a_match_is_refused(signature):
 def test_there_are_hundreds_of_distinct_rules():
     rules = read_rules()
     assert len({rule.pattern for rule in rules}) == len(rules) > 250
+
+
+def wordings(rule):
+    """Some made-up statements that a rule's expression matches whole."""
+    drawn = set()
+
+    @settings(max_examples=8, derandomize=True, deadline=None)
+    @given(st.from_regex(rule.pattern.pattern.removeprefix(b" (?=").removesuffix(b" )"), fullmatch=True))
+    def draw(wording):
+        drawn.add(wording.decode(errors="replace"))
+
+    draw()
+    return sorted(drawn)
+
+
+def test_no_rule_is_unreachable_or_always_overruled(spark):
+    rules = read_rules()
+    rows = [(number, wording) for number, rule in enumerate(rules) for wording in wordings(rule)]
+    found = scan_licenses(table_of(spark, rows)).select("doc_id", "detections.label").collect()
+    upheld = {number for number, labels in found if (labels or [NO_LICENSE]) == [rules[number].label]}
+    assert [rule.pattern.pattern for number, rule in enumerate(rules) if number not in upheld] == []
