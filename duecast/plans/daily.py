@@ -81,18 +81,23 @@ class DailyPlan(Plan):
         payments are shuffled. The horizon depends on all invoices, but as a subquery it is computed
         only if the caller keeps the one column that shows it.
         """
-        forecast_date = forecast_date or summarise(self.payments, day="max(transaction_date)").first()["day"]
-        day = date_literal(forecast_date)
-        still_open = f"status = 'OPEN' AND invoice_date <= {day}"
+        steps = [lambda: forecast_date or self._last_payment_day(), lambda: self._open_history(forecast_date)]
+        day, history = run_together(self.spark, steps)
+        dated = derive(history, forecast_date=date_literal(day))
+        return with_features(dated.where("invoice_date <= forecast_date"), self.settings)
+
+    def _last_payment_day(self) -> date | None:
+        return summarise(self.payments, day="max(transaction_date)").first()["day"]
+
+    def _open_history(self, issued_by: date | None) -> DataFrame:
+        still_open = f"status = 'OPEN' AND invoice_date <= {date_literal(issued_by or date.max)}"
         if self.has_built("history"):
-            history = self.history.where(still_open)
-        else:
-            opened = self.clean_invoices.where(still_open)
-            scans = [lambda: prefilter(self.payments, opened.select("invoice_id")), lambda: self.hot_invoices]
-            history = ledger.payment_history(opened, *run_together(self.spark, scans))
-            horizon = ledger.payment_horizon(self.clean_invoices, self.payments, self.hot_invoices)
-            history = history.withColumn("horizon", horizon.scalar())
-        return with_features(derive(history, forecast_date=day), self.settings)
+            return self.history.where(still_open)
+        opened = self.clean_invoices.where(still_open)
+        scans = [lambda: prefilter(self.payments, opened.select("invoice_id")), lambda: self.hot_invoices]
+        history = ledger.payment_history(opened, *run_together(self.spark, scans))
+        horizon = ledger.payment_horizon(self.clean_invoices, self.payments, self.hot_invoices)
+        return history.withColumn("horizon", horizon.scalar())
 
     @stage
     def _stored_history(self) -> DataFrame:
