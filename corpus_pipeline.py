@@ -19,6 +19,7 @@ from duecast.llm.line_frequency import apply_quality_rules
 from duecast.llm.line_templates import drop_template_lines
 from duecast.llm.queries import packing_layout
 from duecast.llm.text_sql import has_word, quoted
+from duecast.operators.joins import join_lookup
 from duecast.session import build_session
 from duecast.storage.scratch import scratch_scope
 
@@ -43,16 +44,19 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and of that id's rows the one with the smallest text."""
     classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
-    kept = _wrap(docs).join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = join_lookup(_wrap(docs), classes.where("doc_id = component_id").select("doc_id"), ["doc_id"], "left_semi")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.col("others").cast("string")))
     return _unwrap(kept.withColumn("turn", turn).where("turn = 1"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop all rows of the documents that give away an item of the folder's ``benchmark``."""
+    """Drop all rows of the documents that give away an item of the folder's ``benchmark``.
+
+    Leaks are rare, so their ids can usually be broadcast, and then no text is shuffled.
+    """
     leaks = find_benchmark_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    clean = leaks.where("NOT contaminated").select("doc_id")
-    return _unwrap(_wrap(docs).join(clean, "doc_id", "left_semi"))
+    leaking = stage(leaks.where("contaminated").select("doc_id"))
+    return _unwrap(join_lookup(_wrap(docs).where("doc_id IS NOT NULL"), leaking, ["doc_id"], "left_anti"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
