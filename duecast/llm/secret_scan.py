@@ -131,7 +131,7 @@ def find_candidates(docs: DataFrame, path_column: str | None = "source") -> Data
         'before', right(gaps[i], {CONTEXT_CHARS}), 'after', left(gaps[i + 1], {CONTEXT_CHARS}))"""
     listed = let("gaps", f"split(text, {_CANDIDATE})", f"transform(found, (candidate, i) -> {finding})")
     hashed = derive(searched.where("size(found) > 0"), content_hash="explode(array(xxhash64(path, text)))")
-    findings = hashed.selectExpr("doc_id", "path", "content_hash", f"inline({listed})").repartition("doc_id").distinct()
+    findings = hashed.selectExpr("doc_id", "path", "content_hash", f"inline({listed})").distinct()
     end = "sum(advance) OVER (PARTITION BY doc_id, content_hash ORDER BY number)"
     return findings.selectExpr("doc_id", "path", "candidate", f"{end} - length(candidate) AS start", "before", "after")
 
