@@ -19,8 +19,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from duecast.functions.expressions import derive
 from duecast.llm.arrays import BATCH_BYTES, offsets_of, runs
-from duecast.llm.corpus import DOC_ID, count_text_bytes, parts_needed, supply_workers, texts_of
+from duecast.llm.corpus import parts_needed, supply_workers, thinned_texts
 
 PARCELS = "receiver long, sender long, payload binary"
 
@@ -61,9 +62,9 @@ class Blocks:
         A task's Python worker needs memory for some 30 times ``block_bytes``.
         """
         supply_workers(docs.sparkSession)
-        text_bytes = count_text_bytes(docs)
+        texts, text_bytes = thinned_texts(docs)
         count = parts_needed(text_bytes, block_bytes or max(BATCH_BYTES, _BLOCK_GROWTH * math.isqrt(text_bytes)))
-        rows = texts_of(docs, f"pmod(xxhash64({DOC_ID}), {count}) AS block")
+        rows = derive(texts, block=f"pmod(xxhash64(doc_id), {count})")
         return cls(rows.repartition("block"), count, text_bytes)
 
     def visit(self, function: Callable[[Block], pa.Table], schema: str = PARCELS) -> DataFrame:

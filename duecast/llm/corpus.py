@@ -11,13 +11,18 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.functions.expressions import summarise
+from duecast.functions.expressions import stack, summarise
+from duecast.operators.joins import join_lookup
 from duecast.storage.files import Location
 from duecast.storage.scratch import materialize, scratch_folder
 
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 
+# An id is crowded if its rows, but for the largest, weigh more bytes than this. A row weighs its text and a bit.
+MAX_SURPLUS_BYTES = 1 << 20
+_ROW_BYTES = "16L + coalesce(octet_length(CAST(text AS STRING)), 0)"
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -33,9 +38,26 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text", *more)
 
 
-def count_text_bytes(docs: DataFrame) -> int:
-    """The size of all texts, by which operators choose their numbers of blocks and shards."""
-    return summarise(docs, bytes="sum(octet_length(CAST(text AS STRING)))").first()["bytes"] or 0
+def weigh_ids(rows: DataFrame, weight: str, max_surplus: int) -> DataFrame:
+    """Per ``doc_id``, the ``total`` and the ``largest`` weight of its rows, and whether the id is ``crowded``."""
+    weighed = rows.where("doc_id IS NOT NULL").selectExpr(f"{DOC_ID} AS doc_id", f"{weight} AS weight")
+    crowded = f"sum(weight) - max(weight) > {max_surplus}"
+    return summarise(weighed, ["doc_id"], total="sum(weight)", largest="max(weight)", crowded=crowded)
+
+
+def thinned_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`texts_of` for operators that shuffle by id and take each id's smallest text, and its size in bytes.
+
+    A crowded id is reduced to that text by partial aggregation, so it can't flood a task. The few
+    surplus rows of other ids are left for that task to drop, which saves a shuffle of the corpus.
+    """
+    texts, ids = texts_of(docs), weigh_ids(docs, _ROW_BYTES, MAX_SURPLUS_BYTES)
+    size, any_crowded = summarise(ids, size="sum(if(crowded, largest, total))", any_crowded="bool_or(crowded)").first()
+    if any_crowded:
+        crowded = stage(ids.where("crowded").select("doc_id"))
+        smallest = summarise(join_lookup(texts, crowded, ["doc_id"], "left_semi"), ["doc_id"], text="min(text)")
+        texts = stack([join_lookup(texts, crowded, ["doc_id"], "left_anti"), stage(smallest)])
+    return texts, size or 0
 
 
 def parts_needed(total: float, per_part: int) -> int:

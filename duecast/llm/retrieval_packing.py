@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, summarise
 from duecast.llm.arrays import binary_column, flat_bytes, offsets_of, ranges, runs, scramble, small_batches
-from duecast.llm.corpus import stage, texts_of
+from duecast.llm.corpus import stage, texts_of, weigh_ids
 from duecast.llm.tokens import Vocabulary
+from duecast.operators.joins import join_lookup
 
 # BM25's usual saturation of term frequency and strength of length normalisation.
 K1, B = 1.2, 0.75
@@ -47,8 +48,9 @@ def pack_by_retrieval(
     seeds the next sequence. So only the last sequence of a shard of about ``shard_tokens`` is short.
 
     Equal scores go to the smaller id, as does the choice of a seed when nothing was cut. A null or
-    empty text is the end id alone. Every row is packed, also if it shares its id with another; the
-    package's docstring has the rules for other odd input.
+    empty text is the end id alone. Every row is packed, also if it shares its id with another. Only
+    where an id's repeats would fill a quarter of a shard does the layout depend on the order of the
+    input. The package's docstring has the rules for other odd input.
 
     Returns:
         Per piece ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids,
@@ -59,7 +61,8 @@ def pack_by_retrieval(
         raise ValueError("a sequence holds at least one token")
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path, end_id)
     tokenized = "doc_id long, n_tokens long, topic long, ids binary"
-    encoded = stage(texts_of(docs).mapInArrow(partial(_tokenize, vocabulary), tokenized))
+    encoded = texts_of(docs).mapInArrow(partial(_tokenize, vocabulary), tokenized)
+    encoded = stage(derive(encoded, row_no="monotonically_increasing_id()"))
     packer = _Packer(vocabulary.id_type, _corpus_statistics(encoded, vocabulary), window, query_terms)
     shards = _deal_to_shards(encoded, shard_tokens).groupBy("shard")
     return shards.applyInArrow(lambda key, rows: packer.pack(key[0].as_py(), rows), _PIECES)
@@ -193,9 +196,13 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStat
 def _deal_to_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end and cut them into shards. A heavy topic is hashed over many.
 
-    The vocabulary bounds the number of topics, and so the window and the broadcast.
+    The vocabulary bounds the number of topics, and so the window and the broadcast. The rows of a
+    crowded id are told apart by their stored ``row_no``, which a task that is run again reads unchanged.
     """
-    topics = summarise(encoded, ["topic"], weight=f"sum(n_tokens + {_DOCUMENT_WEIGHT})")
+    weight = f"n_tokens + {_DOCUMENT_WEIGHT}"
+    crowded = stage(weigh_ids(encoded, weight, shard_tokens // 4).where("crowded").select("doc_id", "crowded"))
+    marked = join_lookup(encoded, crowded, ["doc_id"], "left")
+    topics = summarise(encoded, ["topic"], weight=f"sum({weight})")
     topics = derive(topics, before="sum(weight) OVER (ORDER BY topic) - weight")
-    shard = f"(before + pmod(xxhash64(doc_id), weight)) DIV {shard_tokens}"
-    return encoded.join(F.broadcast(topics), "topic").selectExpr(f"{shard} AS shard", "doc_id", "ids")
+    shard = f"(before + pmod(xxhash64(if(crowded, row_no, doc_id)), weight)) DIV {shard_tokens}"
+    return marked.join(F.broadcast(topics), "topic").selectExpr(f"{shard} AS shard", "doc_id", "ids")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import derive, summarise
 from duecast.llm.arrays import BATCH_BYTES, binary_column, bounded_slices, offsets_of, runs, scramble, small_batches
-from duecast.llm.corpus import DOC_ID, count_text_bytes, parts_needed, supply_workers, texts_of
+from duecast.llm.corpus import DOC_ID, parts_needed, supply_workers, thinned_texts
 from duecast.llm.perfect_hash import PILOT, buckets_of, find_pilots, pilot_count, slots_of
 from duecast.llm.tokens import Vocabulary
 from duecast.operators.joins import join_lookup
@@ -64,7 +64,8 @@ def write_token_store(
     if folder.child_names():
         raise FileExistsError(f"{path} is not empty")
     vocabulary, uri = Vocabulary(spark, tokenizer_path, end_id), _uri(folder)
-    ranged = texts_of(docs).repartitionByRange(parts_needed(count_text_bytes(docs), shard_bytes), "doc_id")
+    texts, text_bytes = thinned_texts(docs)
+    ranged = texts.repartitionByRange(parts_needed(text_bytes, shard_bytes), "doc_id")
     ordered = derive(ranged.sortWithinPartitions("doc_id", "text"), shard="CAST(spark_partition_id() AS BIGINT)")
     written = ordered.mapInArrow(partial(_write_shard, uri, vocabulary), _PLACES.removesuffix(", start long"))
     written.write.parquet((folder / "keys").path)
