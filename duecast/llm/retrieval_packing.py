@@ -1,9 +1,10 @@
 """Packing of related documents into training sequences, by BM25 retrieval.
 
 Documents are tokenized once, and their token ids serve as the terms. Document frequencies and the
-mean length come from the whole corpus. The inverted index is sharded by document: a MinHash of each
-document's terms keeps those with similar vocabulary in the same shards, and each shard packs its own
-documents, so that no two tasks can claim the same one.
+mean length come from the whole corpus. The inverted index is sharded by document. Each pass sends a
+block of seeds to all shards, merges their rankings, and lets the seeds claim their neighbours in
+turn. A seed whose ranking was used up by others asks again later, so none settles for less than the
+best that the corpus has left. The price is time in the square of the number of documents.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,14 +13,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import derive, summarise
-from duecast.llm.arrays import binary_column, flat_bytes, offsets_of, ranges, runs, scramble, small_batches
-from duecast.llm.corpus import stage, texts_of, weigh_ids
+from duecast.functions.expressions import derive, stack, summarise
+from duecast.llm.arrays import binary_column, bounded_slices, flat_bytes, offsets_of, ranges, runs, small_batches
+from duecast.llm.corpus import stage, texts_of
 from duecast.llm.tokens import Vocabulary
 from duecast.operators.joins import join_lookup
+from duecast.storage.scratch import scratch_scope
 
 # BM25's usual saturation of term frequency and strength of length normalisation.
 K1, B = 1.2, 0.75
@@ -27,9 +30,13 @@ K1, B = 1.2, 0.75
 # What a document weighs in a shard beyond its tokens. It bounds the documents of a shard.
 _DOCUMENT_WEIGHT = 64
 _SEQUENCE_BITS = 32
+_USUAL_DEPTH = 64
+_SCORE_CELLS = 1 << 17
+_MERGE_CELLS = 1 << 14
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, score double, ids binary"
 )
+_CLAIM = ["row_no", "unplaced", "length", "sequence", "offset", "score"]
 
 
 def pack_by_retrieval(
@@ -40,17 +47,21 @@ def pack_by_retrieval(
     *,
     query_terms: int = 24,
     shard_tokens: int = 1 << 21,
+    pass_neighbours: int = 1 << 20,
 ) -> DataFrame:
     """Pack all documents, each followed by ``end_id``, into sequences of ``window`` token ids.
 
-    A sequence begins with a seed. Its ``query_terms`` weightiest terms rank the shard's unused
-    documents, which are appended from the best down. The one that overflows is cut, and its rest
-    seeds the next sequence. So only the last sequence of a shard of about ``shard_tokens`` is short.
+    A sequence begins with a seed. Its ``query_terms`` weightiest terms rank all documents that have
+    unplaced tokens, which are appended from the best down. The one that overflows is cut. Its rest
+    seeds the next sequence if the pass has ranked for it; if not, it stays a candidate and is among
+    the first seeds of the next pass. Only the very last sequence is short.
 
-    Equal scores go to the smaller id, as does the choice of a seed when nothing was cut. A null or
-    empty text is the end id alone. Every row is packed, also if it shares its id with another. Only
-    where an id's repeats would fill a quarter of a shard does the layout depend on the order of the
-    input. The package's docstring has the rules for other odd input.
+    ``shard_tokens`` bounds a shard of the index, and the sequences that share the upper 32 bits of
+    their id. ``pass_neighbours`` bounds the rankings of a pass, which are all that is collected.
+
+    Equal scores go to the smaller id, as does the turn among the uncut seeds of a pass. A null or
+    empty text is the end id alone. Every row is packed, also if it shares its id with another. The
+    package's docstring has the rules for other odd input.
 
     Returns:
         Per piece ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids,
@@ -59,13 +70,16 @@ def pack_by_retrieval(
     """
     if window < 1:
         raise ValueError("a sequence holds at least one token")
-    vocabulary = Vocabulary(docs.sparkSession, tokenizer_path, end_id)
-    tokenized = "doc_id long, n_tokens long, topic long, ids binary"
-    encoded = texts_of(docs).mapInArrow(partial(_tokenize, vocabulary), tokenized)
-    encoded = stage(derive(encoded, row_no="monotonically_increasing_id()"))
-    packer = _Packer(vocabulary.id_type, _corpus_statistics(encoded, vocabulary), window, query_terms)
-    shards = _deal_to_shards(encoded, shard_tokens).groupBy("shard")
-    return shards.applyInArrow(lambda key, rows: packer.pack(key[0].as_py(), rows), _PIECES)
+    spark = docs.sparkSession
+    vocabulary = Vocabulary(spark, tokenizer_path, end_id)
+    encoded = _encode_in_order(docs, vocabulary)
+    search = _Search(vocabulary.id_type, _corpus_statistics(encoded, vocabulary), query_terms, shard_tokens)
+    passes = _claim_in_passes(encoded, search, window, pass_neighbours)
+    if not passes:
+        return spark.createDataFrame([], _PIECES)
+    claims = stage(summarise(stack(passes), ["row_no"], claims=f"collect_list(struct({', '.join(_CLAIM[1:])}))"))
+    cut = partial(_cut_pieces, vocabulary.id_type, max(shard_tokens // window, 1))
+    return join_lookup(encoded, claims, ["row_no"]).mapInArrow(cut, _PIECES)
 
 
 @dataclass(frozen=True)
@@ -91,77 +105,253 @@ class Bm25Index:
         self._weights = statistics.idf[self._terms] * counts * (K1 + 1) / (counts + damping[docs])
         self._doc_offsets = np.searchsorted(docs, np.arange(self.size + 1))
         by_term = np.argsort(self._terms, kind="stable")
-        self._posted_docs, self._posted_weights = docs[by_term], self._weights[by_term]
-        self._postings = np.bincount(self._terms)
-        self._posting_offsets = offsets_of(self._postings)
+        firsts, _ = runs(self._terms[by_term])
+        terms = self._terms[by_term[firsts]].tolist()
+        self._posted_docs = dict(zip(terms, np.split(docs[by_term], firsts[1:])))
+        self._posted_weights = dict(zip(terms, np.split(self._weights[by_term], firsts[1:])))
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The score of every document for the seed's weightiest terms."""
+    def query(self, seed: int, query_terms: int) -> np.ndarray:
+        """The seed's weightiest terms, padded with a term that no document has."""
         own = slice(self._doc_offsets[seed], self._doc_offsets[seed + 1])
         terms, weights = self._terms[own], self._weights[own]
         if len(terms) > query_terms:
             heavy = np.flatnonzero(weights >= np.partition(weights, -query_terms)[-query_terms])
             terms = terms[heavy[np.argsort(-weights[heavy], kind="stable")[:query_terms]]]
-        postings = ranges(self._posting_offsets[terms], self._postings[terms])
-        return np.bincount(self._posted_docs[postings], self._posted_weights[postings], self.size)
+        return np.append(terms, np.full(query_terms - len(terms), -1))
+
+    def search(self, queries: np.ndarray) -> np.ndarray:
+        """For each row of terms, the score of every document."""
+        scores = np.zeros((len(queries), self.size))
+        for row, query in zip(scores, queries.tolist()):
+            if terms := [term for term in query if term in self._posted_docs]:
+                docs = np.concatenate([self._posted_docs[term] for term in terms])
+                row[:] = np.bincount(docs, np.concatenate([self._posted_weights[term] for term in terms]), self.size)
+        return scores
+
+    def scores(self, seed: int, query_terms: int) -> np.ndarray:
+        """The score of every document for the seed's weightiest terms."""
+        return self.search(self.query(seed, query_terms)[None])[0]
+
+
+@dataclass(frozen=True)
+class _Rankings:
+    """The best documents for each of some queries, a row per query.
+
+    Attributes:
+        keys: ``-score + row_no * 1j``. Complex numbers sort by real and then by imaginary part, so
+            the lowest key is the best document, with ties settled. A vacant place is infinite.
+        unplaced: How many tokens each of those documents has left.
+    """
+
+    keys: np.ndarray
+    unplaced: np.ndarray
+
+    @classmethod
+    def vacant(cls, queries: int, depth: int) -> "_Rankings":
+        return cls(np.full((queries, depth), np.inf, complex), np.zeros((queries, depth), np.int64))
+
+    @classmethod
+    def read(cls, rows: pa.Table, depth: int) -> "_Rankings":
+        keys, unplaced = (flat_bytes(rows[name])[0] for name in ("keys", "unplaced"))
+        return cls(keys.view(complex).reshape(-1, depth), unplaced.view(np.int64).reshape(-1, depth))
+
+    def __getitem__(self, queries: slice) -> "_Rankings":
+        return _Rankings(self.keys[queries], self.unplaced[queries])
+
+    def as_row(self, first_query: int) -> dict[str, list]:
+        return {"first_query": [first_query], "keys": [self.keys.tobytes()], "unplaced": [self.unplaced.tobytes()]}
+
+    def admit(self, scores: np.ndarray, row_nos: np.ndarray, unplaced: np.ndarray) -> None:
+        """Let a shard's documents displace worse ones. The worst that remains comes last in its row."""
+        depth, floors = self.keys.shape[1], -self.keys[:, -1].real
+        if scores.shape[1] > depth and np.isinf(floors).any():
+            floors = np.partition(scores, -depth)[:, -depth]
+        queries, docs = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
+        counts = np.bincount(queries, minlength=len(scores))
+        places = ranges(np.full(len(scores), depth), counts)
+        both = self.vacant(len(scores), depth + counts.max())
+        both.keys[:, :depth], both.keys[queries, places] = self.keys, row_nos[docs] * 1j - scores[queries, docs]
+        both.unplaced[:, :depth], both.unplaced[queries, places] = self.unplaced, unplaced[docs]
+        best = np.arange(len(scores))[:, None], np.argpartition(both.keys, depth - 1)[:, :depth]
+        self.keys[:], self.unplaced[:] = both.keys[best], both.unplaced[best]
 
 
 @dataclass(frozen=True)
-class _Packer:
+class _Search:
     id_type: np.dtype
     statistics: CorpusStatistics
-    window: int
     query_terms: int
+    shard_tokens: int
+
+    def seeds(self, pool: DataFrame, count: int) -> pa.Table:
+        """The next seeds in turn, the rests of cut documents first, each with its ``query``.
+
+        They are drawn from the largest ids. Ties go to the smallest, so seeds that are copies don't use each other up.
+        """
+        first = pool.select("whole", "row_no").orderBy("whole", F.desc("row_no")).limit(count).select("row_no")
+        chosen = pool.join(F.broadcast(first), "row_no")
+        seeds = chosen.mapInArrow(self._formulate, "whole boolean, row_no long, unplaced long, query binary")
+        return seeds.toArrow().sort_by([("whole", "ascending"), ("row_no", "ascending")])
+
+    def rank(self, pool: DataFrame, queries: np.ndarray, depth: int) -> _Rankings:
+        """The ``depth`` best documents of the whole pool for each query, from the best down."""
+        context = pool.sparkSession.sparkContext
+        shared, schema = context.broadcast(queries), "first_query long, keys binary, unplaced binary"
+        found = pool.coalesce(context.defaultParallelism).mapInArrow(partial(self._scan, shared, depth), schema)
+        merged = stage(found.groupBy("first_query").applyInArrow(lambda rows: _merge(rows, depth), schema))
+        shared.destroy()
+        return _Rankings.read(merged.toArrow().sort_by("first_query"), depth)
+
+    def _shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Bm25Index]]:
+        for batch in batches:
+            for rows in bounded_slices(batch["n_tokens"].to_numpy() + _DOCUMENT_WEIGHT, self.shard_tokens):
+                data, offsets = flat_bytes(batch[rows]["ids"])
+                yield batch[rows], Bm25Index(data.view(self.id_type), offsets // self.id_type.itemsize, self.statistics)
+
+    def _formulate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, index in self._shards(batches):
+            terms = np.concatenate([index.query(seed, self.query_terms) for seed in range(index.size)], dtype=np.int64)
+            queries = binary_column(terms, np.arange(index.size + 1) * self.query_terms)
+            yield rows.select(["whole", "row_no", "unplaced"]).append_column("query", queries)
+
+    def _scan(
+        self, shared: Broadcast[np.ndarray], depth: int, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Put all queries to a task's shards, one shard at a time."""
+        queries = shared.value
+        best = _Rankings.vacant(len(queries), depth)
+        for rows, index in self._shards(batches):
+            row_nos, unplaced = rows["row_no"].to_numpy(), rows["unplaced"].to_numpy()
+            for some in bounded_slices(np.full(len(queries), index.size), _SCORE_CELLS):
+                best[some].admit(index.search(queries[some]), row_nos, unplaced)
+        for some in bounded_slices(np.full(len(queries), depth), _MERGE_CELLS):
+            yield pa.record_batch(best[some].as_row(some.start))
+
+
+def _merge(rows: pa.Table, depth: int) -> pa.Table:
+    """Merge what each task found for the same queries."""
+    found = _Rankings.read(rows, depth)
+    keys, unplaced = (np.hstack(np.split(values, len(rows))) for values in (found.keys, found.unplaced))
+    best = np.arange(len(keys))[:, None], np.argsort(keys)[:, :depth]
+    return pa.table(_Rankings(keys[best], unplaced[best]).as_row(rows["first_query"][0].as_py()))
+
+
+def _claim_in_passes(encoded: DataFrame, search: _Search, window: int, pass_neighbours: int) -> list[DataFrame]:
+    """The ``_CLAIM`` rows of each pass, until all tokens are placed.
+
+    Where most seeds have to wait, as in a group of copies, the next pass ranks deeper for fewer of them.
+    """
+    pool, size = derive(encoded, unplaced="n_tokens", whole="true"), encoded.count()
+    passes, sequence, wanted_depth = [], 0, _USUAL_DEPTH
+    while size:
+        count = min(max(pass_neighbours // wanted_depth, 1), size)
+        depth = min(max(pass_neighbours // count, wanted_depth), size)
+        with scratch_scope() as scope:
+            if passes:
+                placed = stage(summarise(stack(passes), ["row_no"], placed="sum(length)"))
+                pool = join_lookup(encoded, placed, ["row_no"], "left")
+                pool = derive(pool, unplaced="n_tokens - coalesce(placed, 0)", whole="placed IS NULL")
+                pool = pool.where("unplaced > 0")
+            seeds = search.seeds(pool, count)
+            terms = flat_bytes(seeds["query"])[0].view(np.int64).reshape(count, search.query_terms)
+            queries, asked = np.unique(terms, axis=0, return_inverse=True)
+            settlement = _Settlement(search.rank(pool, queries, depth), window, sequence, exhaustive=depth == size)
+            waiting = settlement.serve(seeds, asked.ravel())
+            if settlement.claims:
+                claims = pa.table([pa.array(column) for column in zip(*settlement.claims)], _CLAIM)
+                passes.append(scope.keep(encoded.sparkSession.createDataFrame(claims)))
+        size, sequence = size - settlement.finished(), settlement.sequence
+        if 2 * waiting > count:
+            wanted_depth = min(4 * depth, max(pass_neighbours, window))
+        elif not waiting:
+            wanted_depth = max(wanted_depth // 2, _USUAL_DEPTH)
+    return passes
+
+
+class _Settlement:
+    """Seeds taking turns to fill their sequences from the rankings of one pass.
+
+    If the rankings are ``exhaustive``, one that runs out means that the corpus is used up.
+    """
 
-    def pack(self, shard: int, rows: pa.Table) -> pa.Table:
-        """Lay a shard's documents end to end in the order of retrieval, and cut them at every window."""
-        rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        data, offsets = flat_bytes(rows["ids"])
-        ids, offsets = data.view(self.id_type), offsets // self.id_type.itemsize
-        sizes = np.diff(offsets)
-        order, scores = map(np.array, zip(*self._retrieve(Bm25Index(ids, offsets, self.statistics), sizes.tolist())))
-        laid_at = offsets_of(sizes[order])
-        cuts = np.union1d(laid_at, np.arange(0, laid_at[-1], self.window))
-        turns = np.searchsorted(laid_at, cuts[:-1], "right") - 1
-        sequences, places = np.divmod(cuts[:-1], self.window)
-        stream = np.concatenate([ids[offsets[doc] : offsets[doc + 1]] for doc in order], dtype="<u4")
-        return pa.table(
-            {
-                "doc_id": rows["doc_id"].take(order[turns]),
-                "start": cuts[:-1] - laid_at[turns],
-                "length": np.diff(cuts),
-                "doc_tokens": sizes[order[turns]],
-                "sequence_id": (shard << _SEQUENCE_BITS) + sequences,
-                "offset": places,
-                "score": np.where(places > 0, scores[turns], 0.0),
-                "ids": binary_column(stream, cuts),
-            }
-        )
-
-    def _retrieve(self, index: Bm25Index, sizes: list[int]) -> Iterator[tuple[int, float]]:
-        """Every document once, with its score against the seed of the sequence in which it begins."""
-        used = np.zeros(index.size)
-        scores, filled = used, 0
-        for _ in range(index.size):
-            doc = int(scores.argmax())
-            yield doc, scores[doc]
-            scores[doc] = used[doc] = -np.inf
-            is_seed = filled == 0 or filled + sizes[doc] > self.window
-            filled = (filled + sizes[doc]) % self.window
-            if filled == 0:
-                scores = used
-            elif is_seed:
-                scores = index.scores(doc, self.query_terms) + used
+    def __init__(self, rankings: _Rankings, window: int, sequence: int, exhaustive: bool):
+        self._rankings, self._window, self._exhaustive = rankings, window, exhaustive
+        self._unplaced: dict[int, int] = {}
+        self.sequence = sequence
+        self.claims: list[tuple] = []
+
+    def serve(self, seeds: pa.Table, queries: np.ndarray) -> int:
+        """Give every seed its turn. Returns how many have to wait for another pass."""
+        query_of = dict(zip(seeds["row_no"].to_pylist(), queries.tolist()))
+        self._unplaced.update(zip(query_of, seeds["unplaced"].to_pylist()))
+        for seed in query_of:
+            while seed in query_of and self._unplaced[seed]:
+                seed = self._fill(seed, query_of[seed])
+        return sum(self._unplaced[seed] > 0 for seed in query_of)
+
+    def finished(self) -> int:
+        """How many documents had their last token placed."""
+        return sum(not unplaced for unplaced in self._unplaced.values())
+
+    def _fill(self, seed: int, query: int) -> int | None:
+        """Lay out one sequence and return its last document, or claim nothing if the ranking is too short."""
+        claims, filled = [], 0
+        for row_no, unplaced, score in self._offers(seed, query):
+            length = min(unplaced, self._window - filled)
+            claims.append((row_no, unplaced, length, self.sequence, filled, score))
+            filled += length
+            if filled == self._window:
+                break
+        if filled < self._window and not self._exhaustive:
+            return None
+        self._unplaced.update((row_no, unplaced - length) for row_no, unplaced, length, *_ in claims)
+        self.claims += claims
+        self.sequence += 1
+        return claims[-1][0]
+
+    def _offers(self, seed: int, query: int) -> Iterator[tuple[int, int, float]]:
+        yield seed, self._unplaced[seed], 0.0
+        for key, before in zip(self._rankings.keys[query], self._rankings.unplaced[query]):
+            row_no = int(key.imag)
+            if row_no != seed and (unplaced := self._unplaced.get(row_no, int(before))):
+                yield row_no, unplaced, abs(float(key.real))
+
+
+def _encode_in_order(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store the token ids under a ``row_no`` that rises with the id. Identical rows stay as spread as they came."""
+    ordered = texts_of(docs, "spark_partition_id() AS origin").orderBy("doc_id", F.xxhash64("text"), "origin")
+    encoded = ordered.mapInArrow(partial(_tokenize, vocabulary), "doc_id long, n_tokens long, ids binary")
+    return stage(derive(encoded, row_no="monotonically_increasing_id()"))
 
 
 def _tokenize(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Encode documents. The ``topic`` is the MinHash of a document's terms, a number below the vocabulary's size."""
-    permutation = np.argsort(scramble(np.arange(vocabulary.size, dtype=np.uint64))).astype(vocabulary.id_type)
     for batch in small_batches(batches):
         ids, offsets = vocabulary.encode(batch["text"])
-        topics = np.minimum.reduceat(permutation[ids], offsets[:-1]).astype(np.int64)
-        columns = [batch["doc_id"], np.diff(offsets), topics, binary_column(ids, offsets)]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "topic", "ids"])
+        columns = [batch["doc_id"], np.diff(offsets), binary_column(ids, offsets)]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+
+
+def _cut_pieces(id_type: np.dtype, shard_sequences: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each document as its ``claims`` say."""
+    for batch in small_batches(batches, "ids"):
+        data, offsets = flat_bytes(batch["ids"])
+        owners = np.repeat(np.arange(len(batch)), batch["claims"].value_lengths().to_numpy())
+        unplaced, lengths, sequences, places, scores = (part.to_numpy() for part in batch["claims"].flatten().flatten())
+        sizes = batch["n_tokens"].to_numpy()[owners]
+        ids = data.view(id_type)[ranges(offsets[owners + 1] // id_type.itemsize - unplaced, lengths)]
+        shards, numbers = np.divmod(sequences, shard_sequences)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "start": sizes - unplaced,
+                "length": lengths,
+                "doc_tokens": sizes,
+                "sequence_id": (shards << _SEQUENCE_BITS) + numbers,
+                "offset": places,
+                "score": scores,
+                "ids": binary_column(ids.astype("<u4"), offsets_of(lengths)),
+            }
+        )
 
 
 def _count_terms(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,18 +381,3 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStat
     frequencies[terms["term"].to_numpy()] = terms["documents"].to_numpy()
     totals = summarise(encoded, documents="count(*)", tokens="coalesce(sum(n_tokens), 0)").first()
     return CorpusStatistics.of(frequencies, *totals)
-
-
-def _deal_to_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end and cut them into shards. A heavy topic is hashed over many.
-
-    The vocabulary bounds the number of topics, and so the window and the broadcast. The rows of a
-    crowded id are told apart by their stored ``row_no``, which a task that is run again reads unchanged.
-    """
-    weight = f"n_tokens + {_DOCUMENT_WEIGHT}"
-    crowded = stage(weigh_ids(encoded, weight, shard_tokens // 4).where("crowded").select("doc_id", "crowded"))
-    marked = join_lookup(encoded, crowded, ["doc_id"], "left")
-    topics = summarise(encoded, ["topic"], weight=f"sum({weight})")
-    topics = derive(topics, before="sum(weight) OVER (ORDER BY topic) - weight")
-    shard = f"(before + pmod(xxhash64(if(crowded, row_no, doc_id)), weight)) DIV {shard_tokens}"
-    return marked.join(F.broadcast(topics), "topic").selectExpr(f"{shard} AS shard", "doc_id", "ids")

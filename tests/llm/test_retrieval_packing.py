@@ -76,6 +76,21 @@ def test_each_sequence_takes_its_seeds_best_unused_neighbours(spark):
         unused.discard(piece["doc_id"])
 
 
+@pytest.mark.parametrize("options", [{}, {"pass_neighbours": 2500}], ids=["one pass", "several passes"])
+def test_the_best_neighbours_are_found_in_all_shards(spark, many_tasks, options):
+    rng = random.Random(9)
+    texts = {doc_id: prose(rng, rng.randrange(3, 30), 300) for doc_id in range(150)}
+    docs, unused = [ids_of(text) for text in texts.values()], set(texts)
+    for piece in packed(spark, texts, 128, query_terms=8, shard_tokens=1000, **options):
+        if piece["offset"] == 0:
+            scores = bm25_scores(docs, piece["doc_id"], 8)
+        else:
+            assert piece["score"] == pytest.approx(scores[piece["doc_id"]]) == max(scores[doc] for doc in unused)
+        if piece["start"] + piece["length"] == piece["doc_tokens"]:
+            unused.remove(piece["doc_id"])
+    assert not unused
+
+
 def test_ties_go_to_the_smaller_id_and_repeated_rows_are_all_packed(spark):
     rows = [(4, "red fox"), (3, "blue whale"), (2, "red fox"), (1, "blue whale"), (1, "blue whale"), (5, None)]
     assert [piece["doc_id"] for piece in packed(spark, rows, 9)] == [1, 1, 3, 2, 4, 5]
