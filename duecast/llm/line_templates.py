@@ -33,16 +33,22 @@ class TemplateTree:
         min_similarity: The share of a line's tokens that must recur in its leaf for it to have a
             template. Tokens that are always variable don't count.
         min_documents: A token or a template recurs if this many documents have it.
+        long_tokens: A template with this many constant tokens is no coincidence, and recurs from
+            two documents.
     """
 
     leading_tokens: int = 2
     min_similarity: float = 0.6
     min_documents: int = 10
+    long_tokens: int = 8
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
     """Drop the lines of recurring templates. With ``keep_first``, a template's smallest id keeps them.
 
+    A long template of fewer than ``min_documents`` documents is a copied passage rather than
+    boilerplate, so its smallest id keeps it in any case.
+
     Blank lines and lines of nothing but variable tokens always stay. A template counts once per id,
     however often a document or its row is repeated. A null text becomes empty. Every row gets a
     result; the package's docstring has the rules for other odd input.
@@ -57,13 +63,20 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
         templates = stage(_generalise(lines, tree))
         parsed = stage(join_lookup(lines.drop("leaf", "shape"), templates, ["shape_hash"]).drop("shape_hash"))
         counts = summarise(parsed, ["template"], documents="count(DISTINCT doc_id)", first_id="min(doc_id)")
-        recurring = join_lookup(parsed, stage(counts.where(f"documents >= {tree.min_documents}")), ["template"])
-        dropped = recurring.where("doc_id != first_id") if keep_first else recurring
+        constants = f"size(array_remove(split(template, ' '), '{WILDCARD}'))"
+        recurring = join_lookup(parsed, stage(counts.where(_recurs(tree, "documents", constants))), ["template"])
+        is_spared = f"doc_id = first_id AND ({literal(keep_first)} OR documents < {tree.min_documents})"
+        dropped = recurring.where(f"NOT ({is_spared})")
         per_row = summarise(dropped, ROW_KEY, removed="collect_set(line_no)", found="collect_set(template)")
         removals = scope.keep(per_row)
     return lined.without(removals, templates="coalesce(sort_array(found), array())")
 
 
+def _recurs(tree: TemplateTree, documents: str, tokens: str) -> str:
+    """Whether so many documents are enough for a template with up to so many constant tokens."""
+    return f"{documents} >= {tree.min_documents} OR ({documents} >= 2 AND {tokens} >= {tree.long_tokens})"
+
+
 def _masked(token: str) -> str:
     return f"if({token} RLIKE {_ALWAYS_VARIABLE}, '{WILDCARD}', {token})"
 
@@ -76,8 +89,8 @@ def _lines_of_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     path = ["size(tokens)", *(_masked(f"get(tokens, {level})") for level in range(tree.leading_tokens))]
     placed = derive(lines, tokens=f"explode(array({words_of('line')}))").where("size(tokens) > 0")
     placed = derive(placed, leaf=f"xxhash64({', '.join(path)})")
-    leaves = summarise(placed, ["leaf"], documents="count(DISTINCT doc_id)").where(f"documents >= {tree.min_documents}")
-    busy = join_lookup(placed, stage(leaves.select("leaf")), ["leaf"])
+    leaves = summarise(placed, ["leaf"], documents="count(DISTINCT doc_id)", n_tokens="max(size(tokens))")
+    busy = join_lookup(placed, stage(leaves.where(_recurs(tree, "documents", "n_tokens")).select("leaf")), ["leaf"])
     shaped = derive(busy, shape=f"concat_ws(' ', transform(tokens, token -> {_masked('token')}))")
     return shaped.selectExpr(*ROW_KEY, "line_no", "leaf", "shape", "unhex(md5(shape)) AS shape_hash")
 
@@ -86,7 +99,7 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of every ``shape_hash`` that has one.
 
     A line's level is the support that ``min_similarity`` of its tokens reach. Tokens with more than
-    half of that level are constant.
+    half of that level are constant. Where the level reaches ``min_documents``, so must they.
     """
     shapes = stage(summarise(lines, ["leaf", "shape_hash", "shape"], documents="count(DISTINCT doc_id)"))
     split = derive(shapes, tokens="explode(array(split(shape, ' ')))")
@@ -94,14 +107,16 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     sized = split.selectExpr("*", f"inline(array(struct(size(tokens), int({quorum})))) AS (n_tokens, quorum)")
     fields = sized.selectExpr("*", "posexplode(tokens) AS (place, token)").where(f"token != '{WILDCARD}'")
     fields = derive(fields, field="xxhash64(leaf, place, token)")
-    support = summarise(fields, ["field"], support="sum(documents)").where(f"support >= {tree.min_documents}")
+    support = summarise(fields, ["field"], support="sum(documents)", n_tokens="max(n_tokens)")
+    support = support.where(_recurs(tree, "support", "n_tokens")).drop("n_tokens")
     supported = summarise(
         join_lookup(fields, stage(support), ["field"]),
         ["shape_hash", "n_tokens", "quorum"],
         recurring="sort_array(collect_list(struct(place, token, support)))",
     ).where("size(recurring) >= quorum")
     level = "element_at(sort_array(recurring.support, false), quorum)"
-    constants = let("level", level, "filter(recurring, field -> 2 * field.support > level)")
+    enough = f"level < {tree.min_documents} OR field.support >= {tree.min_documents}"
+    constants = let("level", level, f"filter(recurring, field -> 2 * field.support > level AND ({enough}))")
     return supported.selectExpr("shape_hash", f"{let('constants', constants, _spelled_out('constants'))} AS template")
 
 

@@ -34,16 +34,21 @@ def plain_cleaning(texts, tree):
     for shape, docs in holders.items():
         support.update({field: len(docs) for field in fields_of(shape) if field[-1] != WILDCARD})
     for shape, docs in holders.items():
-        supports = [support[field] * (support[field] >= tree.min_documents) for field in fields_of(shape)]
         quorum = max(1, ceil(Fraction(str(tree.min_similarity)) * sum(token != WILDCARD for token in shape)))
-        if shape and (level := sorted(supports)[-quorum]):
-            templates[shape] = tuple(token if 2 * count > level else WILDCARD for token, count in zip(shape, supports))
-            users[templates[shape]] |= docs
+        for needed in (tree.min_documents, 2):
+            supports = [support[field] * (support[field] >= needed) for field in fields_of(shape)]
+            if shape and (level := sorted(supports)[-quorum]):
+                templates[shape] = tuple(token if 2 * n > level else WILDCARD for token, n in zip(shape, supports))
+                users[templates[shape]] |= docs
+                break
 
-    def stays(line):
-        return len(users[templates.get(shape_of(line))]) < tree.min_documents
+    def stays(doc_id, line):
+        template = templates.get(shape_of(line), ())
+        is_long = sum(token != WILDCARD for token in template) >= tree.long_tokens
+        return len(users[template]) < tree.min_documents and not (is_long and doc_id > min(users[template]))
 
-    return {doc_id: "\n".join(filter(stays, (text or "").split("\n"))) for doc_id, text in texts.items()}
+    lines = {doc_id: (text or "").split("\n") for doc_id, text in texts.items()}
+    return {doc_id: "\n".join(line for line in own if stays(doc_id, line)) for doc_id, own in lines.items()}
 
 
 def test_equals_a_plain_parse(spark):
@@ -80,6 +85,17 @@ def test_the_first_document_may_keep_its_lines(spark):
     assert [found[n]["text"] for n in (5, 6, 7)] == ["Share this with ann\nOwn ann", "Own bo", "Own cy"]
 
 
+def test_long_templates_recur_from_two_documents_and_short_ones_do_not(spark):
+    passage, credit = prose(random.Random(11), 60, 10_000), "This story was first told by {} and is used with leave"
+    texts = {
+        1: f"{passage}\nWe like apples\nThank you",
+        2: f"We like pears\n{passage}\nThank you",
+        **{n: f"{credit.format(NAMES[n])}\n{NAMES[n]}" for n in (3, 4, 5)},
+    }
+    found = {doc_id: row["text"] for doc_id, row in cleaned(spark, texts, TemplateTree()).items()}
+    assert found == texts | {2: "We like pears\nThank you", 4: NAMES[4], 5: NAMES[5]}
+
+
 def test_repeats_within_one_id_do_not_count_and_other_columns_pass_through(spark):
     own = (1, "Skip to content\n" + "all mine here\n" * 5)
     rows = [own, own, own, (1, "x\nSkip to content"), (2, "Skip to content"), (3, "Skip to content"), (4, None)]
