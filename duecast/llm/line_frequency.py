@@ -24,6 +24,8 @@ class QualityLimits:
         max_removed_share: A document that loses more than this share of its letters is depleted.
         min_words: A document with fewer words fails the base rules,
         max_repeat_percent: as does one with a higher percentage of its words in repeated windows.
+        line_documents_ceiling: A line in more documents of its host than this is removed, however
+            small a share of the host they are.
     """
 
     max_line_documents: int = 10
@@ -31,6 +33,7 @@ class QualityLimits:
     max_removed_share: float = 0.7
     min_words: int = 20
     max_repeat_percent: int = 30
+    line_documents_ceiling: int = 500
 
 
 def apply_quality_rules(
@@ -84,8 +87,9 @@ def _judged_lines(lined: LinedDocuments, limits: QualityLimits) -> DataFrame:
     lines = stage(normalised.selectExpr(*ROW_KEY, "host", "line_no", *hashed)).where("n_letters > 0")
     hosts = stage(summarise(lined.rows, ["host"], host_documents="count(DISTINCT doc_id)"))
     counts = summarise(lines, ["host", "line_hash"], documents="count(DISTINCT doc_id)", first_id="min(doc_id)")
-    frequent = join_lookup(counts.where(f"documents > {limits.max_line_documents}"), hosts, ["host"]).where(
-        f"documents > {literal(limits.max_line_share)} * host_documents"
+    repeated = counts.where(f"documents > {min(limits.max_line_documents, limits.line_documents_ceiling)}")
+    frequent = join_lookup(repeated, hosts, ["host"]).where(
+        f"documents > least({literal(limits.max_line_share)} * host_documents, {limits.line_documents_ceiling})"
     )
     return join_lookup(lines, stage(frequent.select("line_hash", "first_id")), ["line_hash"], "left")
 

@@ -55,6 +55,13 @@ def test_a_large_host_may_repeat_a_line_more_often(spark):
     assert [doc_id for doc_id in range(50) if found[doc_id]["n_removed_lines"]] == list(range(5, 11))
 
 
+def test_a_large_group_loses_its_boilerplate_in_a_small_and_in_a_hot_host(spark):
+    text = f"if(id < 1100, '{body(1)}', '') AS text"
+    docs = spark.range(300_000).selectExpr("id AS doc_id", text, "if(id < 550, 'small', 'hot') AS source")
+    verdicts = apply_quality_rules(docs).where("doc_id < 1100").groupBy("source", "n_removed_lines", "kept").count()
+    assert sorted(map(tuple, verdicts.collect())) == [("hot", 1, False, 550), ("small", 1, False, 550)]
+
+
 def test_depleted_documents_are_rejected(spark):
     texts = {1: "abc def ghi", 2: "abc def ghi\nrst uvw xy", 3: "abc def ghi\njkl mno pqr"}
     found = by_id(apply_quality_rules(table_of(spark, texts), limits=LIMITS))
