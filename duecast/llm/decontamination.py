@@ -3,7 +3,8 @@
 Both sides are rewritten as templates, in which those words are typed placeholders, or *slots*.
 Windows of the templates are joined by hash. Windows that match at the same shift between document
 and item form an alignment, and an alignment counts if it fills the slots consistently: what the
-item calls Alice is Bob all the way through, and nobody else is.
+item calls Alice is Bob all the way through, and nobody else is. Windows that are quoted with their
+slots unchanged count in any alignment.
 """
 
 from collections.abc import Iterable, Iterator
@@ -55,7 +56,7 @@ class TemplateMatching:
     """What counts as a leak.
 
     Attributes:
-        window: The tokens of a window. Shorter items can't be told from chance and never match.
+        window: The tokens of a window. A shorter item matches only as a whole, and word for word.
         min_literals: A window with fewer tokens outside slots matches only with the same slot values.
         min_tokens: How many of an item's tokens must be matched, or all of a shorter item.
         min_consistency: The least ratio of distinct slot values, on the side that has fewer, to
@@ -84,9 +85,11 @@ def find_benchmark_leaks(
     supply_workers(docs.sparkSession)
     # A copy in a single case has no recognisable names, so each item is also indexed in lower case.
     spellings = texts_of(benchmark.selectExpr("item_id AS doc_id", "explode(array(text, lower(text))) AS text"))
-    item_windows = spellings.mapInArrow(partial(_template_windows, matching, None), _WINDOWS).distinct()
+    item_windows = spellings.mapInArrow(partial(_item_windows, matching), _WINDOWS).distinct()
     item_windows = stage(item_windows.toDF("item_id", "item_tokens", "item_start", "key", "item_slots"))
-    windows = texts_of(docs).mapInArrow(partial(_template_windows, matching, _screen(item_windows)), _WINDOWS)
+    short = item_windows.where(f"item_tokens < {matching.window}").select("item_tokens").distinct()
+    widths = [matching.window, *(row["item_tokens"] for row in short.collect())]
+    windows = texts_of(docs).mapInArrow(partial(_document_windows, matching, widths, _screen(item_windows)), _WINDOWS)
     leaks = summarise(
         _leaked_items(join_lookup(windows, item_windows, ["key"]), matching),
         ["doc_id"],
@@ -109,12 +112,14 @@ def _leaked_items(matches: DataFrame, matching: TemplateMatching) -> DataFrame:
         derive(matches, shift="start - item_start"),
         ["doc_id", "item_id", "item_tokens", "shift"],
         starts="collect_set(item_start)",
+        verbatim_starts="collect_set(item_start) FILTER (WHERE item_slots = slots)",
         pairs="array_distinct(flatten(collect_set(arrays_zip(item_slots, slots))))",
     )
     values = "least(size(array_distinct(pairs.item_slots)), size(array_distinct(pairs.slots)))"
-    consistent = alignments.where(f"{values} >= {literal(matching.min_consistency)} * size(pairs)")
-    tokens = f"array_distinct(flatten(transform(starts, start -> sequence(start, start + {matching.window - 1}))))"
-    marked = derive(consistent, changed="exists(pairs, pair -> pair.item_slots != pair.slots)")
+    consistent = f"{values} >= {literal(matching.min_consistency)} * size(pairs)"
+    span = f"sequence(start, start + least(item_tokens, {matching.window}) - 1)"
+    tokens = f"array_distinct(flatten(transform(if({consistent}, starts, verbatim_starts), start -> {span})))"
+    marked = derive(alignments, changed=f"{consistent} AND exists(pairs, pair -> pair.item_slots != pair.slots)")
     return summarise(
         derive(marked, token=f"explode({tokens})"),
         ["doc_id", "item_id"],
@@ -138,31 +143,46 @@ def _passing(screen: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(words >> (keys & 63) & words >> (keys >> 6 & 63) & 1)
 
 
-def _template_windows(
-    matching: TemplateMatching, screen: Broadcast[np.ndarray] | None, batches: Iterable[pa.RecordBatch]
+def _item_windows(matching: TemplateMatching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of the items. One that is shorter than a window is a narrower window of its own."""
+    for batch in small_batches(batches):
+        words, kinds = _canonicalise(batch["text"])
+        for width in range(1, matching.window + 1):
+            windows = _windows(batch["doc_id"], words, kinds, matching, width, None)
+            yield windows if width == matching.window else windows.filter(pc.equal(windows["n_tokens"], width))
+
+
+def _document_windows(
+    matching: TemplateMatching, widths: list[int], screen: Broadcast[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    width = matching.window
     for batch in small_batches(batches):
         words, kinds = _canonicalise(batch["text"])
-        values, is_slot = words.hashes(), kinds > 0
-        slots_before = offsets_of(is_slot)
-        keys = window_hashes(np.where(is_slot, _PLACEHOLDERS[kinds], values), width)
-        too_vague = slots_before[width:] - slots_before[:-width] > width - matching.min_literals
-        np.copyto(keys, window_hashes(values, width), where=too_vague)
-        starts = np.arange(len(keys)) if screen is None else _passing(screen.value, keys)
-        owners = np.searchsorted(words.offsets, starts, "right") - 1
-        whole = starts + width <= words.offsets[owners + 1]
-        starts, owners = starts[whole], owners[whole]
-        places = starts[:, None] + np.arange(width)
-        slot_offsets = offsets_of(slots_before[starts + width] - slots_before[starts])
-        columns = {
-            "doc_id": batch["doc_id"].take(owners),
-            "n_tokens": np.diff(words.offsets)[owners],
-            "start": starts - words.offsets[owners],
-            "key": keys[starts].view(np.int64),
-            "slots": pa.ListArray.from_arrays(slot_offsets, values[places[is_slot[places]]].view(np.int64)),
-        }
-        yield pa.record_batch(columns)
+        yield from (_windows(batch["doc_id"], words, kinds, matching, width, screen.value) for width in widths)
+
+
+def _windows(
+    ids: pa.Array, words: Words, kinds: np.ndarray, matching: TemplateMatching, width: int, screen: np.ndarray | None
+) -> pa.RecordBatch:
+    """The windows of one width that pass the screen. Narrow ones have no slots, or they would match by chance."""
+    values, is_slot = words.hashes(), (kinds > 0) & (width == matching.window)
+    slots_before = offsets_of(is_slot)
+    keys = window_hashes(np.where(is_slot, _PLACEHOLDERS[kinds], values), width)
+    too_vague = slots_before[width:] - slots_before[:-width] > width - matching.min_literals
+    np.copyto(keys, window_hashes(values, width), where=too_vague)
+    starts = np.arange(len(keys)) if screen is None else _passing(screen, keys)
+    owners = np.searchsorted(words.offsets, starts, "right") - 1
+    whole = starts + width <= words.offsets[owners + 1]
+    starts, owners = starts[whole], owners[whole]
+    places = starts[:, None] + np.arange(width)
+    slot_offsets = offsets_of(slots_before[starts + width] - slots_before[starts])
+    columns = {
+        "doc_id": ids.take(owners),
+        "n_tokens": np.diff(words.offsets)[owners],
+        "start": starts - words.offsets[owners],
+        "key": keys[starts].view(np.int64),
+        "slots": pa.ListArray.from_arrays(slot_offsets, values[places[is_slot[places]]].view(np.int64)),
+    }
+    return pa.record_batch(columns)
 
 
 def _canonicalise(texts: pa.Array) -> tuple[Words, np.ndarray]:

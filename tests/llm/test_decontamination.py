@@ -26,12 +26,20 @@ CASES = {
     "a long enough part": (" ".join(ITEM.split()[4:18]), [1], False),
     "too short a part": (" ".join(ITEM.split()[4:16]), [], False),
     "the same short part twice": (" ".join(ITEM.split()[4:14] * 2), [], False),
-    "names that change midway": (ITEM.replace("does Alice walk than Omar", "does Peter walk than Maria"), [], False),
+    "names that change midway": (ITEM.replace("does Alice walk than Omar", "does Peter walk than Maria"), [1], False),
+    "other names that change midway": (
+        TEMPLATE.format("Zoë", "Kim", 3, 4, "km").replace("does Zoë walk than Kim", "does Peter walk than Maria"),
+        [],
+        False,
+    ),
     "two people made one": (TEMPLATE.format("Kim", "Kim", 3, 4, "km"), [], False),
     "a number in the place of a name": (TEMPLATE.format(40, 50, 12, 7, "miles"), [], False),
     "the same sum": (SUMS, [2], False),
     "any other numbers": ("What is " + " + ".join(map(str, range(100, 140))), [], False),
-    "a whole short item and another": (f"{SHORT} {ITEM} Too short to tell", [1, 3], False),
+    "a whole short item and another": (f"{SHORT} {ITEM} Too short to tell", [1, 3, 4], False),
+    "an item shorter than a window": ("It was too SHORT to tell, they said.", [4], False),
+    "nothing but such an item": ("Too short to tell", [4], False),
+    "a part of such an item": ("Rather short to tell", [], False),
     "at the end of a long text": (f"{prose(random.Random(1), 50_000)} {ITEM}", [1], False),
     **{f"odd text {number}": (text, [], False) for number, text in enumerate(ODD_TEXTS)},
 }
@@ -59,6 +67,8 @@ def test_verdict(verdicts, case):
 def test_matched_tokens_count_each_word_of_the_item_once(verdicts):
     assert verdicts["verbatim"]["matched_tokens"] == len(ITEM.split())
     assert verdicts["a long enough part"]["matched_tokens"] == 14
+    assert verdicts["names that change midway"]["matched_tokens"] == 19
+    assert verdicts["an item shorter than a window"]["matched_tokens"] == 4
 
 
 def test_rows_that_share_an_id_get_one_verdict_and_matches_never_cross_rows(spark):
