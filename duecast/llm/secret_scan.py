@@ -18,11 +18,21 @@ from duecast.storage.scratch import scratch_scope
 
 CONTEXT_CHARS = 48
 
+_SECRET_WORDS = r"secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth"
+
+# Java looks behind only over a bounded length. A cheap look comes before each of these long ones.
+_URL_USER = r"://[^\s/:]{0,256}:"
+_SECRET_NAME = rf"(?i:{_SECRET_WORDS})[\w.-]{{0,48}}[\"']?\]?[ \t]{{0,32}}"
+_ASSIGNMENT = r"[=:]>?[ \t]{0,32}[\"']?"
+
 _CANDIDATE = literal(
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
     r"|(?<![\w+/-])(?:"
-    r"(?=[\w+/-]{16})(?=[\w+/-]+?[0-9A-Z])[\w+/-]++(?:\.[\w+/-]{8,}+){0,2}(?:={1,2}(?![\w\"']))?"
+    rf"(?<=:)(?<={_URL_USER})[^\s/\"]+(?=@)"
+    r"|(?=[\w+/-]{16})(?=[\w+/-]+?[0-9A-Z])[\w+/-]++(?:\.[\w+/-]{8,}+){0,2}(?:={1,2}(?![\w\"']))?"
     r"|(?<=[=:] ?[\"']|= ?|: )[^\s\"',;=:]{8,}+"
+    rf"|(?<!\w )(?=[^\s>])(?<={_ASSIGNMENT})(?<={_SECRET_NAME}:?{_ASSIGNMENT})"
+    rf"(?![\w&.-]*{_SECRET_NAME}[=:])[^\s\"',;=:]++"
     r")"
 )
 
@@ -43,7 +53,6 @@ DICTIONARY = """
 """.split()
 
 _KNOWN_PREFIX = r"^(?:A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k[-_]|npm_|hf_|eyJ|-----BEGIN)"
-_SECRET_WORDS = r"secret|token|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth"
 _HARMLESS_WORDS = r"\bsha\d*\b|md5|commit|checksum|digest|hash\b|etag|integrity|revision|uuid|[_\s]id\b|card|order"
 _PLACEHOLDER_WORDS = r"example|sample|dummy|fake|placeholder|changeme|your[_ -]|xxxx"
 _EXAMPLE_PATH = r"(?:^|[/_.-])(?:tests?|fixtures?|examples?|samples?|mocks?|docs?)(?:$|[/_.-])"
@@ -76,6 +85,7 @@ FEATURES = {
     "harmless_word_before": _mentions("right(before, 24)", _HARMLESS_WORDS),
     "placeholder_word_near": _mentions("concat(before, candidate, after)", _PLACEHOLDER_WORDS),
     "assigned": _mentions("before", r"[=:] ?[\"']?\z"),
+    "url_password": _mentions("before", rf"{_URL_USER}\z") + " AND startswith(after, '@')",
 }
 
 
@@ -119,7 +129,9 @@ class SecretForest:
 
 
 def find_candidates(docs: DataFrame, path_column: str | None = "source") -> DataFrame:
-    """Private keys, assigned values, and long tokens with digits or capitals: the findings to review.
+    """Private keys, URL passwords, assigned values, and long tokens with digits or capitals: the findings to review.
+
+    An assigned value has 8 characters or more, or any length if its name speaks of a secret.
 
     Returns:
         ``doc_id``, ``path``, the ``candidate``, its ``start`` in characters from 0, and up to
