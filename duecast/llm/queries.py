@@ -57,8 +57,8 @@ def stored_tokens(
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
-    return similarity_classes(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85)
+    """Each document's group under a Jaccard similarity of 0.85 on four-word shingles, and its number of links."""
+    return similarity_classes(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85, count_links=True)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

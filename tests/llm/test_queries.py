@@ -40,6 +40,12 @@ def test_query_matches_its_definition(spark, small_dir, query, statement):
         assert_same_rows(query(spark, small_dir).toArrow(), connection.sql(statement).to_arrow_table())
 
 
+def test_near_duplicate_classes_come_with_their_number_of_links(spark, small_dir, texts):
+    expected = {doc_id: links for doc_id, (_, _, links) in brute_force.similarity_classes(texts, 4, 0.85).items()}
+    found = by_id(queries.near_duplicate_classes(spark, small_dir))
+    assert any(expected.values()) and {doc_id: row["n_links"] for doc_id, row in found.items()} == expected
+
+
 def test_packed_sequences(spark, small_dir, texts):
     ids = {doc_id: plain_ids(tokenizer_file("word_bpe_49k.json"), text, 1) for doc_id, text in texts.items()}
     packed, filled = defaultdict(int), defaultdict(int)
