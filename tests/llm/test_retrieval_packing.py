@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from duecast.llm import retrieval_packing
 from duecast.llm.arrays import offsets_of
 from duecast.llm.retrieval_packing import K1, B, Bm25Index, CorpusStatistics, pack_by_retrieval
 from duecast.llm.tokens import tokenizer_file
@@ -98,3 +99,39 @@ def test_ties_go_to_the_smaller_id_and_repeated_rows_are_all_packed(spark):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert packed(spark, {}, 2048) == []
+
+
+@pytest.mark.parametrize(("query_terms", "depth"), [(1, 3), (7, 5), (24, 64), (24, 900)])
+def test_skipping_documents_by_their_bounds_loses_no_neighbour(query_terms, depth):
+    rng = random.Random(3)
+    docs = [[int(3000 ** rng.random()) for _ in range(rng.randrange(1, 80))] for _ in range(1200)]
+    docs += [docs[0]] * 300 + [[1] * 255, [2] * 70_000 + [2999] * 300]
+    rng.shuffle(docs)
+    counts = np.array([np.bincount(doc, minlength=3000) for doc in docs])
+    lengths = counts.sum(axis=1)
+    statistics = CorpusStatistics.of((counts > 0).sum(axis=0), len(docs), lengths.sum())
+    damping = K1 * (1 - B + B * lengths / statistics.mean_length)
+    weights = np.pad(statistics.idf * counts * (K1 + 1) / (counts + damping[:, None]), [(0, 0), (0, 1)])
+    queries = np.argsort(-weights, kind="stable")[:, :query_terms]
+    queries[np.take_along_axis(weights, queries, axis=1) == 0] = -1
+
+    best = retrieval_packing._Rankings.vacant(len(queries), depth)
+    for shard in np.split(np.arange(len(docs)), [1, 700])[::-1]:
+        ids = np.concatenate([docs[number] for number in shard]).astype(np.uint16)
+        best.search(Bm25Index(ids, offsets_of(lengths[shard]), statistics), queries, shard, lengths[shard])
+    scores = sum(weights.T[terms] for terms in queries.T)
+    assert (np.sort(best.keys) == np.sort(np.arange(len(docs)) * 1j - scores)[:, :depth]).all()
+    assert (best.unplaced == lengths[best.keys.imag.astype(int)]).all()
+
+
+def test_the_corpus_is_joined_to_its_claims_once_however_many_passes_there_are(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = {doc_id: prose(rng, rng.randrange(3, 30), 300) for doc_id in range(90)}
+    frame, joined = type(spark.range(0)), []
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda *arguments: joined.append(arguments) or join(*arguments))
+    lengths = Counter()
+    for piece in packed(spark, texts, 64, pass_neighbours=1500):
+        lengths[piece["doc_id"]] += piece["length"]
+    assert lengths == {doc_id: len(ids_of(text)) for doc_id, text in texts.items()}
+    assert len(joined) == 1

@@ -95,3 +95,15 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_scope_discards_only_its_own_tables(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope() as scope:
+        spent, needed = materialize(spark.range(2)), materialize(spark.range(3))
+        files = [Path(name.removeprefix("file://")) for name in spent.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        scope.discard(spent)
+        scope.discard(outside)
+        assert not any(file.exists() for file in files)
+        assert (values(outside, "id"), values(needed, "id")) == ([0], [0, 1, 2])
