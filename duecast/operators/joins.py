@@ -17,6 +17,9 @@ ROWS_PER_TASK = 100_000
 # half as often, and so taken for an ordinary key, is below one in 10^14.
 _SAMPLED_AT_THRESHOLD = 200
 
+# Keys that may be null are broadcast in a general hash table, which is about so many times larger than their rows.
+_NULL_SAFE_OVERHEAD = 4
+
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a table of flat columns and arrays of numbers, and tell whether every executor can hold a copy."""
@@ -155,9 +158,12 @@ def shuffled_once(rows: DataFrame, key: str) -> DataFrame:
 def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Semi or anti join in which a null key equals a null key.
 
-    Spark broadcasts a stored ``others`` when its files are small, so that ``rows`` isn't shuffled.
+    Few keys are broadcast, so that ``rows`` isn't shuffled. They are measured, because Spark would go
+    by the size of their files, and millions of ids compress to next to nothing. Pass a cheap ``others``.
     """
     wanted = others.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
+    are_few = fits_broadcast(wanted, MAX_BROADCAST_BYTES // _NULL_SAFE_OVERHEAD)
+    wanted = F.broadcast(wanted) if are_few else wanted.distinct().hint("merge")
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), how)
 
 

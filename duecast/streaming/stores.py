@@ -120,10 +120,11 @@ class LedgerStore:
         if invoice_updates is not None:
             named.append(invoice_updates.selectExpr("id AS invoice_id"))
         touched = materialize(stack(named).dropna().distinct())
-        invoices = self.invoices.lookup(touched.selectExpr("invoice_id AS id"))
-        history = self._history_of(invoices, materialize(prefilter(self.payments.read(), touched)))
+        invoices = materialize(self.invoices.lookup(touched.selectExpr("invoice_id AS id")).where(self.scope))
+        paid = materialize(prefilter(self.payments.read(), invoices.selectExpr("id AS invoice_id")))
+        outdated = match_keys(self.history.read().select("invoice_id"), touched, ["invoice_id"])
         notes = self.history.notes | notes | {"arrival": self.payments.last_arrival}
-        self.history.merge(history, replacing=touched, notes=notes)
+        self.history.merge(self._history_of(invoices, paid), replacing=outdated, notes=notes)
 
     def read_history(self) -> DataFrame:
         """The payment history as of the last complete delivery, with its ``horizon``."""

@@ -7,7 +7,9 @@ import pytest
 
 from duecast.jobs import upkeep
 from duecast.jobs.catalogue import JOBS
+from duecast.operators.joins import match_keys
 from duecast.sources.inputs import stream_table
+from duecast.storage.scratch import materialize
 from duecast.streaming.payments import MonthlyCash
 from duecast.streaming.stores import InvoiceStore, LedgerStore
 from tests.odd_books import odd_tables
@@ -191,3 +193,23 @@ def test_a_company_left_without_open_invoices_has_no_total(spark, tmp_path, outp
     assert totals() == [(2, 2)]
     add_file(data_dir, "invoice_updates", [update(3, 4, None, company_id=3)])
     assert totals() == [(2, 2)]
+
+
+@pytest.mark.parametrize(("how", "expected"), [("left_semi", [0, 1, None]), ("left_anti", [-1])])
+def test_many_changed_keys_in_small_files_are_not_broadcast(spark, capsys, how, expected):
+    changed = materialize(spark.range(2_000_000).selectExpr("nullif(id DIV 1000, 7) AS id"))
+    matched = match_keys(spark.range(-1, 3).selectExpr("nullif(id, 2) AS id"), changed, ["id"], how)
+    matched.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert values(matched, "id") == expected
+
+
+def test_a_ledger_writes_no_changes_for_invoices_that_it_never_held(spark, location):
+    store = LedgerStore(location, scope="status = 'OPEN'")
+    invoices = [invoice(0, None), invoice(1, None), *map(invoice, range(2, 30))]
+    store.start_from(table(spark, "invoices", invoices), table(spark, "invoice_payments", []))
+    payments = table(spark, "invoice_payments", [payment(n, n, 10.0, "02-01") for n in range(40)])
+    store.merge(payments, table(spark, "invoice_updates", [update(1, 1), update(2, 1, None)]), {})
+    assert values(store.read_history(), "invoice_id", "final_level") == [(0, 0.1), (2, 0.1)]
+    written = spark.read.schema("invoice_id long").parquet(*store.history.read().inputFiles())
+    assert set(values(written, "invoice_id")) == {0, 1, 2}
