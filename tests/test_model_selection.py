@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 
 from duecast.errors import DataQualityError
 from duecast.functions.expressions import derive
@@ -261,3 +262,18 @@ def test_boosting_history_does_not_depend_on_the_first_length_tried(curve_rows):
 def test_selection_needs_train_rows(spark, empty_dir):
     with pytest.raises(DataQualityError, match="train split is empty"):
         selection.selection_rows(spark.createDataFrame(defined_result(empty_dir, "training_set")), RATE_TASK)
+
+
+@pytest.mark.parametrize("learner", [Forest(2, 2), Boosted(2, 2), Linear(loss="poisson")], ids=lambda one: one.family)
+def test_a_fit_gets_all_rows_in_tasks_of_bounded_size(spark, monkeypatch, learner):
+    fit, loads = Estimator.fit, []
+
+    def counting_fit(estimator, rows):
+        loads.extend(values(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(Estimator, "fit", counting_fit)
+    monkeypatch.setattr("duecast.models.learners.ROWS_PER_TASK", 100)
+    train = spark.range(0, 1000, 1, 1).selectExpr("double(id % 2) AS x", f"1D + id % 2 AS {RATE}", f"1D AS {WEIGHT}")
+    learner.fit(train, Task(("x",)))
+    assert sum(loads) == 1000 and max(loads) <= 100
