@@ -9,6 +9,7 @@ from duecast.jobs.catalogue import JOBS
 from duecast.plans.daily import DailyPlan
 from duecast.plans.training import TrainingPlan
 from duecast.receivables import ledger
+from duecast.receivables.payments import pair_with_invoices
 from duecast.settings import Settings
 from tests.support import invoice, payment, table, values, write_tables
 
@@ -124,3 +125,22 @@ def test_payments_are_shuffled_once(spark, mostly_payments_dir, no_automatic_bro
 def test_payments_of_cleared_invoices_reach_no_shuffle(spark, mostly_payments_dir, no_automatic_broadcast, name):
     shuffled = rows_shuffled(spark, lambda: JOBS[name](spark, mostly_payments_dir).collect())
     assert PAYMENTS / 41 <= shuffled < PAYMENTS / 10
+
+
+def test_pairing_takes_one_join_in_tasks_of_bounded_size(spark, monkeypatch, explain):
+    monkeypatch.setattr("duecast.receivables.payments.PAIRED_ROWS_PER_TASK", 100)
+    paid = table(spark, "invoice_payments", [payment(seq, seq // 2, 1.0, "02-01") for seq in range(2000)])
+    plan = DailyPlan(table(spark, "invoices", map(invoice, range(1200))), paid)
+    pairs = pair_with_invoices(plan.payments, plan.invoice_terms, plan.hot_invoices)
+    assert re.findall(r"\w+Join", explain(pairs)) == ["SortMergeJoin"]
+    loads = values(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(loads) == 2200 and max(loads) < 150
+
+
+def test_pairing_keeps_every_payment_of_a_hot_invoice_and_every_unpaid_invoice(spark):
+    named = [1] * 30 + [2] + [9] * 30 + [None] * 30
+    paid = table(spark, "invoice_payments", [payment(seq, key, 1.0, "02-01") for seq, key in enumerate(named)])
+    plan = DailyPlan(table(spark, "invoices", map(invoice, [1, 1, 2, 3, None])), paid, Settings(payments_per_task=10))
+    pairs = pair_with_invoices(plan.payments, plan.invoice_terms, plan.hot_invoices)
+    expected = sorted([(1, seq) for seq in range(30)] * 2) + [(2, 30), (3, None), (None, None)]
+    assert values(pairs, "invoice_id", "payment_seq") == expected
