@@ -9,7 +9,7 @@ from duecast.llm.line_templates import WILDCARD, TemplateTree, drop_template_lin
 from duecast.operators.joins import ROWS_PER_TASK
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import by_id, mixed_corpus, prose, table_of
-from tests.test_query_plans import rows_shuffled
+from tests.test_query_plans import rows_made, rows_shuffled
 
 TREE = TemplateTree(min_documents=3)
 NAMES = ["ann", "bo", "cy", "di", "ed", "flo"]
@@ -118,6 +118,12 @@ def test_long_lines_are_not_shuffled_token_by_token(spark):
     assert {doc_id: row["text"] for doc_id, row in found.items()} == dict(enumerate(passages + [""] * 20))
 
 
+def test_leaves_are_weighed_without_a_row_per_token(spark):
+    passages = [prose(random.Random(n), 500 + n, 10_000) for n in range(20)]
+    tokens = sum(len(words_of(passage)) for passage in passages)
+    assert tokens <= rows_made(spark, lambda: cleaned(spark, dict(enumerate(passages * 2))), "Generate") < 1.1 * tokens
+
+
 def test_a_leaf_too_large_for_one_task_equals_a_plain_parse(spark):
     rng = random.Random(12)
     opening = prose(rng, 80, 10_000)

@@ -115,6 +115,26 @@ def rows_shuffled(spark, action):
     return sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
 
 
+def rows_made(spark, action, operator):
+    """The rows that an action's operators put out, of those whose description matches the pattern ``operator``."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_java(store.executionsList())}
+
+    before, made = executions(), 0
+    action()
+    for execution in executions() - before:
+        counts = {entry.getKey(): entry.getValue() for entry in as_java(store.executionMetrics(execution)).entrySet()}
+        nodes = (node for node in as_java(store.planGraph(execution).allNodes()) if re.match(operator, node.desc()))
+        for metric in (metric for node in nodes for metric in as_java(node.metrics())):
+            if metric.name() == "number of output rows":
+                made += int(counts.get(metric.accumulatorId(), "0").replace(",", ""))
+    return made
+
+
 @pytest.mark.parametrize("name", ["clean_payments", "payment_ledger", "training_set", "monthly_model_inputs"])
 def test_payments_are_shuffled_once(spark, mostly_payments_dir, no_automatic_broadcast, name):
     shuffled = rows_shuffled(spark, lambda: JOBS[name](spark, mostly_payments_dir).collect())
