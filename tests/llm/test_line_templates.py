@@ -62,6 +62,21 @@ def test_equals_a_plain_parse(spark):
     assert sum(WILDCARD in template for row in found.values() for template in row["templates"]) > 20
 
 
+def test_any_white_space_and_any_characters_equal_a_plain_parse(spark):
+    # The garbled lines are made up for the test.
+    rng = random.Random(13)
+    tokens = ["a", "é", "😀", "😀7", "x😀y@z", "a:b", "a:/b", "a:b://c", "://", "\u00a0", "\x00", "\x1f", "٣", "<*>"]
+    gaps = [" ", " ", " ", "  ", "\t", "\x0b", "\x0c", "\r", " \t "]
+    lines = [rng.choices(tokens, k=rng.randrange(7)) for _ in range(150)]
+
+    def spaced(line):
+        return "".join(rng.choice(gaps) + token for token in line)[rng.randrange(2) :] + rng.choice(["", "", *gaps])
+
+    texts = {doc_id: "\n".join(map(spaced, rng.sample(lines, 8))) for doc_id in range(50)}
+    found = {doc_id: row["text"] for doc_id, row in cleaned(spark, texts).items()}
+    assert found == plain_cleaning(texts, TREE) != texts
+
+
 def test_variable_fields_are_generalised(spark):
     bodies = [prose(random.Random(n), 20, 10_000) for n in range(6)]
     texts = {
