@@ -13,6 +13,7 @@ from duecast.llm.retrieval_packing import K1, B, Bm25Index, CorpusStatistics, pa
 from duecast.llm.tokens import tokenizer_file
 from tests.llm.corpora import mixed_corpus, prose, table_of
 from tests.llm.test_tokens import plain_ids
+from tests.test_query_plans import rows_made
 
 
 def packed(spark, rows, window, partitions=3, **options):
@@ -135,3 +136,10 @@ def test_the_corpus_is_joined_to_its_claims_once_however_many_passes_there_are(s
         lengths[piece["doc_id"]] += piece["length"]
     assert lengths == {doc_id: len(ids_of(text)) for doc_id, text in texts.items()}
     assert len(joined) == 1
+
+
+def test_seeds_are_chosen_without_listing_all_documents_in_every_pass(spark):
+    rng = random.Random(5)
+    texts = {doc_id: prose(rng, rng.randrange(3, 30), 300) for doc_id in range(90)}
+    listed = rows_made(spark, lambda: packed(spark, texts, 64, pass_neighbours=1500), "MapInArrow.*query")
+    assert len(texts) <= listed < 2 * len(texts)
