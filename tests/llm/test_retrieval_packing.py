@@ -125,6 +125,48 @@ def test_skipping_documents_by_their_bounds_loses_no_neighbour(query_terms, dept
     assert (best.unplaced == lengths[best.keys.imag.astype(int)]).all()
 
 
+def four_languages(size):
+    """Made-up documents of term ids, in four languages that have no term in common."""
+    rng = np.random.default_rng(6)
+    return [number % 4 * 200 + (200 ** rng.random(rng.integers(20, 400))).astype(int) for number in range(size)]
+
+
+def assert_ranked_as_by_brute_force(docs, seeds, depth, query_terms=24):
+    counts = np.array([np.bincount(doc, minlength=800) for doc in docs])
+    lengths = counts.sum(axis=1)
+    statistics = CorpusStatistics.of((counts > 0).sum(axis=0), len(docs), lengths.sum())
+    damping = K1 * (1 - B + B * lengths / statistics.mean_length)
+    weights = statistics.idf * counts * (K1 + 1) / (counts + damping[:, None])
+    queries = np.argsort(-weights[:seeds], kind="stable")[:, :query_terms]
+    index = Bm25Index(np.concatenate(docs).astype(np.uint16), offsets_of(lengths), statistics)
+    best = retrieval_packing._Rankings.vacant(seeds, depth)
+    best.search(index, queries, np.arange(len(docs)), lengths)
+    scores = sum(weights.T[terms] for terms in queries.T)
+    assert (np.sort(best.keys) == np.sort(np.arange(len(docs)) * 1j - scores)[:, :depth]).all()
+
+
+def test_hardly_more_documents_are_scored_than_are_ranked(monkeypatch):
+    score_pairs, scored = Bm25Index.score_pairs, []
+    monkeypatch.setattr(Bm25Index, "score_pairs", lambda *given: scored.append(len(given[-1])) or score_pairs(*given))
+    assert_ranked_as_by_brute_force(four_languages(12_000), seeds=200, depth=20)
+    assert sum(scored) < 1.25 * 200 * 20
+
+
+def test_a_query_skips_most_documents_of_other_languages(monkeypatch):
+    offer, bounded = retrieval_packing._Shortlist.offer, []
+    monkeypatch.setattr(
+        retrieval_packing._Shortlist, "offer", lambda *given: bounded.append(given[-1].size) or offer(*given)
+    )
+    assert_ranked_as_by_brute_force(four_languages(12_000), seeds=200, depth=20)
+    assert sum(bounded) < 200 * 12_000 / 2
+
+
+@pytest.mark.parametrize("query_terms", [24, 100])
+def test_copies_that_crowd_the_shortlist_are_ranked_by_id(query_terms):
+    docs = four_languages(1000)
+    assert_ranked_as_by_brute_force(docs + docs[:4] * 1500, seeds=1000, depth=300, query_terms=query_terms)
+
+
 def test_the_corpus_is_joined_to_its_claims_once_however_many_passes_there_are(spark, monkeypatch):
     rng = random.Random(4)
     texts = {doc_id: prose(rng, rng.randrange(3, 30), 300) for doc_id in range(90)}
