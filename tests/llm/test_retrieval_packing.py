@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from duecast.llm import retrieval_packing
@@ -185,3 +186,65 @@ def test_seeds_are_chosen_without_listing_all_documents_in_every_pass(spark):
     texts = {doc_id: prose(rng, rng.randrange(3, 30), 300) for doc_id in range(90)}
     listed = rows_made(spark, lambda: packed(spark, texts, 64, pass_neighbours=1500), "MapInArrow.*query")
     assert len(texts) <= listed < 2 * len(texts)
+
+
+def searched_by_shares(docs, queries, parts, share, depth):
+    """The merged row of tasks that each hold a part of the documents, and the keys that brute force gives."""
+    counts = np.array([np.bincount(doc, minlength=800) for doc in docs])
+    lengths = counts.sum(axis=1)
+    statistics = CorpusStatistics.of((counts > 0).sum(axis=0), len(docs), lengths.sum())
+    damping = K1 * (1 - B + B * lengths / statistics.mean_length)
+    weights = statistics.idf * counts * (K1 + 1) / (counts + damping[:, None])
+    terms, rows = np.argsort(-weights[:queries], kind="stable")[:, :24], []
+    for part in parts:
+        best = retrieval_packing._Rankings.vacant(queries, depth)
+        for shard in np.array_split(part, 2):
+            ids = np.concatenate([docs[number] for number in shard]).astype(np.uint16)
+            best.search(Bm25Index(ids, offsets_of(lengths[shard]), statistics), terms, shard, lengths[shard], share)
+        rows.append(pa.table(best.leading(share).as_row(0)))
+    keys = np.arange(len(docs)) * 1j - sum(weights.T[column] for column in terms.T)
+    return retrieval_packing._merge(pa.concat_tables(rows), share, depth), np.sort(keys)[:, :depth]
+
+
+def test_half_a_ranking_from_each_task_is_enough_even_if_one_has_all_copies():
+    docs = four_languages(1200)
+    parts = [*np.array_split(np.arange(1200), 6), np.arange(1200, 1400)[::-1]]
+    merged, expected = searched_by_shares(docs + docs[:2] * 100, 40, parts, share=32, depth=64)
+    assert all(merged["is_whole"][0].as_py())
+    assert (retrieval_packing._Rankings.read(merged).keys == expected).all()
+
+
+def test_a_ranking_is_called_whole_only_if_it_is():
+    merged, expected = searched_by_shares(four_languages(1200), 200, np.array_split(np.arange(1200), 6), 15, 64)
+    is_whole = np.frombuffer(merged["is_whole"][0].as_py(), bool)
+    is_right = (retrieval_packing._Rankings.read(merged).keys == expected).all(axis=1)
+    assert is_whole.any() and is_right[is_whole].all() and not is_right.all()
+
+
+def test_shares_that_fall_short_change_no_piece(spark, many_tasks, monkeypatch):
+    rng = random.Random(2)
+    texts = {doc_id: prose(rng, rng.randrange(3, 30), 300) for doc_id in range(60)}
+    expected = packed(spark, texts, 128)
+    monkeypatch.setattr(retrieval_packing, "_likely_share", lambda depth, tasks: 2)
+    assert packed(spark, texts, 128) == expected
+
+
+def test_counts_beyond_a_byte_are_scored_in_full(spark):
+    texts = {doc_id: "fox " * count + "red" for doc_id, count in enumerate([1, 254, 255, 256, 70_000])}
+    seed, *others = packed(spark, texts, 100_000)
+    scores = bm25_scores([ids_of(text) for text in texts.values()], seed["doc_id"], 24)
+    assert len(others) == 4
+    assert [piece["score"] for piece in others] == pytest.approx([scores[piece["doc_id"]] for piece in others], 1e-12)
+
+
+def test_texts_in_enough_files_are_read_once_and_never_shuffled(spark, tmp_path, monkeypatch):
+    rng, cores = random.Random(1), spark.sparkContext.defaultParallelism
+    texts = {doc_id: prose(rng, rng.randrange(3, 30), 300) for doc_id in range(4 * cores)}
+    table_of(spark, texts).write.option("maxRecordsPerFile", 2).parquet(str(tmp_path / "docs"))
+    expected, stage, staged = packed(spark, texts, 64), retrieval_packing.stage, []
+    monkeypatch.setattr(retrieval_packing, "stage", lambda rows: staged.append(rows) or stage(rows))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    pieces = pack_by_retrieval(docs, tokenizer_file("word_bpe_49k.json"), 1, 64).collect()
+    assert sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])) == expected
+    (reading,) = (rows for rows in staged if set(rows.inputFiles()) & set(docs.inputFiles()))
+    assert "Exchange" not in reading._jdf.queryExecution().executedPlan().toString()

@@ -57,6 +57,37 @@ def test_a_tokenizer_that_treats_the_start_of_a_text_specially_gets_whole_texts(
     assert_encodes_like_the_tokenizer(Vocabulary(spark, str(path), 2), str(path), ["Hello, world.\nBye.", ""])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_go_straight_to_the_model(name, monkeypatch):
+    encoder = tokens._Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    for slow_way in ("_tokenize_together", "_tokenize_apart"):
+        monkeypatch.setattr(encoder, slow_way, lambda texts: pytest.fail(f"normalized one by one: {texts}"))
+    text = " Größere Wörter ΟΔΟΣ слово déjà" + "".join(f" {'x' * length}{end}" for length in range(45) for end in "ab")
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(tokenizer_file(name), text, 2)[:-1]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("slots", [3, 5000])
+def test_every_letter_and_length_of_word_gets_its_own_ids_also_from_the_cache(name, slots, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_CACHED_PIECES", slots)
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 500)
+    encoder = tokens._Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    texts = [f" {sign} J{sign}\n{sign}a {sign * 3}" for sign in map(chr, range(0x600))]
+    texts += [f" {'x' * length}{end}" for length in range(45) for end in ("", "\0", "a", "é")]
+    for _ in range(2):
+        ids, offsets = encoder.encode(pa.array(texts))
+        found = [[*ids[start:end].tolist(), 2] for start, end in zip(offsets, offsets[1:])]
+        assert found == [plain_ids(tokenizer_file(name), text, 2) for text in texts]
+
+
+def test_a_tokenizer_that_looks_at_several_letters_normalizes_every_word(spark, tmp_path):
+    definition = json.loads(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    definition["normalizer"]["normalizers"].append({"type": "Replace", "pattern": {"String": "ph"}, "content": "f"})
+    path = tmp_path / "respelling.json"
+    path.write_text(json.dumps(definition), encoding="utf-8")
+    assert_encodes_like_the_tokenizer(Vocabulary(spark, str(path), 2), str(path), ["A phone photograph"])
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 50_000])
 def test_the_hash_function_is_minimal_and_perfect(size):
     keys = np.arange(size, dtype=np.uint64) * 3
